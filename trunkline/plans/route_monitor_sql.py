@@ -111,5 +111,5 @@ SELECT server, (SELECT count(*) FROM monitored p WHERE p.server = s.server) AS p
        coalesce(sum(length) FILTER (depth >= 1), 0) AS covered_minutes,
        coalesce(sum(length) FILTER (depth >= 2), 0) AS overlap_minutes,
        coalesce(max(length) FILTER (depth = 0), 0) AS longest_gap_minutes
-FROM stretches s GROUP BY server
+FROM stretches s SEMI JOIN sip_servers USING (server) GROUP BY server
 """
