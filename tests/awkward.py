@@ -88,9 +88,14 @@ class AwkwardTables:
         def time():
             return self.usually(self.pick(None, "", "08:30", "17:05:00", "23:59", "23:59:59"), "24:00", "8:30", "1")
 
-        period = {"date_ini": day("2026-02-27", "2026-03-01"), "date_end": day("2026-02-28", "2026-03-01", "2027-01-01")}
-        device_id = self.pick(None, 0, 1, 2, 9)
-        return build.request(request_id, **period, time_ini=time(), time_end=time(), device_id=device_id)
+        return build.request(
+            request_id,
+            date_ini=day("2026-02-27", "2026-03-01"),
+            date_end=day("2026-02-28", "2026-03-01", "2027-01-01"),
+            time_ini=time(),
+            time_end=time(),
+            device_id=self.pick(None, 0, 1, 2, 9),
+        )
 
     def record(self) -> dict:
         fields = {

@@ -28,7 +28,8 @@ def call(call_id=None, started_at=NOON, **columns) -> dict:
 
 
 def request(request_id, **columns) -> dict:
-    return {"request_id": request_id, "requested_at": NOON, "date_ini": "2026-03-01", "date_end": "2026-03-01"} | columns
+    period = {"date_ini": "2026-03-01", "date_end": "2026-03-01"}
+    return {"request_id": request_id, "requested_at": NOON} | period | columns
 
 
 def envelope(records, total=None, error=0) -> str:

@@ -40,9 +40,11 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def floor_minutes(column: str, length: int) -> Column:
-    """The start of the slot holding a time, when each day is cut into slots of ``length`` minutes."""
-    slot = f"(hour({column}) * 60 + minute({column})) div {length:d}"
-    return F.expr(f"timestampadd(MINUTE, {slot} * {length:d}, CAST(CAST({column} AS date) AS timestamp_ntz))")
+    """The start of the slot holding a time, when time is cut into slots of ``length`` minutes.
+
+    Spark allows one such expression per ``select``, and drops the rows whose time is null.
+    """
+    return F.window(column, f"{length:d} minutes")["start"]
 
 
 def hour_start(column: str) -> Column:

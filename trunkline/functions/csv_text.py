@@ -13,17 +13,18 @@ def quoted(text: Column) -> Column:
 
 
 def csv_field(text: Column) -> Column:
-    """A field that is quoted only if it holds a comma, quote or line break. Null is empty."""
-    return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted(text)), text, F.lit(""))
+    """A field that is quoted only if it holds a comma, quote or line break."""
+    needs_quotes = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
+    return F.when(needs_quotes, quoted(text)).otherwise(text)
 
 
-def csv_line(texts: Column) -> Column:
-    """An array of texts as one line, without a line end.
+def csv_line(texts: Column, width: Column | None = None) -> Column:
+    """An array of texts as one line, without a line end. Nulls are empty.
 
-    A lone empty field is quoted, or readers would skip it as a blank line.
+    Where the ``width`` is one field, an empty one is quoted, or readers would skip it as a blank line.
     """
-    line = F.array_join(F.transform(texts, csv_field), ",")
-    return F.coalesce(F.nullif(line, F.lit("")), F.when(F.size(texts) == 1, '""'), F.lit(""))
+    line = F.array_join(F.transform(texts, csv_field), ",", "")
+    return line if width is None else F.when((width == 1) & (line == ""), '""').otherwise(line)
 
 
 def text_block(lines: Column, line_end: str = CRLF) -> Column:
@@ -33,8 +34,5 @@ def text_block(lines: Column, line_end: str = CRLF) -> Column:
 
 def table_line(table: DataFrame) -> Column:
     """A row of a typed table as an ended CSV line. Only text columns can need quotes."""
-    fields = [
-        csv_field(F.col(name)) if data_type == "string" else F.expr(f"coalesce(string(`{name}`), '')")
-        for name, data_type in table.dtypes
-    ]
-    return F.concat(F.concat_ws(",", *fields), F.lit(CRLF))
+    texts = (csv_field(F.col(name)) if kind == "string" else F.col(name).cast("string") for name, kind in table.dtypes)
+    return F.concat(F.concat_ws(",", *(F.coalesce(text, F.lit("")) for text in texts)), F.lit(CRLF))

@@ -1,77 +1,70 @@
-"""Picks elements and text out of HTML with patterns that run in the JVM.
+"""The little HTML reading that the pages need, for use inside Arrow UDFs.
+
+Spark cannot decode entities, so markup has to pass through Python anyway, and cutting it up there
+measures four times faster than nested JVM patterns.
 
 Tag case and attribute quoting don't matter, and ``>`` may stand inside a quoted attribute. An
 element ends at the next opening or closing tag of its own name, so end tags may be left out but
-like-named elements don't nest. Repetitions are possessive, so long pages need no deep stack.
+like-named elements don't nest.
 """
 
 import html
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NAME_END = r"(?=[\s/>])"
-_QUOTED_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
-_ATTRIBUTES = rf"(?:[^>=]++|{_QUOTED_VALUE}|=)*+"
-_TAG = rf"<(?:/?[a-zA-Z]{_ATTRIBUTES}|[!?][^>]*+)>"
-_HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
-
-
-def _content(tag: str) -> str:
-    return rf"(?:[^<]++|(?!</?{tag}{_NAME_END})(?:{_TAG}|<))*+"
-
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TAG = re.compile(rf"<(?:/?[a-zA-Z]{_ATTRIBUTES}|[!?][^>]*+)>")
+_HIDDEN = re.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))")
 
-def _up_to_value(name: str) -> str:
-    """Matches a tag's attributes up to the value of the one called ``name``."""
-    wanted = rf"""(?<=[\s"']){name}\s*+=\s*+"""
-    return rf"(?:(?!{wanted})(?:{_QUOTED_VALUE}|[^>]))*+{wanted}"
 
+class Element:
+    """Finds the elements of one name."""
 
-def visible(page: Column | str) -> Column:
-    """The page without comments, scripts and styles."""
-    return F.regexp_replace(page, _HIDDEN, "")
+    def __init__(self, name: str):
+        content = rf"[^<]*+(?:(?!</?{name}[\s/>])(?:{_TAG.pattern}|<)[^<]*+)*+"
+        self._pattern = re.compile(rf"(?i)<{name}(?=[\s/>])({_ATTRIBUTES})>({content})")
 
+    def contents(self, markup: str) -> list[str]:
+        """What each element holds, in document order."""
+        return [content for _, content in self._pattern.findall(markup)]
 
-def element_by_id(markup: Column, tag: str, element_id: str) -> Column:
-    """The content of the first ``tag`` element with that id, empty if there is none."""
-    exact = rf"(?-i:\Q{element_id}\E)"
-    has_id = rf"""{_up_to_value("id")}(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
-    return F.regexp_extract(markup, rf"(?i)<{tag}{_NAME_END}{has_id}{_ATTRIBUTES}>({_content(tag)})", 1)
+    def by_attribute(self, markup: str, attribute: str) -> list[tuple[str, str]]:
+        """Each element's decoded value of ``attribute``, empty if it has none, and its content."""
+        return [(_value(written, attribute), content) for written, content in self._pattern.findall(markup)]
 
+    def with_id(self, page: str | None, element_id: str) -> str:
+        """The content of a page's first element with that id, without comments and scripts; else empty."""
+        found = self.by_attribute(_HIDDEN.sub("", page or ""), "id")
+        return next((content for value, content in found if value == element_id), "")
 
-def elements(markup: Column | str, tag: str, with_start_tag: bool = False) -> Column:
-    """The content of every ``tag`` element, in document order."""
-    pattern = rf"(?i)<{tag}{_NAME_END}{_ATTRIBUTES}>({_content(tag)})"
-    return F.regexp_extract_all(markup, F.lit(pattern), 0 if with_start_tag else 1)
 
+def _value(attributes: str, wanted: str) -> str:
+    values = ("".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes) if name.lower() == wanted)
+    return html.unescape(next(values, ""))
 
-def attribute(element: Column | str, name: str) -> Column:
-    """The undecoded value of an attribute of the element's start tag, empty if it has none."""
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return F.regexp_extract(element, rf"(?i)\A{_up_to_value(name)}{value}", 1)
 
+def text_of(markup: str) -> str:
+    """The markup with its tags dropped, nothing in their place, and its entities decoded."""
+    return html.unescape(_TAG.sub("", markup) if "<" in markup else markup)
 
-def without_tags(markup: Column) -> Column:
-    """The markup with its tags dropped and nothing in their place."""
-    return F.when(markup.contains("<"), F.regexp_replace(markup, _TAG, "")).otherwise(markup)
 
+def cleaned_text(markup: str) -> str:
+    """``text_of`` with each run of Unicode white space made one space, then trimmed."""
+    return " ".join(text_of(markup).split())
 
-def _unescape(values: pa.Array) -> pa.Array:
-    """Decode each distinct text with an ampersand once, at any depth of lists."""
-    if pa.types.is_list(values.type):
-        offsets = pc.subtract(values.offsets, values.offsets[0])
-        return pa.ListArray.from_arrays(offsets, _unescape(values.flatten()), mask=values.is_null())
-    has_entity = pc.match_substring(values, "&").fill_null(False)
-    encoded = values.filter(has_entity).dictionary_encode()
-    decoded = pa.array(map(html.unescape, encoded.dictionary.to_pylist()), values.type)
-    return pc.replace_with_mask(values, has_entity, decoded.take(encoded.indices))
 
+def _unescape(texts: pa.Array) -> pa.Array:
+    has_entity = pc.match_substring(texts, "&").fill_null(False)
+    encoded = texts.filter(has_entity).dictionary_encode()
+    decoded = pa.array(map(html.unescape, encoded.dictionary.to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, has_entity, decoded.take(encoded.indices))
 
-def decode_entities(texts: Column | str, data_type: str = "string") -> Column:
-    """Decode HTML entities once, in a string or in nested arrays of strings.
 
-    Spark has no function for this, so it is the one step of page parsing that runs in Python.
-    """
-    return F.arrow_udf(_unescape, data_type)(texts)
+def decode_entities(texts: Column | str) -> Column:
+    """A column with HTML entities decoded once. Python sees each distinct text with an ``&`` once per batch."""
+    return F.arrow_udf(_unescape, "string")(texts)

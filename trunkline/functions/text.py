@@ -11,8 +11,3 @@ SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 def strip(text: Column | str) -> Column:
     """The text without outer white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def squeeze(text: Column | str) -> Column:
-    """The text with each run of white space made one space, then trimmed."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))

@@ -19,7 +19,7 @@ _ROUTES_PER_TASK = 100_000
 
 def route_profiles(counts: DataFrame, min_failed_calls: int = 50) -> DataFrame:
     """Per route with enough failed calls, ``shares``: each code's part of them."""
-    failures = coded_counts(counts, ROUTE).fillna({"code": UNCODED}).where(F.col("code") != ANSWERED_CODE)
+    failures = coded_counts(counts).fillna({"code": UNCODED}).where(F.col("code") != ANSWERED_CODE)
     return (
         code_counts(failures, ROUTE)
         .groupBy(*ROUTE)

@@ -23,8 +23,7 @@ TRAFFIC_MODEL = RateModel(
 
 def server_traffic(counts: DataFrame) -> DataFrame:
     """``actual_calls`` per server and observed period. A period without counts is unknown, not zero."""
-    keys = ["server", "period_start"]
-    return coded_counts(counts, keys).groupBy(*keys).agg(F.sum("calls").alias("actual_calls"))
+    return coded_counts(counts).groupBy("server", "period_start").agg(F.sum("calls").alias("actual_calls"))
 
 
 def _with_time_of_day(periods: DataFrame) -> DataFrame:

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trunkline.operators.calls.envelopes import PAGE_KEY, open_envelopes, sound_pages
+from trunkline.operators.frames import drop_copies
 from trunkline.workspace import checkpoint
 
 
 def export_completeness(pages: DataFrame) -> DataFrame:
     """Compare what each request's sound page 0 announced with what its sound pages delivered."""
     sound = open_envelopes(pages.where("http_status = 200")).where("failure IS NULL")
-    facts = checkpoint(
-        sound.selectExpr(
-            *PAGE_KEY,
-            "page_size",
-            "total_records",
-            "size(records) AS record_count",
-            "array_compact(transform(records, record -> record['call_id'])) AS call_ids",
-        ).dropDuplicates(PAGE_KEY)
+    facts = sound.selectExpr(
+        *PAGE_KEY,
+        "page_size",
+        "total_records",
+        "size(records) AS record_count",
+        "array_compact(transform(records, record -> record['call_id'])) AS call_ids",
     )
+    facts = checkpoint(drop_copies(facts, *PAGE_KEY))
     announcements = facts.where("page_no = 0").selectExpr(
         "request_id",
         "total_records AS announced",

@@ -64,9 +64,6 @@ def frequent_callees(calls: DataFrame, one_in: int = 1000) -> DataFrame:
     the next, so exact counts cost little more than a sketch would.
     """
     dialled = distinct_calls(calls.where("callee IS NOT NULL"), "callee")
-    return (
-        dialled.groupBy("callee")
-        .agg(F.count("*").alias("estimated_attempts"))
-        .withColumn("all_attempts", dialled.agg(F.count("*")).scalar())
-        .where(F.col("estimated_attempts") * one_in >= F.col("all_attempts"))
-    )
+    tallies = dialled.groupBy("callee").agg(F.count("*").alias("estimated_attempts"))
+    shares = tallies.withColumn("all_attempts", tallies.agg(F.sum("estimated_attempts")).scalar())
+    return shares.where(F.col("estimated_attempts") * one_in >= F.col("all_attempts"))

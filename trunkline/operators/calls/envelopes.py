@@ -8,8 +8,9 @@ envelope's ``error`` is 0.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.operators.frames import with_columns_once
+from trunkline.operators.frames import drop_copies, with_columns_once
 from trunkline.operators.paging import scan_ends
+from trunkline.workspace import checkpoint
 
 PAGE_KEY = ["request_id", "page_no"]
 
@@ -51,7 +52,7 @@ def open_envelopes(pages: DataFrame, value_type: str = "string") -> DataFrame:
 
 def sound_pages(pages: DataFrame, value_type: str = "string") -> DataFrame:
     """Each sound page once, opened. Copies go first, while a page is still compact text."""
-    answered = pages.where("http_status = 200").dropDuplicates(PAGE_KEY)
+    answered = drop_copies(pages.where("http_status = 200"), *PAGE_KEY)
     return open_envelopes(answered, value_type).where("failure IS NULL")
 
 
@@ -97,7 +98,7 @@ def scanned_pages(pages: DataFrame) -> DataFrame:
         stop_reason.alias("stop_reason"),
         F.expr("(greatest(total_records, 1) - 1) div greatest(page_size, 1) AS last_announced"),
     )
-    facts = facts.where("page_no >= 0").distinct()
+    facts = checkpoint(facts.where("page_no >= 0").distinct())
     ends = scan_ends(facts, "request_id")
     present = facts.join(ends.drop("stop_reason"), "request_id").where("page_no <= stop_page").drop("stop_page")
     missing = ends.where("stop_reason = 'missing_page'").withColumnRenamed("stop_page", "page_no")

@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.clock import file_stamp
 from trunkline.functions.csv_text import CRLF, csv_line, text_block
-from trunkline.operators.calls.envelopes import (
-    PAGE_KEY,
-    failure_reason,
-    open_envelopes,
-    reaches_total,
-)
+from trunkline.operators.calls.envelopes import PAGE_KEY, failure_reason, open_envelopes, reaches_total
 from trunkline.operators.ordered import in_order
-from trunkline.operators.paging import page_block, scan_ends
+from trunkline.operators.paging import page_block, pick_pages, scan_ends
 
 _COMPLETE = "complete"
 
@@ -34,9 +29,14 @@ def page_shapes(pages: DataFrame) -> DataFrame:
     return shapes.distinct()
 
 
+def header_line() -> Column:
+    """The row's ``header`` as a CSV line."""
+    return csv_line(F.col("header"), F.size("header"))
+
+
 def record_line(record: Column) -> Column:
     """A record as a CSV line under the row's ``header``. Missing values are empty."""
-    return csv_line(F.transform("header", lambda key: record[key]))
+    return csv_line(F.transform("header", lambda key: record[key]), F.size("header"))
 
 
 def archive_name(requested_at: Column) -> Column:
@@ -90,14 +90,13 @@ def export_blocks(pages: DataFrame, shapes: DataFrame, outcomes: DataFrame) -> D
     """
     served = outcomes.where("status = 'SUCCESS'").select("request_id", "header", "archive_name", "last_page")
     wanted = shapes.select(PAGE_KEY).join(served, "request_id").where("page_no BETWEEN 0 AND last_page")
-    bodies = pages.select(*PAGE_KEY, "http_status", "body").dropDuplicates(PAGE_KEY)
     lines = F.transform("records", record_line)
     opens_file = F.expr("page_no = 0 AND size(records) > 0")
-    return open_envelopes(bodies.join(wanted, PAGE_KEY)).select(
+    return open_envelopes(pick_pages(pages, wanted, PAGE_KEY)).select(
         F.expr("'request_id=' || request_id || '/' || archive_name AS file"),
         page_block().alias("segment"),
         "page_no",
-        F.concat_ws(CRLF, F.when(opens_file, csv_line(F.col("header"))), text_block(lines)).alias("text"),
+        F.concat_ws(CRLF, F.when(opens_file, header_line()), text_block(lines)).alias("text"),
         F.size("records").alias("records"),
     )
 
@@ -125,10 +124,9 @@ def cdr_project(pages: DataFrame, shapes: DataFrame, refused: DataFrame) -> Data
         block=page_block(),
         totals={"lines_before": "record_count"},
     )
-    bodies = pages.select(*PAGE_KEY, "http_status", "body").dropDuplicates(PAGE_KEY)
-    lines = F.array_prepend(F.transform("records", record_line), csv_line(F.col("header")))
+    lines = F.array_prepend(F.transform("records", record_line), header_line())
     return (
-        open_envelopes(bodies.join(layout, PAGE_KEY))
+        open_envelopes(pick_pages(pages, layout, PAGE_KEY))
         .select("request_id", "lines_before", F.posexplode(lines).alias("place", "csv_line"))
         .where("place > 0 OR lines_before = 0")
         .selectExpr("request_id", "lines_before + place AS line_no", "csv_line")

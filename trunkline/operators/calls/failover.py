@@ -19,7 +19,7 @@ def failover_chains(calls: DataFrame) -> DataFrame:
         .selectExpr("root AS root_call_id", "stack(2, node, steps, root, 0L) AS (call_id, steps)")
         .dropDuplicates(["call_id"])
     )
-    attempts = calls.select("call_id", "route", "sip_code", "started_at").dropDuplicates(["call_id"])
+    attempts = distinct_calls(calls, "route", "sip_code", "started_at")
     return (
         attempts.join(members, "call_id")
         .groupBy("root_call_id")

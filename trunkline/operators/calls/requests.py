@@ -6,9 +6,10 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.functions.clock import hour_start, wall_clock
+from trunkline.functions.clock import wall_clock
 from trunkline.functions.measures import money_total, total
 from trunkline.functions.parsing import iso_midnight, seconds_of_day
+from trunkline.operators.frames import drop_copies
 from trunkline.operators.ordered import in_order
 
 ALL_DEVICES = 0
@@ -89,8 +90,7 @@ def request_sizes(requests: DataFrame, calls: DataFrame) -> DataFrame:
     measures = ["call_count", "talk_seconds", "charge"]
     ranges = request_ranges(requests)
     per_instant = (
-        calls.select("call_id", "started_at", "device_id", "duration_s", "charge")
-        .distinct()
+        drop_copies(calls, "call_id")
         .withColumn("scope", F.expr(f"explode(array({ALL_DEVICES}, nullif(device_id, {ALL_DEVICES})))"))
         .where("scope IS NOT NULL")
         .groupBy("scope", F.col("started_at").alias("instant"))
@@ -112,7 +112,7 @@ def request_sizes(requests: DataFrame, calls: DataFrame) -> DataFrame:
         per_instant.unionByName(bounds, allowMissingColumns=True),
         keys=["scope"],
         order=["instant", "is_call"],
-        block=hour_start("instant"),
+        block=F.to_date("instant"),
         totals={f"{measure}_before": measure for measure in measures},
     )
     terms = timeline.where("NOT is_call").selectExpr(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.clock import floor_minutes, hour_start, minutes, seconds_between
 from trunkline.functions.measures import MONEY_TOTAL, money_total, percent, total
+from trunkline.operators.frames import drop_copies
 
 ANSWERED = "sip_code = 200"
 TALKED = f"{ANSWERED} AND duration_s > 0"
@@ -13,7 +14,7 @@ LATE_AFTER_MINUTES = 10
 
 def distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
     """Each call once, with only ``columns``. Rows that share a ``call_id`` are copies."""
-    return calls.select("call_id", *columns).distinct()
+    return drop_copies(calls.select("call_id", *columns), "call_id")
 
 
 def _talk_seconds() -> Column:
@@ -93,10 +94,11 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
 def route_busy_hour(calls: DataFrame) -> DataFrame:
     """Each route's busiest clock hour per day, with talk time divided among the hours it overlaps."""
     talks = calls.where(f"server IS NOT NULL AND route IS NOT NULL AND {TALKED}")
-    hours_touched = F.sequence(hour_start("started_at"), "ended_at", minutes(60))
+    hours_touched = F.sequence("hour", "ended_at", minutes(60))
     overlap = seconds_between(F.greatest("started_at", "hour"), F.least("ended_at", F.col("hour") + minutes(60)))
     hourly = (
         distinct_calls(talks, "server", "route", "started_at", _ended_at().alias("ended_at"))
+        .withColumn("hour", hour_start("started_at"))
         .withColumn("hour", F.explode(hours_touched))
         .where("hour < ended_at")
         .groupBy("server", "route", "hour")

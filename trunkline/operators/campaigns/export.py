@@ -1,12 +1,12 @@
 """Chooses the runs to export and lays their pages out as CSV: cleaned, but not typed or deduplicated."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions.csv_text import CRLF, csv_line, text_block
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables, session_expired
 from trunkline.operators.campaigns.rows import is_campaign
-from trunkline.operators.paging import page_block
+from trunkline.operators.paging import page_block, pick_pages
 
 # The header that readers of the exported files expect.
 CSV_COLUMNS = [
@@ -49,12 +49,12 @@ def csv_blocks(pages: DataFrame, files: DataFrame) -> DataFrame:
     Rows are padded or cut to the header's twelve fields.
     """
 
-    def line(cells):
+    def line(cells: Column) -> Column:
         return csv_line(F.slice(F.array_append(cells, ""), 1, len(CSV_COLUMNS)))
 
-    wanted = pages.dropDuplicates(PAGE_KEY).join(files.select("run_id", "file"), "run_id")
+    wanted = pages.select(PAGE_KEY).distinct().join(files.select("run_id", "file"), "run_id")
     return (
-        page_tables(wanted)
+        page_tables(pick_pages(pages, wanted, PAGE_KEY))
         .withColumn("rows", F.filter("rows", is_campaign))
         .select(
             "file",

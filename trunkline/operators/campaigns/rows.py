@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.measures import total
 from trunkline.functions.parsing import brazilian_amount, integer, portal_time
 from trunkline.functions.text import strip
-from trunkline.operators.frames import with_columns_once
+from trunkline.operators.frames import first_per_key, with_columns_once
 
 ROW_KEY = ["run_id", "page_no", "row_no"]
 
@@ -61,10 +61,9 @@ def campaign_typed(rows: DataFrame) -> DataFrame:
 
 def _first_of_each_id(rows: DataFrame) -> DataFrame:
     """Per run and ``campaign_id`` the first row. A row without an id competes only with its copies."""
-    place = F.struct("page_no", "row_no")
-    content = F.struct(*rows.drop("run_id", "campaign_id").columns)
-    groups = rows.groupBy("run_id", "campaign_id", F.when(F.isnull("campaign_id"), place))
-    return groups.agg(F.min_by(content, place).alias("first")).select("run_id", "campaign_id", "first.*")
+    place = ["page_no", "row_no"]
+    rivals = rows.withColumn("_alone", F.when(F.isnull("campaign_id"), F.struct(*place)))
+    return first_per_key(rivals, ["campaign_id", "run_id", "_alone"], place).drop("_alone")
 
 
 def campaign_first_seen(rows: DataFrame) -> DataFrame:

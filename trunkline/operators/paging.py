@@ -1,8 +1,12 @@
 """Finds where paged scans end, for all scans at once and without walking their pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.operators.frames import drop_copies
+
 MISSING_PAGE = "missing_page"
 PAGES_PER_BLOCK = 128
 
@@ -12,6 +16,15 @@ def page_block() -> Column:
     return F.expr(f"page_no div {PAGES_PER_BLOCK}")
 
 
+def pick_pages(pages: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``wanted`` page once, with the columns of both.
+
+    The join reuses the shuffle that drops the copies. It is never a broadcast: pages compress so well
+    that they look small to Spark, and a few tasks would be left to parse them all.
+    """
+    return drop_copies(pages, *keys).hint("merge").join(wanted, list(keys))
+
+
 def scan_ends(pages: DataFrame, key: str) -> DataFrame:
     """Per ``key``, the first page from 0 that has a ``stop_reason`` or is missing.
 

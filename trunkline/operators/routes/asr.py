@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.clock import period_start, trailing_bounds, wall_clock
 from trunkline.functions.measures import percent, percent_text
+from trunkline.operators.frames import drop_copies
 
 LOW_ASR = 5.0
 ANSWERED_CODE = "200"
@@ -28,17 +29,16 @@ def answered_calls() -> Column:
     return F.expr(f"if(code = '{ANSWERED_CODE}', calls, 0)")
 
 
-def coded_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each count with calls once, as ``keys``, ``code`` and ``calls``.
+def with_code_and_period(counts: DataFrame) -> DataFrame:
+    """Add each count's response ``code``, ``period_start`` and ``call_day``."""
+    return counts.withColumns(
+        {"code": response_code("sip_label"), "period_start": period_start("ts"), "call_day": F.to_date("ts")}
+    )
 
-    Besides the counts' own columns, ``period_start`` and ``call_day`` can be keys.
-    """
-    derived = {
-        "code": response_code("sip_label"),
-        "period_start": period_start("ts"),
-        "call_day": F.to_date("ts"),
-    }
-    return counts.where("calls > 0").withColumns(derived).select("count_id", *keys, "code", "calls").distinct()
+
+def coded_counts(counts: DataFrame) -> DataFrame:
+    """Each count with calls once, ``with_code_and_period``."""
+    return drop_copies(with_code_and_period(counts.where("calls > 0")), "count_id")
 
 
 def route_totals(coded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,8 +49,7 @@ def route_totals(coded: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def route_asr(counts: DataFrame, *grain: str) -> DataFrame:
     """``route_totals`` of raw counts per server, route and ``grain``."""
-    keys = [*ROUTE, *grain]
-    return route_totals(coded_counts(counts, keys), keys)
+    return route_totals(coded_counts(counts), [*ROUTE, *grain])
 
 
 def is_low(threshold: float = LOW_ASR) -> Column:
@@ -59,35 +58,34 @@ def is_low(threshold: float = LOW_ASR) -> Column:
 
 
 def code_counts(coded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Calls per ``keys`` and code, uncoded labels under a null code: at most 1,001 rows per group."""
-    return coded.groupBy(*keys, "code").agg(F.sum("calls").alias("calls"))
+    """Calls per ``keys`` and code, each beside its group's ``total``, ``answered`` and ``asr``.
+
+    Uncoded labels come under a null code, so a group has at most 1,001 rows.
+    """
+    group = Window.partitionBy(*keys)
+    return (
+        coded.groupBy(*keys, "code")
+        .agg(F.sum("calls").alias("calls"))
+        .withColumns({"total": F.sum("calls").over(group), "answered": F.sum(answered_calls()).over(group)})
+        .withColumn("asr", percent("answered", "total"))
+    )
 
 
 def code_share(coded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each code's share of its group. Uncoded labels count in the total but get no row."""
-    return (
-        code_counts(coded, keys)
-        .withColumn("total", F.sum("calls").over(Window.partitionBy(*keys)))
-        .where("code IS NOT NULL")
-        .withColumn("pct", percent("calls", "total"))
-    )
+    shares = code_counts(coded, keys).where("code IS NOT NULL")
+    return shares.select(*keys, "code", "calls", "total", percent("calls", "total").alias("pct"))
 
 
 def flagged_routes(coded: DataFrame, keys: Sequence[str], threshold: float = LOW_ASR) -> DataFrame:
     """The groups with a low ASR, each with a ``code_summary`` like ``486: 90.6% | 503: 6.2%``."""
-
-    def share(entry: Column) -> Column:
-        return F.concat_ws(": ", entry["code"], percent_text(percent(entry["calls"], "total"), 1))
-
-    codes = F.expr("collect_list(struct(-calls, code, calls)) FILTER (WHERE code IS NOT NULL)")
+    share = F.concat("code", F.lit(": "), percent_text(percent("calls", "total"), 1))
+    largest_first = F.sort_array(F.collect_list(F.struct(-F.col("calls"), share.alias("share"))))
     return (
         code_counts(coded, keys)
-        .groupBy(*keys)
-        .agg(F.sum("calls").alias("total"), F.sum(answered_calls()).alias("answered"), codes.alias("codes"))
-        .withColumn("asr", percent("answered", "total"))
         .where(is_low(threshold))
-        .withColumn("code_summary", F.array_join(F.transform(F.sort_array("codes"), share), " | "))
-        .drop("codes")
+        .groupBy(*keys, "total", "answered", "asr")
+        .agg(F.array_join(largest_first["share"], " | ").alias("code_summary"))
     )
 
 

@@ -4,12 +4,13 @@ It takes every option of the route selector that has a value, id 0 included, and
 Chart points count only with exact spacing; their zeros stay and their labels are not decoded.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.functions import markup
 from trunkline.functions.csv_text import quoted, text_block
-from trunkline.functions.text import strip
+from trunkline.functions.markup import Element, text_of
+from trunkline.operators.frames import drop_copies
 from trunkline.operators.paging import PAGES_PER_BLOCK
 from trunkline.operators.routes.pages import PAGE_KEY, points_matching
 
@@ -19,27 +20,27 @@ CHART_POINT = r"name:'([^']+)', y:([0-9]+)"
 CSV_HEADER = "rota,sip_code,quantidade\n"
 CSV_SCHEMA = "rota string, sip_code string, quantidade bigint"
 
+_SELECT, _OPTION = Element("select"), Element("option")
+
 
 def file_name() -> Column:
     """The name of a poll's file."""
     return F.format_string("rotas_%d.csv", "poll_id")
 
 
+def _read_selectors(bodies: pa.Array) -> pa.Array:
+    def options(body: str | None) -> list[list[str]]:
+        found = _OPTION.by_attribute(_SELECT.with_id(body, ROUTE_SELECT_ID), "value")
+        return [[value, text_of(content).strip()] for value, content in found if value]
+
+    return pa.array(map(options, bodies.to_pylist()), pa.list_(pa.list_(pa.string())))
+
+
 def selector_routes(polls: DataFrame) -> DataFrame:
-    """One row per option: ``poll_id``, ``pos``, ``route_id`` and ``route``."""
-    selector = markup.element_by_id(markup.visible("body"), "select", ROUTE_SELECT_ID)
-    options = markup.elements(selector, "option", with_start_tag=True)
-    return (
-        polls.select("poll_id", F.posexplode(options).alias("pos", "option"))
-        .withColumn("value", markup.attribute("option", "value"))
-        .where("value <> ''")
-        .select(
-            "poll_id",
-            "pos",
-            markup.decode_entities("value").alias("route_id"),
-            strip(markup.decode_entities(markup.without_tags(F.col("option")))).alias("route"),
-        )
-    )
+    """One row per option with a value: ``poll_id``, ``pos``, ``route_id`` and ``route``."""
+    options = F.arrow_udf(_read_selectors, "array<array<string>>")("body")
+    listed = polls.select("poll_id", F.posexplode(options).alias("pos", "option"))
+    return listed.selectExpr("poll_id", "pos", "option[0] AS route_id", "option[1] AS route")
 
 
 def csv_blocks(polls: DataFrame, pages: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def csv_blocks(polls: DataFrame, pages: DataFrame) -> DataFrame:
     def line(point: Column) -> Column:
         return F.concat_ws(",", quoted(F.col("route")), quoted(point["label"]), point["calls"].cast("string"))
 
-    charts = pages.select(*PAGE_KEY, points_matching(CHART_POINT).alias("points")).distinct()
+    charts = drop_copies(pages.select(*PAGE_KEY, points_matching(CHART_POINT).alias("points")), *PAGE_KEY)
     counts = selector_routes(polls).join(charts, PAGE_KEY)
     return (
         counts.unionByName(polls.select("poll_id", F.lit(0).alias("pos")), allowMissingColumns=True)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.operators.frames import drop_copies
 from trunkline.operators.graphs import connected_groups
-from trunkline.operators.routes.asr import ROUTE, response_code, route_totals
+from trunkline.operators.routes.asr import ROUTE, route_totals, with_code_and_period
 from trunkline.workspace import checkpoint
 
 
@@ -14,10 +15,8 @@ def identity_groups(counts: DataFrame) -> DataFrame:
     Only ids with several names make edges, so the graph to search is as small as renames are rare.
     """
     keys = ["server", "route_id", "route"]
-    coded = counts.select(
-        "count_id", *keys, response_code("sip_label").alias("code"), F.expr("greatest(calls, 0) AS calls")
-    )
-    pairings = checkpoint(route_totals(coded.distinct(), keys).withColumn("node", F.struct(*ROUTE)))
+    coded = drop_copies(with_code_and_period(counts), "count_id").withColumn("calls", F.expr("greatest(calls, 0)"))
+    pairings = checkpoint(route_totals(coded, keys).withColumn("node", F.struct(*ROUTE)))
     first_names = pairings.groupBy("server", "route_id").agg(F.min("node").alias("b"))
     edges = pairings.join(first_names, ["server", "route_id"]).selectExpr("node AS a", "b")
     named = pairings.join(connected_groups(edges), "node", "left").withColumn(

@@ -14,7 +14,6 @@ from trunkline.operators.routes.asr import (
     LOW_ASR,
     ROUTE,
     answered_calls,
-    code_counts,
     coded_counts,
     is_low,
     route_asr,
@@ -44,7 +43,9 @@ def outage_episodes(counts: DataFrame, threshold: float = LOW_ASR, max_gap_minut
     continues = F.coalesce(F.lag(is_low(threshold)).over(in_time) & close_by, F.lit(False))
     failure_calls = F.when(F.col("code") != ANSWERED_CODE, F.struct(-F.col("calls"), "code"))
     return (
-        code_counts(coded_counts(counts, ROUTE_PERIOD), ROUTE_PERIOD)
+        coded_counts(counts)
+        .groupBy(*ROUTE_PERIOD, "code")
+        .agg(F.sum("calls").alias("calls"))
         .withColumn("asr", percent(F.sum(answered_calls()).over(period), F.sum("calls").over(period)))
         .withColumns({"starts": ~continues, "period_no": F.dense_rank().over(in_time)})
         .where(is_low(threshold))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.markup import decode_entities
 from trunkline.functions.measures import total
 from trunkline.functions.text import SPACE, strip
+from trunkline.operators.frames import drop_copies
 from trunkline.operators.routes.asr import response_code
 
 PAGE_KEY = ["poll_id", "route_id"]
@@ -18,19 +19,15 @@ CHART_POINT = rf"name:{SPACE}*'([^']+)'{SPACE}*,{SPACE}*y:{SPACE}*([0-9]+)"
 NO_DATA = "Nenhum registro"
 
 
-def _matches(pattern: str, first: str, second: str) -> Column:
-    """Both groups of every match in ``body``, as an array of structs. The page is scanned once."""
-    return F.transform(
-        F.regexp_extract_all("body", F.lit(pattern), 0),
-        lambda match: F.struct(
-            F.regexp_extract(match, pattern, 1).alias(first), F.regexp_extract(match, pattern, 2).alias(second)
-        ),
-    )
+def _matches(pattern: str, fields: str) -> Column:
+    """Both groups of every match in ``body``, as an array of structs with these two ``fields``."""
+    groups = (F.regexp_extract_all("body", F.lit(pattern), group) for group in (1, 2))
+    return F.arrays_zip(*groups).try_cast(f"array<struct<{fields}>>")
 
 
 def points_matching(pattern: str) -> Column:
     """A page's ``label`` and ``calls`` pairs, the two groups of ``pattern``."""
-    return _matches(pattern, "label", "calls").try_cast("array<struct<label: string, calls: bigint>>")
+    return _matches(pattern, "label: string, calls: bigint")
 
 
 def listed_routes() -> Column:
@@ -38,7 +35,8 @@ def listed_routes() -> Column:
 
     Names are trimmed and keep their entities. Repeated options stay.
     """
-    routes = F.filter(_matches(LISTED_ROUTE, "route_id", "route"), lambda option: option["route_id"] != "0")
+    options = _matches(LISTED_ROUTE, "route_id: string, route: string")
+    routes = F.filter(options, lambda option: option["route_id"] != "0")
     return F.transform(routes, lambda option: option.withField("route", strip(option["route"])))
 
 
@@ -56,7 +54,7 @@ def sip_routes(polls: DataFrame) -> DataFrame:
 
 def sip_counts(pages: DataFrame) -> DataFrame:
     """One row per chart point of each page, its label decoded."""
-    charts = pages.select(*PAGE_KEY, "fetched_at", chart_points().alias("points")).distinct()
+    charts = drop_copies(pages.withColumn("points", chart_points()), *PAGE_KEY)
     return charts.select("*", F.posexplode("points").alias("point_no", "point")).select(
         *PAGE_KEY,
         "point_no",
@@ -75,7 +73,7 @@ def route_outcomes(routes: DataFrame, pages: DataFrame) -> DataFrame:
     results = pages.select(
         *PAGE_KEY, outcome.otherwise("fetched").alias("outcome"), "fetch_error", chart_points().alias("points")
     )
-    return routes.join(results.dropDuplicates(PAGE_KEY), PAGE_KEY, "left").fillna({"outcome": "missing"})
+    return routes.join(drop_copies(results, *PAGE_KEY), PAGE_KEY, "left").fillna({"outcome": "missing"})
 
 
 def route_failed() -> Column:

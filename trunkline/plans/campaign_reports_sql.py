@@ -53,7 +53,8 @@ PRICE_OUTLIERS = """
 WITH prices AS (
     SELECT campaign_id, type_id, amount::DOUBLE / sent AS unit_price
     FROM campaign_history WHERE type_id IS NOT NULL AND amount IS NOT NULL AND sent > 0),
-usual AS (SELECT type_id, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS usual_price FROM prices GROUP BY 1)
+usual AS (
+    SELECT type_id, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS usual_price FROM prices GROUP BY 1)
 SELECT campaign_id, type_id, unit_price, usual_price FROM prices JOIN usual USING (type_id)
 WHERE usual_price > 0 AND (unit_price > 3 * usual_price OR unit_price < usual_price / 3)
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trunkline.operators.campaigns import export, pages, rows, runs
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import CELLS, ROW_KEY
+from trunkline.operators.frames import drop_copies
 from trunkline.sinks.files import in_file_order, write_files
 from trunkline.sinks.history import REJECTED_ROWS
 from trunkline.sinks.store import Store, Table
@@ -46,7 +47,7 @@ def campaign_page_scan(
 
 def campaign_row_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed portal pages into rows of cleaned text cells."""
-    distinct_pages = read_pages(spark, data_dir, "campaign_pages").dropDuplicates(PAGE_KEY)
+    distinct_pages = drop_copies(read_pages(spark, data_dir, "campaign_pages"), *PAGE_KEY)
     return pages.campaign_rows(page_tables(distinct_pages)).select(*ROW_KEY, "cells")
 
 
@@ -77,10 +78,10 @@ def campaign_typed_rows(spark: SparkSession, data_dir: str, *, output: str | Non
     scraped = _scraped_campaigns(spark, data_dir).select(*ROW_KEY, "cells")
     store = Store(spark, output)
     rejected = rows.campaign_typed(scraped).where("reject_reason IS NOT NULL")
-    store.append_new(REJECTED_ROWS, rejected.dropDuplicates(ROW_KEY), ROW_KEY)
+    store.append_new(REJECTED_ROWS, drop_copies(rejected, *ROW_KEY), ROW_KEY)
     store.commit()
     values = (f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in CELLS)
-    return rows.campaign_typed(scraped.distinct()).selectExpr(*ROW_KEY, *values, "reject_reason")
+    return rows.campaign_typed(drop_copies(scraped, *ROW_KEY)).selectExpr(*ROW_KEY, *values, "reject_reason")
 
 
 def campaign_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def page_rows(condition: str = "true") -> str:
     return f"""
     portal AS (
         SELECT *, coalesce({contents(contents("markup", "tbody") + "[1]", "tr")}, []) AS trs,
-               list_transform({contents(contents("markup", "tfoot") + "[1]", "tr")}, lambda r: {cleaned("r")}) AS footers,
+               list_transform({contents(contents("markup", "tfoot") + "[1]", "tr")},
+                              lambda r: {cleaned("r")}) AS footers,
                coalesce(final_url ILIKE '%login%', false) AS expired
         FROM (SELECT DISTINCT *, {_TABLE} AS markup FROM campaign_pages WHERE {condition})),
     scraped AS (

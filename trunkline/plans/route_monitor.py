@@ -1,7 +1,6 @@
 """Jobs that work from the switches' raw pages: the monitor, the hourly export and their health."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trunkline.operators.routes import export, pages, polls
 from trunkline.operators.routes.asr import LOW_ASR, flagged_routes
@@ -46,8 +45,8 @@ def sip_page_scan(
 
     Failed polls are recorded and stop no other. Without a ``source``, ``sip_pages`` is replayed.
     """
-    monitored = read_table(spark, data_dir, "sip_polls").where(BY_MONITOR)
-    source = source or ReplaySource(read_table(spark, data_dir, "sip_pages"))
+    monitored = read_pages(spark, data_dir, "sip_polls").where(BY_MONITOR)
+    source = source or ReplaySource(read_pages(spark, data_dir, "sip_pages"))
     store = Store(spark, output)
     store.append_new(FAILED_POLLS, pages.failed_polls(monitored), ["poll_id"])
     outcomes = scan_route_pages(store, read_table(spark, data_dir, "sip_servers"), monitored, source)
@@ -58,7 +57,7 @@ def sip_server_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell failed, empty and productive polls apart, and expose all-clears that hide failed routes."""
     return pages.sip_server_status(
         read_table(spark, data_dir, "sip_servers"),
-        read_table(spark, data_dir, "sip_polls"),
+        read_pages(spark, data_dir, "sip_polls"),
         read_pages(spark, data_dir, "sip_pages"),
     )
 
@@ -71,7 +70,7 @@ def sip_monitor_job(
     Each poll that didn't fail gets one stored report, and never a second. Failed polls and routes
     are recorded. Returns the flagged routes, and one blank row for a poll without any.
     """
-    monitored = read_table(spark, data_dir, "sip_polls").where(BY_MONITOR)
+    monitored = read_pages(spark, data_dir, "sip_polls").where(BY_MONITOR)
     routes = pages.sip_routes(monitored).select("poll_id", "pos", "route_id", "route")
     outcomes = checkpoint(pages.route_outcomes(routes, read_pages(spark, data_dir, "sip_pages")))
     flagged = checkpoint(flagged_routes(pages.coded_points(outcomes), ["poll_id", "route"], threshold))
@@ -88,7 +87,7 @@ def sip_monitor_job(
 def sip_hourly_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export the response counts of each hour-long poll as ``csv/rotas_ID.csv``, and read them back."""
     hourly = read_table(spark, data_dir, "sip_polls").where(f"origin = 'browser' AND {POLL_SUCCEEDED}")
-    blocks = export.csv_blocks(hourly, read_table(spark, data_dir, "sip_pages"))
+    blocks = export.csv_blocks(hourly, read_pages(spark, data_dir, "sip_pages"))
     folder = f"{output_folder(spark, output)}/csv"
     write_files(in_file_order(blocks, "pos"), folder, header=export.CSV_HEADER)
     records = read_numbered_csv(spark, folder, export.CSV_SCHEMA, multiLine=True, lineSep="\n")

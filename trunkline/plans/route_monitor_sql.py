@@ -107,7 +107,8 @@ stretches AS (
             WHERE w.server = m.server AND period_start <= mark AND mark < period_end) AS depth
     FROM marks m)
 SELECT server, (SELECT count(*) FROM monitored p WHERE p.server = s.server) AS polls,
-       (SELECT count(*) FROM monitored p WHERE p.server = s.server AND http_status IS DISTINCT FROM 200) AS failed_polls,
+       (SELECT count(*) FROM monitored p
+        WHERE p.server = s.server AND http_status IS DISTINCT FROM 200) AS failed_polls,
        coalesce(sum(length) FILTER (depth >= 1), 0) AS covered_minutes,
        coalesce(sum(length) FILTER (depth >= 2), 0) AS overlap_minutes,
        coalesce(max(length) FILTER (depth = 0), 0) AS longest_gap_minutes

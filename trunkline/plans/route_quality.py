@@ -32,13 +32,13 @@ def low_asr_routes(spark: SparkSession, data_dir: str, *, threshold: float = LOW
 
 def route_code_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each route's calls down by response code, as counts and shares."""
-    return asr.code_share(asr.coded_counts(_counts(spark, data_dir), ROUTE), ROUTE)
+    return asr.code_share(asr.coded_counts(_counts(spark, data_dir)), ROUTE)
 
 
 def route_code_summary(spark: SparkSession, data_dir: str, *, threshold: float = LOW_ASR) -> DataFrame:
     """Explain each day's flagged routes with one line of response codes by falling share."""
-    keys = [*ROUTE, "call_day"]
-    return asr.flagged_routes(asr.coded_counts(_counts(spark, data_dir), keys), keys, threshold).drop("answered")
+    coded = asr.coded_counts(_counts(spark, data_dir))
+    return asr.flagged_routes(coded, [*ROUTE, "call_day"], threshold).drop("answered")
 
 
 def sip_trailing_period(
@@ -63,7 +63,7 @@ def sip_server_report(
 ) -> DataFrame:
     """Render each server's low-ASR report for the 20 minutes before ``as_of``, ready to be mailed."""
     latest = asr.trailing_period(_counts(spark, data_dir), as_of, PERIOD_MINUTES)
-    flagged = asr.flagged_routes(asr.coded_counts(latest, ROUTE), ROUTE, threshold)
+    flagged = asr.flagged_routes(asr.coded_counts(latest), ROUTE, threshold)
     servers = read_table(spark, data_dir, "sip_servers").withColumn("reported_at", wall_clock(as_of))
     rendered = reports.server_report(servers, flagged, ["server"], threshold)
     return rendered.select("server", "subject", "report_rows", "html")

@@ -39,6 +39,10 @@ class Table:
         """The days that ``rows`` fall on. The calendar bounds their number, not the data's size."""
         return {day for (day,) in rows.select(self.day()).distinct().collect()}
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` moved so that a quiet day is one task's file and a busy day is split over many."""
+        return rows.withColumn("day", self.day()).hint("rebalance", "day") if self.day_of else rows
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns of ``rows``, in its order and types."""
         return rows.to(StructType.fromDDL(self.schema))
@@ -72,7 +76,10 @@ class Store:
         return self._scan(table, [folder for day in wanted for folder in parts.get(day, ())])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read from their new files."""
+        """Add rows, and return them as read from their new files.
+
+        New rows usually fall on a day or two, so they are written from where they are, unshuffled.
+        """
         written = self._write(table, rows)
         parts = self._parts.setdefault(table.name, {})
         for day, folder in written.items():
@@ -90,7 +97,7 @@ class Store:
         """Put ``rows`` in place of the table, or of the given days, which may end up empty."""
         parts = self._parts.get(table.name, {})
         kept = {} if days is None else {day: parts[day] for day in parts.keys() - set(days)}
-        for day, folder in self._write(table, rows).items():
+        for day, folder in self._write(table, table.gathered(rows)).items():
             kept[day] = [*kept.get(day, ()), folder]
         self._parts[table.name] = kept
 
@@ -117,9 +124,7 @@ class Store:
         if table.day_of is None:
             rows.write.parquet(f"{self.uri}/{folder}")
             return {UNDATED: folder}
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_day = rows.withColumn("day", table.day()).hint("rebalance", "day")
-        by_day.write.partitionBy("day").parquet(f"{self.uri}/{folder}")
+        rows.withColumn("day", table.day()).write.partitionBy("day").parquet(f"{self.uri}/{folder}")
         names = [name for name in self._folder.names(folder) if name.startswith("day=")]
         return {name.removeprefix("day="): f"{folder}/{name}" for name in names}
 

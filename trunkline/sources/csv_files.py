@@ -19,7 +19,7 @@ def read_numbered_csv(spark: SparkSession, folder: str, schema: str, **options:
     placed = records.select(
         "*", "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
     )
-    numbered = in_order(placed, ["file_name"], ["place"], F.col("file_block_start"), totals={"before": F.lit(1)})
+    numbered = in_order(placed, ["file_name"], ["place"], F.col("file_block_start"), totals={"before": "1"})
     return numbered.select("file_name", F.expr("before + 1 AS line_no"), *records.columns).fillna("")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trunkline.operators.paging import pick_pages
 from trunkline.workspace import task_slots
 
 ANSWER = "fetched_at timestamp_ntz, http_status int, final_url string, body string, fetch_error string"
@@ -55,7 +56,7 @@ class ReplaySource:
     read_ahead: int = 16
 
     def answer(self, asks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return self.pages.dropDuplicates(list(keys)).join(asks.select(*keys), list(keys), "left_semi")
+        return pick_pages(self.pages, asks.select(*keys), keys)
 
 
 @dataclass(frozen=True)

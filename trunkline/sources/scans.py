@@ -139,7 +139,7 @@ def scan_campaign_pages(store: Store, runs: DataFrame, source: PageSource) -> Da
     """
 
     def assess(pages: DataFrame) -> DataFrame:
-        tables = page_tables(pages)
+        tables = checkpoint(page_tables(pages))
         ends = run_ends(tables, claimed_rows(tables)).withColumnRenamed("stop_page", "page_no")
         return ends.withColumn("last_announced", F.lit(None).cast("int"))
 

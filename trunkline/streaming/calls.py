@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.operators.calls.usage import hourly_traffic
+from trunkline.operators.frames import drop_copies
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import SCHEMAS, stream_table
 from trunkline.streaming.batches import accumulate, run_stream
@@ -33,5 +34,5 @@ def cdr_hourly_traffic_stream(
 
 
 def _apply_calls(store: Store, batch: DataFrame) -> None:
-    new_calls = store.append_new(CALLS, batch.distinct(), ["call_id"])
+    new_calls = store.append_new(CALLS, drop_copies(batch, "call_id"), ["call_id"])
     accumulate(store, HOURLY_TRAFFIC, hourly_traffic(new_calls), ["server", "hour_start"], count="attempts")

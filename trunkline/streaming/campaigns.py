@@ -50,7 +50,7 @@ def campaign_incremental_load(
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        arrived = store.append(PARSED_PAGES, page_tables(spread(batch, *PAGE_KEY).dropDuplicates(PAGE_KEY)))
+        arrived = store.append(PARSED_PAGES, PARSED_PAGES.gathered(page_tables(spread(batch, *PAGE_KEY))))
         same_days = store.read(PARSED_PAGES, PARSED_PAGES.days_in(arrived))
         load_pages(
             store,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.operators.frames import drop_copies
 from trunkline.operators.routes.pages import PAGE_KEY, POLL_SUCCEEDED, chart_points, coded_points, listed_routes
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import stream_table
@@ -57,7 +58,7 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> None:
     batch = checkpoint(batch)
     new_polls = store.append(POLLS, batch.where("scheduled IS NOT NULL")).where("scheduled")
     unfiled = WAITING_CHARTS.conform(batch.where("size(points) > 0")).union(store.read(WAITING_CHARTS))
-    matched = unfiled.distinct().join(store.read(POLLS), "poll_id", "left")
+    matched = drop_copies(unfiled, *PAGE_KEY).join(store.read(POLLS), "poll_id", "left")
     store.replace(WAITING_CHARTS, matched.where("scheduled IS NULL"))
     new_charts = store.append(CHARTS, matched.where("scheduled"))
     touched = new_polls.select("period_start").union(new_charts.select("period_start"))
@@ -72,5 +73,5 @@ def _period_counts(polls: DataFrame, charts: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(struct(poll_id, routes), struct(started_at, poll_id)) AS earliest"))
         .select("server", "period_start", "earliest.poll_id", F.inline("earliest.routes"))
     )
-    points = coded_points(routes.join(charts.drop("period_start").dropDuplicates(PAGE_KEY), PAGE_KEY))
+    points = coded_points(routes.join(drop_copies(charts.drop("period_start"), *PAGE_KEY), PAGE_KEY))
     return points.groupBy("server", "period_start", "route", "sip_label").agg(F.sum("calls").alias("calls"))

@@ -9,9 +9,10 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trunkline.functions.clock import PERIOD_MINUTES, minutes, period_start
+from trunkline.functions.clock import PERIOD_MINUTES, minutes
 from trunkline.functions.measures import percent
-from trunkline.operators.routes.asr import LOW_ASR, ROUTE, coded_counts, flagged_routes, route_totals
+from trunkline.operators.frames import drop_copies
+from trunkline.operators.routes.asr import LOW_ASR, ROUTE, flagged_routes, route_totals, with_code_and_period
 from trunkline.operators.routes.incidents import ROUTE_PERIOD, alert_transitions
 from trunkline.operators.routes.reports import server_report
 from trunkline.sinks.store import Store, Table
@@ -54,20 +55,21 @@ CLOSING_PERIODS = Table(
 
 def is_late() -> Column:
     """Whether a count was collected too long after its period to be reported."""
-    return F.col("collected_at") > period_start("ts") + minutes(PERIOD_MINUTES + GRACE_MINUTES)
+    return F.col("collected_at") > F.col("period_start") + minutes(PERIOD_MINUTES + GRACE_MINUTES)
 
 
 def _land_counts(store: Store, batch: DataFrame) -> Span | None:
-    """Store the batch's timely counts and tell which periods they touch.
-
-    Copies from different batches are both stored, so readers drop them again.
-    """
-    landed = store.append(ON_TIME_COUNTS, coded_counts(batch.where(~is_late()), ROUTE_PERIOD))
+    """Store the batch's timely counts and tell which periods they touch. Readers drop the copies."""
+    landed = store.append(ON_TIME_COUNTS, with_code_and_period(batch).where("calls > 0").where(~is_late()))
     return Span.of(landed, "period_start")
 
 
+def _landed_counts(store: Store, span: Span) -> DataFrame:
+    return drop_copies(span.read(store, ON_TIME_COUNTS), "count_id")
+
+
 def _route_periods(store: Store, span: Span) -> DataFrame:
-    return route_totals(span.read(store, ON_TIME_COUNTS).distinct(), ROUTE_PERIOD)
+    return route_totals(_landed_counts(store, span), ROUTE_PERIOD)
 
 
 def asr_monitor_stream(
@@ -85,15 +87,16 @@ def asr_monitor_stream(
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        store.append_new(LATE_COUNTS, batch.where(is_late()).distinct(), ["count_id"])
+        store.append_new(LATE_COUNTS, with_code_and_period(batch).where(is_late()).distinct(), ["count_id"])
         if span := _land_counts(store, batch):
             keys = ["server", "window_start"]
             window_end = F.col("window_start") + minutes(PERIOD_MINUTES)
-            counts = span.read(store, ON_TIME_COUNTS).withColumnRenamed("period_start", "window_start")
-            flagged = flagged_routes(counts.distinct(), [*keys, "route"], threshold)
+            counts = _landed_counts(store, span).withColumnRenamed("period_start", "window_start")
+            flagged = flagged_routes(counts, [*keys, "route"], threshold)
             span.replace(store, WINDOW_ALERTS, flagged.withColumn("window_end", window_end))
-            busy = counts.select(keys).distinct().withColumn("reported_at", window_end)
-            reports = server_report(busy, span.read(store, WINDOW_ALERTS), keys, threshold)
+            busy = span.read(store, ON_TIME_COUNTS).selectExpr("server", "period_start AS window_start").distinct()
+            recipients = busy.withColumn("reported_at", window_end)
+            reports = server_report(recipients, span.read(store, WINDOW_ALERTS), keys, threshold)
             span.replace(store, WINDOW_REPORTS, reports)
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
