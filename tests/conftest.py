@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} -XX:TieredStopAtLevel=1",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

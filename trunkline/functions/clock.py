@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 PERIOD_MINUTES = 20
 
 
@@ -39,6 +40,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def as_instant(moment: Column) -> Column:
+    """The time read as UTC. Watermarks accept only instants."""
+    return F.timestamp_seconds(seconds_between(wall_clock(EPOCH), moment))
+
+
 def floor_minutes(column: str, length: int) -> Column:
     """The start of the slot holding a time, when time is cut into slots of ``length`` minutes.
 

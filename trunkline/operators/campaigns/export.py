@@ -24,6 +24,7 @@ CSV_COLUMNS = [
     "status",
 ]
 CSV_HEADER = ",".join(CSV_COLUMNS) + CRLF
+DAY_KEY = ["account", "export_day"]
 
 
 def export_runs(pages: DataFrame) -> DataFrame:
@@ -35,12 +36,12 @@ def export_runs(pages: DataFrame) -> DataFrame:
 
 
 def daily_files(runs: DataFrame) -> DataFrame:
-    """Per account and day, the latest run that didn't fail and the name of its file."""
-    days = runs.groupBy("account", "export_day").agg(
+    """Per account and day, the latest run that didn't fail and the name and path of its file."""
+    days = runs.groupBy(*DAY_KEY).agg(
         F.expr("max(run_id) FILTER (WHERE failure IS NULL) AS run_id"), F.count("failure").alias("failed_runs")
     )
     name = F.format_string("historico_%s.csv", F.date_format("export_day", "yyyyMMdd"))
-    return days.withColumn("file_name", F.when(F.isnotnull("run_id"), name))
+    return days.withColumns({"file_name": name, "file": F.format_string("account=%s/%s", F.url_encode("account"), name)})
 
 
 def csv_blocks(pages: DataFrame, files: DataFrame) -> DataFrame:

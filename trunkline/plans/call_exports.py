@@ -65,7 +65,7 @@ def cdr_page_scan(
         recorded = read_table(spark, data_dir, "cdr_pages")
         source = ReplaySource(recorded)
         requests = requests.join(recorded.select("request_id").distinct(), "request_id")
-    scanned = scan_call_pages(Store(spark, output), requests, source)
+    scanned = scan_call_pages(output_folder(spark, output), requests, source)
     return scanned.select("request_id", "page_no", "record_count", "stop_reason")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.functions.clock import previous_day
 from trunkline.operators.campaigns import billing, history
+from trunkline.sinks.history import HISTORY, read_history
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table
 
@@ -18,7 +19,9 @@ VERSIONS = Table(
 
 
 def _campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "campaign_history")
+    """The history that loads keep in the data folder, or else its plain ``campaign_history`` table."""
+    store = Store(spark, data_dir)
+    return read_history(store) if store.has(HISTORY) else read_table(spark, data_dir, "campaign_history")
 
 
 def latest_campaigns(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:

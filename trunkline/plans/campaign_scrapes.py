@@ -1,7 +1,5 @@
 """Jobs that turn the portal's pages into campaign rows and CSV files, and check the scrapes."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +14,13 @@ from trunkline.sources.csv_files import read_numbered_csv
 from trunkline.sources.remote import PageSource, ReplaySource
 from trunkline.sources.scans import scan_campaign_pages
 from trunkline.sources.tables import read_pages, read_table
-from trunkline.workspace import checkpoint, output_folder
+from trunkline.workspace import checkpoint
 
 RUNS_CUT_SHORT = Table("runs_cut_short", "run_id bigint, stop_page int, stop_reason string")
 FAILED_EXPORTS = Table(
     "failed_exports", "run_id bigint, account string, export_day date, failure string, fetch_error string"
 )
+DAILY_FILES = Table("daily_files", "account string, export_day date, run_id bigint, file_name string, row_count bigint")
 
 
 def _scraped_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def campaign_page_scan(
     recorded = read_table(spark, data_dir, "campaign_pages").where(F.col("origin").isin(*runs.LOAD_ORIGINS))
     load_runs = recorded.select("run_id", "account", "origin", "first_day", "last_day", "page_size").distinct()
     store = Store(spark, output)
-    ends = scan_campaign_pages(store, load_runs, source or ReplaySource(recorded))
+    ends = scan_campaign_pages(store.uri, load_runs, source or ReplaySource(recorded))
     store.append_new(RUNS_CUT_SHORT, ends.where(runs.CUT_SHORT), ["run_id"])
     store.commit()
     return ends
@@ -114,20 +113,20 @@ def campaign_csv_export(spark: SparkSession, data_dir: str, *, output: str | Non
     return files.withColumnRenamed("file", "file_name").join(records, "file_name").drop("file_name")
 
 
-def campaign_daily_csv_export(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, day: date | None = None
-) -> DataFrame:
+def campaign_daily_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep one ``csv/account=NAME/historico_YYYYMMDD.csv`` per account and day, from its latest good run.
 
-    A failed run never replaces a file. With ``day``, only that day's files are touched.
+    An index remembers which run each file came from. A file is written only when a later run that
+    didn't fail has appeared, so all other days are neither parsed nor touched.
     """
     scraped = read_pages(spark, data_dir, "campaign_pages").where("origin = 'daily_csv'")
-    if day is not None:
-        scraped = scraped.where(F.to_date("first_day") == day)
-    path = F.concat(F.lit("account="), F.url_encode("account"), F.lit("/"), "file_name")
-    days = checkpoint(export.daily_files(export.export_runs(scraped)).withColumn("file", path))
-    blocks = in_file_order(export.csv_blocks(scraped, days), "page_no")
-    written = write_files(blocks, f"{output_folder(spark, output)}/csv", header=export.CSV_HEADER)
-    return days.join(written, "file", "left").selectExpr(
-        "account", "export_day", "run_id", "file_name", "records AS row_count", "failed_runs"
-    )
+    store = Store(spark, output)
+    days = checkpoint(export.daily_files(export.export_runs(scraped)))
+    exported = store.read(DAILY_FILES).selectExpr(*export.DAY_KEY, "run_id AS exported_run")
+    due = days.join(exported, export.DAY_KEY, "left").where("coalesce(run_id > exported_run, run_id IS NOT NULL)")
+    blocks = in_file_order(export.csv_blocks(scraped, due), "page_no")
+    written = write_files(blocks, f"{store.uri}/csv", header=export.CSV_HEADER)
+    store.upsert(DAILY_FILES, due.join(written.withColumnRenamed("records", "row_count"), "file"), export.DAY_KEY)
+    store.commit()
+    files = days.select(*export.DAY_KEY, "failed_runs").join(store.read(DAILY_FILES), export.DAY_KEY, "left")
+    return files.select(*export.DAY_KEY, "run_id", "file_name", "row_count", "failed_runs")

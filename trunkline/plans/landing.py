@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.functions.clock import EPOCH, previous_day
+from trunkline.functions.measures import total
 from trunkline.operators.calls.requests import request_ranges
-from trunkline.sinks.store import Store
+from trunkline.operators.frames import union_all
 from trunkline.sources import scans
 from trunkline.sources.remote import PageSource
+from trunkline.sources.tables import PAGE_KEYS, read_table
+from trunkline.workspace import concurrently, output_folder
 
 
 @dataclass(frozen=True)
@@ -22,39 +26,61 @@ class Remotes:
     campaigns: PageSource
 
 
-def campaign_runs(
-    spark: SparkSession, accounts: Sequence[str], first: datetime, last: datetime, origin: str, started_at: datetime
+def remote_page_landing(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    remotes: Remotes,
+    as_of: datetime,
+    accounts: Sequence[str] = (),
+    backfill: Sequence[date] = (),
+    output: str | None = None,
 ) -> DataFrame:
-    """One run per portal account over the minutes ``first`` through ``last``; later runs get higher ids."""
-    base_id = (started_at.replace(microsecond=0) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-    runs = [(base_id + n, account, origin, first, last, scans.PAGE_SIZE) for n, account in enumerate(accounts)]
-    return spark.createDataFrame(
-        runs,
+    """Fetch the pages of all export requests, servers and portal accounts, and land them as raw tables.
+
+    The portal is asked for the day before ``as_of``, or from the first to the last ``backfill`` day.
+    """
+    if backfill:
+        period = "backfill", datetime.combine(min(backfill), time.min), datetime.combine(max(backfill), time(23, 59))
+    else:
+        period = "daily", *previous_day(as_of)
+    # A run's id starts from its time in microseconds, so later runs have higher ids.
+    first_id = (as_of.replace(microsecond=0) - EPOCH) // timedelta(microseconds=1)
+    runs = spark.createDataFrame(
+        [(run_id, account, *period, scans.PAGE_SIZE) for run_id, account in enumerate(accounts, first_id)],
         "run_id bigint, account string, origin string, first_day timestamp_ntz, last_day timestamp_ntz, page_size int",
     )
+    requests, servers = read_table(spark, data_dir, "cdr_requests"), read_table(spark, data_dir, "sip_servers")
+    return land_pages(requests, servers, runs, remotes, as_of, output_folder(spark, output))
 
 
-def land_remote_pages(
-    requests: DataFrame,
-    servers: DataFrame,
-    runs: DataFrame,
-    remotes: Remotes,
-    *,
-    as_of: datetime,
-    output: str | None = None,
+def land_pages(
+    requests: DataFrame, servers: DataFrame, runs: DataFrame, remotes: Remotes, as_of: datetime, landing: str
 ) -> DataFrame:
-    """Land the pages of the servable export requests, of one poll per server, and of the campaign runs.
+    """Land the pages of the servable requests, of one poll per server, and of the campaign runs.
 
-    A restart asks only for pages that have not landed. Returns, per raw table and request, poll or
-    run, how many pages it holds, how many of them failed, and their size.
+    The three systems are asked side by side, and a restart asks only for pages that have not landed.
+    Returns, per raw table and request, poll or run, its pages, how many failed, and their size.
     """
-    store = Store(requests.sparkSession, output)
-    scans.scan_call_pages(store, request_ranges(requests).where("problem IS NULL"), remotes.calls)
-    polls = scans.poll_servers(store, servers, remotes.routes, as_of)
-    scans.scan_route_pages(store, servers, polls, remotes.routes)
-    scans.scan_campaign_pages(store, runs, remotes.campaigns)
-    return scans.landed_pages(store).groupBy("raw_table", "scan_id").agg(
-        F.count("*").alias("pages"),
-        F.expr("count_if(body IS NULL OR http_status IS DISTINCT FROM 200) AS failed_pages"),
-        F.expr("coalesce(sum(octet_length(body)), 0) AS body_bytes"),
+    spark = requests.sparkSession
+
+    def land_routes() -> None:
+        polls = scans.poll_servers(landing, servers, remotes.routes, as_of)
+        scans.scan_route_pages(landing, servers, polls, remotes.routes)
+
+    concurrently(
+        spark,
+        lambda: scans.scan_call_pages(landing, request_ranges(requests).where("problem IS NULL"), remotes.calls),
+        land_routes,
+        lambda: scans.scan_campaign_pages(landing, runs, remotes.campaigns),
+    )
+    return union_all(
+        read_table(spark, landing, table)
+        .groupBy(F.lit(table).alias("raw_table"), F.col(keys[0]).alias("scan_id"))
+        .agg(
+            F.count("*").alias("pages"),
+            F.expr("count_if(body IS NULL OR http_status IS DISTINCT FROM 200) AS failed_pages"),
+            total(F.octet_length("body")).alias("body_bytes"),
+        )
+        for table, keys in PAGE_KEYS.items()
     )

@@ -49,7 +49,8 @@ def sip_page_scan(
     source = source or ReplaySource(read_pages(spark, data_dir, "sip_pages"))
     store = Store(spark, output)
     store.append_new(FAILED_POLLS, pages.failed_polls(monitored), ["poll_id"])
-    outcomes = scan_route_pages(store, read_table(spark, data_dir, "sip_servers"), monitored, source)
+    store.commit()
+    outcomes = scan_route_pages(store.uri, read_table(spark, data_dir, "sip_servers"), monitored, source)
     return outcomes.select("poll_id", "pos", "server", "route_id", "outcome", "fetch_error")
 
 

@@ -59,7 +59,7 @@ class Store:
         latest = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
         self._version: int = latest.get("version", 0)
         self._parts: dict[str, dict[str, list[str]]] = latest.get("tables", {})
-        self.last_batch: int = latest.get("last_batch", -1)
+        self.last_batches: dict[str, int] = latest.get("last_batches", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
@@ -110,11 +110,17 @@ class Store:
             rows = others.unionByName(table.conform(rows))
         self.replace(table, rows, days)
 
-    def commit(self, batch_id: int | None = None) -> None:
-        """Publish all changes in one step, with the stream batch that they complete, if any."""
+    def superseded(self) -> list[str]:
+        """The folders that no table uses any more, for a retention job to remove when readers are done."""
+        used = {folder for parts in self._parts.values() for folders in parts.values() for folder in folders}
+        written = (f"{name}/{write}" for name in self._parts for write in self._folder.names(name))
+        leaves = (leaf for folder in written for leaf in self._day_folders(folder).values() or [folder])
+        return [f"{self.uri}/{leaf}" for leaf in leaves if leaf not in used]
+
+    def commit(self) -> None:
+        """Publish all changes in one step, together with ``last_batches``, the progress of streams."""
         self._version += 1
-        self.last_batch = self.last_batch if batch_id is None else batch_id
-        state = {"version": self._version, "last_batch": self.last_batch, "tables": self._parts}
+        state = {"version": self._version, "last_batches": self.last_batches, "tables": self._parts}
         self._folder.create_text(f"{_COMMITS}/{self._version:012d}.json", json.dumps(state))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
@@ -125,6 +131,9 @@ class Store:
             rows.write.parquet(f"{self.uri}/{folder}")
             return {UNDATED: folder}
         rows.withColumn("day", table.day()).write.partitionBy("day").parquet(f"{self.uri}/{folder}")
+        return self._day_folders(folder)
+
+    def _day_folders(self, folder: str) -> dict[str, str]:
         names = [name for name in self._folder.names(folder) if name.startswith("day=")]
         return {name.removeprefix("day="): f"{folder}/{name}" for name in names}
 

@@ -1,7 +1,8 @@
 """Asks the remote systems for their pages and lands each page once.
 
 Spark may compute a DataFrame twice, and a remote system may then answer differently. So answers are
-written to a store before anything reads them, and a page that is there is never asked for again.
+written before anything reads them, and a page that has landed is never asked for again. The landing
+folder holds ordinary input tables, so it can be the data folder of any batch or streaming job.
 """
 
 from collections.abc import Callable
@@ -9,7 +10,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from trunkline.filesystem import Folder
 from trunkline.functions.clock import PERIOD_MINUTES, iso_minute, trailing_bounds, wall_clock
 from trunkline.operators.calls.envelopes import scanned_pages
 from trunkline.operators.calls.requests import ALL_DEVICES
@@ -18,39 +21,23 @@ from trunkline.operators.campaigns.runs import claimed_rows, run_ends
 from trunkline.operators.frames import union_all
 from trunkline.operators.paging import MISSING_PAGE
 from trunkline.operators.routes.pages import route_outcomes, sip_routes
-from trunkline.sinks.store import Store, Table
 from trunkline.sources.remote import PageSource
-from trunkline.sources.tables import PAGE_KEYS, SCHEMAS
-from trunkline.workspace import checkpoint, spread
-
-CDR_PAGES = Table("cdr_pages", SCHEMAS["cdr_pages"])
-SIP_POLLS = Table("sip_polls", SCHEMAS["sip_polls"])
-SIP_PAGES = Table("sip_pages", SCHEMAS["sip_pages"])
-CAMPAIGN_PAGES = Table("campaign_pages", SCHEMAS["campaign_pages"])
+from trunkline.sources.tables import PAGE_KEYS, SCHEMAS, read_pages, read_table
+from trunkline.workspace import checkpoint
 
 CALL_STORE_HOST = "call-store"
 PAGE_SIZE = 1000
 WAVE_GROWTH = 8
 
 
-def land(store: Store, table: Table, source: PageSource, asks: DataFrame) -> DataFrame:
-    """Fetch and commit the asked pages that the store lacks, and return all its pages."""
-    keys = PAGE_KEYS[table.name]
-    if store.has(table):
-        asks = asks.join(store.read(table), keys, "left_anti")
-    store.append(table, source.answer(asks, keys))
-    store.commit()
-    return spread(store.read(table), *keys)
-
-
-def landed_pages(store: Store) -> DataFrame:
-    """The answers in all raw tables, each with its ``raw_table`` and its request, poll or run as ``scan_id``."""
-    return union_all(
-        store.read(table).selectExpr(
-            f"'{table.name}' AS raw_table", f"{PAGE_KEYS[table.name][0]} AS scan_id", "http_status", "body"
-        )
-        for table in (CDR_PAGES, SIP_POLLS, SIP_PAGES, CAMPAIGN_PAGES)
-    )
+def land(landing: str, table: str, source: PageSource, asks: DataFrame) -> DataFrame:
+    """Fetch the asked pages that a table in the ``landing`` folder lacks, and return the whole table."""
+    spark, keys = asks.sparkSession, PAGE_KEYS[table]
+    if Folder(spark, landing).exists(f"{table}.parquet"):
+        asks = asks.join(read_table(spark, landing, table), keys, "left_anti")
+    answers = source.answer(asks, keys).to(StructType.fromDDL(SCHEMAS[table]))
+    answers.write.mode("append").parquet(f"{landing}/{table}.parquet")
+    return read_pages(spark, landing, table)
 
 
 def _params(**values: Column | str) -> Column:
@@ -65,8 +52,8 @@ def _offset() -> Column:
 
 
 def _scan_in_waves(
-    store: Store,
-    table: Table,
+    landing: str,
+    table: str,
     source: PageSource,
     scans: DataFrame,
     params: Column,
@@ -79,7 +66,7 @@ def _scan_in_waves(
     ``last_announced`` (the page expected to be last, or null). Returns those rows for every scan,
     as they were when it had ended.
     """
-    key = PAGE_KEYS[table.name][0]
+    key = PAGE_KEYS[table][0]
     wave_size = source.read_ahead
     wave = scans.selectExpr(key, "0 AS first_asked", f"{wave_size - 1} AS last_asked")
     finished = []
@@ -89,7 +76,7 @@ def _scan_in_waves(
             .withColumn("page_no", F.explode(F.sequence("first_asked", "last_asked")))
             .withColumns({"params": params, "turn": F.col("page_no")})
         )
-        pages = land(store, table, source, asks).join(wave, key, "left_semi")
+        pages = land(landing, table, source, asks).join(wave, key, "left_semi")
         without_pages = {
             "page_no": F.coalesce("page_no", F.lit(0)),
             "stop_reason": F.nvl2("page_no", "stop_reason", F.lit(MISSING_PAGE)),
@@ -111,7 +98,7 @@ def _scan_in_waves(
         finished.append(assessed.join(wave, key, "left_anti"))
 
 
-def scan_call_pages(store: Store, requests: DataFrame, source: PageSource) -> DataFrame:
+def scan_call_pages(landing: str, requests: DataFrame, source: PageSource) -> DataFrame:
     """Land the pages of every export request. Returns each page up to where its scan stopped.
 
     The period goes to the source as typed, and the device too unless it is 0 or null. Requests may
@@ -128,10 +115,10 @@ def scan_call_pages(store: Store, requests: DataFrame, source: PageSource) -> Da
         limit="page_size",
         device_id=F.nullif("device_id", F.lit(ALL_DEVICES)),
     )
-    return _scan_in_waves(store, CDR_PAGES, source, scans, params, scanned_pages)
+    return _scan_in_waves(landing, "cdr_pages", source, scans, params, scanned_pages)
 
 
-def scan_campaign_pages(store: Store, runs: DataFrame, source: PageSource) -> DataFrame:
+def scan_campaign_pages(landing: str, runs: DataFrame, source: PageSource) -> DataFrame:
     """Land the pages of every run. Returns where and why each ended, and its new rows.
 
     ``runs`` has ``run_id``, ``account``, ``origin``, ``first_day``, ``last_day`` and ``page_size``.
@@ -150,12 +137,12 @@ def scan_campaign_pages(store: Store, runs: DataFrame, source: PageSource) -> Da
         length="page_size",
     )
     scans = runs.withColumn("host", F.col("account"))
-    ends = _scan_in_waves(store, CAMPAIGN_PAGES, source, scans, params, assess)
+    ends = _scan_in_waves(landing, "campaign_pages", source, scans, params, assess)
     return ends.withColumnRenamed("page_no", "stop_page").fillna({"new_rows": 0})
 
 
 def poll_servers(
-    store: Store,
+    landing: str,
     servers: DataFrame,
     source: PageSource,
     as_of: datetime,
@@ -178,10 +165,10 @@ def poll_servers(
         F.expr("CAST(map() AS map<string, string>) AS params"),
         F.lit(0).alias("turn"),
     )
-    return land(store, SIP_POLLS, source, asks).join(asks, "poll_id", "left_semi")
+    return land(landing, "sip_polls", source, asks).join(asks, "poll_id", "left_semi")
 
 
-def scan_route_pages(store: Store, servers: DataFrame, polls: DataFrame, source: PageSource) -> DataFrame:
+def scan_route_pages(landing: str, servers: DataFrame, polls: DataFrame, source: PageSource) -> DataFrame:
     """Land the chart page of every route that the polls list, and return each route's outcome."""
 
     def day_first(column: str) -> Column:
@@ -203,4 +190,4 @@ def scan_route_pages(store: Store, servers: DataFrame, polls: DataFrame, source:
         .agg(F.min("pos").alias("turn"))
         .withColumn("params", params)
     )
-    return route_outcomes(routes, land(store, SIP_PAGES, source, asks))
+    return route_outcomes(routes, land(landing, "sip_pages", source, asks))

@@ -11,35 +11,48 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from trunkline.functions.clock import wall_clock
 from trunkline.sinks.store import Store, Table
 from trunkline.workspace import checkpoint, output_folder
 
 
+def run_writer(writer: DataStreamWriter, name: str, output: str, every: str | None) -> None:
+    """Process what is available and stop; or, with ``every`` like ``5 minutes``, keep going.
+
+    The stream's progress is kept in ``output`` under its ``name``, and a later run resumes from it.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer.option("checkpointLocation", f"{output}/_progress/{name}").trigger(**trigger).start().awaitTermination()
+
+
 def run_stream(
-    stream: DataFrame, apply_batch: Callable[[Store, DataFrame], None], output: str | None, every: str | None = None
+    stream: DataFrame,
+    apply_batch: Callable[[Store, DataFrame], None],
+    result: Table,
+    output: str | None,
+    every: str | None = None,
 ) -> Store:
-    """Process what is available and return the store; or, with ``every`` like ``5 minutes``, keep going.
+    """Apply each batch to the store in ``output``, where the stream goes by its ``result`` table's name.
 
     All tables of a batch are committed together with the batch's number. Spark repeats the last
     batch after a stop; if it had been committed, it is skipped, so each row takes effect once.
     """
-    spark = stream.sparkSession
-    output = output_folder(spark, output)
+    output = output_folder(stream.sparkSession, output)
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
-        if batch_id < store.last_batch:
+        last_batch = store.last_batches.get(result.name, -1)
+        if batch_id < last_batch:
             raise RuntimeError(f"{output} is ahead of its stream's progress, which must have been reset")
-        if batch_id > store.last_batch:
+        if batch_id > last_batch:
             apply_batch(store, batch)
-            store.commit(batch_id)
+            store.last_batches[result.name] = batch_id
+            store.commit()
 
-    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{output}/_progress")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
-    return Store(spark, output)
+    run_writer(stream.writeStream.foreachBatch(commit_batch), result.name, output, every)
+    return Store(stream.sparkSession, output)
 
 
 @dataclass(frozen=True)

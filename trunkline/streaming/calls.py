@@ -30,7 +30,7 @@ def cdr_hourly_traffic_stream(
     Copies of a call started on the same day, so only the ids of a batch's own days are looked up.
     """
     calls = stream_table(spark, data_dir, "call_records", files_per_batch)
-    return run_stream(calls, _apply_calls, output, every).read(HOURLY_TRAFFIC)
+    return run_stream(calls, _apply_calls, HOURLY_TRAFFIC, output, every).read(HOURLY_TRAFFIC)
 
 
 def _apply_calls(store: Store, batch: DataFrame) -> None:

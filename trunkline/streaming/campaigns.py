@@ -10,7 +10,7 @@ from trunkline.functions.measures import money_total
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import campaign_first_seen, campaign_typed
 from trunkline.operators.campaigns.runs import LOAD_ORIGINS
-from trunkline.sinks.history import import_history, load_pages, read_history
+from trunkline.sinks.history import HISTORY, import_history, load_pages, read_history
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table, stream_table
 from trunkline.streaming.batches import accumulate, run_stream
@@ -60,7 +60,7 @@ def campaign_incremental_load(
         )
 
     pages = stream_table(spark, data_dir, "campaign_pages", files_per_batch)
-    store = run_stream(pages.where(F.col("origin").isin(*LOAD_ORIGINS)), apply_batch, output, every)
+    store = run_stream(pages.where(F.col("origin").isin(*LOAD_ORIGINS)), apply_batch, HISTORY, output, every)
     import_history(store, read_table(spark, data_dir, "campaign_history"))
     return read_history(store)
 
@@ -80,7 +80,7 @@ def campaign_spend_stream(
     first in its run, which puts an older run's version back in force.
     """
     rows = stream_table(spark, data_dir, "campaign_rows", files_per_batch)
-    return run_stream(rows, _apply_revisions, output, every).read(DAILY_SPEND)
+    return run_stream(rows, _apply_revisions, DAILY_SPEND, output, every).read(DAILY_SPEND)
 
 
 def _apply_revisions(store: Store, batch: DataFrame) -> None:

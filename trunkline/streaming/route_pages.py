@@ -51,7 +51,7 @@ def sip_page_stream(
     )
     pages = stream_table(spark, data_dir, "sip_pages", files_per_batch)
     arrivals = polls.unionByName(pages.select(*PAGE_KEY, chart_points().alias("points")), allowMissingColumns=True)
-    return run_stream(arrivals, _apply_arrivals, output, every).read(ROUTE_COUNTS)
+    return run_stream(arrivals, _apply_arrivals, ROUTE_COUNTS, output, every).read(ROUTE_COUNTS)
 
 
 def _apply_arrivals(store: Store, batch: DataFrame) -> None:

@@ -100,7 +100,7 @@ def asr_monitor_stream(
             span.replace(store, WINDOW_REPORTS, reports)
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
-    return run_stream(counts, apply_batch, output, every).read(WINDOW_ALERTS).drop("code_summary")
+    return run_stream(counts, apply_batch, WINDOW_ALERTS, output, every).read(WINDOW_ALERTS).drop("code_summary")
 
 
 def asr_sliding_hour_stream(
@@ -130,7 +130,7 @@ def asr_sliding_hour_stream(
             span.widened(reach).replace(store, SLIDING_HOURS, hours)
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
-    return run_stream(counts, apply_batch, output, every).read(SLIDING_HOURS)
+    return run_stream(counts, apply_batch, SLIDING_HOURS, output, every).read(SLIDING_HOURS)
 
 
 def route_alert_stream(
@@ -159,4 +159,4 @@ def route_alert_stream(
             span.replace(store, CLOSING_PERIODS, ranked.where("from_end <= 2"))
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
-    return run_stream(counts, apply_batch, output, every).read(TRANSITIONS)
+    return run_stream(counts, apply_batch, TRANSITIONS, output, every).read(TRANSITIONS)

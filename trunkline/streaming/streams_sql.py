@@ -14,6 +14,10 @@ SELECT period_start AS window_start, period_start + INTERVAL 20 MINUTE AS window
 FROM timely GROUP BY 1, 2, 3, 4 HAVING asr < 5
 """
 
+CLOSED_LOW_WINDOWS = f"""
+{LOW_WINDOWS} AND window_end + INTERVAL 10 MINUTE <= (SELECT max(period_start) FROM timely)
+"""
+
 SLIDING_HOUR_RATIOS = f"""
 WITH {_TIMELY}
 SELECT server, period_start - to_minutes(back) AS window_start, period_start + to_minutes(60 - back) AS window_end,
