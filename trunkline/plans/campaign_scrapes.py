@@ -63,7 +63,7 @@ def campaign_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days that each account must backfill because no scrape of them reached its last page."""
     load_pages = read_pages(spark, data_dir, "campaign_pages").where(F.col("origin").isin(*runs.LOAD_ORIGINS))
-    return runs.load_gaps(page_tables(load_pages))
+    return runs.load_gaps(load_pages)
 
 
 def campaign_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

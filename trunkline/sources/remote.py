@@ -40,7 +40,11 @@ Fetch = Callable[[str, dict[str, str]], Response | None]
 
 
 class PageSource(Protocol):
-    """Answers asks. ``read_ahead`` is how many pages of a scan are worth asking for at first."""
+    """Answers asks.
+
+    ``read_ahead`` is how many pages of a scan are worth asking for at first, and how many more for
+    each page that has proved to exist. At 1, a scan asks for at most twice the pages that it needs.
+    """
 
     read_ahead: int
 
@@ -53,7 +57,7 @@ class ReplaySource:
     """Answers from a table of pages, to repeat a scan without troubling the remote system."""
 
     pages: DataFrame
-    read_ahead: int = 16
+    read_ahead: int = 31
 
     def answer(self, asks: DataFrame, keys: Sequence[str]) -> DataFrame:
         return pick_pages(self.pages, asks.select(*keys), keys)

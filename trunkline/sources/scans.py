@@ -27,7 +27,6 @@ from trunkline.workspace import checkpoint
 
 CALL_STORE_HOST = "call-store"
 PAGE_SIZE = 1000
-WAVE_GROWTH = 8
 
 
 def land(landing: str, table: str, source: PageSource, asks: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def _scan_in_waves(
             "stop_reason": F.nvl2("page_no", "stop_reason", F.lit(MISSING_PAGE)),
         }
         assessed = checkpoint(wave.join(assess(pages), key, "left").withColumns(without_pages))
-        wave_size *= WAVE_GROWTH
+        wave_size *= source.read_ahead + 1
         wave = (
             assessed.groupBy(key, "last_asked")
             .agg(F.max("page_no").alias("first_asked"), F.max("last_announced").alias("announced"))

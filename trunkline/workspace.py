@@ -66,7 +66,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     Pages compress so well that one split can hold minutes of parsing. Large scans stay as they are.
     """
     slots = task_slots(scan.sparkSession)
-    return scan if 2 * scan.rdd.getNumPartitions() > slots else scan.repartition(slots, *keys)
+    return scan if scan.rdd.getNumPartitions() >= slots else scan.repartition(slots, *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
