@@ -7,13 +7,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.operators.routes.asr import ANSWERED_CODE, ROUTE, code_counts, coded_counts
+from trunkline.operators.frames import look_up
+from trunkline.operators.routes.asr import ANSWERED_CODE, ROUTE, coded_counts
 from trunkline.sinks.store import Store, Table
 from trunkline.workspace import checkpoint, concurrently
 
 CLUSTER_PROFILES = Table("cluster_profiles", "cluster_no int, code string, share double")
 UNCODED = "uncoded"
 _STARTS = 4
+_MIN_TASKS = 4
 _ROUTES_PER_TASK = 100_000
 
 
@@ -21,7 +23,8 @@ def route_profiles(counts: DataFrame, min_failed_calls: int = 50) -> DataFrame:
     """Per route with enough failed calls, ``shares``: each code's part of them."""
     failures = coded_counts(counts).fillna({"code": UNCODED}).where(F.col("code") != ANSWERED_CODE)
     return (
-        code_counts(failures, ROUTE)
+        failures.groupBy(*ROUTE, "code")
+        .agg(F.sum("calls").alias("calls"))
         .groupBy(*ROUTE)
         .agg(F.sum("calls").alias("failed_calls"), F.expr("map_from_entries(collect_list((code, calls))) AS codes"))
         .where(F.col("failed_calls") >= min_failed_calls)
@@ -30,37 +33,40 @@ def route_profiles(counts: DataFrame, min_failed_calls: int = 50) -> DataFrame:
 
 
 def cluster_routes(store: Store, profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add each route's ``cluster_no`` and its ``distance`` from that cluster's mean; store the means.
-
-    One start can settle on a poor grouping, so the best of a few is kept. Seeds and the layout of
-    the rows are fixed, and clusters are numbered by their means, so a second run agrees.
-    """
+    """Add each route's ``cluster_no`` and its ``distance`` from that cluster's mean; store the means."""
     profiles = checkpoint(profiles)
-    routes = profiles.count()
-    # There are at most 1,001 codes.
+    # A code has three digits, so this list has 1,001 entries at most.
     codes = sorted(code for (code,) in profiles.select(F.explode(F.map_keys("shares"))).distinct().collect())
-    vectors = profiles.withColumn("profile", F.array(*(F.expr(f"coalesce(shares['{code}'], 0)") for code in codes)))
-    means = _best_means(vectors, clusters, tasks=routes // _ROUTES_PER_TASK + 1) if routes else []
+    profile = F.array(*(F.expr(f"coalesce(shares['{code}'], 0)") for code in codes)).cast("array<double>")
+    members = _assign(profiles.withColumn("profile", profile), clusters)
 
-    shares = [(number, code, share) for number, mean in enumerate(means) for code, share in zip(codes, mean)]
-    store.replace(CLUSTER_PROFILES, store.spark.createDataFrame(shares, CLUSTER_PROFILES.schema).coalesce(1))
+    entries = members.select("cluster_no", F.posexplode("profile").alias("place", "share"))
+    means = entries.groupBy("cluster_no", F.get(F.lit(codes), "place").cast("string").alias("code")).agg(
+        F.expr("double(avg(CAST(share AS decimal(20,18)))) AS share")
+    )
+    store.replace(CLUSTER_PROFILES, means)
     store.commit()
 
-    centres = ", ".join(f"array({', '.join(f'{share!r}D' for share in mean)})" for mean in means)
-    squares = "aggregate(zip_with(profile, mean, (a, b) -> (a - b) * (a - b)), 0D, (sum, square) -> sum + square)"
-    return vectors.withColumn(
-        "distances", F.expr(f"transform(CAST(array({centres}) AS array<array<double>>), mean -> sqrt({squares}))")
-    ).selectExpr(
-        *ROUTE,
-        "failed_calls",
-        "int(array_position(distances, array_min(distances))) - 1 AS cluster_no",
-        "array_min(distances) AS distance",
-    )
+    as_vector = F.expr("sort_array(collect_list((code, share))).share AS mean")
+    centres = store.read(CLUSTER_PROFILES).groupBy("cluster_no").agg(as_vector)
+    squares = "zip_with(profile, mean, (own, usual) -> pow(own - usual, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square)) AS distance"
+    return look_up(members, centres, ["cluster_no"]).selectExpr(*ROUTE, "failed_calls", "cluster_no", distance)
+
 
+def _assign(routes: DataFrame, clusters: int) -> DataFrame:
+    """Add ``cluster_no`` by k-means on ``profile``.
 
-def _best_means(vectors: DataFrame, clusters: int, tasks: int) -> list[list[float]]:
-    laid_out = vectors.repartition(tasks, *ROUTE).sortWithinPartitions(*ROUTE)
-    points = checkpoint(laid_out.select(array_to_vector("profile").alias("features")))
-    fits = (partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-12).fit, points) for seed in range(_STARTS))
-    best = min(concurrently(vectors.sparkSession, *fits), key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    return sorted([round(share, 12) for share in centre.tolist()] for centre in best.clusterCenters())
+    One start can settle on a poor grouping, so the best of a few is kept. Seeds and the layout of
+    the rows are fixed, and clusters are numbered by their centres, so a second run agrees.
+    """
+    size = routes.count()
+    if size == 0:
+        return routes.withColumn("cluster_no", F.lit(0))
+    laid_out = routes.repartition(_MIN_TASKS + size // _ROUTES_PER_TASK, *ROUTE).sortWithinPartitions(*ROUTE)
+    points = checkpoint(laid_out.withColumn("features", array_to_vector("profile")))
+    fits = [partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6).fit, points) for seed in range(_STARTS)]
+    best = min(concurrently(routes.sparkSession, *fits), key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    centres = [centre.round(9).tolist() for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).withColumn("cluster_no", F.get(numbers, "prediction"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.operators.frames import look_up
 from trunkline.sinks.store import Store, Table
 from trunkline.workspace import checkpoint
 
@@ -73,7 +74,5 @@ class RateModel:
         return rows.withColumn("rate", F.lit(level.rate))
 
     def _with_factor(self, store: Store, rows: DataFrame, factor: Factor) -> DataFrame:
-        known = store.read(self._factor_table(factor)).withColumnsRenamed({c: f"known_{c}" for c in factor.columns})
-        same_value = F.expr(" AND ".join(f"{column} <=> known_{column}" for column in factor.columns))
-        scaled = rows.join(known, same_value, "left").withColumn("rate", F.expr("rate * coalesce(multiplier, 1)"))
-        return scaled.drop(*known.columns)
+        rows = look_up(rows, store.read(self._factor_table(factor)), list(factor.columns), "left")
+        return rows.withColumn("rate", F.expr("rate * coalesce(multiplier, 1)")).drop("multiplier")

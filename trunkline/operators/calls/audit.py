@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trunkline.operators.calls.envelopes import PAGE_KEY, open_envelopes, sound_pages
 from trunkline.operators.frames import drop_copies
+from trunkline.operators.paging import pages_through
 from trunkline.workspace import checkpoint
 
 
@@ -19,13 +20,14 @@ def export_completeness(pages: DataFrame) -> DataFrame:
         "array_compact(transform(records, record -> record['call_id'])) AS call_ids",
     )
     facts = checkpoint(drop_copies(facts, *PAGE_KEY))
-    announcements = facts.where("page_no = 0").selectExpr(
-        "request_id",
-        "total_records AS announced",
-        "if(total_records > 0, (total_records - 1) div greatest(page_size, 1) + 1, 0) AS pages_due",
+    pages_due = "if(total_records > 0, (total_records - 1) div greatest(page_size, 1) + 1, 0)"
+    announcements = facts.groupBy("request_id").agg(
+        F.expr("max(total_records) FILTER (WHERE page_no = 0) AS announced"),
+        F.expr(f"max({pages_due}) FILTER (WHERE page_no = 0) AS pages_due"),
+        F.max("page_no").alias("final_page"),
     )
     deliveries = (
-        facts.join(announcements, "request_id")
+        pages_through(facts, announcements.where("pages_due IS NOT NULL"), "request_id", "final_page")
         .groupBy("request_id", "announced", "pages_due")
         .agg(
             F.sum("record_count").alias("delivered"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.operators.frames import drop_copies, with_columns_once
-from trunkline.operators.paging import scan_ends
+from trunkline.operators.paging import MISSING_PAGE, pages_through, scan_ends
 from trunkline.workspace import checkpoint
 
 PAGE_KEY = ["request_id", "page_no"]
@@ -100,6 +100,6 @@ def scanned_pages(pages: DataFrame) -> DataFrame:
     )
     facts = checkpoint(facts.where("page_no >= 0").distinct())
     ends = scan_ends(facts, "request_id")
-    present = facts.join(ends.drop("stop_reason"), "request_id").where("page_no <= stop_page").drop("stop_page")
-    missing = ends.where("stop_reason = 'missing_page'").withColumnRenamed("stop_page", "page_no")
+    present = pages_through(facts, ends.drop("stop_reason"), "request_id", "stop_page").drop("stop_page")
+    missing = ends.where(F.col("stop_reason") == MISSING_PAGE).withColumnRenamed("stop_page", "page_no")
     return present.unionByName(missing, allowMissingColumns=True)

@@ -7,9 +7,10 @@ from trunkline.functions.clock import file_stamp
 from trunkline.functions.csv_text import CRLF, csv_line, text_block
 from trunkline.operators.calls.envelopes import PAGE_KEY, failure_reason, open_envelopes, reaches_total
 from trunkline.operators.ordered import in_order
-from trunkline.operators.paging import page_block, pick_pages, scan_ends
+from trunkline.operators.paging import page_block, pages_through, pick_pages, scan_ends
 
 _COMPLETE = "complete"
+_HAS_RECORDS = "failure IS NULL AND record_count > 0"
 
 
 def page_shapes(pages: DataFrame) -> DataFrame:
@@ -44,6 +45,16 @@ def archive_name(requested_at: Column) -> Column:
     return F.concat(F.lit("cdr_"), file_stamp(requested_at), F.lit(".zip"))
 
 
+def _with_headers(shapes: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+    """Add each request's ``header``, the first keys of its first page, unless it is ``refused``."""
+    headers = shapes.groupBy("request_id").agg(
+        F.expr("coalesce(min_by(first_keys, page_no), array()) AS header"), F.max("page_no").alias("final_page")
+    )
+    if refused is not None:
+        headers = headers.join(refused, "request_id", "left_anti")
+    return pages_through(shapes, headers, "request_id", "final_page")
+
+
 def export_outcomes(requests: DataFrame, shapes: DataFrame) -> DataFrame:
     """Decide each request: ``PENDING`` without pages, else ``SUCCESS`` or ``FAILURE``.
 
@@ -51,27 +62,26 @@ def export_outcomes(requests: DataFrame, shapes: DataFrame) -> DataFrame:
     problem on the way is the ``failure``: a missing or unsound page, or a record with a key that
     the first record lacks.
     """
-    headers = shapes.where("page_no = 0").selectExpr("request_id", "coalesce(first_keys, array()) AS header")
     extra_key = F.get(F.array_except("all_keys", "header"), 0)
     stop_reason = F.coalesce(
         "failure",
         F.when(extra_key.isNotNull(), "extra_key"),
         F.when(F.expr("record_count = 0 OR reaches_total"), _COMPLETE),
     )
-    checked = shapes.join(headers, "request_id", "left").withColumns(
+    checked = _with_headers(shapes.where("page_no >= 0")).withColumns(
         {"stop_reason": stop_reason, "reason": F.nvl2("failure", "reason", extra_key)}
     )
+    ends = scan_ends(checked, "request_id")
     read = (
-        checked.drop("stop_reason")
-        .join(scan_ends(checked, "request_id"), "request_id")
-        .groupBy("request_id", "header", "stop_page", "stop_reason")
+        pages_through(checked.drop("stop_reason"), ends, "request_id", "stop_page")
+        .groupBy("request_id", "header")
         .agg(
-            F.expr("sum(record_count) FILTER (WHERE page_no BETWEEN 0 AND stop_page) AS record_count"),
+            F.sum("record_count").alias("record_count"),
             F.expr("max(reason) FILTER (WHERE page_no = stop_page) AS reason"),
         )
     )
     succeeded = F.col("stop_reason") == _COMPLETE
-    return requests.join(read, "request_id", "left").select(
+    return requests.join(ends.join(read, "request_id", "left"), "request_id", "left").select(
         "request_id",
         F.when(succeeded, "SUCCESS").when(~succeeded, "FAILURE").otherwise("PENDING").alias("status"),
         F.when(~succeeded, F.col("stop_reason")).alias("failure"),
@@ -89,7 +99,7 @@ def export_blocks(pages: DataFrame, shapes: DataFrame, outcomes: DataFrame) -> D
     Each request has a folder of its own, since requests made in one second share an archive name.
     """
     served = outcomes.where("status = 'SUCCESS'").select("request_id", "header", "archive_name", "last_page")
-    wanted = shapes.select(PAGE_KEY).join(served, "request_id").where("page_no BETWEEN 0 AND last_page")
+    wanted = pages_through(shapes.select(PAGE_KEY).where("page_no >= 0"), served, "request_id", "last_page")
     lines = F.transform("records", record_line)
     opens_file = F.expr("page_no = 0 AND size(records) > 0")
     return open_envelopes(pick_pages(pages, wanted, PAGE_KEY)).select(
@@ -101,22 +111,15 @@ def export_blocks(pages: DataFrame, shapes: DataFrame, outcomes: DataFrame) -> D
     )
 
 
-def _filled_pages(shapes: DataFrame) -> DataFrame:
-    """The sound pages with records, each with its request's ``header``."""
-    filled = shapes.where("failure IS NULL AND record_count > 0")
-    headers = filled.groupBy("request_id").agg(F.min_by("first_keys", "page_no").alias("header"))
-    return filled.join(headers, "request_id")
-
-
 def extra_keys(shapes: DataFrame) -> DataFrame:
     """Each request with each key that some record has and its first record lacks."""
     extra = F.explode(F.array_except("all_keys", "header")).alias("extra_key")
-    return _filled_pages(shapes).select("request_id", extra).distinct()
+    return _with_headers(shapes.where(_HAS_RECORDS)).select("request_id", extra).distinct()
 
 
 def cdr_project(pages: DataFrame, shapes: DataFrame, refused: DataFrame) -> DataFrame:
     """Numbered CSV lines from all sound pages of the requests not ``refused``; line 0 is the header."""
-    accepted = _filled_pages(shapes).join(refused, "request_id", "left_anti")
+    accepted = _with_headers(shapes.where(_HAS_RECORDS), refused)
     layout = in_order(
         accepted.select(*PAGE_KEY, "header", "record_count"),
         keys=["request_id"],

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.operators.calls.usage import ANSWERED, distinct_calls
+from trunkline.operators.frames import look_up
 from trunkline.operators.graphs import find_roots
 
 
@@ -13,7 +14,7 @@ def failover_chains(calls: DataFrame) -> DataFrame:
     A call whose prior is unknown starts a chain of its own; calls that lead into a cycle are in none.
     """
     links = distinct_calls(calls.where("prior_call_id IS NOT NULL"), "prior_call_id").toDF("node", "parent")
-    known_links = links.join(distinct_calls(calls).toDF("parent"), "parent", "left_semi")
+    known_links = look_up(links, distinct_calls(calls).toDF("parent"), ["parent"])
     members = (
         find_roots(known_links)
         .selectExpr("root AS root_call_id", "stack(2, node, steps, root, 0L) AS (call_id, steps)")

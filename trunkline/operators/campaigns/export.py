@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.csv_text import CRLF, csv_line, text_block
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables, session_expired
 from trunkline.operators.campaigns.rows import is_campaign
-from trunkline.operators.paging import page_block, pick_pages
+from trunkline.operators.paging import page_block, pages_through, pick_pages
 
 # The header that readers of the exported files expect.
 CSV_COLUMNS = [
@@ -31,21 +31,24 @@ def export_runs(pages: DataFrame) -> DataFrame:
     """One row per run. One failed fetch or expired session among its pages is the run's ``failure``."""
     failure = F.when(F.isnull("body"), "fetch_failed").when(session_expired(), "session_expired")
     return pages.groupBy("run_id", "account", F.to_date("first_day").alias("export_day")).agg(
-        F.max(failure).alias("failure"), F.max("fetch_error").alias("fetch_error")
+        F.max(failure).alias("failure"), F.max("fetch_error").alias("fetch_error"), F.max("page_no").alias("final_page")
     )
 
 
 def daily_files(runs: DataFrame) -> DataFrame:
     """Per account and day, the latest run that didn't fail and the name and path of its file."""
     days = runs.groupBy(*DAY_KEY).agg(
-        F.expr("max(run_id) FILTER (WHERE failure IS NULL) AS run_id"), F.count("failure").alias("failed_runs")
+        F.expr("max(run_id) FILTER (WHERE failure IS NULL) AS run_id"),
+        F.max("final_page").alias("final_page"),
+        F.count("failure").alias("failed_runs"),
     )
     name = F.format_string("historico_%s.csv", F.date_format("export_day", "yyyyMMdd"))
-    return days.withColumns({"file_name": name, "file": F.format_string("account=%s/%s", F.url_encode("account"), name)})
+    path = F.format_string("account=%s/%s", F.url_encode("account"), name)
+    return days.withColumns({"file_name": name, "file": path})
 
 
 def csv_blocks(pages: DataFrame, files: DataFrame) -> DataFrame:
-    """The text of each page whose ``run_id`` has a ``file``, for ``write_files``.
+    """The text of each page of the runs in ``files``, under their ``file``, for ``write_files``.
 
     Rows are padded or cut to the header's twelve fields.
     """
@@ -53,7 +56,8 @@ def csv_blocks(pages: DataFrame, files: DataFrame) -> DataFrame:
     def line(cells: Column) -> Column:
         return csv_line(F.slice(F.array_append(cells, ""), 1, len(CSV_COLUMNS)))
 
-    wanted = pages.select(PAGE_KEY).distinct().join(files.select("run_id", "file"), "run_id")
+    chosen = files.select("run_id", "file", "final_page")
+    wanted = pages_through(pages.select(PAGE_KEY).distinct(), chosen, "run_id", "final_page")
     return (
         page_tables(pick_pages(pages, wanted, PAGE_KEY))
         .withColumn("rows", F.filter("rows", is_campaign))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.measures import total
 from trunkline.functions.parsing import brazilian_amount, integer, portal_time
 from trunkline.functions.text import strip
-from trunkline.operators.frames import first_per_key, with_columns_once
+from trunkline.operators.frames import first_per_key, look_up, with_columns_once
 
 ROW_KEY = ["run_id", "page_no", "row_no"]
 
@@ -95,7 +95,7 @@ def campaign_type_lookup(campaigns: DataFrame, types: DataFrame) -> DataFrame:
     The dimension is a short fixed list, so Spark broadcasts it after checking its size.
     """
     ids = types.groupBy(strip("type_name").alias("type_name")).agg(F.max("type_id").alias("type_id"))
-    return campaigns.join(ids, "type_name", "left")
+    return look_up(campaigns, ids.where("type_name IS NOT NULL"), ["type_name"], "left")
 
 
 def load_summary(rows: DataFrame) -> DataFrame:

@@ -26,6 +26,17 @@ def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(rows, keys, keys)
 
 
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join one row of ``facts`` per key onto rows in which one key may dominate. Null matches null.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself, and an
+    aggregate by the same keys normally is not. The null-safe comparison sees to it that it is.
+    """
+    aliases = {key: f"_known_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
 def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add columns that are computed once per row.
 

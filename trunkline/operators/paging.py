@@ -1,4 +1,4 @@
-"""Finds where paged scans end, for all scans at once and without walking their pages."""
+"""Works on the pages of many scans at once, without walking them and however long one scan is."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from trunkline.operators.frames import drop_copies
 
 MISSING_PAGE = "missing_page"
 PAGES_PER_BLOCK = 128
+_MAX_SALTS = 4096
 
 
 def page_block() -> Column:
@@ -16,13 +17,25 @@ def page_block() -> Column:
     return F.expr(f"page_no div {PAGES_PER_BLOCK}")
 
 
-def pick_pages(pages: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``wanted`` page once, with the columns of both.
+def pages_through(rows: DataFrame, scans: DataFrame, key: str, last_page: str) -> DataFrame:
+    """The ``rows`` whose ``page_no`` is at most their scan's ``last_page``, with that scan's columns.
+
+    The join is salted by ``page_block``. A scan's row is copied once per block that it reaches, which
+    costs ordinary scans nothing and spreads a huge one over the cluster.
+    """
+    salted = rows.withColumn("_salt", F.greatest(page_block(), F.lit(0)) % _MAX_SALTS)
+    salts = F.expr(f"sequence(0, least(greatest({last_page} div {PAGES_PER_BLOCK}, 0), {_MAX_SALTS - 1}))")
+    copies = scans.withColumn("_salt", F.explode(salts))
+    return salted.join(copies, [key, "_salt"]).where(f"page_no <= {last_page}").drop("_salt")
+
+
+def pick_pages(pages: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join each row of ``wanted`` to one copy of its page.
 
     The join reuses the shuffle that drops the copies. It is never a broadcast: pages compress so well
     that they look small to Spark, and a few tasks would be left to parse them all.
     """
-    return drop_copies(pages, *keys).hint("merge").join(wanted, list(keys))
+    return wanted.join(drop_copies(pages, *keys).hint("merge"), list(keys), how)
 
 
 def scan_ends(pages: DataFrame, key: str) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.csv_text import quoted, text_block
 from trunkline.functions.markup import Element, text_of
-from trunkline.operators.frames import drop_copies
-from trunkline.operators.paging import PAGES_PER_BLOCK
+from trunkline.operators.paging import PAGES_PER_BLOCK, pick_pages
 from trunkline.operators.routes.pages import PAGE_KEY, points_matching
 
 # The id of the route selector, a chart point, and the columns of the exported files.
@@ -52,8 +51,8 @@ def csv_blocks(polls: DataFrame, pages: DataFrame) -> DataFrame:
     def line(point: Column) -> Column:
         return F.concat_ws(",", quoted(F.col("route")), quoted(point["label"]), point["calls"].cast("string"))
 
-    charts = drop_copies(pages.select(*PAGE_KEY, points_matching(CHART_POINT).alias("points")), *PAGE_KEY)
-    counts = selector_routes(polls).join(charts, PAGE_KEY)
+    charts = pages.select(*PAGE_KEY, points_matching(CHART_POINT).alias("points"))
+    counts = pick_pages(charts, selector_routes(polls), PAGE_KEY)
     return (
         counts.unionByName(polls.select("poll_id", F.lit(0).alias("pos")), allowMissingColumns=True)
         .withColumn("points", F.coalesce("points", F.array()))

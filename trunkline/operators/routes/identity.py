@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.operators.frames import drop_copies
+from trunkline.operators.frames import drop_copies, look_up
 from trunkline.operators.graphs import connected_groups
 from trunkline.operators.routes.asr import ROUTE, route_totals, with_code_and_period
 from trunkline.workspace import checkpoint
@@ -18,7 +18,7 @@ def identity_groups(counts: DataFrame) -> DataFrame:
     coded = drop_copies(with_code_and_period(counts), "count_id").withColumn("calls", F.expr("greatest(calls, 0)"))
     pairings = checkpoint(route_totals(coded, keys).withColumn("node", F.struct(*ROUTE)))
     first_names = pairings.groupBy("server", "route_id").agg(F.min("node").alias("b"))
-    edges = pairings.join(first_names, ["server", "route_id"]).selectExpr("node AS a", "b")
+    edges = look_up(pairings, first_names, ["server", "route_id"]).selectExpr("node AS a", "b")
     named = pairings.join(connected_groups(edges), "node", "left").withColumn(
         "group_name", F.coalesce("root.route", "route")
     )
@@ -27,6 +27,6 @@ def identity_groups(counts: DataFrame) -> DataFrame:
         F.sum("total").alias("group_total"),
         F.sum("answered").alias("group_answered"),
     )
-    return named.join(groups, ["server", "group_name"]).select(
+    return look_up(named, groups, ["server", "group_name"]).select(
         *keys, "group_name", "group_size", "group_total", "group_answered"
     )

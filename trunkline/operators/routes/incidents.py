@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.clock import PERIOD_MINUTES, minutes, period_start
 from trunkline.functions.measures import percent, total
 from trunkline.operators.calls.usage import distinct_calls
+from trunkline.operators.frames import look_up
 from trunkline.operators.routes.asr import (
     ANSWERED_CODE,
     LOW_ASR,
@@ -86,12 +87,8 @@ def fault_scope(counts: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
     )
     peer_asr = percent(F.expr("all_answered - answered"), F.expr("all_total - total"))
     scope = F.when(peer_asr < threshold, "carrier").when(peer_asr >= threshold, "local").otherwise("unknown")
-    return (
-        periods.where(is_low(threshold))
-        .join(everywhere, ["route", "period_start"])
-        .select(
-            *ROUTE_PERIOD, "total", "peers", "low_peers", peer_asr.alias("peer_asr"), scope.alias("fault_scope")
-        )
+    return look_up(periods.where(is_low(threshold)), everywhere, ["route", "period_start"]).select(
+        *ROUTE_PERIOD, "total", "peers", "low_peers", peer_asr.alias("peer_asr"), scope.alias("fault_scope")
     )
 
 
@@ -124,10 +121,9 @@ def device_impact(counts: DataFrame, calls: DataFrame, threshold: float = LOW_AS
     """The devices that placed calls on a route while it was flagged, and how those calls fared."""
     flagged = route_asr(counts, "period_start").where(is_low(threshold))
     hit = F.isnotnull("asr")
+    placed = distinct_calls(calls.where("device_id IS NOT NULL"), "device_id", *ROUTE, "started_at", "sip_code")
     per_route = (
-        distinct_calls(calls.where("device_id IS NOT NULL"), "device_id", *ROUTE, "started_at", "sip_code")
-        .withColumn("period_start", period_start("started_at"))
-        .join(flagged, ROUTE_PERIOD, "left")
+        look_up(placed.withColumn("period_start", period_start("started_at")), flagged, ROUTE_PERIOD, "left")
         .groupBy("device_id", hit.alias("hit"), *(F.when(hit, F.col(name)) for name in ROUTE))
         .agg(
             F.count("*").alias("calls"),

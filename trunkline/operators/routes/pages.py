@@ -7,6 +7,7 @@ from trunkline.functions.markup import decode_entities
 from trunkline.functions.measures import total
 from trunkline.functions.text import SPACE, strip
 from trunkline.operators.frames import drop_copies
+from trunkline.operators.paging import pick_pages
 from trunkline.operators.routes.asr import response_code
 
 PAGE_KEY = ["poll_id", "route_id"]
@@ -73,7 +74,7 @@ def route_outcomes(routes: DataFrame, pages: DataFrame) -> DataFrame:
     results = pages.select(
         *PAGE_KEY, outcome.otherwise("fetched").alias("outcome"), "fetch_error", chart_points().alias("points")
     )
-    return routes.join(drop_copies(results, *PAGE_KEY), PAGE_KEY, "left").fillna({"outcome": "missing"})
+    return pick_pages(results, routes, PAGE_KEY, "left").fillna({"outcome": "missing"})
 
 
 def route_failed() -> Column:

@@ -103,14 +103,14 @@ def campaign_csv_export(spark: SparkSession, data_dir: str, *, output: str | Non
     """
     scraped = read_pages(spark, data_dir, "campaign_pages").where("origin = 'range_csv'")
     export_runs = checkpoint(export.export_runs(scraped))
-    files = export_runs.where("failure IS NULL").selectExpr("run_id", "'historico_' || run_id || '.csv' AS file")
+    files = export_runs.where("failure IS NULL").withColumn("file", F.format_string("historico_%d.csv", "run_id"))
     store = Store(spark, output)
     folder = f"{store.uri}/csv"
     write_files(in_file_order(export.csv_blocks(scraped, files), "page_no"), folder, header=export.CSV_HEADER)
     store.append_new(FAILED_EXPORTS, export_runs.where("failure IS NOT NULL"), ["run_id"])
     store.commit()
     records = read_numbered_csv(spark, folder, ", ".join(f"{name} string" for name in export.CSV_COLUMNS))
-    return files.withColumnRenamed("file", "file_name").join(records, "file_name").drop("file_name")
+    return files.selectExpr("run_id", "file AS file_name").join(records, "file_name").drop("file_name")
 
 
 def campaign_daily_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from trunkline.sources.csv_files import read_numbered_csv
 from trunkline.sources.remote import PageSource, ReplaySource
 from trunkline.sources.scans import scan_route_pages
 from trunkline.sources.tables import read_pages, read_table
-from trunkline.workspace import checkpoint, output_folder
+from trunkline.workspace import checkpoint, concurrently, output_folder
 
 FAILED_POLLS = Table(
     "failed_polls", "poll_id bigint, server string, started_at timestamp_ntz, http_status int, fetch_error string"
@@ -74,12 +74,15 @@ def sip_monitor_job(
     monitored = read_pages(spark, data_dir, "sip_polls").where(BY_MONITOR)
     routes = pages.sip_routes(monitored).select("poll_id", "pos", "route_id", "route")
     outcomes = checkpoint(pages.route_outcomes(routes, read_pages(spark, data_dir, "sip_pages")))
-    flagged = checkpoint(flagged_routes(pages.coded_points(outcomes), ["poll_id", "route"], threshold))
     reported = monitored.where(POLL_SUCCEEDED).selectExpr("poll_id", "server", "started_at AS reported_at")
 
     store = Store(spark, output)
-    store.append_new(FAILED_POLLS, pages.failed_polls(monitored), ["poll_id"])
-    store.append_new(FAILED_ROUTES, outcomes.where(pages.route_failed()), ["poll_id", "pos"])
+    flagged, *_ = concurrently(
+        spark,
+        lambda: checkpoint(flagged_routes(pages.coded_points(outcomes), ["poll_id", "route"], threshold)),
+        lambda: store.append_new(FAILED_POLLS, pages.failed_polls(monitored), ["poll_id"]),
+        lambda: store.append_new(FAILED_ROUTES, outcomes.where(pages.route_failed()), ["poll_id", "pos"]),
+    )
     store.append_new(POLL_REPORTS, server_report(reported, flagged, ["poll_id"], threshold), ["poll_id"])
     store.commit()
     return reported.drop("reported_at").join(flagged, "poll_id", "left")

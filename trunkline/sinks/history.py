@@ -13,7 +13,7 @@ from trunkline.operators.campaigns.rows import ROW_KEY, campaign_type_lookup, la
 from trunkline.operators.campaigns.runs import SHORT_PAGE, claimed_rows, page_cutoff, run_ends
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import SCHEMAS
-from trunkline.workspace import checkpoint
+from trunkline.workspace import checkpoint, concurrently
 
 HISTORY = Table(
     "campaign_history", f"{SCHEMAS['campaign_history']}, inserted_by bigint, loaded_by bigint", "registered_at"
@@ -53,8 +53,7 @@ def campaign_upsert(store: Store, accepted: DataFrame, types: DataFrame, initial
     changes = checkpoint(
         campaign_type_lookup(latest_rows(accepted).join(stored, "campaign_id", "left"), types)
         .where("stored.loaded_by IS NULL OR stored.loaded_by < run_id")
-        .selectExpr("*", "nvl2(stored, stored.inserted_by, first_run_id) AS first", "run_id AS loaded_by")
-        .withColumnRenamed("first", "inserted_by")
+        .selectExpr("*", "nvl2(stored, stored.inserted_by, first_run_id) AS inserted_by", "run_id AS loaded_by")
     )
     if store.has(HISTORY):
         vacated = changes.where("stored IS NOT NULL").select("stored.registered_at")
@@ -67,8 +66,11 @@ def campaign_upsert(store: Store, accepted: DataFrame, types: DataFrame, initial
 
 def load_rows(store: Store, claimed: DataFrame, types: DataFrame, initial: DataFrame) -> None:
     """Upsert the valid ones of some typed, first-seen rows and quarantine the others."""
-    store.append_new(REJECTED_ROWS, claimed.where("reject_reason IS NOT NULL"), ROW_KEY)
-    campaign_upsert(store, claimed.where("reject_reason IS NULL"), types, initial)
+    concurrently(
+        store.spark,
+        lambda: campaign_upsert(store, claimed.where("reject_reason IS NULL"), types, initial),
+        lambda: store.append_new(REJECTED_ROWS, claimed.where("reject_reason IS NOT NULL"), ROW_KEY),
+    )
 
 
 def load_pages(store: Store, tables: DataFrame, types: DataFrame, initial: DataFrame) -> DataFrame:
@@ -81,6 +83,9 @@ def load_pages(store: Store, tables: DataFrame, types: DataFrame, initial: DataF
         .withColumn("pages_loaded", F.expr(f"stop_page + bigint(stop_reason = '{SHORT_PAGE}')"))
         .withColumnRenamed("new_rows", "processed")
     )
-    load_rows(store, page_cutoff(claimed, runs), types, initial)
-    store.upsert(LOAD_RUNS, runs, ["run_id"])
+    concurrently(
+        store.spark,
+        lambda: load_rows(store, page_cutoff(claimed, runs), types, initial),
+        lambda: store.upsert(LOAD_RUNS, runs, ["run_id"]),
+    )
     return LOAD_RUNS.conform(runs)

@@ -19,7 +19,7 @@ from trunkline.operators.calls.requests import ALL_DEVICES
 from trunkline.operators.campaigns.pages import page_tables
 from trunkline.operators.campaigns.runs import claimed_rows, run_ends
 from trunkline.operators.frames import union_all
-from trunkline.operators.paging import MISSING_PAGE
+from trunkline.operators.paging import MISSING_PAGE, pages_through
 from trunkline.operators.routes.pages import route_outcomes, sip_routes
 from trunkline.sources.remote import PageSource
 from trunkline.sources.tables import PAGE_KEYS, SCHEMAS, read_pages, read_table
@@ -75,26 +75,19 @@ def _scan_in_waves(
             .withColumn("page_no", F.explode(F.sequence("first_asked", "last_asked")))
             .withColumns({"params": params, "turn": F.col("page_no")})
         )
-        pages = land(landing, table, source, asks).join(wave, key, "left_semi")
-        without_pages = {
-            "page_no": F.coalesce("page_no", F.lit(0)),
-            "stop_reason": F.nvl2("page_no", "stop_reason", F.lit(MISSING_PAGE)),
-        }
-        assessed = checkpoint(wave.join(assess(pages), key, "left").withColumns(without_pages))
+        pages = pages_through(land(landing, table, source, asks), wave, key, "last_asked")
+        assessed = checkpoint(assess(pages))
+        reached = assessed.groupBy(key).agg(F.max("page_no").alias("end"), F.max("last_announced").alias("announced"))
+        progress = checkpoint(wave.join(reached, key, "left"))
+        unanswered = progress.where("end IS NULL").selectExpr(key, "0 AS page_no", f"'{MISSING_PAGE}' AS stop_reason")
+        # A scan goes on if the page that it misses is one that has not been asked for yet.
         wave_size *= source.read_ahead + 1
-        wave = (
-            assessed.groupBy(key, "last_asked")
-            .agg(F.max("page_no").alias("first_asked"), F.max("last_announced").alias("announced"))
-            .where("first_asked > last_asked")
-            .selectExpr(
-                key,
-                "first_asked",
-                f"int(greatest(first_asked, least(last_asked + {wave_size}L, announced))) AS last_asked",
-            )
-        )
-        if assessed.where("page_no > last_asked").isEmpty():
-            return union_all([*finished, assessed]).drop("first_asked", "last_asked", "last_announced")
-        finished.append(assessed.join(wave, key, "left_anti"))
+        last_asked = f"int(greatest(end, least(last_asked + {wave_size}L, announced))) AS last_asked"
+        wave = progress.where("end > last_asked").selectExpr(key, "end AS first_asked", last_asked)
+        if wave.isEmpty():
+            return union_all([assessed, unanswered, *finished]).drop("end", "last_announced")
+        ended = progress.where("end <= last_asked").select(key, "end")
+        finished += [unanswered, pages_through(assessed, ended, key, "end")]
 
 
 def scan_call_pages(landing: str, requests: DataFrame, source: PageSource) -> DataFrame:
@@ -105,6 +98,7 @@ def scan_call_pages(landing: str, requests: DataFrame, source: PageSource) -> Da
     """
     page_size = F.col("page_size") if "page_size" in requests.columns else F.lit(PAGE_SIZE)
     scans = requests.withColumns({"host": F.lit(CALL_STORE_HOST), "page_size": page_size})
+    # The parameters that the call store takes.
     params = _params(
         date_ini="date_ini",
         date_end="date_end",
@@ -129,6 +123,7 @@ def scan_campaign_pages(landing: str, runs: DataFrame, source: PageSource) -> Da
         ends = run_ends(tables, claimed_rows(tables)).withColumnRenamed("stop_page", "page_no")
         return ends.withColumn("last_announced", F.lit(None).cast("int"))
 
+    # The names of the fields in the portal's search form.
     params = _params(
         first_day=iso_minute(F.col("first_day")),
         last_day=iso_minute(F.col("last_day")),
@@ -177,6 +172,7 @@ def scan_route_pages(landing: str, servers: DataFrame, polls: DataFrame, source:
         return F.right(iso_minute(F.col(column)), F.lit(len("HH:MM")))
 
     routes = sip_routes(polls.join(servers, "server"))
+    # The names of the fields in the switches' report form.
     params = _params(
         txtDataI=day_first("period_start"),
         txtDataF=day_first("period_end"),

@@ -10,6 +10,7 @@ from trunkline.functions.measures import money_total
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import campaign_first_seen, campaign_typed
 from trunkline.operators.campaigns.runs import LOAD_ORIGINS
+from trunkline.operators.frames import look_up
 from trunkline.sinks.history import HISTORY, import_history, load_pages, read_history
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table, stream_table
@@ -54,7 +55,7 @@ def campaign_incremental_load(
         same_days = store.read(PARSED_PAGES, PARSED_PAGES.days_in(arrived))
         load_pages(
             store,
-            same_days.join(arrived.select("run_id").distinct(), "run_id"),
+            look_up(same_days, arrived.select("run_id").distinct(), ["run_id"], "left_semi"),
             read_table(store.spark, data_dir, "campaign_types"),
             read_table(store.spark, data_dir, "campaign_history"),
         )
@@ -89,7 +90,7 @@ def _apply_revisions(store: Store, batch: DataFrame) -> None:
     # Ids rise with time, so their range lets the scan skip most older files.
     lowest, highest = arrived.agg(F.min("campaign_id"), F.max("campaign_id")).first()
     nearby = known.where(F.col("campaign_id").between(lowest, highest))
-    earlier = nearby.join(arrived.select("campaign_id").distinct(), "campaign_id")
+    earlier = look_up(nearby, arrived.select("campaign_id").distinct(), ["campaign_id"], "left_semi")
     now, before = _in_force(earlier.union(arrived)), _in_force(earlier)
     changes = (
         now.withColumn("sign", F.lit(1))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.operators.frames import drop_copies
+from trunkline.operators.paging import pick_pages
 from trunkline.operators.routes.pages import PAGE_KEY, POLL_SUCCEEDED, chart_points, coded_points, listed_routes
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import stream_table
@@ -73,5 +74,5 @@ def _period_counts(polls: DataFrame, charts: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(struct(poll_id, routes), struct(started_at, poll_id)) AS earliest"))
         .select("server", "period_start", "earliest.poll_id", F.inline("earliest.routes"))
     )
-    points = coded_points(routes.join(drop_copies(charts.drop("period_start"), *PAGE_KEY), PAGE_KEY))
+    points = coded_points(pick_pages(charts.drop("period_start"), routes, PAGE_KEY))
     return points.groupBy("server", "period_start", "route", "sip_label").agg(F.sum("calls").alias("calls"))

@@ -47,7 +47,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint a table of fixed-width columns and broadcast it only if a count proves it small.
+    """Checkpoint a narrow table and broadcast it only if a count proves it small.
 
     A larger one is joined by shuffle, where adaptive execution splits hot keys.
     """
