@@ -1,12 +1,14 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import AwkwardTables
-from tests.support import add_rows
+from tests.support import add_rows, assert_matches_sql
 from trunkline.session import build_session
 from trunkline.sources.tables import SCHEMAS
+from trunkline.workspace import concurrently
 
 
 @pytest.fixture(scope="session")
@@ -50,10 +52,17 @@ def empty_tables(spark, tmp_path_factory) -> str:
     return add_rows(str(tmp_path_factory.mktemp("empty")), **dict.fromkeys(SCHEMAS, ()))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def any_tables(request) -> str:
-    """Each of the three sets of input tables in turn."""
-    return request.getfixturevalue(f"{request.param}_tables")
+@pytest.fixture
+def on_all_tables(spark, sample_tables, awkward_tables, empty_tables):
+    """Runs a check on each of the three sets of input tables, side by side."""
+    folders = (sample_tables, awkward_tables, empty_tables)
+    return lambda check: concurrently(spark, *(partial(check, folder) for folder in folders))
+
+
+@pytest.fixture
+def matches_sql(spark, on_all_tables):
+    """Asserts that a job and an SQL statement agree on all sets of input tables."""
+    return lambda job, sql: on_all_tables(lambda tables: assert_matches_sql(job(spark, tables), tables, sql))
 
 
 @pytest.fixture

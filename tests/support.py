@@ -48,7 +48,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
-    assert rows_of(result) == rows_of(expected)
+    assert rows_of(result) == rows_of(expected), f"on the tables in {data_dir}"
 
 
 def files_below(folder: str | Path, pattern: str = "*") -> dict[str, tuple[int, int]]:

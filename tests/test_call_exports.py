@@ -50,7 +50,8 @@ def test_export_writes_one_archive_per_successful_request(spark, answered_reques
         f"request_id=2/{ARCHIVE}": "",
         f"request_id=3/{ARCHIVE}": 'id\r\n""\r\n',
     }
-    assert rows_of(Store(spark, output).read(jobs.EXPORT_OUTCOMES), "request_id", "status", "failure", "reason")[3:] == [
+    outcomes = Store(spark, output).read(jobs.EXPORT_OUTCOMES)
+    assert rows_of(outcomes, "request_id", "status", "failure", "reason")[3:] == [
         (4, "FAILURE", "extra_key", "to"),
         (5, "FAILURE", "api", "bad range"),
         (6, "FAILURE", "http", "HTTP 500"),

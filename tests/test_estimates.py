@@ -10,7 +10,7 @@ from tests.builders import at, call, count
 from tests.support import add_rows, rows_of, run_sql
 from trunkline.models import answers, delivery_errors, failure_profiles
 from trunkline.operators.calls.distributions import distinct_callees
-from trunkline.plans import call_traffic, predictions, route_quality_sql
+from trunkline.plans import call_traffic, call_traffic_sql, predictions, route_quality_sql
 from trunkline.sinks.store import Store
 
 CUTOFF = datetime(2026, 3, 2)
@@ -67,7 +67,8 @@ def test_predicted_errors_beat_the_overall_error_rate(spark, tables, output):
 
 def test_traffic_forecasts_beat_each_servers_mean(spark, tables):
     periods = run_sql(tables, route_quality_sql.PERIOD_RATIOS).to_pandas()
-    means = periods[periods.period_start < CUTOFF].groupby(["server", "period_start"]).total.sum().groupby("server").mean()
+    past = periods[periods.period_start < CUTOFF]
+    means = past.groupby(["server", "period_start"]).total.sum().groupby("server").mean()
     forecast = predictions.server_traffic_forecast(spark, tables).toPandas()
     assert len(forecast) == 72 * len(means) and (forecast.forecast_calls >= 0).all()
     error, usual = (guess - forecast.actual_calls for guess in (forecast.forecast_calls, forecast.server.map(means)))
@@ -96,7 +97,8 @@ def test_failure_profiles_are_tight_and_their_distances_true(spark, tables, outp
     failures = run_sql(
         tables,
         f"""WITH {route_quality_sql.COUNTS}
-            SELECT server, route, coalesce(code, 'uncoded') AS code, calls FROM counts WHERE code IS DISTINCT FROM '200'""",
+            SELECT server, route, coalesce(code, 'uncoded') AS code, calls
+            FROM counts WHERE code IS DISTINCT FROM '200'""",
     ).to_pandas()
     calls = failures.pivot_table("calls", ["server", "route"], "code", "sum", fill_value=0)
     calls = calls[calls.sum(axis=1) >= 50]
@@ -136,15 +138,14 @@ def test_predictions_need_no_history(spark, data):
     assert rows_of(predictions.route_failure_profiles(spark, data)) == [("S1", "A", 50, 0, 0)]
 
 
-def test_distinct_callees_are_close_at_every_level(spark, any_tables):
-    exact = run_sql(
-        any_tables,
-        """SELECT device_id, CAST(started_at AS DATE) AS call_day, count(DISTINCT call_id), count(DISTINCT callee)
-           FROM call_records WHERE device_id IS NOT NULL AND callee IS NOT NULL GROUP BY ROLLUP (device_id, call_day)""",
-    )
-    estimates = rows_of(call_traffic.cdr_distinct_callees(spark, any_tables).drop("level"))
-    for (*group, estimate), (*exact_group, number) in zip(estimates, rows_of(exact), strict=True):
-        assert group == exact_group and abs(estimate - number) <= max(0.05 * number, 1)
+def test_distinct_callees_are_close_at_every_level(spark, on_all_tables):
+    def check(tables):
+        estimates = rows_of(call_traffic.cdr_distinct_callees(spark, tables))
+        exact = rows_of(run_sql(tables, call_traffic_sql.EXACT_DISTINCT_CALLEES))
+        for (*group, estimate), (*exact_group, number) in zip(estimates, exact, strict=True):
+            assert group == exact_group and abs(estimate - number) <= max(0.05 * number, 1)
+
+    on_all_tables(check)
 
 
 def test_stored_sketches_combine_over_chosen_days(spark, data, output):

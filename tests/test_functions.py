@@ -59,16 +59,16 @@ def test_trailing_bounds_and_previous_day_cross_midnight():
     assert clock.previous_day(as_of) == (datetime(2026, 2, 28), datetime(2026, 2, 28, 23, 59))
 
 
-def test_white_space_is_the_same_in_spark_and_python(spark, check):
-    check(strip, {f"{WHITE_SPACE}a \xa0b​{WHITE_SPACE}": "a \xa0b​"})
+def test_white_space_is_the_same_in_spark_and_python(check):
+    check(strip, {f"{WHITE_SPACE}a \xa0b\u200b{WHITE_SPACE}": "a \xa0b\u200b"})
     every_character = "".join(map(chr, range(0xD800)))
     check(lambda text: F.array_join(F.regexp_extract_all(text, F.lit(SPACE), 0), ""), {every_character: WHITE_SPACE})
 
 
 def test_percentages_take_the_exact_double_and_ties_to_even(spark):
     ratios = spark.range(1, 400).union(spark.range(2000, 40_001, 2000)).selectExpr("id", "explode(sequence(0, 60)) n")
-    share = percent("n", "id")
-    for whole, part, one, two in ratios.where("n <= id").select("*", *(percent_text(share, d) for d in (1, 2))).collect():
+    texts = [percent_text(percent("n", "id"), decimals) for decimals in (1, 2)]
+    for whole, part, one, two in ratios.where("n <= id").select("*", *texts).collect():
         assert (one, two) == (f"{part / whole * 100:.1f}%", f"{part / whole * 100:.2f}%")
 
 
@@ -79,11 +79,13 @@ def test_csv_lines_equal_those_of_the_csv_module(check):
         return text.getvalue().removesuffix("\r\n")
 
     records = [("a", None, ""), ("",), (None,), (), (' "x" ', "a,b", "c\\", "d\re", "f\ng"), ("", "")]
-    check(lambda texts: csv_line(texts, F.size(texts)), {fields: written(fields) for fields in records}, "array<string>")
+    lines = {fields: written(fields) for fields in records}
+    check(lambda texts: csv_line(texts, F.size(texts)), lines, "array<string>")
 
 
 def test_entities_are_decoded_once(check):
-    check(markup.decode_entities, {"N&atilde;o &#237;&#xF3;": "Não íó", "&amp;lt;": "&lt;", "a & b": "a & b", None: None})
+    decoded = {"N&atilde;o &#237;&#xF3;": "Não íó", "&amp;lt;": "&lt;", "a & b": "a & b", None: None}
+    check(markup.decode_entities, decoded)
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
 from trunkline.plans import (
     call_exports,
     call_exports_sql,
@@ -87,10 +86,12 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, any_tables, job):
-    assert_matches_sql(job(spark, any_tables), any_tables, STATEMENTS[job])
+def test_job_matches_its_sql(matches_sql, job):
+    matches_sql(job, STATEMENTS[job])
 
 
-def test_server_report_matches_its_sql_apart_from_the_markup(spark, any_tables):
-    report = route_quality.sip_server_report(spark, any_tables).drop("html")
-    assert_matches_sql(report, any_tables, route_quality_sql.SERVER_REPORT_ROWS)
+def test_server_report_matches_its_sql_apart_from_the_markup(matches_sql):
+    def report_rows(spark, tables):
+        return route_quality.sip_server_report(spark, tables).drop("html")
+
+    matches_sql(report_rows, route_quality_sql.SERVER_REPORT_ROWS)

@@ -59,8 +59,9 @@ def call_store():
 
 def test_a_call_scan_sends_period_and_device_and_asks_for_each_page_once(spark, data, output, remote):
     add_rows(data, cdr_requests=[request(1, device_id=0, time_ini="08:30"), request(2, device_id=7)])
+    source = remote.source(call_store(), connections=3)
     for _ in range(2):
-        scanned = call_exports.cdr_page_scan(spark, data, output=output, source=remote.source(call_store(), connections=3))
+        scanned = call_exports.cdr_page_scan(spark, data, output=output, source=source)
         full_pages = [(1, page_no, 1000, None) for page_no in range(12)]
         assert rows_of(scanned) == [*full_pages, (1, 12, 500, "total_reached"), (2, 0, 3, "total_reached")]
     sent = [ask["params"] for ask in remote.asks()]
@@ -134,7 +135,9 @@ def test_landed_pages_feed_the_other_jobs(spark, data, output, remote):
     assert rows_of(read_table(spark, data, "sip_polls"), "period_start") == [(datetime(2026, 3, 1, 12),)]
 
 
-@pytest.mark.parametrize(("post", "echo"), [(False, "/list?token=t&page=%C3%A9 None"), (True, "/list b'token=t&page=%C3%A9'")])
+@pytest.mark.parametrize(
+    ("post", "echo"), [(False, "/list?token=t&page=%C3%A9 None"), (True, "/list b'token=t&page=%C3%A9'")]
+)
 def test_http_fetch_signs_in_once_and_returns_refusals_as_answers(post, echo):
     class Echo(BaseHandler):
         """Answers in place of the network."""

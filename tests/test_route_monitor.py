@@ -54,7 +54,8 @@ def test_the_monitor_and_the_export_read_the_same_pages_by_their_own_rules(spark
     add_rows(data, sip_polls=[poll(1, ODD_OPTIONS, origin="browser"), poll(2, None, origin="browser")], sip_pages=pages)
     listed = rows_of(route_monitor.sip_route_list(spark, data), "pos", "route_id", "route")
     assert listed == [(0, "7", "Rota A"), (1, "00", "Zero"), (2, "9", 'B &amp; "C"'), (3, "25", "Outside")]
-    assert rows_of(route_monitor.sip_count_extract(spark, data), "sip_label", "calls") == [("200 OK", 3), ("404 Não", 12)]
+    points = route_monitor.sip_count_extract(spark, data)
+    assert rows_of(points, "sip_label", "calls") == [("200 OK", 3), ("404 Não", 12)]
 
     route_monitor.sip_hourly_csv_export(spark, data, output=output)
     text = 'rota,sip_code,quantidade\n"B & ""C""","200 OK",3\n"B & ""C""","486 &amp;",0\n"Texto","180",1\n'
@@ -73,7 +74,8 @@ def test_the_monitor_reports_each_poll_once_and_records_failures(spark, data, ou
         sip_polls=[poll(1, routes), poll(2, None, server="S2", http_status=None, fetch_error="timed out")],
         sip_pages=[sip_page(1, "1", chart(("486", 3))), sip_page(1, "2", None, fetch_error="reset")],
     )
-    assert rows_of(route_monitor.sip_monitor_job(spark, data, output=output)) == [(1, "S1", "A", 6, 0, 0, "486: 100.0%")]
+    flagged = route_monitor.sip_monitor_job(spark, data, output=output)
+    assert rows_of(flagged) == [(1, "S1", "A", 6, 0, 0, "486: 100.0%")]
 
     add_rows(data, sip_polls=[poll(3, route_list(), origin="manual")])
     route_monitor.sip_monitor_job(spark, data, output=output, threshold=7.5)

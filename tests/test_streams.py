@@ -25,8 +25,8 @@ each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name
 
 
 @each_stream
-def test_stream_matches_its_sql(spark, any_tables, job):
-    assert_matches_sql(job(spark, any_tables), any_tables, STREAMS[job][0])
+def test_stream_matches_its_sql(matches_sql, job):
+    matches_sql(job, STREAMS[job][0])
 
 
 @each_stream
@@ -95,8 +95,8 @@ def test_a_late_malformed_row_puts_an_older_version_back_in_force(spark, data, o
     assert spend_after(scraped_row(2, 0, cells(7, amount="?"))) == [("Old", Decimal(1))]
 
 
-def test_the_alert_feed_holds_the_closed_windows(spark, any_tables):
-    assert_matches_sql(alert_feed.asr_alert_feed(spark, any_tables), any_tables, streams_sql.CLOSED_LOW_WINDOWS)
+def test_the_alert_feed_holds_the_closed_windows(matches_sql):
+    matches_sql(alert_feed.asr_alert_feed, streams_sql.CLOSED_LOW_WINDOWS)
 
 
 def test_the_alert_feed_emits_a_window_once_across_restarts(spark, data, output):

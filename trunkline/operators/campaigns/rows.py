@@ -7,6 +7,7 @@ from trunkline.functions.measures import total
 from trunkline.functions.parsing import brazilian_amount, integer, portal_time
 from trunkline.functions.text import strip
 from trunkline.operators.frames import first_per_key, look_up, with_columns_once
+from trunkline.workspace import checkpoint
 
 ROW_KEY = ["run_id", "page_no", "row_no"]
 
@@ -105,7 +106,7 @@ def load_summary(rows: DataFrame) -> DataFrame:
         F.when(is_campaign("cells"), F.col("campaign_id")).alias("campaign_id"),
         F.when(is_campaign("cells"), F.isnull("reject_reason")).alias("valid"),
     )
-    judged = judged.distinct()
+    judged = checkpoint(judged.distinct())
     fates = _first_of_each_id(judged).selectExpr(
         *ROW_KEY, "int(valid IS NULL) AS skipped", "int(NOT valid) AS rejected", "int(valid) AS accepted"
     )

@@ -38,7 +38,7 @@ def with_code_and_period(counts: DataFrame) -> DataFrame:
 
 def coded_counts(counts: DataFrame) -> DataFrame:
     """Each count with calls once, ``with_code_and_period``."""
-    return drop_copies(with_code_and_period(counts.where("calls > 0")), "count_id")
+    return with_code_and_period(drop_copies(counts.where("calls > 0"), "count_id"))
 
 
 def route_totals(coded: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -66,6 +66,14 @@ SELECT root_call_id, count(*) AS attempts, max(steps) AS depth, count(DISTINCT r
 FROM chain JOIN calls USING (call_id) GROUP BY root_call_id HAVING count(*) > 1
 """
 
+EXACT_DISTINCT_CALLEES = f"""
+WITH {CALLS}
+SELECT ['device_day', 'device', NULL, 'all'][grouping(device_id, call_day) + 1] AS level, device_id, call_day,
+       count(*) AS attempts, count(DISTINCT callee) AS distinct_callees
+FROM (SELECT *, CAST(started_at AS DATE) AS call_day FROM calls)
+WHERE device_id IS NOT NULL AND callee IS NOT NULL GROUP BY ROLLUP (device_id, call_day)
+"""
+
 TALK_TIME_QUANTILES = f"""
 WITH {CALLS},
 sorted AS (

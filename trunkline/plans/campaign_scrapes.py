@@ -14,7 +14,7 @@ from trunkline.sources.csv_files import read_numbered_csv
 from trunkline.sources.remote import PageSource, ReplaySource
 from trunkline.sources.scans import scan_campaign_pages
 from trunkline.sources.tables import read_pages, read_table
-from trunkline.workspace import checkpoint
+from trunkline.workspace import checkpoint, spread
 
 RUNS_CUT_SHORT = Table("runs_cut_short", "run_id bigint, stop_page int, stop_reason string")
 FAILED_EXPORTS = Table(
@@ -23,8 +23,8 @@ FAILED_EXPORTS = Table(
 DAILY_FILES = Table("daily_files", "account string, export_day date, run_id bigint, file_name string, row_count bigint")
 
 
-def _scraped_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "campaign_rows").where(rows.is_campaign("cells"))
+def _scraped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "campaign_rows"), *ROW_KEY)
 
 
 def campaign_page_scan(
@@ -74,7 +74,7 @@ def campaign_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_typed_rows(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Convert cells to typed columns. A bad number, date or amount rejects and quarantines its row."""
-    scraped = _scraped_campaigns(spark, data_dir).select(*ROW_KEY, "cells")
+    scraped = _scraped_rows(spark, data_dir).where(rows.is_campaign("cells"))
     store = Store(spark, output)
     rejected = rows.campaign_typed(scraped).where("reject_reason IS NOT NULL")
     store.append_new(REJECTED_ROWS, drop_copies(rejected, *ROW_KEY), ROW_KEY)
@@ -86,14 +86,14 @@ def campaign_typed_rows(spark: SparkSession, data_dir: str, *, output: str | Non
 def campaign_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each scraped campaign's type name to its id, keeping rows of unknown types."""
     type_name = F.get("cells", CELLS.index("type_name")).alias("type_name")
-    named = _scraped_campaigns(spark, data_dir).select(*ROW_KEY, type_name).distinct()
+    named = _scraped_rows(spark, data_dir).where(rows.is_campaign("cells")).select(*ROW_KEY, type_name).distinct()
     resolved = rows.campaign_type_lookup(named, read_table(spark, data_dir, "campaign_types"))
     return resolved.select(*ROW_KEY, "type_name", "type_id")
 
 
 def campaign_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every scraped row, per page, per run and overall, by what became of it."""
-    return rows.load_summary(read_table(spark, data_dir, "campaign_rows"))
+    return rows.load_summary(_scraped_rows(spark, data_dir))
 
 
 def campaign_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the step after the join has to shuffle again for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A page can be half a megabyte, and the default of 4,096 rows per batch would take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A load or a stream batch has more stages than the default 100, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A speculative copy of a fetching task would double the load on a remote server.
     "spark.speculation": "false",

@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.clock import PERIOD_MINUTES, as_instant, minutes
 from trunkline.functions.measures import percent
-from trunkline.operators.routes.asr import LOW_ASR, ROUTE, answered_calls, is_low, with_code_and_period
+from trunkline.operators.routes.asr import LOW_ASR, ROUTE, answered_calls, is_low
 from trunkline.sources.tables import stream_table
 from trunkline.streaming.batches import run_writer
-from trunkline.streaming.routes import GRACE_MINUTES, is_late
+from trunkline.streaming.routes import GRACE_MINUTES, timely_counts
 from trunkline.workspace import output_folder
 
 
 def closed_window_alerts(counts: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
     """The low routes of each 20-minute window, emitted when the watermark passes the window's end."""
     return (
-        with_code_and_period(counts)
-        .where((F.col("calls") > 0) & ~is_late())
+        timely_counts(counts)
         .withColumn("event_time", as_instant(F.col("period_start")))
         .withWatermark("event_time", f"{GRACE_MINUTES} minutes")
         .select("event_time", "count_id", *ROUTE, "period_start", "code", "calls")

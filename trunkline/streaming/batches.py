@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trunkline.functions.clock import wall_clock
+from trunkline.operators.frames import drop_copies
 from trunkline.sinks.store import Store, Table
 from trunkline.workspace import checkpoint, output_folder
 
@@ -88,6 +89,17 @@ class Span:
         return {day for day in store.days(table) if str(self.first.date()) <= day <= str(self.last.date())}
 
 
+def land_once(store: Store, table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """Append and return the rows whose ``key`` has not come before, in this batch or an earlier one.
+
+    Copies agree in their time too, so only the keys stored within the batch's own span are looked up.
+    """
+    fresh = drop_copies(rows, key)
+    if store.has(table) and (span := Span.of(rows, table.day_of)):
+        fresh = fresh.join(span.read(store, table), key, "left_anti")
+    return store.append(table, fresh)
+
+
 def accumulate(store: Store, table: Table, changes: DataFrame, keys: Sequence[str], count: str) -> None:
     """Add ``changes`` to a table of sums by ``keys``. A group whose ``count`` falls to 0 goes."""
     changes = checkpoint(table.conform(changes))

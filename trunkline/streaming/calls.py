@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.operators.calls.usage import hourly_traffic
-from trunkline.operators.frames import drop_copies
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import SCHEMAS, stream_table
-from trunkline.streaming.batches import accumulate, run_stream
+from trunkline.streaming.batches import accumulate, land_once, run_stream
 
 CALLS = Table("calls", SCHEMAS["call_records"], day_of="started_at")
 HOURLY_TRAFFIC = Table(
@@ -25,14 +24,11 @@ def cdr_hourly_traffic_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Land each call exactly once and keep hourly traffic per server; a late call corrects its hour.
-
-    Copies of a call started on the same day, so only the ids of a batch's own days are looked up.
-    """
+    """Land each call exactly once and keep hourly traffic per server; a late call corrects its hour."""
     calls = stream_table(spark, data_dir, "call_records", files_per_batch)
     return run_stream(calls, _apply_calls, HOURLY_TRAFFIC, output, every).read(HOURLY_TRAFFIC)
 
 
 def _apply_calls(store: Store, batch: DataFrame) -> None:
-    new_calls = store.append_new(CALLS, drop_copies(batch, "call_id"), ["call_id"])
+    new_calls = land_once(store, CALLS, batch, "call_id")
     accumulate(store, HOURLY_TRAFFIC, hourly_traffic(new_calls), ["server", "hour_start"], count="attempts")

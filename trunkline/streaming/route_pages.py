@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkline.operators.frames import drop_copies
 from trunkline.operators.paging import pick_pages
 from trunkline.operators.routes.pages import PAGE_KEY, POLL_SUCCEEDED, chart_points, coded_points, listed_routes
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import stream_table
 from trunkline.streaming.batches import Span, run_stream
-from trunkline.workspace import checkpoint
+from trunkline.workspace import checkpoint, concurrently
 
 _CHART = "poll_id bigint, route_id string, points array<struct<label: string, calls: bigint>>"
 
@@ -59,9 +58,12 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> None:
     batch = checkpoint(batch)
     new_polls = store.append(POLLS, batch.where("scheduled IS NOT NULL")).where("scheduled")
     unfiled = WAITING_CHARTS.conform(batch.where("size(points) > 0")).union(store.read(WAITING_CHARTS))
-    matched = drop_copies(unfiled, *PAGE_KEY).join(store.read(POLLS), "poll_id", "left")
-    store.replace(WAITING_CHARTS, matched.where("scheduled IS NULL"))
-    new_charts = store.append(CHARTS, matched.where("scheduled"))
+    matched = unfiled.join(store.read(POLLS), "poll_id", "left")
+    new_charts, _ = concurrently(
+        store.spark,
+        lambda: store.append(CHARTS, matched.where("scheduled")),
+        lambda: store.replace(WAITING_CHARTS, matched.where("scheduled IS NULL")),
+    )
     touched = new_polls.select("period_start").union(new_charts.select("period_start"))
     if span := Span.of(touched, "period_start"):
         span.replace(store, ROUTE_COUNTS, _period_counts(span.read(store, POLLS), span.read(store, CHARTS)))

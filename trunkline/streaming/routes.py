@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.clock import PERIOD_MINUTES, minutes
 from trunkline.functions.measures import percent
-from trunkline.operators.frames import drop_copies
 from trunkline.operators.routes.asr import LOW_ASR, ROUTE, flagged_routes, route_totals, with_code_and_period
 from trunkline.operators.routes.incidents import ROUTE_PERIOD, alert_transitions
 from trunkline.operators.routes.reports import server_report
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import SCHEMAS, stream_table
-from trunkline.streaming.batches import Span, run_stream
-from trunkline.workspace import checkpoint
+from trunkline.streaming.batches import Span, land_once, run_stream
+from trunkline.workspace import checkpoint, concurrently
 
 GRACE_MINUTES = 10
 
-ON_TIME_COUNTS = Table(
-    "on_time_counts",
+TIMELY_COUNTS = Table(
+    "timely_counts",
     "count_id bigint, server string, route string, period_start timestamp_ntz, code string, calls bigint",
     day_of="period_start",
 )
@@ -53,23 +52,23 @@ CLOSING_PERIODS = Table(
 )
 
 
-def is_late() -> Column:
+def _is_late() -> Column:
     """Whether a count was collected too long after its period to be reported."""
     return F.col("collected_at") > F.col("period_start") + minutes(PERIOD_MINUTES + GRACE_MINUTES)
 
 
-def _land_counts(store: Store, batch: DataFrame) -> Span | None:
-    """Store the batch's timely counts and tell which periods they touch. Readers drop the copies."""
-    landed = store.append(ON_TIME_COUNTS, with_code_and_period(batch).where("calls > 0").where(~is_late()))
-    return Span.of(landed, "period_start")
+def timely_counts(counts: DataFrame) -> DataFrame:
+    """The counts that have calls and are not late, ``with_code_and_period``."""
+    return with_code_and_period(counts.where("calls > 0")).where(~_is_late())
 
 
-def _landed_counts(store: Store, span: Span) -> DataFrame:
-    return drop_copies(span.read(store, ON_TIME_COUNTS), "count_id")
+def _land_counts(store: Store, batch: DataFrame) -> Span | None:
+    """Store the batch's new timely counts and tell which periods they touch."""
+    return Span.of(land_once(store, TIMELY_COUNTS, timely_counts(batch), "count_id"), "period_start")
 
 
 def _route_periods(store: Store, span: Span) -> DataFrame:
-    return route_totals(_landed_counts(store, span), ROUTE_PERIOD)
+    return route_totals(span.read(store, TIMELY_COUNTS), ROUTE_PERIOD)
 
 
 def asr_monitor_stream(
@@ -87,15 +86,18 @@ def asr_monitor_stream(
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        store.append_new(LATE_COUNTS, with_code_and_period(batch).where(is_late()).distinct(), ["count_id"])
-        if span := _land_counts(store, batch):
+        span, _ = concurrently(
+            store.spark,
+            lambda: _land_counts(store, batch),
+            lambda: land_once(store, LATE_COUNTS, with_code_and_period(batch).where(_is_late()), "count_id"),
+        )
+        if span:
             keys = ["server", "window_start"]
             window_end = F.col("window_start") + minutes(PERIOD_MINUTES)
-            counts = _landed_counts(store, span).withColumnRenamed("period_start", "window_start")
+            counts = span.read(store, TIMELY_COUNTS).withColumnRenamed("period_start", "window_start")
             flagged = flagged_routes(counts, [*keys, "route"], threshold)
             span.replace(store, WINDOW_ALERTS, flagged.withColumn("window_end", window_end))
-            busy = span.read(store, ON_TIME_COUNTS).selectExpr("server", "period_start AS window_start").distinct()
-            recipients = busy.withColumn("reported_at", window_end)
+            recipients = counts.select(keys).distinct().withColumn("reported_at", window_end)
             reports = server_report(recipients, span.read(store, WINDOW_ALERTS), keys, threshold)
             span.replace(store, WINDOW_REPORTS, reports)
 
