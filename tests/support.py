@@ -32,7 +32,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

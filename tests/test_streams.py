@@ -76,6 +76,10 @@ def test_an_open_alert_survives_restarts_and_silent_days(spark, data, output):
     expected = [(datetime(2026, 3, 1), "opened"), (datetime(2026, 3, 9), "closed")]
     assert rows_of(alerts, "period_start", "transition") == expected
 
+    add_rows(data, sip_counts=[count("A", "200", 1, datetime(2026, 3, 5))])
+    corrected = routes.route_alert_stream(spark, data, output=output)
+    assert rows_of(corrected, "period_start", "transition") == [expected[0], (datetime(2026, 3, 5), "closed")]
+
 
 def test_each_call_lands_once_by_day(spark, data, output):
     add_rows(data, call_records=[call(1), call(1), call(2, at(1440))])

@@ -30,6 +30,11 @@ class Folder:
         entries = self._fs.listStatus(self._path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the entry that sorts last among those matching a glob pattern."""
+        matches = self._fs.globStatus(self._hadoop_path(f"{glob_literal(self.uri)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -63,6 +68,11 @@ class Folder:
             self._fs.delete(self._path(name), True)
 
 
+def glob_literal(path: str) -> str:
+    """A Hadoop glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def open_in_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     """The Arrow file system and path for a Hadoop URI."""
     if uri.startswith("file:"):

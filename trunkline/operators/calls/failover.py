@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.operators.calls.usage import ANSWERED, distinct_calls
 from trunkline.operators.frames import look_up
 from trunkline.operators.graphs import find_roots
+from trunkline.workspace import written
 
 
 def failover_chains(calls: DataFrame) -> DataFrame:
@@ -13,17 +14,18 @@ def failover_chains(calls: DataFrame) -> DataFrame:
 
     A call whose prior is unknown starts a chain of its own; calls that lead into a cycle are in none.
     """
-    links = distinct_calls(calls.where("prior_call_id IS NOT NULL"), "prior_call_id").toDF("node", "parent")
-    known_links = look_up(links, distinct_calls(calls).toDF("parent"), ["parent"])
-    members = (
-        find_roots(known_links)
-        .selectExpr("root AS root_call_id", "stack(2, node, steps, root, 0L) AS (call_id, steps)")
-        .dropDuplicates(["call_id"])
+    priors = calls.where("prior_call_id IS NOT NULL").selectExpr("prior_call_id AS call_id", "true AS is_prior")
+    # Most calls have nothing to do with a failover, and are left behind before the search begins.
+    involved = written(
+        distinct_calls(calls, "prior_call_id", "route", "sip_code", "started_at")
+        .join(priors.distinct(), "call_id", "left")
+        .where("is_prior OR prior_call_id IS NOT NULL")
     )
-    attempts = distinct_calls(calls, "route", "sip_code", "started_at")
+    links = involved.where("prior_call_id IS NOT NULL").selectExpr("call_id AS node", "prior_call_id AS parent")
+    known_links = look_up(links, involved.where("is_prior").selectExpr("call_id AS parent"), ["parent"])
     return (
-        attempts.join(members, "call_id")
-        .groupBy("root_call_id")
+        involved.join(find_roots(known_links), F.col("call_id") == F.col("node"), "left")
+        .groupBy(F.coalesce("root", "call_id").alias("root_call_id"))
         .agg(
             F.count("*").alias("attempts"),
             F.max("steps").cast("int").alias("depth"),
@@ -31,4 +33,5 @@ def failover_chains(calls: DataFrame) -> DataFrame:
             F.expr(f"count_if({ANSWERED}) > 0 AS was_answered"),
             F.max("started_at").alias("last_attempt_at"),
         )
+        .where("attempts > 1")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.workspace import checkpoint
+from trunkline.workspace import written
 
 HOPS_PER_PASS = 4
 
@@ -14,7 +14,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     A node has one link at most, and a root has none. Nodes that lead into a cycle are left out.
     Each pass jumps along the shortcuts of the pass before, so the distance covered multiplies.
     """
-    pending = checkpoint(links.selectExpr("node", "parent AS root", "1L AS steps", "false AS arrived"))
+    pending = links.selectExpr("node", "parent AS root", "1L AS steps", "false AS arrived")
     arrived = pending.limit(0)
     while True:
         shortcuts = arrived.unionByName(pending).toDF("root", "next_root", "next_steps", "next_arrived")
@@ -25,7 +25,7 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "steps + coalesce(next_steps, 0) AS steps",
                 "coalesce(next_arrived, true) AS arrived",
             )
-        jumped = checkpoint(pending)
+        jumped = written(pending)
         arrived, pending = arrived.unionByName(jumped.where("arrived")), jumped.where("NOT arrived")
         # When a pass brings no node to a root, all that remain lead into cycles.
         if not jumped.selectExpr("bool_or(arrived) AND NOT bool_and(arrived)").first()[0]:
@@ -41,7 +41,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     def downhill(pairs: DataFrame) -> DataFrame:
         ordered = pairs.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        return checkpoint(ordered.distinct())
+        return written(ordered.distinct())
 
     def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
         merged = rows.join(roots.toDF(column, "merged_into"), column, "left")

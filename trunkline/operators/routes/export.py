@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from trunkline.functions.csv_text import quoted, text_block
 from trunkline.functions.markup import Element, text_of
 from trunkline.operators.paging import PAGES_PER_BLOCK, pick_pages
-from trunkline.operators.routes.pages import PAGE_KEY, points_matching
+from trunkline.operators.routes.pages import ANSWER_COLUMNS, PAGE_KEY, points_matching
+
+BY_EXPORT = "origin = 'browser'"
 
 # The id of the route selector, a chart point, and the columns of the exported files.
 ROUTE_SELECT_ID = "txtRota"
@@ -36,10 +38,10 @@ def _read_selectors(bodies: pa.Array) -> pa.Array:
 
 
 def selector_routes(polls: DataFrame) -> DataFrame:
-    """One row per option with a value: ``poll_id``, ``pos``, ``route_id`` and ``route``."""
+    """One row per option with a value: its poll's columns, ``pos``, ``route_id`` and ``route``."""
     options = F.arrow_udf(_read_selectors, "array<array<string>>")("body")
-    listed = polls.select("poll_id", F.posexplode(options).alias("pos", "option"))
-    return listed.selectExpr("poll_id", "pos", "option[0] AS route_id", "option[1] AS route")
+    listed = polls.select("*", F.posexplode(options).alias("pos", "option"))
+    return listed.selectExpr("*", "option[0] AS route_id", "option[1] AS route").drop("option", *ANSWER_COLUMNS)
 
 
 def csv_blocks(polls: DataFrame, pages: DataFrame) -> DataFrame:

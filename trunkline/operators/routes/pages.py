@@ -11,6 +11,7 @@ from trunkline.operators.paging import pick_pages
 from trunkline.operators.routes.asr import response_code
 
 PAGE_KEY = ["poll_id", "route_id"]
+ANSWER_COLUMNS = ["http_status", "body", "fetch_error"]
 BY_MONITOR = "origin IN ('cron', 'manual')"
 POLL_SUCCEEDED = "http_status <=> 200"
 
@@ -50,7 +51,7 @@ def chart_points() -> Column:
 def sip_routes(polls: DataFrame) -> DataFrame:
     """One row per route listed by a successful poll: its columns, ``pos``, ``route_id`` and ``route``."""
     listed = polls.where(POLL_SUCCEEDED).select("*", F.posexplode(listed_routes()).alias("pos", "listed"))
-    return listed.select("*", "listed.*").drop("listed", "body", "http_status", "fetch_error")
+    return listed.select("*", "listed.*").drop("listed", *ANSWER_COLUMNS)
 
 
 def sip_counts(pages: DataFrame) -> DataFrame:

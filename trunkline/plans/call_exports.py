@@ -108,7 +108,8 @@ def cdr_export_job(spark: SparkSession, data_dir: str, *, output: str | None = N
     shapes = checkpoint(export.page_shapes(pages))
     outcomes = checkpoint(export.export_outcomes(read_table(spark, data_dir, "cdr_requests"), shapes))
     store = Store(spark, output)
-    blocks = in_file_order(export.export_blocks(pages, shapes, outcomes), "page_no")
+    unserved = outcomes.join(store.read(EXPORT_OUTCOMES).where("status = 'SUCCESS'"), "request_id", "left_anti")
+    blocks = in_file_order(export.export_blocks(pages, shapes, unserved), "page_no")
     write_files(blocks, f"{store.uri}/archives", zipped=True, keep_existing=True)
     store.upsert(EXPORT_OUTCOMES, outcomes, ["request_id"])
     store.commit()

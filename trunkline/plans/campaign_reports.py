@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.functions.clock import previous_day
 from trunkline.operators.campaigns import billing, history
-from trunkline.sinks.history import HISTORY, read_history
+from trunkline.sinks.history import current_history
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table
 
@@ -18,20 +18,14 @@ VERSIONS = Table(
 )
 
 
-def _campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that loads keep in the data folder, or else its plain ``campaign_history`` table."""
-    store = Store(spark, data_dir)
-    return read_history(store) if store.has(HISTORY) else read_table(spark, data_dir, "campaign_history")
-
-
 def latest_campaigns(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
     """List the most recently registered campaigns."""
-    return history.latest_campaigns(_campaigns(spark, data_dir), count)
+    return history.latest_campaigns(current_history(spark, data_dir), count)
 
 
 def campaign_range(spark: SparkSession, data_dir: str, *, first: datetime, last: datetime) -> DataFrame:
     """Select the campaigns registered from minute ``first`` through minute ``last``."""
-    return history.campaign_period(_campaigns(spark, data_dir), first, last)
+    return history.campaign_period(current_history(spark, data_dir), first, last)
 
 
 def campaign_previous_day(
@@ -44,32 +38,32 @@ def campaign_previous_day(
 
 def campaign_client_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total campaigns, messages and amounts per month, client and cost center, for invoicing."""
-    return billing.client_billing(_campaigns(spark, data_dir))
+    return billing.client_billing(current_history(spark, data_dir))
 
 
 def campaign_top_clients(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Rank each month's biggest clients by amount, with their share and their place a month earlier."""
-    return billing.top_clients(_campaigns(spark, data_dir), count)
+    return billing.top_clients(current_history(spark, data_dir), count)
 
 
 def campaign_delivery_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track weekly delivery, blacklist and error rates per campaign type."""
-    return billing.delivery_by_type(_campaigns(spark, data_dir), read_table(spark, data_dir, "campaign_types"))
+    return billing.delivery_by_type(current_history(spark, data_dir), read_table(spark, data_dir, "campaign_types"))
 
 
 def campaign_price_outliers(spark: SparkSession, data_dir: str, *, factor: float = 3.0) -> DataFrame:
     """List campaigns billed far from their type's usual price per message."""
-    return billing.price_outliers(_campaigns(spark, data_dir), factor)
+    return billing.price_outliers(current_history(spark, data_dir), factor)
 
 
 def campaign_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check campaigns for missing values, unknown types and counts that don't add up."""
-    return history.history_audit(_campaigns(spark, data_dir), read_table(spark, data_dir, "campaign_types"))
+    return history.history_audit(current_history(spark, data_dir), read_table(spark, data_dir, "campaign_types"))
 
 
 def campaign_stale_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the history has fallen behind the portal, as the nightly load never revisits a day."""
-    return history.stale_history(read_table(spark, data_dir, "campaign_rows"), _campaigns(spark, data_dir))
+    return history.stale_history(read_table(spark, data_dir, "campaign_rows"), current_history(spark, data_dir))
 
 
 def campaign_versions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

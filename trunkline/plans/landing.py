@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +12,21 @@ from trunkline.functions.clock import EPOCH, previous_day
 from trunkline.functions.measures import total
 from trunkline.operators.calls.requests import request_ranges
 from trunkline.operators.frames import union_all
+from trunkline.operators.routes.export import selector_routes
+from trunkline.operators.routes.pages import POLL_SUCCEEDED, sip_routes
 from trunkline.sources import scans
 from trunkline.sources.remote import PageSource
-from trunkline.sources.tables import PAGE_KEYS, read_table
+from trunkline.sources.tables import PAGE_KEYS, has_table, read_table
 from trunkline.workspace import concurrently, output_folder
 
 
 @dataclass(frozen=True)
 class Remotes:
-    """The call store, the voice switches and the campaign portal."""
+    """The call store, the voice switches and the campaign portal. One that is left out is not asked."""
 
-    calls: PageSource
-    routes: PageSource
-    campaigns: PageSource
+    calls: PageSource | None = None
+    routes: PageSource | None = None
+    campaigns: PageSource | None = None
 
 
 def remote_page_landing(
@@ -32,12 +35,14 @@ def remote_page_landing(
     *,
     remotes: Remotes,
     as_of: datetime,
+    poll_origin: str = "cron",
     accounts: Sequence[str] = (),
     backfill: Sequence[date] = (),
     output: str | None = None,
 ) -> DataFrame:
     """Fetch the pages of all export requests, servers and portal accounts, and land them as raw tables.
 
+    The switches are polled for the monitor (``cron`` or ``manual``) or the hourly export (``browser``).
     The portal is asked for the day before ``as_of``, or from the first to the last ``backfill`` day.
     """
     if backfill:
@@ -51,11 +56,17 @@ def remote_page_landing(
         "run_id bigint, account string, origin string, first_day timestamp_ntz, last_day timestamp_ntz, page_size int",
     )
     requests, servers = read_table(spark, data_dir, "cdr_requests"), read_table(spark, data_dir, "sip_servers")
-    return land_pages(requests, servers, runs, remotes, as_of, output_folder(spark, output))
+    return land_pages(requests, servers, runs, remotes, output_folder(spark, output), as_of, poll_origin)
 
 
 def land_pages(
-    requests: DataFrame, servers: DataFrame, runs: DataFrame, remotes: Remotes, as_of: datetime, landing: str
+    requests: DataFrame,
+    servers: DataFrame,
+    runs: DataFrame,
+    remotes: Remotes,
+    landing: str,
+    as_of: datetime,
+    poll_origin: str = "cron",
 ) -> DataFrame:
     """Land the pages of the servable requests, of one poll per server, and of the campaign runs.
 
@@ -64,16 +75,18 @@ def land_pages(
     """
     spark = requests.sparkSession
 
-    def land_routes() -> None:
-        polls = scans.poll_servers(landing, servers, remotes.routes, as_of)
-        scans.scan_route_pages(landing, servers, polls, remotes.routes)
+    def land_routes(source: PageSource) -> None:
+        polls = scans.poll_servers(landing, servers, source, as_of, poll_origin).where(POLL_SUCCEEDED)
+        routes = selector_routes(polls) if poll_origin == "browser" else sip_routes(polls)
+        scans.scan_route_pages(landing, routes.join(servers, "server"), source)
 
-    concurrently(
-        spark,
-        lambda: scans.scan_call_pages(landing, request_ranges(requests).where("problem IS NULL"), remotes.calls),
-        land_routes,
-        lambda: scans.scan_campaign_pages(landing, runs, remotes.campaigns),
-    )
+    servable = request_ranges(requests).where("problem IS NULL")
+    systems = [
+        (remotes.calls, partial(scans.scan_call_pages, landing, servable)),
+        (remotes.routes, land_routes),
+        (remotes.campaigns, partial(scans.scan_campaign_pages, landing, runs)),
+    ]
+    concurrently(spark, *(partial(scan, source) for source, scan in systems if source))
     return union_all(
         read_table(spark, landing, table)
         .groupBy(F.lit(table).alias("raw_table"), F.col(keys[0]).alias("scan_id"))
@@ -83,4 +96,5 @@ def land_pages(
             total(F.octet_length("body")).alias("body_bytes"),
         )
         for table, keys in PAGE_KEYS.items()
+        if has_table(spark, landing, table)
     )

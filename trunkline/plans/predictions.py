@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.clock import wall_clock
 from trunkline.models import answers, delivery_errors, failure_profiles, low_asr, traffic
 from trunkline.operators.routes.asr import LOW_ASR, ROUTE, route_asr
+from trunkline.sinks.history import current_history
 from trunkline.sinks.store import Store
 from trunkline.sources.tables import read_table
 from trunkline.workspace import checkpoint
@@ -36,7 +37,7 @@ def campaign_error_model(
     spark: SparkSession, data_dir: str, *, since: date = date(2026, 2, 1), output: str | None = None
 ) -> DataFrame:
     """Predict a campaign's delivery errors before it is sent, to warn about poor recipient lists."""
-    finished = delivery_errors.finished_campaigns(read_table(spark, data_dir, "campaign_history"))
+    finished = delivery_errors.finished_campaigns(current_history(spark, data_dir))
     past, future = _split(finished, "registered_at", since)
     store = Store(spark, output)
     delivery_errors.train(store, past)

@@ -50,7 +50,8 @@ def sip_page_scan(
     store = Store(spark, output)
     store.append_new(FAILED_POLLS, pages.failed_polls(monitored), ["poll_id"])
     store.commit()
-    outcomes = scan_route_pages(store.uri, read_table(spark, data_dir, "sip_servers"), monitored, source)
+    routes = pages.sip_routes(monitored).join(read_table(spark, data_dir, "sip_servers"), "server")
+    outcomes = scan_route_pages(store.uri, routes, source)
     return outcomes.select("poll_id", "pos", "server", "route_id", "outcome", "fetch_error")
 
 
@@ -90,7 +91,7 @@ def sip_monitor_job(
 
 def sip_hourly_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export the response counts of each hour-long poll as ``csv/rotas_ID.csv``, and read them back."""
-    hourly = read_table(spark, data_dir, "sip_polls").where(f"origin = 'browser' AND {POLL_SUCCEEDED}")
+    hourly = read_table(spark, data_dir, "sip_polls").where(f"{export.BY_EXPORT} AND {POLL_SUCCEEDED}")
     blocks = export.csv_blocks(hourly, read_pages(spark, data_dir, "sip_pages"))
     folder = f"{output_folder(spark, output)}/csv"
     write_files(in_file_order(blocks, "pos"), folder, header=export.CSV_HEADER)

@@ -73,7 +73,7 @@ class _FileWriter:
         """Store each segment under a name that no other attempt uses."""
         files, root = open_in_task(self.uri)
         for (file, segment), runs in groupby(_runs(batches), itemgetter(0)):
-            if self.keep_existing and files.get_file_info(f"{root}/{file}").is_file:
+            if self._is_kept(files, f"{root}/{file}"):
                 continue
             texts = ((_utf8(run["text"]), pc.sum(run["records"]).as_py()) for _, run in runs)
             staged = self._store(files, root, texts)
@@ -85,8 +85,11 @@ class _FileWriter:
         header = [self._store(files, root, [(self.header, 0)])] if self.header else []
         rows = (row for batch in batches for row in batch.to_pylist())
         for file, staged in groupby(rows, itemgetter("file")):
-            segments = [*header, *staged]
             draft, final = self._new_path(root), f"{root}/{file}"
+            # After a lost executor, only some segments of a finished file may have been staged again.
+            if self._is_kept(files, final):
+                continue
+            segments = [*header, *staged]
             with files.open_output_stream(draft) as out:
                 if self.zipped:
                     _write_archive(files, segments, posixpath.basename(file).removesuffix(".zip"), out)
@@ -97,6 +100,9 @@ class _FileWriter:
             records = sum(segment["records"] for segment in segments)
             yield pa.RecordBatch.from_pylist([{"file": file, "records": records}])
 
+    def _is_kept(self, files: FileSystem, path: str) -> bool:
+        return self.keep_existing and files.get_file_info(path).is_file
+
     def _new_path(self, root: str) -> str:
         return f"{root}/{self.scratch}/{uuid4().hex}"
 

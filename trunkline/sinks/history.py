@@ -5,14 +5,14 @@ that last wrote it, both null for imported rows. That is what makes loads repeat
 apply in any order: a run only ever overwrites the work of older runs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.functions.clock import period_label
 from trunkline.operators.campaigns.rows import ROW_KEY, campaign_type_lookup, latest_rows
 from trunkline.operators.campaigns.runs import SHORT_PAGE, claimed_rows, page_cutoff, run_ends
 from trunkline.sinks.store import Store, Table
-from trunkline.sources.tables import SCHEMAS
+from trunkline.sources.tables import SCHEMAS, read_table
 from trunkline.workspace import checkpoint, concurrently
 
 HISTORY = Table(
@@ -42,6 +42,12 @@ def read_history(store: Store) -> DataFrame:
     return store.read(HISTORY).drop("inserted_by", "loaded_by")
 
 
+def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that loads keep in the data folder, or else its plain ``campaign_history`` table."""
+    store = Store(spark, data_dir)
+    return read_history(store) if store.has(HISTORY) else read_table(spark, data_dir, "campaign_history")
+
+
 def campaign_upsert(store: Store, accepted: DataFrame, types: DataFrame, initial: DataFrame) -> None:
     """Insert or overwrite each campaign from the latest run that accepted it. Nothing is deleted.
 

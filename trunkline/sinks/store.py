@@ -55,8 +55,8 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, output_folder(spark, output))
         self.uri = self._folder.uri
-        commits = [name for name in self._folder.names(_COMMITS) if name.endswith(".json")]
-        latest = json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        commit = self._folder.last_match(f"{_COMMITS}/*.json")
+        latest = json.loads(self._folder.read_text(f"{_COMMITS}/{commit}")) if commit else {}
         self._version: int = latest.get("version", 0)
         self._parts: dict[str, dict[str, list[str]]] = latest.get("tables", {})
         self.last_batches: dict[str, int] = latest.get("last_batches", {})

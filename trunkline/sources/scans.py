@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trunkline.filesystem import Folder
 from trunkline.functions.clock import PERIOD_MINUTES, iso_minute, trailing_bounds, wall_clock
 from trunkline.operators.calls.envelopes import scanned_pages
 from trunkline.operators.calls.requests import ALL_DEVICES
@@ -20,19 +19,21 @@ from trunkline.operators.campaigns.pages import page_tables
 from trunkline.operators.campaigns.runs import claimed_rows, run_ends
 from trunkline.operators.frames import union_all
 from trunkline.operators.paging import MISSING_PAGE, pages_through
-from trunkline.operators.routes.pages import route_outcomes, sip_routes
+from trunkline.operators.routes.pages import route_outcomes
 from trunkline.sources.remote import PageSource
-from trunkline.sources.tables import PAGE_KEYS, SCHEMAS, read_pages, read_table
-from trunkline.workspace import checkpoint
+from trunkline.sources.tables import PAGE_KEYS, SCHEMAS, has_table, read_pages, read_table
+from trunkline.workspace import checkpoint, written
 
 CALL_STORE_HOST = "call-store"
 PAGE_SIZE = 1000
+# How far a poll looks back: for the monitor, scheduled or by hand, and for the hourly export.
+LOOKBACK_MINUTES = {"cron": PERIOD_MINUTES, "manual": PERIOD_MINUTES, "browser": 60}
 
 
 def land(landing: str, table: str, source: PageSource, asks: DataFrame) -> DataFrame:
     """Fetch the asked pages that a table in the ``landing`` folder lacks, and return the whole table."""
     spark, keys = asks.sparkSession, PAGE_KEYS[table]
-    if Folder(spark, landing).exists(f"{table}.parquet"):
+    if has_table(spark, landing, table):
         asks = asks.join(read_table(spark, landing, table), keys, "left_anti")
     answers = source.answer(asks, keys).to(StructType.fromDDL(SCHEMAS[table]))
     answers.write.mode("append").parquet(f"{landing}/{table}.parquet")
@@ -78,7 +79,7 @@ def _scan_in_waves(
         pages = pages_through(land(landing, table, source, asks), wave, key, "last_asked")
         assessed = checkpoint(assess(pages))
         reached = assessed.groupBy(key).agg(F.max("page_no").alias("end"), F.max("last_announced").alias("announced"))
-        progress = checkpoint(wave.join(reached, key, "left"))
+        progress = written(wave.join(reached, key, "left"))
         unanswered = progress.where("end IS NULL").selectExpr(key, "0 AS page_no", f"'{MISSING_PAGE}' AS stop_reason")
         # A scan goes on if the page that it misses is one that has not been asked for yet.
         wave_size *= source.read_ahead + 1
@@ -135,19 +136,12 @@ def scan_campaign_pages(landing: str, runs: DataFrame, source: PageSource) -> Da
     return ends.withColumnRenamed("page_no", "stop_page").fillna({"new_rows": 0})
 
 
-def poll_servers(
-    landing: str,
-    servers: DataFrame,
-    source: PageSource,
-    as_of: datetime,
-    origin: str = "cron",
-    lookback_minutes: int = PERIOD_MINUTES,
-) -> DataFrame:
+def poll_servers(landing: str, servers: DataFrame, source: PageSource, as_of: datetime, origin: str) -> DataFrame:
     """Land and return each server's route list, as a poll of the minutes before ``as_of``.
 
     A poll's id follows from server, origin and time, so a restart finds the polls it already made.
     """
-    start, end = trailing_bounds(as_of, lookback_minutes)
+    start, end = trailing_bounds(as_of, LOOKBACK_MINUTES[origin])
     asks = servers.select(
         F.xxhash64("server", F.lit(origin), wall_clock(as_of)).alias("poll_id"),
         "server",
@@ -162,8 +156,11 @@ def poll_servers(
     return land(landing, "sip_polls", source, asks).join(asks, "poll_id", "left_semi")
 
 
-def scan_route_pages(landing: str, servers: DataFrame, polls: DataFrame, source: PageSource) -> DataFrame:
-    """Land the chart page of every route that the polls list, and return each route's outcome."""
+def scan_route_pages(landing: str, routes: DataFrame, source: PageSource) -> DataFrame:
+    """Land the chart page of each of ``routes``, and return them with their outcomes.
+
+    ``routes`` are those of some polls, with the polls' periods and their servers' ``base_url``.
+    """
 
     def day_first(column: str) -> Column:
         return F.date_format(F.to_date(column), "dd/MM/yyyy")
@@ -171,7 +168,6 @@ def scan_route_pages(landing: str, servers: DataFrame, polls: DataFrame, source:
     def hour_minute(column: str) -> Column:
         return F.right(iso_minute(F.col(column)), F.lit(len("HH:MM")))
 
-    routes = sip_routes(polls.join(servers, "server"))
     # The names of the fields in the switches' report form.
     params = _params(
         txtDataI=day_first("period_start"),

@@ -3,10 +3,9 @@
 A table called NAME is the Parquet file or folder ``NAME.parquet`` in the data folder.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from trunkline.filesystem import Folder, glob_literal
 from trunkline.workspace import spread
 
 SCHEMAS = {
@@ -46,6 +45,10 @@ PAGE_KEYS = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).exists(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -64,5 +67,4 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but a pattern may match one.
-    literal_dir = re.sub(r"[][{}*?\\]", r"\\\g<0>", data_dir)
-    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{glob_literal(data_dir)}/{{{name}.parquet}}")

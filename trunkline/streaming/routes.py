@@ -9,8 +9,9 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trunkline.functions.clock import PERIOD_MINUTES, minutes
+from trunkline.functions.clock import PERIOD_MINUTES, minutes, wall_clock
 from trunkline.functions.measures import percent
+from trunkline.operators.frames import union_all
 from trunkline.operators.routes.asr import LOW_ASR, ROUTE, flagged_routes, route_totals, with_code_and_period
 from trunkline.operators.routes.incidents import ROUTE_PERIOD, alert_transitions
 from trunkline.operators.routes.reports import server_report
@@ -47,8 +48,10 @@ TRANSITIONS = Table(
     "server string, route string, period_start timestamp_ntz, transition string, asr double",
     day_of="period_start",
 )
-CLOSING_PERIODS = Table(
-    "closing_periods", "server string, route string, period_start timestamp_ntz, asr double", day_of="period_start"
+ALERT_STATES = Table(
+    "alert_states",
+    "server string, route string, period_start timestamp_ntz, asr double, as_of timestamp_ntz",
+    day_of="as_of",
 )
 
 
@@ -146,19 +149,31 @@ def route_alert_stream(
 ) -> DataFrame:
     """Record one alert when a route turns bad and one when it has recovered.
 
-    Each route's last two periods of every day are stored. They carry its open alert into later days
-    and across restarts, so a batch goes back no further than the first day that it touches.
+    A route's last two periods are all its state. They are saved after each batch, which carries open
+    alerts across restarts, and each day's last state is kept for counts that arrive out of order.
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         if touched := _land_counts(store, batch):
-            span = Span(datetime.combine(touched.first, time.min), datetime.max)
-            earlier = Span(datetime.min, span.first - timedelta.resolution).read(store, CLOSING_PERIODS)
-            periods = checkpoint(CLOSING_PERIODS.conform(_route_periods(store, span)))
-            span.replace(store, TRANSITIONS, alert_transitions(earlier.union(periods), threshold))
-            latest_first = Window.partitionBy(*ROUTE, F.to_date("period_start")).orderBy(F.desc("period_start"))
-            ranked = periods.withColumn("from_end", F.row_number().over(latest_first))
-            span.replace(store, CLOSING_PERIODS, ranked.where("from_end <= 2"))
+            resume_at = _last_saved_state(store, touched.first)
+            state, since = Span(resume_at, resume_at).read(store, ALERT_STATES), Span(resume_at, datetime.max)
+            periods = checkpoint(union_all([state, _route_periods(store, since)]).select(*ROUTE_PERIOD, "asr"))
+            since.replace(store, TRANSITIONS, alert_transitions(periods, threshold))
+            outdated = Span(datetime.combine(touched.first, time.min), datetime.max)
+            outdated.replace(store, ALERT_STATES, _state_before(periods, touched.last))
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
     return run_stream(counts, apply_batch, TRANSITIONS, output, every).read(TRANSITIONS)
+
+
+def _last_saved_state(store: Store, latest: datetime) -> datetime:
+    """The time of the newest saved state that no period from ``latest`` on has entered."""
+    days = sorted(day for day in store.days(ALERT_STATES) if day <= str(latest.date()))
+    usable = store.read(ALERT_STATES, days[-2:]).where(F.col("as_of") <= wall_clock(latest))
+    return usable.agg(F.max("as_of")).first()[0] or datetime.min
+
+
+def _state_before(periods: DataFrame, as_of: datetime) -> DataFrame:
+    latest_first = Window.partitionBy(*ROUTE).orderBy(F.desc("period_start"))
+    earlier = periods.withColumn("as_of", wall_clock(as_of)).where("period_start < as_of")
+    return earlier.withColumn("from_end", F.row_number().over(latest_first)).where("from_end <= 2")

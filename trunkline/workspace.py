@@ -46,6 +46,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint`` but as Parquet, for what a loop carries from one pass to the next.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. After a dozen
+    passes that number has millions of digits and planning stalls. Files have a true size.
+    """
+    path = f"{shared_folder(rows.sparkSession).rstrip('/')}/pass-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint a narrow table and broadcast it only if a count proves it small.
 
