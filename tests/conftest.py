@@ -13,10 +13,10 @@ from trunkline.workspace import concurrently
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has daylight-saving gaps, which must change no result."""
+    """A local session that retries a task once. Its time zone has daylight-saving gaps, which must change no result."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "4g",

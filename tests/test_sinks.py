@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -79,6 +80,18 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, blocks, output):
     assert rows_of(records, "id", "line_no") == [(number, number // 3 + 1) for number in range(30_000)]
 
 
+def test_tasks_that_die_halfway_and_are_repeated_double_nothing(blocks, output):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    lines = blocks(".csv")
+    write_files(lines.mapInArrow(dying_once, lines.schema), output, header="id,mark\n")
+    assert len(files_below(output)) == 3 and Path(output, "sub/1.csv").read_text("utf-8") == EXPECTED_TEXT
+
+
 def test_a_failed_write_leaves_nothing(blocks, output):
     failing = blocks(".csv").withColumn("text", F.expr("if(id = 29999, raise_error('disk gone'), text)"))
     with pytest.raises(PySparkException, match="disk gone"):

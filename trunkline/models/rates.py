@@ -40,7 +40,7 @@ class RateModel:
 
     def fit(self, store: Store, examples: DataFrame) -> None:
         """Learn from rows with the factors' columns, ``trials`` and ``events``, and commit the model."""
-        columns = [column for factor in self.factors for column in factor.columns]
+        columns = sorted({column for factor in self.factors for column in factor.columns})
         sums = [F.expr(f"sum(CAST({name} AS {_EXACT})) AS {name}") for name in ("trials", "events")]
         cells = checkpoint(examples.groupBy(*columns).agg(*sums))
         level = "coalesce(try_divide(double(sum(events)), double(sum(trials))), 0) AS rate"

@@ -10,13 +10,14 @@ from trunkline.models.rates import Factor, RateModel
 from trunkline.operators.routes.asr import coded_counts
 from trunkline.sinks.store import Store
 
-# Most servers are polled once an hour, so the periods within an hour only refine the hour's figure.
+# Most servers are polled once an hour, so the shared rhythm is hourly. A server's own figure for a
+# period takes over as the calls seen in that period run into the thousands.
 TRAFFIC_MODEL = RateModel(
     "traffic_model",
     [
         Factor("hour", {"hour": "int"}, prior=1.0),
         Factor("server", {"server": "string"}, prior=1.0),
-        Factor("period", {"minute_of_day": "int"}, prior=2000.0),
+        Factor("own_rhythm", {"server": "string", "minute_of_day": "int"}, prior=2000.0),
     ],
 )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.clock import wall_clock
 from trunkline.functions.measures import money_total, total
 from trunkline.functions.parsing import iso_midnight, seconds_of_day
-from trunkline.operators.frames import drop_copies
+from trunkline.operators.frames import drop_copies, look_up, union_all
 from trunkline.operators.ordered import in_order
 
 ALL_DEVICES = 0
@@ -83,48 +83,49 @@ def cdr_filter(calls: DataFrame, request: ExportRequest) -> DataFrame:
 def request_sizes(requests: DataFrame, calls: DataFrame) -> DataFrame:
     """Calls, talk time and charge that each well-formed request would export.
 
-    Joining requests to calls would emit every matching pair. Instead both bounds of a request are
-    placed on its device's timeline, and its size is the difference of the running totals there.
-    All calls also go on one shared timeline for requests without a device.
+    Joining requests to calls would emit every matching pair. Instead, a request's size is the running
+    total of its device's calls at its end, less the one at its start.
     """
-    measures = ["call_count", "talk_seconds", "charge"]
     ranges = request_ranges(requests)
-    per_instant = (
-        drop_copies(calls, "call_id")
-        .withColumn("scope", F.expr(f"explode(array({ALL_DEVICES}, nullif(device_id, {ALL_DEVICES})))"))
-        .where("scope IS NOT NULL")
-        .groupBy("scope", F.col("started_at").alias("instant"))
-        .agg(
-            F.count("*").alias("call_count"),
-            total(F.expr("greatest(duration_s, 0)")).alias("talk_seconds"),
-            money_total("charge").alias("charge"),
-        )
-        .withColumn("is_call", F.lit(True))
-    )
     bounds = ranges.where("problem IS NULL").selectExpr(
         "request_id",
         f"coalesce(device_filter, {ALL_DEVICES}) AS scope",
         "stack(2, range_start, -1, range_end, 1) AS (instant, sign)",
-        "false AS is_call",
-        *(f"0 AS {measure}" for measure in measures),
-    )
-    timeline = in_order(
-        per_instant.unionByName(bounds, allowMissingColumns=True),
-        keys=["scope"],
-        order=["instant", "is_call"],
-        block=F.to_date("instant"),
-        totals={f"{measure}_before": measure for measure in measures},
-    )
-    terms = timeline.where("NOT is_call").selectExpr(
-        "request_id", *(f"sign * {measure}_before AS {measure}" for measure in measures)
     )
+    terms = look_up(bounds, _totals_before(bounds, calls), ["scope", "instant"])
     reversed_ranges = ranges.where("problem = 'empty_range'").select("request_id")
     return (
-        terms.unionByName(reversed_ranges, allowMissingColumns=True)
+        union_all([terms, reversed_ranges])
         .groupBy("request_id")
         .agg(
-            total("call_count").alias("call_count"),
-            total("talk_seconds").alias("talk_seconds"),
+            total(F.expr("sign * call_count")).alias("call_count"),
+            total(F.expr("sign * talk_seconds")).alias("talk_seconds"),
+            money_total(F.expr("sign * charge")).alias("charge"),
+        )
+    )
+
+
+def _totals_before(bounds: DataFrame, calls: DataFrame) -> DataFrame:
+    """For each distinct ``scope`` and ``instant`` of ``bounds``, the totals of the scope's earlier calls.
+
+    A call counts for its device and for all devices. Bounds are whole seconds, so calls are summed
+    per second first, which leaves even the busiest scope 86,400 rows a day.
+    """
+    scoped_calls = (
+        drop_copies(calls, "call_id")
+        .withColumn("instant", F.window("started_at", "1 second")["start"])
+        .withColumn("scope", F.expr(f"explode(array({ALL_DEVICES}, nullif(device_id, {ALL_DEVICES})))"))
+        .where("scope IS NOT NULL")
+    )
+    seconds = (
+        union_all([scoped_calls, bounds])
+        .groupBy("scope", "instant", F.isnotnull("call_id").alias("is_call"))
+        .agg(
+            F.count("call_id").alias("call_count"),
+            total(F.expr("greatest(duration_s, 0)")).alias("talk_seconds"),
             money_total("charge").alias("charge"),
         )
     )
+    measures = {name: name for name in ("call_count", "talk_seconds", "charge")}
+    timeline = in_order(seconds, ["scope"], ["instant", "is_call"], block=F.to_date("instant"), totals=measures)
+    return timeline.where("NOT is_call")

@@ -37,7 +37,11 @@ def alert_transitions(periods: DataFrame, threshold: float = LOW_ASR) -> DataFra
 
 
 def outage_episodes(counts: DataFrame, threshold: float = LOW_ASR, max_gap_minutes: int = 60) -> DataFrame:
-    """Runs of low periods of one route, ended by a good period or a gap, with their main failure code."""
+    """Runs of low periods of one route, ended by a good period or a gap, with their main failure code.
+
+    The windows run over one row per period and code. Only a period's first row has another period
+    before it, so only that row can start an episode, and the running count takes in its whole period.
+    """
     period = Window.partitionBy(*ROUTE).orderBy("period_start").rangeBetween(Window.currentRow, Window.currentRow)
     in_time = Window.partitionBy(*ROUTE).orderBy("period_start")
     close_by = F.col("period_start") <= F.lag("period_start").over(in_time) + minutes(max_gap_minutes)

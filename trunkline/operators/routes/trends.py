@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.clock import wall_clock
 from trunkline.functions.measures import percent
 from trunkline.operators.calls.usage import ANSWERED, distinct_calls
+from trunkline.operators.ordered import in_order
 from trunkline.operators.routes.asr import LOW_ASR, ROUTE, is_low, route_asr
 
 
@@ -38,15 +39,22 @@ def daily_trend(counts: DataFrame) -> DataFrame:
     """Each route's daily ratio beside the day before and the last three days, ranked in its server."""
     calendar = Window.partitionBy(*ROUTE).orderBy(F.unix_date("call_day"))
     three_days = calendar.rangeBetween(-2, 0)
-    worst_first = Window.partitionBy("server", "call_day").orderBy("asr", F.desc("total"), "route")
-    trend = route_asr(counts, "call_day").withColumns(
-        {
-            "previous_asr": F.max("asr").over(calendar.rangeBetween(-1, -1)),
-            "asr_3d": percent(F.sum("answered").over(three_days), F.sum("total").over(three_days)),
-            "worst_rank": F.row_number().over(worst_first),
-        }
+    ranked = in_order(
+        route_asr(counts, "call_day").withColumn("busiest_first", -F.col("total")),
+        keys=["server", "call_day"],
+        order=["asr", "busiest_first", "route"],
+        block=F.ceil(F.col("asr") / 5),
+        totals={"worse_routes": "1"},
+    )
+    return ranked.select(
+        *ROUTE,
+        "call_day",
+        "total",
+        "asr",
+        F.max("asr").over(calendar.rangeBetween(-1, -1)).alias("previous_asr"),
+        percent(F.sum("answered").over(three_days), F.sum("total").over(three_days)).alias("asr_3d"),
+        F.expr("int(worse_routes + 1) AS worst_rank"),
     )
-    return trend.drop("answered")
 
 
 def asr_anomalies(counts: DataFrame, since: date, min_calls: int = 100, z_limit: float = -3.0) -> DataFrame:

@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame
 from trunkline.filesystem import Folder, open_in_task
 from trunkline.workspace import checkpoint, task_slots
 
-DEFLATE_LEVEL = 3
+# On call records, higher levels take longer for archives that are only a few percent smaller.
+DEFLATE_LEVEL = 1
 _LAST_DEFLATE_BLOCK = b"\x03\x00"
 _CHUNK_BYTES = 1 << 22
 _SEGMENTS = "file string, segment long, records long, path string, stored long, size long, crc long"
