@@ -35,6 +35,7 @@ STATEMENTS = {
     call_traffic.cdr_route_busy_hour: call_traffic_sql.BUSY_HOURS,
     call_traffic.cdr_redial_bursts: call_traffic_sql.REDIAL_BURSTS,
     call_traffic.call_failover_chains: call_traffic_sql.FAILOVER_CHAINS,
+    call_traffic.call_failover_pairs: call_traffic_sql.FAILOVER_PAIRS,
     call_traffic.cdr_duration_quantiles: call_traffic_sql.TALK_TIME_QUANTILES,
     call_traffic.cdr_frequent_callees: call_traffic_sql.FREQUENT_CALLEES,
     route_monitor.sip_route_list: route_monitor_sql.LISTED_ROUTES,
@@ -53,6 +54,7 @@ STATEMENTS = {
     route_quality.route_asr_rollup: route_quality_sql.RATIO_ROLLUP,
     route_quality.route_asr_daily_trend: route_quality_sql.DAILY_TRENDS,
     route_quality.route_asr_anomalies: route_quality_sql.RATIO_ANOMALIES,
+    route_quality.route_network_effectiveness: route_quality_sql.NETWORK_EFFECTIVENESS,
     route_quality.route_asr_cdr_check: route_quality_sql.CROSS_CHECKED_RATIOS,
     route_quality.route_outage_episodes: route_quality_sql.OUTAGE_EPISODES,
     route_quality.route_fault_scope: route_quality_sql.FAULT_SCOPES,
@@ -67,6 +69,7 @@ STATEMENTS = {
     campaign_scrapes.campaign_first_seen: campaign_scrapes_sql.FIRST_ROWS,
     campaign_scrapes.campaign_typed_rows: campaign_scrapes_sql.ROWS_WITH_TYPES,
     campaign_scrapes.campaign_type_lookup: campaign_scrapes_sql.RESOLVED_TYPES,
+    campaign_scrapes.campaign_unknown_types: campaign_scrapes_sql.UNKNOWN_TYPES,
     campaign_scrapes.campaign_load_summary: campaign_scrapes_sql.ROW_FATES,
     campaign_scrapes.campaign_csv_export: campaign_scrapes_sql.EXPORTED_RECORDS,
     campaign_scrapes.campaign_daily_csv_export: campaign_scrapes_sql.DAILY_FILES,

@@ -77,8 +77,10 @@ def test_the_monitor_reports_each_poll_once_and_records_failures(spark, data, ou
     flagged = route_monitor.sip_monitor_job(spark, data, output=output)
     assert rows_of(flagged) == [(1, "S1", "A", 6, 0, 0, "486: 100.0%")]
 
-    add_rows(data, sip_polls=[poll(3, route_list(), origin="manual")])
+    add_rows(data, sip_polls=[poll(3, route_list(), origin="manual", started_at=at(30))])
     route_monitor.sip_monitor_job(spark, data, output=output, threshold=7.5)
+    newest = route_monitor.sip_monitor_job(spark, data, output=output, since=at(30))
+    assert rows_of(newest) == [(3, "S1", None, None, None, None, None)]
     store = Store(spark, output)
     assert rows_of(store.read(route_monitor.POLL_REPORTS), "poll_id", "subject") == [
         (1, "Monitor SIP - S1 - ASR abaixo de 5%"),

@@ -53,6 +53,16 @@ def test_shuffled_batches_and_stops_around_a_commit_change_nothing(spark, data,
     assert_matches_sql(job(spark, data, output=output, files_per_batch=1), data, sql)
 
 
+@pytest.mark.parametrize("job", [routes.route_alert_stream, routes.asr_sliding_hour_stream])
+def test_batches_that_touch_a_short_span_join_up_with_their_neighbours(spark, data, job):
+    in_time = sorted(AwkwardTables(seed=3).tables()["sip_counts"], key=lambda row: row["ts"])
+    stretches = [in_time[start : start + 230] for start in range(0, len(in_time), 230)]
+    stretches.append(stretches.pop(-2))
+    for stretch in stretches:
+        add_rows(data, sip_counts=stretch)
+    assert_matches_sql(job(spark, data, files_per_batch=1), data, STREAMS[job][0])
+
+
 def test_the_monitor_sets_late_counts_aside_and_reports_every_window_with_traffic(spark, data, output):
     late = count("A", "200", 99, at(5), collected_at=at(30, 1))
     just_in_time = count("A", "486", 1, at(19, 59), collected_at=at(30))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.functions.measures import percent
 from trunkline.operators.calls.usage import ANSWERED, distinct_calls
 from trunkline.operators.frames import look_up
 from trunkline.operators.graphs import find_roots
@@ -35,3 +36,15 @@ def failover_chains(calls: DataFrame) -> DataFrame:
         )
         .where("attempts > 1")
     )
+
+
+def failover_pairs(calls: DataFrame) -> DataFrame:
+    """Per server, how often an attempt that failed on one route was taken over by another, and answered."""
+    retries = distinct_calls(calls.where("prior_call_id IS NOT NULL"), "prior_call_id", "route", "sip_code")
+    priors = distinct_calls(calls, "server", "route").toDF("prior_call_id", "server", "from_route")
+    return (
+        look_up(retries, priors, ["prior_call_id"])
+        .groupBy("server", "from_route", F.col("route").alias("to_route"))
+        .agg(F.count("*").alias("attempts"), F.count_if(F.expr(ANSWERED)).alias("answered"))
+        .withColumn("asr", percent("answered", "attempts"))
+    )

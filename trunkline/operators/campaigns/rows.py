@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.functions.measures import total
+from trunkline.functions.measures import money_total, total
 from trunkline.functions.parsing import brazilian_amount, integer, portal_time
-from trunkline.functions.text import strip
+from trunkline.functions.text import SPACE, strip
 from trunkline.operators.frames import first_per_key, look_up, with_columns_once
 from trunkline.workspace import checkpoint
 
@@ -99,6 +99,23 @@ def campaign_type_lookup(campaigns: DataFrame, types: DataFrame) -> DataFrame:
     return look_up(campaigns, ids.where("type_name IS NOT NULL"), ["type_name"], "left")
 
 
+def unknown_types(accepted: DataFrame, types: DataFrame) -> DataFrame:
+    """The type names that resolve to no id, with their campaigns and amounts as last scraped.
+
+    ``likely_type_id`` is a type whose name differs only in case or white space, if there is one.
+    """
+    loose_name = F.lower(F.regexp_replace("type_name", SPACE, "")).alias("loose_name")
+    likely = types.groupBy(loose_name).agg(F.max("type_id").alias("likely_type_id"))
+    return (
+        campaign_type_lookup(latest_rows(accepted), types)
+        .where("type_id IS NULL")
+        .groupBy("type_name", loose_name)
+        .agg(F.count("*").alias("campaigns"), money_total("amount").alias("amount"))
+        .join(likely, "loose_name", "left")
+        .drop("loose_name")
+    )
+
+
 def load_summary(rows: DataFrame) -> DataFrame:
     """How many rows were skipped, duplicate, rejected or accepted, per page, per run and overall."""
     judged = campaign_typed(rows).select(

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.clock import wall_clock
-from trunkline.functions.measures import percent
+from trunkline.functions.measures import percent, total
 from trunkline.operators.calls.usage import ANSWERED, distinct_calls
 from trunkline.operators.ordered import in_order
-from trunkline.operators.routes.asr import LOW_ASR, ROUTE, is_low, route_asr
+from trunkline.operators.routes.asr import LOW_ASR, ROUTE, answered_calls, coded_counts, is_low, route_asr
+
+# The SIP responses with which the called party, or the caller by hanging up, ends a call that got through.
+USER_CODES = ("480", "486", "487", "600", "603")
 
 
 def asr_rollup(counts: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
@@ -83,6 +86,28 @@ def asr_anomalies(counts: DataFrame, since: date, min_calls: int = 100, z_limit:
     )
 
 
+def network_effectiveness(counts: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
+    """Each route's daily ``ner``: the percentage of calls that got through, whether answered or not.
+
+    On a day with a low ASR, ``low_asr_cause`` says whether most unanswered calls were ended by
+    ``users``, which points at the numbers being dialled, or were lost in the ``network``.
+    """
+    ended_by_users = F.when(F.col("code").isin(*USER_CODES), F.col("calls"))
+    cause = F.expr("if(2 * ended_by_users > total - answered, 'users', 'network')")
+    return (
+        coded_counts(counts)
+        .groupBy(*ROUTE, "call_day")
+        .agg(
+            F.sum("calls").alias("total"),
+            F.sum(answered_calls()).alias("answered"),
+            total(ended_by_users).alias("ended_by_users"),
+        )
+        .withColumn("asr", percent("answered", "total"))
+        .withColumn("ner", percent(F.expr("answered + ended_by_users"), "total"))
+        .withColumn("low_asr_cause", F.when(is_low(threshold), cause))
+    )
+
+
 def cdr_cross_check(counts: DataFrame, calls: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
     """The scraped ratio of each route and day beside that of the call records, with a verdict."""
     keys = [*ROUTE, "call_day"]

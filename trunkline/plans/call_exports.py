@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trunkline.operators.calls import archive, audit, envelopes, export
 from trunkline.operators.calls.requests import ExportRequest, cdr_filter, request_ranges, request_sizes
+from trunkline.operators.frames import sharing_ids
 from trunkline.sinks.archives import cdr_zip_export
 from trunkline.sinks.files import in_file_order, write_files
 from trunkline.sinks.store import Store, Table
@@ -158,8 +159,10 @@ def cdr_archive_merge(spark: SparkSession, data_dir: str, *, output: str | None
     store.append(UNUSABLE_RECORDS, records.where("problem IS NOT NULL"))
 
     arrived = CALL_ARCHIVE.conform(records.where("problem IS NULL").withColumn("times_seen", F.lit(1)))
-    versions = arrived.union(store.read(CALL_ARCHIVE).join(arrived.select("call_id").distinct(), "call_id"))
-    days = CALL_ARCHIVE.days_in(versions) if store.has(CALL_ARCHIVE) else None
-    store.upsert(CALL_ARCHIVE, archive.latest_versions(versions), ["call_id"], days)
+    if store.has(CALL_ARCHIVE):
+        versions = checkpoint(arrived.union(sharing_ids(store.read(CALL_ARCHIVE), arrived, "call_id")))
+        store.upsert(CALL_ARCHIVE, archive.latest_versions(versions), ["call_id"], CALL_ARCHIVE.days_in(versions))
+    else:
+        store.replace(CALL_ARCHIVE, archive.latest_versions(arrived))
     store.commit()
     return store.read(CALL_ARCHIVE).drop(*archive.VERSION)

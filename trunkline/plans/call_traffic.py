@@ -39,6 +39,11 @@ def call_failover_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return failover.failover_chains(read_table(spark, data_dir, "call_records"))
 
 
+def call_failover_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which backup route rescues the calls that failed on each route, to order failover lists."""
+    return failover.failover_pairs(read_table(spark, data_dir, "call_records"))
+
+
 def cdr_distinct_callees(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Estimate how many different numbers each device dials, per day and overall.
 

@@ -66,6 +66,13 @@ SELECT root_call_id, count(*) AS attempts, max(steps) AS depth, count(DISTINCT r
 FROM chain JOIN calls USING (call_id) GROUP BY root_call_id HAVING count(*) > 1
 """
 
+FAILOVER_PAIRS = f"""
+WITH {CALLS}
+SELECT p.server, p.route AS from_route, c.route AS to_route, count(*) AS attempts,
+       count(*) FILTER (c.sip_code = 200) AS answered, answered / attempts * 100 AS asr
+FROM calls c JOIN calls p ON c.prior_call_id = p.call_id GROUP BY 1, 2, 3
+"""
+
 EXACT_DISTINCT_CALLEES = f"""
 WITH {CALLS}
 SELECT ['device_day', 'device', NULL, 'all'][grouping(device_id, call_day) + 1] AS level, device_id, call_day,

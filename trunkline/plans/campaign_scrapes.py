@@ -91,6 +91,12 @@ def campaign_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select(*ROW_KEY, "type_name", "type_id")
 
 
+def campaign_unknown_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the type names that the dimension lacks. Loads keep only a null id, so the names are lost there."""
+    accepted = rows.accepted_rows(read_table(spark, data_dir, "campaign_rows"))
+    return rows.unknown_types(accepted, read_table(spark, data_dir, "campaign_types"))
+
+
 def campaign_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every scraped row, per page, per run and overall, by what became of it."""
     return rows.load_summary(_scraped_rows(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the jobs on portal pages and scraped rows return, stated in DuckDB SQL."""
 
-from trunkline.plans.text_sql import amount, cast_matching, cleaned, contents, stripped
+from trunkline.plans.text_sql import SPACE, amount, cast_matching, cleaned, contents, stripped
 
 _INTEGER = "[+-]?[0-9]+"
 _TIME = r"(\d{4}-\d\d?-\d\d?|\d\d?/\d\d?/\d{4}) \d\d?:\d\d?:\d\d?"
@@ -121,6 +121,16 @@ WITH {SCRAPED_ROWS}, {TYPED_ROWS}
 SELECT run_id, page_no, row_no, type_name, type_id FROM typed LEFT JOIN {TYPE_IDS} USING (type_name)
 """
 
+UNKNOWN_TYPES = f"""
+WITH {SCRAPED_ROWS}, {TYPED_ROWS},
+latest AS (SELECT * FROM accepted QUALIFY run_id = max(run_id) OVER (PARTITION BY campaign_id))
+SELECT type_name, count(*) AS campaigns, CAST(sum(amount) AS DECIMAL(22,5)) AS amount,
+       (SELECT max(type_id) FROM campaign_types t
+        WHERE lower(regexp_replace(t.type_name, '{SPACE}', '', 'g'))
+            = lower(regexp_replace(latest.type_name, '{SPACE}', '', 'g'))) AS likely_type_id
+FROM latest ANTI JOIN {TYPE_IDS} USING (type_name) GROUP BY type_name
+"""
+
 ROW_FATES = f"""
 WITH {SCRAPED_ROWS}, {TYPED_ROWS}
 SELECT ['page', 'run', NULL, 'all'][grouping(run_id, page_no) + 1] AS level, run_id, page_no, count(*) AS rows_seen,

@@ -1,7 +1,11 @@
 """Jobs that work from the switches' raw pages: the monitor, the hourly export and their health."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trunkline.functions.clock import wall_clock
 from trunkline.operators.routes import export, pages, polls
 from trunkline.operators.routes.asr import LOW_ASR, flagged_routes
 from trunkline.operators.routes.pages import BY_MONITOR, POLL_SUCCEEDED
@@ -65,16 +69,27 @@ def sip_server_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sip_monitor_job(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, threshold: float = LOW_ASR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    threshold: float = LOW_ASR,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Run the route monitor from raw pages to reports, for scheduled and manual polls alike.
 
     Each poll that didn't fail gets one stored report, and never a second. Failed polls and routes
-    are recorded. Returns the flagged routes, and one blank row for a poll without any.
+    are recorded. Returns the flagged routes, and one blank row for a poll without any. With
+    ``since``, the files of earlier polls and their pages are skipped.
     """
     monitored = read_pages(spark, data_dir, "sip_polls").where(BY_MONITOR)
+    charts = read_pages(spark, data_dir, "sip_pages")
+    if since is not None:
+        monitored = monitored.where(F.col("started_at") >= wall_clock(since))
+        # The day of slack covers executors whose clocks are set to another zone.
+        charts = charts.where(F.col("fetched_at") >= wall_clock(since - timedelta(days=1)))
     routes = pages.sip_routes(monitored).select("poll_id", "pos", "route_id", "route")
-    outcomes = checkpoint(pages.route_outcomes(routes, read_pages(spark, data_dir, "sip_pages")))
+    outcomes = checkpoint(pages.route_outcomes(routes, charts))
     reported = monitored.where(POLL_SUCCEEDED).selectExpr("poll_id", "server", "started_at AS reported_at")
 
     store = Store(spark, output)

@@ -84,6 +84,11 @@ def route_asr_anomalies(spark: SparkSession, data_dir: str, *, since: date = dat
     return trends.asr_anomalies(_counts(spark, data_dir), since)
 
 
+def route_network_effectiveness(spark: SparkSession, data_dir: str, *, threshold: float = LOW_ASR) -> DataFrame:
+    """Tell routes that lose calls in the network from routes whose callees just don't answer."""
+    return trends.network_effectiveness(_counts(spark, data_dir), threshold)
+
+
 def route_asr_cdr_check(spark: SparkSession, data_dir: str, *, threshold: float = LOW_ASR) -> DataFrame:
     """Cross-check the scraped ASR against that of the call records, per route and day."""
     return trends.cdr_cross_check(_counts(spark, data_dir), read_table(spark, data_dir, "call_records"), threshold)

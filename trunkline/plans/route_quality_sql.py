@@ -87,6 +87,17 @@ SELECT server, route, period_start, total, answered, p * 100 AS baseline_asr,
 FROM periods JOIN baselines USING (server, route) WHERE period_start >= DATE '2026-03-02' AND z_score < -3
 """
 
+NETWORK_EFFECTIVENESS = f"""
+WITH {COUNTS}, {_DAYS},
+users AS (
+    SELECT server, route, call_day,
+           CAST(sum(if(code IN ('480', '486', '487', '600', '603'), calls, 0)) AS BIGINT) AS ended_by_users
+    FROM counts GROUP BY 1, 2, 3)
+SELECT server, route, call_day, total, answered, ended_by_users, asr, (answered + ended_by_users) / total * 100 AS ner,
+       if(asr < 5, if(ended_by_users > (total - answered) / 2, 'users', 'network'), NULL) AS low_asr_cause
+FROM days JOIN users USING (server, route, call_day)
+"""
+
 CROSS_CHECKED_RATIOS = f"""
 WITH {COUNTS}, {_DAYS}, {CALLS},
 recorded AS (

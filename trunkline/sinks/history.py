@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.clock import period_label
 from trunkline.operators.campaigns.rows import ROW_KEY, campaign_type_lookup, latest_rows
 from trunkline.operators.campaigns.runs import SHORT_PAGE, claimed_rows, page_cutoff, run_ends
+from trunkline.operators.frames import sharing_ids
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import SCHEMAS, read_table
 from trunkline.workspace import checkpoint, concurrently
@@ -54,22 +55,29 @@ def campaign_upsert(store: Store, accepted: DataFrame, types: DataFrame, initial
     Only days that gain, lose or change a campaign are rewritten. A store without a history starts
     from ``initial`` in the same write.
     """
-    current = store.read(HISTORY) if store.has(HISTORY) else _as_imported(initial)
-    stored = current.selectExpr("campaign_id", "struct(registered_at, inserted_by, loaded_by) AS stored")
-    changes = checkpoint(
-        campaign_type_lookup(latest_rows(accepted).join(stored, "campaign_id", "left"), types)
-        .where("stored.loaded_by IS NULL OR stored.loaded_by < run_id")
-        .selectExpr("*", "nvl2(stored, stored.inserted_by, first_run_id) AS inserted_by", "run_id AS loaded_by")
-    )
+    batch = campaign_type_lookup(latest_rows(accepted), types)
     if store.has(HISTORY):
+        batch = checkpoint(batch)
+        changes = _changes(batch, sharing_ids(store.read(HISTORY), batch, "campaign_id"))
         vacated = changes.where("stored IS NOT NULL").select("stored.registered_at")
         days = HISTORY.days_in(changes.select("registered_at").union(vacated))
         store.upsert(HISTORY, changes, ["campaign_id"], days)
     else:
-        untouched = current.join(changes, "campaign_id", "left_anti")
+        changes = _changes(batch, _as_imported(initial))
+        untouched = _as_imported(initial).join(changes, "campaign_id", "left_anti")
         store.replace(HISTORY, untouched.unionByName(HISTORY.conform(changes)))
 
 
+def _changes(batch: DataFrame, history: DataFrame) -> DataFrame:
+    """The campaigns of ``batch`` that are new or come from a later run, each with what is ``stored`` of it."""
+    stored = history.selectExpr("campaign_id", "struct(registered_at, inserted_by, loaded_by) AS stored")
+    return checkpoint(
+        batch.join(stored, "campaign_id", "left")
+        .where("stored.loaded_by IS NULL OR stored.loaded_by < run_id")
+        .selectExpr("*", "nvl2(stored, stored.inserted_by, first_run_id) AS inserted_by", "run_id AS loaded_by")
+    )
+
+
 def load_rows(store: Store, claimed: DataFrame, types: DataFrame, initial: DataFrame) -> None:
     """Upsert the valid ones of some typed, first-seen rows and quarantine the others."""
     concurrently(

@@ -111,7 +111,7 @@ class Store:
         self.replace(table, rows, days)
 
     def superseded(self) -> list[str]:
-        """The folders that no table uses any more, for a retention job to remove when readers are done."""
+        """The folders that no table uses any more, for a retention job to remove while no other runs."""
         used = {folder for parts in self._parts.values() for folders in parts.values() for folder in folders}
         written = (f"{name}/{write}" for name in self._parts for write in self._folder.names(name))
         leaves = (leaf for folder in written for leaf in self._day_folders(folder).values() or [folder])

@@ -10,7 +10,7 @@ from trunkline.functions.measures import money_total
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import campaign_first_seen, campaign_typed
 from trunkline.operators.campaigns.runs import LOAD_ORIGINS
-from trunkline.operators.frames import look_up
+from trunkline.operators.frames import look_up, sharing_ids
 from trunkline.sinks.history import HISTORY, import_history, load_pages, read_history
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table, stream_table
@@ -87,10 +87,7 @@ def campaign_spend_stream(
 def _apply_revisions(store: Store, batch: DataFrame) -> None:
     known = store.read(CLAIMS)
     arrived = store.append(CLAIMS, campaign_typed(campaign_first_seen(batch)).where("campaign_id IS NOT NULL"))
-    # Ids rise with time, so their range lets the scan skip most older files.
-    lowest, highest = arrived.agg(F.min("campaign_id"), F.max("campaign_id")).first()
-    nearby = known.where(F.col("campaign_id").between(lowest, highest))
-    earlier = look_up(nearby, arrived.select("campaign_id").distinct(), ["campaign_id"], "left_semi")
+    earlier = sharing_ids(known, arrived, "campaign_id")
     now, before = _in_force(earlier.union(arrived)), _in_force(earlier)
     changes = (
         now.withColumn("sign", F.lit(1))
