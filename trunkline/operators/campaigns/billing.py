@@ -49,7 +49,7 @@ def top_clients(history: DataFrame, count: int = 10) -> DataFrame:
     standings = spend.join(month_before, ["billing_month", "client"]).toDF("billing_month", "leader", "bar")
     ahead = "amount > bar OR (amount = bar AND client < leader)"
     previous_ranks = (
-        spend.join(broadcast_if_small(standings), "billing_month")
+        spend.join(broadcast_if_small(checkpoint(standings)), "billing_month")
         .groupBy(F.add_months("billing_month", 1).alias("billing_month"), F.col("leader").alias("client"))
         .agg(F.expr(f"int(count_if({ahead}) + 1) AS previous_rank"))
     )
@@ -84,7 +84,7 @@ def price_outliers(history: DataFrame, factor: float = 3.0) -> DataFrame:
     prices = history.where("type_id IS NOT NULL AND amount IS NOT NULL AND sent > 0").selectExpr(
         "campaign_id", "type_id", "double(amount) / sent AS unit_price"
     )
-    usual = broadcast_if_small(_lower_medians(prices).where("usual_price > 0"))
+    usual = broadcast_if_small(checkpoint(_lower_medians(prices).where("usual_price > 0")))
     price, usual_price = F.col("unit_price"), F.col("usual_price")
     outliers = prices.join(usual, "type_id").where((price > usual_price * factor) | (price < usual_price / factor))
     return outliers.select("campaign_id", "type_id", "unit_price", "usual_price")
@@ -98,7 +98,7 @@ def _lower_medians(prices: DataFrame) -> DataFrame:
     """
     margin = 2 / _MEDIAN_ACCURACY
     sketch = F.percentile_approx("unit_price", [0.5 - margin, 0.5 + margin], _MEDIAN_ACCURACY)
-    brackets = broadcast_if_small(prices.groupBy("type_id").agg(sketch.alias("bracket")))
+    brackets = broadcast_if_small(checkpoint(prices.groupBy("type_id").agg(sketch.alias("bracket"))))
     clamped = F.expr("least(greatest(unit_price, bracket[0]), bracket[1]) AS price")
     histogram = prices.join(brackets, "type_id").groupBy("type_id", clamped).count()
     of_type = Window.partitionBy("type_id")

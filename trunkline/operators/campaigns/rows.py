@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from trunkline.functions.measures import money_total, total
 from trunkline.functions.parsing import brazilian_amount, integer, portal_time
 from trunkline.functions.text import SPACE, strip
-from trunkline.operators.frames import first_per_key, look_up, with_columns_once
-from trunkline.workspace import checkpoint
+from trunkline.operators.frames import first_per_key, with_columns_once
+from trunkline.workspace import broadcast_if_small, checkpoint
 
 ROW_KEY = ["run_id", "page_no", "row_no"]
 
@@ -91,12 +91,9 @@ def latest_rows(accepted: DataFrame) -> DataFrame:
 
 
 def campaign_type_lookup(campaigns: DataFrame, types: DataFrame) -> DataFrame:
-    """Add the ``type_id`` whose trimmed name equals ``type_name`` exactly: the highest, or null.
-
-    The dimension is a short fixed list, so Spark broadcasts it after checking its size.
-    """
+    """Add the ``type_id`` whose trimmed name equals ``type_name`` exactly: the highest, or null."""
     ids = types.groupBy(strip("type_name").alias("type_name")).agg(F.max("type_id").alias("type_id"))
-    return look_up(campaigns, ids.where("type_name IS NOT NULL"), ["type_name"], "left")
+    return campaigns.join(broadcast_if_small(ids), "type_name", "left")
 
 
 def unknown_types(accepted: DataFrame, types: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trunkline.workspace import task_slots
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first by ``order``.
@@ -26,6 +28,16 @@ def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(rows, keys, keys)
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every task slot an even share of a file scan that has too few splits to fill them.
+
+    Pages compress so well that one split can hold minutes of parsing. Rows that agree in ``keys``
+    would all go to one task, so those copies are dropped. A large scan is returned as it is.
+    """
+    slots = task_slots(scan.sparkSession)
+    return scan if scan.rdd.getNumPartitions() >= slots else drop_copies(scan, *keys).repartition(slots, *keys)
+
+
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join one row of ``facts`` per key onto rows in which one key may dominate. Null matches null.
 

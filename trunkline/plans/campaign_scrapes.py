@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.operators.campaigns import export, pages, rows, runs
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import CELLS, ROW_KEY
-from trunkline.operators.frames import drop_copies
+from trunkline.operators.frames import drop_copies, spread
 from trunkline.sinks.files import in_file_order, write_files
 from trunkline.sinks.history import REJECTED_ROWS
 from trunkline.sinks.store import Store, Table
@@ -14,7 +14,7 @@ from trunkline.sources.csv_files import read_numbered_csv
 from trunkline.sources.remote import PageSource, ReplaySource
 from trunkline.sources.scans import scan_campaign_pages
 from trunkline.sources.tables import read_pages, read_table
-from trunkline.workspace import checkpoint, spread
+from trunkline.workspace import checkpoint
 
 RUNS_CUT_SHORT = Table("runs_cut_short", "run_id bigint, stop_page int, stop_reason string")
 FAILED_EXPORTS = Table(
@@ -35,7 +35,7 @@ def campaign_page_scan(
     Runs that a login redirect or failed fetch cut short are reported. Without a ``source``,
     ``campaign_pages`` is replayed.
     """
-    recorded = read_table(spark, data_dir, "campaign_pages").where(F.col("origin").isin(*runs.LOAD_ORIGINS))
+    recorded = read_table(spark, data_dir, "campaign_pages").where(runs.BY_LOAD)
     load_runs = recorded.select("run_id", "account", "origin", "first_day", "last_day", "page_size").distinct()
     store = Store(spark, output)
     ends = scan_campaign_pages(store.uri, load_runs, source or ReplaySource(recorded))
@@ -62,8 +62,7 @@ def campaign_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days that each account must backfill because no scrape of them reached its last page."""
-    load_pages = read_pages(spark, data_dir, "campaign_pages").where(F.col("origin").isin(*runs.LOAD_ORIGINS))
-    return runs.load_gaps(load_pages)
+    return runs.load_gaps(read_pages(spark, data_dir, "campaign_pages", runs.BY_LOAD))
 
 
 def campaign_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +85,8 @@ def campaign_typed_rows(spark: SparkSession, data_dir: str, *, output: str | Non
 def campaign_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each scraped campaign's type name to its id, keeping rows of unknown types."""
     type_name = F.get("cells", CELLS.index("type_name")).alias("type_name")
-    named = _scraped_rows(spark, data_dir).where(rows.is_campaign("cells")).select(*ROW_KEY, type_name).distinct()
+    scraped = read_table(spark, data_dir, "campaign_rows").where(rows.is_campaign("cells"))
+    named = drop_copies(scraped.select(*ROW_KEY, type_name), *ROW_KEY)
     resolved = rows.campaign_type_lookup(named, read_table(spark, data_dir, "campaign_types"))
     return resolved.select(*ROW_KEY, "type_name", "type_id")
 
@@ -107,7 +107,7 @@ def campaign_csv_export(spark: SparkSession, data_dir: str, *, output: str | Non
 
     Runs with an expired session or a failed fetch are reported and get no file.
     """
-    scraped = read_pages(spark, data_dir, "campaign_pages").where("origin = 'range_csv'")
+    scraped = read_pages(spark, data_dir, "campaign_pages", "origin = 'range_csv'")
     export_runs = checkpoint(export.export_runs(scraped))
     files = export_runs.where("failure IS NULL").withColumn("file", F.format_string("historico_%d.csv", "run_id"))
     store = Store(spark, output)
@@ -125,7 +125,7 @@ def campaign_daily_csv_export(spark: SparkSession, data_dir: str, *, output: str
     An index remembers which run each file came from. A file is written only when a later run that
     didn't fail has appeared, so all other days are neither parsed nor touched.
     """
-    scraped = read_pages(spark, data_dir, "campaign_pages").where("origin = 'daily_csv'")
+    scraped = read_pages(spark, data_dir, "campaign_pages", "origin = 'daily_csv'")
     store = Store(spark, output)
     days = checkpoint(export.daily_files(export.export_runs(scraped)))
     exported = store.read(DAILY_FILES).selectExpr(*export.DAY_KEY, "run_id AS exported_run")

@@ -33,7 +33,7 @@ POLL_REPORTS = Table(
 
 def sip_route_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each server's routes from its report page, as the monitor sees them."""
-    routes = pages.sip_routes(read_pages(spark, data_dir, "sip_polls"))
+    routes = pages.sip_routes(read_table(spark, data_dir, "sip_polls"))
     return routes.select("poll_id", "pos", "server", "route_id", "route")
 
 
@@ -49,8 +49,8 @@ def sip_page_scan(
 
     Failed polls are recorded and stop no other. Without a ``source``, ``sip_pages`` is replayed.
     """
-    monitored = read_pages(spark, data_dir, "sip_polls").where(BY_MONITOR)
-    source = source or ReplaySource(read_pages(spark, data_dir, "sip_pages"))
+    monitored = read_table(spark, data_dir, "sip_polls").where(BY_MONITOR)
+    source = source or ReplaySource(read_table(spark, data_dir, "sip_pages"))
     store = Store(spark, output)
     store.append_new(FAILED_POLLS, pages.failed_polls(monitored), ["poll_id"])
     store.commit()
@@ -63,7 +63,7 @@ def sip_server_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell failed, empty and productive polls apart, and expose all-clears that hide failed routes."""
     return pages.sip_server_status(
         read_table(spark, data_dir, "sip_servers"),
-        read_pages(spark, data_dir, "sip_polls"),
+        read_table(spark, data_dir, "sip_polls"),
         read_pages(spark, data_dir, "sip_pages"),
     )
 
@@ -82,12 +82,13 @@ def sip_monitor_job(
     are recorded. Returns the flagged routes, and one blank row for a poll without any. With
     ``since``, the files of earlier polls and their pages are skipped.
     """
-    monitored = read_pages(spark, data_dir, "sip_polls").where(BY_MONITOR)
-    charts = read_pages(spark, data_dir, "sip_pages")
+    due_polls, due_pages = F.expr(BY_MONITOR), F.lit(True)
     if since is not None:
-        monitored = monitored.where(F.col("started_at") >= wall_clock(since))
+        due_polls &= F.col("started_at") >= wall_clock(since)
         # The day of slack covers executors whose clocks are set to another zone.
-        charts = charts.where(F.col("fetched_at") >= wall_clock(since - timedelta(days=1)))
+        due_pages = F.col("fetched_at") >= wall_clock(since - timedelta(days=1))
+    monitored = read_table(spark, data_dir, "sip_polls").where(due_polls)
+    charts = read_pages(spark, data_dir, "sip_pages", due_pages)
     routes = pages.sip_routes(monitored).select("poll_id", "pos", "route_id", "route")
     outcomes = checkpoint(pages.route_outcomes(routes, charts))
     reported = monitored.where(POLL_SUCCEEDED).selectExpr("poll_id", "server", "started_at AS reported_at")
@@ -116,7 +117,7 @@ def sip_hourly_csv_export(spark: SparkSession, data_dir: str, *, output: str | N
 
 def route_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the routes that were added, removed or renamed between a server's polls."""
-    return polls.route_list_changes(read_pages(spark, data_dir, "sip_polls"))
+    return polls.route_list_changes(read_table(spark, data_dir, "sip_polls"))
 
 
 def sip_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 A table called NAME is the Parquet file or folder ``NAME.parquet`` in the data folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trunkline.filesystem import Folder, glob_literal
-from trunkline.workspace import spread
+from trunkline.operators.frames import spread
 
 SCHEMAS = {
     "call_records": """call_id bigint, started_at timestamp_ntz, device_id bigint, server string,
@@ -54,9 +54,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw pages, divided so that the whole cluster parses it."""
-    return spread(read_table(spark, data_dir, name), *PAGE_KEYS[name])
+def read_pages(spark: SparkSession, data_dir: str, name: str, where: Column | str = "true") -> DataFrame:
+    """The raw pages that meet a condition, divided so that the whole cluster parses them."""
+    return spread(read_table(spark, data_dir, name).where(where), *PAGE_KEYS[name])
 
 
 def stream_table(

@@ -13,15 +13,18 @@ from trunkline.workspace import output_folder
 
 
 def closed_window_alerts(counts: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
-    """The low routes of each 20-minute window, emitted when the watermark passes the window's end."""
+    """The low routes of each 20-minute window, emitted when the watermark passes the window's end.
+
+    The first aggregate drops copies. Unlike ``dropDuplicates`` on a stream, it does so before the shuffle.
+    """
     return (
         timely_counts(counts)
         .withColumn("event_time", as_instant(F.col("period_start")))
         .withWatermark("event_time", f"{GRACE_MINUTES} minutes")
-        .select("event_time", "count_id", *ROUTE, "period_start", "code", "calls")
-        .dropDuplicates(["event_time", "count_id"])
-        .groupBy(F.window("event_time", f"{PERIOD_MINUTES} minutes"), "period_start", *ROUTE)
-        .agg(F.sum("calls").alias("total"), F.sum(answered_calls()).alias("answered"))
+        .groupBy(F.window("event_time", f"{PERIOD_MINUTES} minutes"), "period_start", *ROUTE, "count_id")
+        .agg(F.max("calls").alias("total"), F.max(answered_calls()).alias("answered"))
+        .groupBy("window", "period_start", *ROUTE)
+        .agg(F.sum("total").alias("total"), F.sum("answered").alias("answered"))
         .select(
             F.col("period_start").alias("window_start"),
             (F.col("period_start") + minutes(PERIOD_MINUTES)).alias("window_end"),

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from trunkline.functions.measures import money_total
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import campaign_first_seen, campaign_typed
-from trunkline.operators.campaigns.runs import LOAD_ORIGINS
-from trunkline.operators.frames import look_up, sharing_ids
+from trunkline.operators.campaigns.runs import BY_LOAD
+from trunkline.operators.frames import drop_copies, look_up, sharing_ids, spread
 from trunkline.sinks.history import HISTORY, import_history, load_pages, read_history
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table, stream_table
 from trunkline.streaming.batches import accumulate, run_stream
-from trunkline.workspace import spread
 
 PARSED_PAGES = Table(
     "parsed_pages",
@@ -51,7 +50,8 @@ def campaign_incremental_load(
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        arrived = store.append(PARSED_PAGES, PARSED_PAGES.gathered(page_tables(spread(batch, *PAGE_KEY))))
+        parsed = drop_copies(page_tables(spread(batch, *PAGE_KEY)), *PAGE_KEY)
+        arrived = store.append(PARSED_PAGES, PARSED_PAGES.gathered(parsed))
         same_days = store.read(PARSED_PAGES, PARSED_PAGES.days_in(arrived))
         load_pages(
             store,
@@ -61,7 +61,7 @@ def campaign_incremental_load(
         )
 
     pages = stream_table(spark, data_dir, "campaign_pages", files_per_batch)
-    store = run_stream(pages.where(F.col("origin").isin(*LOAD_ORIGINS)), apply_batch, HISTORY, output, every)
+    store = run_stream(pages.where(BY_LOAD), apply_batch, HISTORY, output, every)
     import_history(store, read_table(spark, data_dir, "campaign_history"))
     return read_history(store)
 

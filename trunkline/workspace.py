@@ -58,11 +58,10 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint a narrow table and broadcast it only if a count proves it small.
+    """Mark a narrow table, which must be cheap to read, for broadcast if a count proves it small.
 
     A larger one is joined by shuffle, where adaptive execution splits hot keys.
     """
-    rows = checkpoint(rows)
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
@@ -71,15 +70,6 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every task slot a share of a file scan that has too few splits to fill them.
-
-    Pages compress so well that one split can hold minutes of parsing. Large scans stay as they are.
-    """
-    slots = task_slots(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= slots else scan.repartition(slots, *keys)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as threads:
