@@ -27,7 +27,7 @@ class Remote:
     def __init__(self, log):
         self.log = log
 
-    def source(self, answer, **options) -> LiveSource:
+    def source(self, answer, pause=0.0, **options) -> LiveSource:
         log = str(self.log)
 
         def fetch(host, params):
@@ -35,7 +35,7 @@ class Remote:
                 file.write(json.dumps({"host": host, "time": time.time(), "params": params}) + "\n")
             return answer(host, params)
 
-        return LiveSource(fetch, **options)
+        return LiveSource(fetch, pause, **options)
 
     def asks(self) -> list[dict]:
         return [json.loads(line) for line in self.log.read_text().splitlines()]

@@ -91,6 +91,20 @@ def test_an_open_alert_survives_restarts_and_silent_days(spark, data, output):
     assert rows_of(corrected, "period_start", "transition") == [expected[0], (datetime(2026, 3, 5), "closed")]
 
 
+def test_streams_can_share_an_output_folder(spark, data, output):
+    add_rows(data, sip_counts=[count("A", "486", 1)])
+    assert routes.asr_sliding_hour_stream(spark, data, output=output).count() == 3
+    assert routes.route_alert_stream(spark, data, output=output).count() == 1
+
+
+def test_a_stream_that_lost_its_progress_is_refused(spark, data, output):
+    store = Store(spark, output)
+    store.last_batches[calls.HOURLY_TRAFFIC.name] = 0
+    store.commit()
+    with pytest.raises(RuntimeError, match="progress"):
+        calls.cdr_hourly_traffic_stream(spark, add_rows(data, call_records=[call()]), output=output)
+
+
 def test_each_call_lands_once_by_day(spark, data, output):
     add_rows(data, call_records=[call(1), call(1), call(2, at(1440))])
     add_rows(data, call_records=[call(1), call(3, stored_at=at(71))])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.markup import decode_entities
 from trunkline.functions.measures import total
 from trunkline.functions.text import SPACE, strip
-from trunkline.operators.frames import drop_copies
+from trunkline.operators.frames import drop_copies, union_all
 from trunkline.operators.paging import pick_pages
 from trunkline.operators.routes.asr import response_code
 
@@ -112,9 +112,8 @@ def sip_server_status(servers: DataFrame, polls: DataFrame, pages: DataFrame) ->
     )
     status = f"""CASE WHEN poll_id IS NULL THEN 'not_polled' WHEN NOT {POLL_SUCCEEDED} THEN 'failed'
                       WHEN calls > 0 THEN 'data' ELSE 'empty' END AS status"""
-    return (
-        servers.join(polls.join(yields, "poll_id", "left"), "server")
-        .unionByName(servers.join(polls.select("server").distinct(), "server", "left_anti"), True)
-        .selectExpr("server", "poll_id", status, "routes", "failed_routes", "calls")
-        .fillna(0, ["routes", "failed_routes", "calls"])
-    )
+    # In one outer join, Spark could not split the polls of a server that has most of them.
+    polled = servers.join(polls.join(yields, "poll_id", "left"), "server")
+    idle = servers.join(polls.select("server").distinct(), "server", "left_anti")
+    counts = ["routes", "failed_routes", "calls"]
+    return union_all([polled, idle]).selectExpr("server", "poll_id", status, *counts).fillna(0, counts)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.functions.clock import wall_clock
+from trunkline.functions.clock import PERIOD_MINUTES, wall_clock
 from trunkline.functions.measures import percent, total
 from trunkline.operators.calls.usage import ANSWERED, distinct_calls
 from trunkline.operators.ordered import in_order
@@ -38,6 +38,17 @@ def asr_rollup(counts: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
     return sums.select("call_day", "level", *ROUTE, "total", "answered", asr, "low_routes")
 
 
+def sliding_hours(periods: DataFrame) -> DataFrame:
+    """Each server's ratio over hour-long windows that start every period, from its routes' period totals."""
+    hours = periods.groupBy("server", F.window("period_start", "60 minutes", f"{PERIOD_MINUTES} minutes")).agg(
+        F.sum("total").alias("total"),
+        F.sum("answered").alias("answered"),
+        percent(F.sum("answered"), F.sum("total")).alias("asr"),
+        F.count_distinct("route").alias("routes"),
+    )
+    return hours.selectExpr("*", "window.start AS window_start", "window.end AS window_end").drop("window")
+
+
 def daily_trend(counts: DataFrame) -> DataFrame:
     """Each route's daily ratio beside the day before and the last three days, ranked in its server."""
     calendar = Window.partitionBy(*ROUTE).orderBy(F.unix_date("call_day"))

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A speculative copy of a fetching task would double the load on a remote server.
     "spark.speculation": "false",
+    # The alert feed remembers every count of its open windows, too many for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -12,7 +12,7 @@ def cdr_zip_export(calls: DataFrame, output: str, name: str, *, single_archive:
     """Write archives called ``name...zip`` to the new folder ``output/name`` and return that folder.
 
     Every task writes its share of the rows as an archive of its own, without a shuffle. With
-    ``single_archive`` the shares are still deflated side by side, then joined in source order. The
+    ``single_archive`` the shares are still deflated side by side, then joined in partition order. The
     folder appears complete or not at all, and an export that already exists is kept. Without rows
     there is one archive holding an empty file.
     """

@@ -25,7 +25,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from trunkline.filesystem import Folder, open_in_task
 from trunkline.workspace import checkpoint, task_slots
@@ -57,7 +58,8 @@ def write_files(
         writer = _FileWriter(target.uri, scratch, header.encode(), zipped, keep_existing)
         segments = blocks.select("file", "segment", "text", "records").mapInArrow(writer.stage, _SEGMENTS)
         by_file = segments.repartition(task_slots(blocks.sparkSession), "file")
-        return checkpoint(by_file.sortWithinPartitions("file", "segment").mapInArrow(writer.join, _FILES))
+        counted = by_file.withColumn("segments", F.count("*").over(Window.partitionBy("file")))
+        return checkpoint(counted.sortWithinPartitions("file", "segment").mapInArrow(writer.join, _FILES))
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,9 @@ class _FileWriter:
             if self._is_kept(files, final):
                 continue
             segments = [*header, *staged]
+            # To a Python worker, an executor that dies between two batches looks like the end of the input.
+            if len(segments) - len(header) != segments[-1]["segments"]:
+                raise EOFError(f"some segments of {file} never arrived")
             with files.open_output_stream(draft) as out:
                 if self.zipped:
                     _write_archive(files, segments, posixpath.basename(file).removesuffix(".zip"), out)

@@ -45,7 +45,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns of ``rows``, in its order and types."""
-        return rows.to(StructType.fromDDL(self.schema))
+        schema = StructType.fromDDL(self.schema)
+        return rows.select(schema.names).to(schema)
 
 
 class Store:

@@ -73,7 +73,7 @@ class LiveSource:
     """
 
     fetch: Fetch
-    pause: float = 0.0
+    pause: float = 0.6
     connections: int = 1
     read_ahead: int = 1
     secrets: Sequence[str] = field(default=(), repr=False)

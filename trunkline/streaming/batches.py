@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from trunkline.filesystem import Folder
 from trunkline.functions.clock import wall_clock
 from trunkline.operators.frames import drop_copies
 from trunkline.sinks.store import Store, Table
 from trunkline.workspace import checkpoint, output_folder
 
+_PROGRESS = "_progress"
+
 
 def run_writer(writer: DataStreamWriter, name: str, output: str, every: str | None) -> None:
     """Process what is available and stop; or, with ``every`` like ``5 minutes``, keep going.
@@ -25,7 +28,7 @@ def run_writer(writer: DataStreamWriter, name: str, output: str, every: str | No
     The stream's progress is kept in ``output`` under its ``name``, and a later run resumes from it.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.option("checkpointLocation", f"{output}/_progress/{name}").trigger(**trigger).start().awaitTermination()
+    writer.option("checkpointLocation", f"{output}/{_PROGRESS}/{name}").trigger(**trigger).start().awaitTermination()
 
 
 def run_stream(
@@ -40,20 +43,21 @@ def run_stream(
     All tables of a batch are committed together with the batch's number. Spark repeats the last
     batch after a stop; if it had been committed, it is skipped, so each row takes effect once.
     """
-    output = output_folder(stream.sparkSession, output)
+    spark = stream.sparkSession
+    output = output_folder(spark, output)
+    has_progress = Folder(spark, output).exists(f"{_PROGRESS}/{result.name}")
+    if result.name in Store(spark, output).last_batches and not has_progress:
+        raise RuntimeError(f"{output} holds {result.name}, but not the progress of the stream that wrote it")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         store = Store(batch.sparkSession, output)
-        last_batch = store.last_batches.get(result.name, -1)
-        if batch_id < last_batch:
-            raise RuntimeError(f"{output} is ahead of its stream's progress, which must have been reset")
-        if batch_id > last_batch:
+        if batch_id > store.last_batches.get(result.name, -1):
             apply_batch(store, batch)
             store.last_batches[result.name] = batch_id
             store.commit()
 
     run_writer(stream.writeStream.foreachBatch(commit_batch), result.name, output, every)
-    return Store(stream.sparkSession, output)
+    return Store(spark, output)
 
 
 @dataclass(frozen=True)

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.clock import PERIOD_MINUTES, minutes, wall_clock
-from trunkline.functions.measures import percent
 from trunkline.operators.frames import union_all
 from trunkline.operators.routes.asr import LOW_ASR, ROUTE, flagged_routes, route_totals, with_code_and_period
 from trunkline.operators.routes.incidents import ROUTE_PERIOD, alert_transitions
 from trunkline.operators.routes.reports import server_report
+from trunkline.operators.routes.trends import sliding_hours
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import SCHEMAS, stream_table
 from trunkline.streaming.batches import Span, land_once, run_stream
@@ -22,11 +22,6 @@ from trunkline.workspace import checkpoint, concurrently
 
 GRACE_MINUTES = 10
 
-TIMELY_COUNTS = Table(
-    "timely_counts",
-    "count_id bigint, server string, route string, period_start timestamp_ntz, code string, calls bigint",
-    day_of="period_start",
-)
 LATE_COUNTS = Table("late_counts", SCHEMAS["sip_counts"], day_of="ts")
 WINDOW_ALERTS = Table(
     "window_alerts",
@@ -65,13 +60,19 @@ def timely_counts(counts: DataFrame) -> DataFrame:
     return with_code_and_period(counts.where("calls > 0")).where(~_is_late())
 
 
-def _land_counts(store: Store, batch: DataFrame) -> Span | None:
+def _counts_behind(result: Table) -> Table:
+    """The timely counts that a stream has taken in. Each has its own, as streams may share a store."""
+    schema = "count_id bigint, server string, route string, period_start timestamp_ntz, code string, calls bigint"
+    return Table(f"{result.name}_counts", schema, day_of="period_start")
+
+
+def _land_counts(store: Store, batch: DataFrame, result: Table) -> Span | None:
     """Store the batch's new timely counts and tell which periods they touch."""
-    return Span.of(land_once(store, TIMELY_COUNTS, timely_counts(batch), "count_id"), "period_start")
+    return Span.of(land_once(store, _counts_behind(result), timely_counts(batch), "count_id"), "period_start")
 
 
-def _route_periods(store: Store, span: Span) -> DataFrame:
-    return route_totals(span.read(store, TIMELY_COUNTS), ROUTE_PERIOD)
+def _route_periods(store: Store, span: Span, result: Table) -> DataFrame:
+    return route_totals(span.read(store, _counts_behind(result)), ROUTE_PERIOD)
 
 
 def asr_monitor_stream(
@@ -91,13 +92,13 @@ def asr_monitor_stream(
     def apply_batch(store: Store, batch: DataFrame) -> None:
         span, _ = concurrently(
             store.spark,
-            lambda: _land_counts(store, batch),
+            lambda: _land_counts(store, batch, WINDOW_ALERTS),
             lambda: land_once(store, LATE_COUNTS, with_code_and_period(batch).where(_is_late()), "count_id"),
         )
         if span:
             keys = ["server", "window_start"]
             window_end = F.col("window_start") + minutes(PERIOD_MINUTES)
-            counts = span.read(store, TIMELY_COUNTS).withColumnRenamed("period_start", "window_start")
+            counts = span.read(store, _counts_behind(WINDOW_ALERTS)).withColumnRenamed("period_start", "window_start")
             flagged = flagged_routes(counts, [*keys, "route"], threshold)
             span.replace(store, WINDOW_ALERTS, flagged.withColumn("window_end", window_end))
             recipients = counts.select(keys).distinct().withColumn("reported_at", window_end)
@@ -120,19 +121,9 @@ def asr_sliding_hour_stream(
     reach = timedelta(minutes=60 - PERIOD_MINUTES)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        if span := _land_counts(store, batch):
-            hours = (
-                _route_periods(store, span.widened(reach, reach))
-                .groupBy("server", F.window("period_start", "60 minutes", f"{PERIOD_MINUTES} minutes"))
-                .agg(
-                    F.sum("total").alias("total"),
-                    F.sum("answered").alias("answered"),
-                    percent(F.sum("answered"), F.sum("total")).alias("asr"),
-                    F.count_distinct("route").alias("routes"),
-                )
-                .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-            )
-            span.widened(reach).replace(store, SLIDING_HOURS, hours)
+        if span := _land_counts(store, batch, SLIDING_HOURS):
+            periods = _route_periods(store, span.widened(reach, reach), SLIDING_HOURS)
+            span.widened(reach).replace(store, SLIDING_HOURS, sliding_hours(periods))
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
     return run_stream(counts, apply_batch, SLIDING_HOURS, output, every).read(SLIDING_HOURS)
@@ -154,10 +145,11 @@ def route_alert_stream(
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        if touched := _land_counts(store, batch):
+        if touched := _land_counts(store, batch, TRANSITIONS):
             resume_at = _last_saved_state(store, touched.first)
             state, since = Span(resume_at, resume_at).read(store, ALERT_STATES), Span(resume_at, datetime.max)
-            periods = checkpoint(union_all([state, _route_periods(store, since)]).select(*ROUTE_PERIOD, "asr"))
+            recent = _route_periods(store, since, TRANSITIONS)
+            periods = checkpoint(union_all([state, recent]).select(*ROUTE_PERIOD, "asr"))
             since.replace(store, TRANSITIONS, alert_transitions(periods, threshold))
             outdated = Span(datetime.combine(touched.first, time.min), datetime.max)
             outdated.replace(store, ALERT_STATES, _state_before(periods, touched.last))
