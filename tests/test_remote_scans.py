@@ -143,17 +143,19 @@ def test_http_fetch_signs_in_once_and_returns_refusals_as_answers(post, echo):
         """Answers in place of the network."""
 
         def default_open(self, asked):
-            answer = addinfourl(io.BytesIO(f"{asked.selector} {asked.data}".encode()), message_from_string(""), "", 503)
+            body = io.BytesIO(f"{asked.selector} {asked.data}".encode())
+            answer = addinfourl(body, message_from_string(""), asked.full_url, 503)
             answer.msg = "busy"
             return answer
 
     sessions = []
 
+    # The token is made up for the test.
     def sign_in(session, host):
         sessions.append(host)
         session.add_handler(Echo())
         return {"token": "t"}
 
     fetch = HttpFetch(lambda host, params: f"https://{host}.example/list", sign_in, post=post)
-    assert [fetch("a", {"page": "é"})[:2] for _ in range(2)] == [(503, echo)] * 2
+    assert [fetch("a", {"page": "é"}) for _ in range(2)] == [(503, echo, "https://a.example/list")] * 2
     assert sessions == ["a"]

@@ -54,6 +54,7 @@ def floor_minutes(column: str, length: int) -> Column:
 
 
 def hour_start(column: str) -> Column:
+    """A time cut to the hour."""
     return floor_minutes(column, 60)
 
 

@@ -8,6 +8,7 @@ PLAIN_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
 
 
 def stripped(text: str) -> str:
+    """The text without outer white space."""
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
@@ -33,6 +34,7 @@ def contents(markup: str, tag: str) -> str:
 
 
 def cast_matching(text: str, pattern: str, data_type: str) -> str:
+    """The text as ``data_type`` if all of it matches the pattern, else null."""
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {data_type}) END"
 
 

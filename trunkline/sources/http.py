@@ -36,4 +36,5 @@ class HttpFetch:
             answer = refusal
         with answer:
             body = answer.read().decode(answer.headers.get_content_charset("utf-8"), errors="replace")
-            return Response(answer.status, body, answer.url)
+            # The query may hold a token, so it is no part of the address that is handed on.
+            return Response(answer.status, body, answer.url.removesuffix(f"?{form}"))

@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from trunkline.operators.paging import pick_pages
 from trunkline.workspace import task_slots
 
 ANSWER = "fetched_at timestamp_ntz, http_status int, final_url string, body string, fetch_error string"
+_ASK_ONLY = ["host", "params", "turn"]
 _ANSWERS_PER_BATCH = 64
 _URL = re.compile(r"\w+://\S+|(?<=url: )\S+")
 _URL_CREDENTIALS = re.compile(r"(?<=://)[^/@]*@")
@@ -80,28 +82,25 @@ class LiveSource:
     clock: Callable[[], datetime] = datetime.now
 
     def answer(self, asks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        answer_fields = StructType.fromDDL(ANSWER)
-        answer_schema = to_arrow_schema(answer_fields)
-        kept = asks.drop("host", "params", "turn").schema
-
-        def fetch_queue(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            last_host = None
-            for batch in batches:
-                for start in range(0, len(batch), _ANSWERS_PER_BATCH):
-                    chunk, answers = batch.slice(start, _ANSWERS_PER_BATCH), []
-                    for host, params in zip(chunk["host"].to_pylist(), chunk["params"].to_pylist()):
-                        if host == last_host:
-                            time.sleep(self.pause)
-                        last_host = host
-                        answers.append(self._ask(host, dict(params)))
-                    found = chunk.select(kept.names).filter([answer is not None for answer in answers])
-                    pages = pa.RecordBatch.from_pylist(list(filter(None, answers)), answer_schema)
-                    yield pa.record_batch([*found.columns, *pages.columns], [*kept.names, *answer_schema.names])
-
         queue = F.pmod(F.xxhash64(*keys), F.lit(self.connections))
-        queued = asks.repartition(task_slots(asks.sparkSession), "host", queue)
-        in_turn = queued.sortWithinPartitions("host", keys[0], "turn")
-        return in_turn.mapInArrow(fetch_queue, StructType([*kept, *answer_fields]))
+        # Sorting by turn interleaves the hosts of a task, so one is asked while another pauses.
+        queued = asks.repartition(task_slots(asks.sparkSession), "host", queue).sortWithinPartitions("turn", *keys)
+        answer = StructType.fromDDL(ANSWER)
+        work_queue = partial(self._work_queue, answer_schema=to_arrow_schema(answer))
+        return queued.mapInArrow(work_queue, StructType([*asks.drop(*_ASK_ONLY).schema, *answer]))
+
+    def _work_queue(self, batches: Iterable[pa.RecordBatch], answer_schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        ready_at: dict[str, float] = {}
+        for batch in batches:
+            for start in range(0, len(batch), _ANSWERS_PER_BATCH):
+                asks, answers = batch.slice(start, _ANSWERS_PER_BATCH), []
+                for host, params in zip(asks["host"].to_pylist(), asks["params"].to_pylist()):
+                    time.sleep(max(ready_at.get(host, 0) - time.monotonic(), 0))
+                    answers.append(self._ask(host, dict(params)))
+                    ready_at[host] = time.monotonic() + self.pause
+                found = asks.drop_columns(_ASK_ONLY).filter([answer is not None for answer in answers])
+                pages = pa.RecordBatch.from_pylist(list(filter(None, answers)), answer_schema)
+                yield pa.record_batch(found.columns + pages.columns, found.column_names + pages.column_names)
 
     def _ask(self, host: str, params: dict[str, str]) -> dict | None:
         try:

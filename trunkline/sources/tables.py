@@ -46,6 +46,7 @@ PAGE_KEYS = {
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table yet."""
     return Folder(spark, data_dir).exists(f"{name}.parquet")
 
 
