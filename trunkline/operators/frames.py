@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from trunkline.workspace import task_slots
 
+SALTS = 4096
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first by ``order``.
@@ -28,14 +30,14 @@ def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(rows, keys, keys)
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Give every task slot an even share of a file scan that has too few splits to fill them.
 
-    Pages compress so well that one split can hold minutes of parsing. Rows that agree in ``keys``
-    would all go to one task, so those copies are dropped. A large scan is returned as it is.
+    Pages compress so well that one split can hold minutes of parsing. This only moves rows: the same
+    ones come out at any size, copies included. A large scan is returned as it is.
     """
     slots = task_slots(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= slots else drop_copies(scan, *keys).repartition(slots, *keys)
+    return scan if scan.rdd.getNumPartitions() >= slots else scan.repartition(slots)
 
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,6 +51,17 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join one row of ``facts`` per key onto narrow ``rows``, which are read twice.
+
+    The rows of a key are split by ``spread_by``, and a fact is copied only to the splits that exist.
+    So a key that holds a third of the rows fills many tasks, whatever the session's settings.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(facts, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def sharing_ids(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of a large stored table whose id ``column`` also occurs in ``batch``.
 

@@ -24,7 +24,7 @@ DAILY_FILES = Table("daily_files", "account string, export_day date, run_id bigi
 
 
 def _scraped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "campaign_rows"), *ROW_KEY)
+    return spread(read_table(spark, data_dir, "campaign_rows"))
 
 
 def campaign_page_scan(

@@ -57,7 +57,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str, name: str, where: Column | str = "true") -> DataFrame:
     """The raw pages that meet a condition, divided so that the whole cluster parses them."""
-    return spread(read_table(spark, data_dir, name).where(where), *PAGE_KEYS[name])
+    return spread(read_table(spark, data_dir, name).where(where))
 
 
 def stream_table(

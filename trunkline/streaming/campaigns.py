@@ -50,7 +50,7 @@ def campaign_incremental_load(
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        parsed = drop_copies(page_tables(spread(batch, *PAGE_KEY)), *PAGE_KEY)
+        parsed = drop_copies(page_tables(spread(batch)), *PAGE_KEY)
         arrived = store.append(PARSED_PAGES, PARSED_PAGES.gathered(parsed))
         same_days = store.read(PARSED_PAGES, PARSED_PAGES.days_in(arrived))
         load_pages(
