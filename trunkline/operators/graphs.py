@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trunkline.operators.frames import salted_join
 from trunkline.workspace import written
 
-HOPS_PER_PASS = 4
-
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow ``node`` to ``parent`` links to their ends, giving ``node``, ``root`` and ``steps``.
 
     A node has one link at most, and a root has none. Nodes that lead into a cycle are left out.
-    Each pass jumps along the shortcuts of the pass before, so the distance covered multiplies.
+    Each pass jumps along the shortcuts of the pass before, so the distance covered doubles. The jumps
+    are salted, since most nodes may lead to one root. ``links`` must be cheap to read.
     """
     pending = links.selectExpr("node", "parent AS root", "1L AS steps", "false AS arrived")
     arrived = pending.limit(0)
     while True:
         shortcuts = arrived.unionByName(pending).toDF("root", "next_root", "next_steps", "next_arrived")
-        for _ in range(HOPS_PER_PASS):
-            pending = pending.join(shortcuts, "root", "left").selectExpr(
-                "node",
-                "coalesce(next_root, root) AS root",
-                "steps + coalesce(next_steps, 0) AS steps",
-                "coalesce(next_arrived, true) AS arrived",
-            )
-        jumped = written(pending)
+        jumped = salted_join(pending, shortcuts, "root", spread_by="node", how="left").selectExpr(
+            "node",
+            "coalesce(next_root, root) AS root",
+            "steps + coalesce(next_steps, 0) AS steps",
+            "coalesce(next_arrived, true) AS arrived",
+        )
+        jumped = written(jumped)
         arrived, pending = arrived.unionByName(jumped.where("arrived")), jumped.where("NOT arrived")
         # When a pass brings no node to a root, all that remain lead into cycles.
         if not jumped.selectExpr("bool_or(arrived) AND NOT bool_and(arrived)").first()[0]:
@@ -43,15 +42,18 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         ordered = pairs.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
         return written(ordered.distinct())
 
-    def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-        merged = rows.join(roots.toDF(column, "merged_into"), column, "left")
+    def relabel(pairs: DataFrame, column: str, other: str, roots: DataFrame) -> DataFrame:
+        renamed = roots.select("node", "root").toDF(column, "merged_into")
+        merged = salted_join(pairs, renamed, column, spread_by=other, how="left")
         return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
     edges = downhill(edges)
-    labels = edges.toDF("node", "root").limit(0)
+    merges = []
     while not edges.isEmpty():
         hooks = edges.groupBy("a").agg(F.min("b")).toDF("node", "parent")
-        roots = find_roots(hooks).select("node", "root")
-        labels = relabel(labels, "root", roots).unionByName(roots)
-        edges = downhill(relabel(relabel(edges, "a", roots), "b", roots))
+        merges.append(find_roots(hooks).select("node", "root"))
+        edges = downhill(relabel(relabel(edges, "a", "b", merges[-1]).distinct(), "b", "a", merges[-1]))
+    labels = merges.pop() if merges else edges.toDF("node", "root")
+    for earlier in reversed(merges):
+        labels = written(relabel(earlier, "root", "node", labels)).unionByName(labels)
     return labels.select("node", "root")
