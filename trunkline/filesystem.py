@@ -57,6 +57,10 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
+    def remove_on_exit(self, name: str) -> None:
+        """Have a subfolder that this job made removed when the application exits."""
+        self._fs.deleteOnExit(self._path(name))
+
     @contextmanager
     def scratch(self) -> Iterator[str]:
         """The name of a new hidden subfolder, removed again when the block ends."""

@@ -11,20 +11,27 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
 
 
+def in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the job's own process, and so see its memory and its machine's folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches and that outlives any of them.
 
-    A session on one machine that names none gets a temporary one, removed when Python exits.
+    A session in one process that names none gets a temporary one, removed when Python exits.
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not in_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     own_folder = tempfile.mkdtemp(prefix="trunkline-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -51,10 +58,12 @@ def written(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, and every join multiplies estimates. After a dozen
     passes that number has millions of digits and planning stalls. Files have a true size.
+    They are removed when the application exits.
     """
-    path = f"{shared_folder(rows.sparkSession).rstrip('/')}/pass-{uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder, name = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), f"pass-{uuid4().hex}"
+    rows.write.parquet(f"{folder.uri}/{name}")
+    folder.remove_on_exit(name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.uri}/{name}")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -66,8 +75,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the cluster runs at once.
+
+    Under dynamic allocation that follows the tasks on offer, so the width of a shuffle is taken instead.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return slots
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
