@@ -1,0 +1,49 @@
+"""Runs NumPy and Arrow code over whole texts inside tasks, a bounded slice at a time."""
+
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+SLICE_LENGTH = 1 << 20
+
+
+def slices(batch: pa.StructArray) -> Iterator[list[pa.Array]]:
+    """The fields of a batch in runs of whole rows, cut by the length of the first field."""
+    first = batch.field(0)
+    lengths = pc.list_value_length(first) if pa.types.is_list(first.type) else pc.binary_length(first)
+    ends = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // SLICE_LENGTH)) + 1
+    for start, stop in pairwise([0, *cuts, len(batch)]):
+        yield batch[start:stop].flatten()
+
+
+def map_slices(compute: Callable[..., object], result_type: str, *columns: Column) -> Column:
+    """The column that ``compute`` derives from Arrow arrays of ``columns``, with one value per row.
+
+    The first column is a text or an array. Slices hold about ``SLICE_LENGTH`` of its bytes or elements,
+    so working memory follows the longest single value and not the size of a batch or partition.
+    """
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    @F.arrow_udf(spark_type)
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for arrays in slices(batch):
+                values = compute(*arrays)
+                yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
+
+    return in_slices(F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(columns))))
+
+
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as one list per row."""
+    height, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
