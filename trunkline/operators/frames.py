@@ -62,16 +62,6 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def sharing_ids(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows of a large stored table whose id ``column`` also occurs in ``batch``.
-
-    Ids rise with time, so stating the batch's range lets the scan skip most of the older files.
-    """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    nearby = stored.where(F.col(column).between(lowest, highest))
-    return look_up(nearby, batch.select(column).distinct(), [column], "left_semi")
-
-
 def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add columns that are computed once per row.
 

@@ -17,23 +17,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trunkline.filesystem import Folder
+from trunkline.operators.ids import Ids
 from trunkline.workspace import output_folder
 
 UNDATED = "undated"
 _COMMITS = "_commits"
+_DAY, _HOUR = len("YYYY-MM-DD"), len("YYYY-MM-DDTHH")
 
 
 @dataclass(frozen=True)
 class Table:
-    """An output table. With ``day_of``, a date or time column, its rows are stored by day."""
+    """An output table. With ``day_of``, a date or time column, its rows are stored by day.
+
+    Frequent small writes go ``by_hour`` instead, so that the next one need not open the whole day.
+    """
 
     name: str
     schema: str
     day_of: str | None = None
+    by_hour: bool = False
 
     def day(self) -> Column:
-        """The day that a row is filed under, as ``YYYY-MM-DD``."""
-        return F.expr(f"coalesce(string(date({self.day_of or 'NULL'})), '{UNDATED}')")
+        """The day that a row is filed under, as ``YYYY-MM-DD``, or ``by_hour`` as ``YYYY-MM-DDTHH``."""
+        moment = f"replace(string({self.day_of or 'NULL'}), ' ', 'T')"
+        return F.expr(f"coalesce(left({moment}, {_HOUR if self.by_hour else _DAY}), '{UNDATED}')")
 
     def days_in(self, rows: DataFrame) -> set[str]:
         """The days that ``rows`` fall on. The calendar bounds their number, not the data's size."""
@@ -60,6 +67,7 @@ class Store:
         latest = json.loads(self._folder.read_text(f"{_COMMITS}/{commit}")) if commit else {}
         self._version: int = latest.get("version", 0)
         self._parts: dict[str, dict[str, list[str]]] = latest.get("tables", {})
+        self._id_ranges: dict[str, list[int] | None] = latest.get("id_ranges", {})
         self.last_batches: dict[str, int] = latest.get("last_batches", {})
 
     def has(self, table: Table) -> bool:
@@ -67,14 +75,28 @@ class Store:
         return table.name in self._parts
 
     def days(self, table: Table) -> set[str]:
-        """The days on which the table has files."""
+        """The days, and hours of days, in which the table has files."""
         return set(self._parts.get(table.name, ()))
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the given days of it."""
-        parts = self._parts.get(table.name, {})
-        wanted = parts if days is None else sorted(days)
-        return self._scan(table, [folder for day in wanted for folder in parts.get(day, ())])
+        """The table, or only the files that hold the given days or hours of it."""
+        return self._scan(table, self._folders(table, days))
+
+    def sharing_ids(self, table: Table, batch: DataFrame, column: str) -> DataFrame:
+        """The rows whose id ``column``, the same for all calls on a table, also occurs in ``batch``.
+
+        A folder's lowest and highest id are measured once. Only folders that may hold one of the ids are opened.
+        """
+        folders = self._folders(table)
+        if unmeasured := [folder for folder in folders if folder not in self._id_ranges]:
+            home = F.regexp_extract("_metadata.file_path", f"({table.name}/[0-9a-f]+(/day=[^/]+)?)/[^/]+$", 1)
+            ranges = self._scan(table, unmeasured).groupBy(home).agg(F.array(F.min(column), F.max(column)))
+            self._id_ranges |= dict.fromkeys(unmeasured) | dict(ranges.collect())
+        filled = [folder for folder in folders if self._id_ranges[folder]]
+        if not filled:
+            return self._scan(table, [])
+        ids = Ids.of(batch, column)
+        return ids.select(self._scan(table, [folder for folder in filled if ids.overlap(*self._id_ranges[folder])]))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from their new files.
@@ -95,9 +117,8 @@ class Store:
         return self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame, days: Collection[str] | None = None) -> None:
-        """Put ``rows`` in place of the table, or of the given days, which may end up empty."""
-        parts = self._parts.get(table.name, {})
-        kept = {} if days is None else {day: parts[day] for day in parts.keys() - set(days)}
+        """Put ``rows`` in place of the table, or of all that ``read`` gives for these days."""
+        kept = {day: self._parts[table.name][day] for day in self.days(table) - self._overlapping(table, days)}
         for day, folder in self._write(table, table.gathered(rows)).items():
             kept[day] = [*kept.get(day, ()), folder]
         self._parts[table.name] = kept
@@ -111,9 +132,13 @@ class Store:
             rows = others.unionByName(table.conform(rows))
         self.replace(table, rows, days)
 
+    def compact(self, table: Table, days: Collection[str]) -> None:
+        """Merge the many small writes of past days into one folder each, which also keeps commits short."""
+        self.replace(table, self.read(table, days), days)
+
     def superseded(self) -> list[str]:
         """The folders that no table uses any more, for a retention job to remove while no other runs."""
-        used = {folder for parts in self._parts.values() for folders in parts.values() for folder in folders}
+        used = self._used_folders()
         written = (f"{name}/{write}" for name in self._parts for write in self._folder.names(name))
         leaves = (leaf for folder in written for leaf in self._day_folders(folder).values() or [folder])
         return [f"{self.uri}/{leaf}" for leaf in leaves if leaf not in used]
@@ -121,9 +146,26 @@ class Store:
     def commit(self) -> None:
         """Publish all changes in one step, together with ``last_batches``, the progress of streams."""
         self._version += 1
-        state = {"version": self._version, "last_batches": self.last_batches, "tables": self._parts}
+        state = {
+            "version": self._version,
+            "last_batches": self.last_batches,
+            "tables": self._parts,
+            "id_ranges": {folder: self._id_ranges[folder] for folder in self._used_folders() & self._id_ranges.keys()},
+        }
         self._folder.create_text(f"{_COMMITS}/{self._version:012d}.json", json.dumps(state))
 
+    def _overlapping(self, table: Table, days: Collection[str] | None) -> set[str]:
+        if days is None:
+            return self.days(table)
+        holding = {*days, *(day[:_DAY] for day in days)}
+        return {part for part in self.days(table) if part in holding or part[:_DAY] in days}
+
+    def _folders(self, table: Table, days: Collection[str] | None = None) -> list[str]:
+        return [folder for day in sorted(self._overlapping(table, days)) for folder in self._parts[table.name][day]]
+
+    def _used_folders(self) -> set[str]:
+        return {folder for parts in self._parts.values() for folders in parts.values() for folder in folders}
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder and tell where each day's files are."""
         folder = f"{table.name}/{uuid4().hex}"
