@@ -88,6 +88,21 @@ def test_unsound_pages_are_quarantined_or_fail_the_job(spark, answered_requests,
         jobs.cdr_page_records(spark, answered_requests, strict=True)
 
 
+def test_nothing_may_trail_an_envelope(spark, data, output):
+    tails = [" \n", "]} <html>502", '],"x":[1', ",{}]}", "}", ",null", "{}"]
+    pages = [cdr_page(number, 0, envelope([{"id": 1}]) + tail) for number, tail in enumerate(tails)]
+    add_rows(data, cdr_requests=map(request, range(len(tails))), cdr_pages=pages)
+    outcomes = rows_of(jobs.cdr_export_job(spark, data, output=output), "request_id", "failure")
+    assert outcomes == list(enumerate([None, *["malformed"] * 6]))
+    assert rows_of(jobs.cdr_page_records(spark, data), "request_id") == [(0,)]
+
+
+def test_integers_keep_their_own_text(spark, data):
+    body = '{"error": -0, "data": [{"a":-0,"b": "x\\":-0,", "c":-10,"d":1e-0,"e":123456789012345678901,"f":-0 }]}'
+    values = jobs.cdr_page_records(spark, add_rows(data, cdr_pages=[cdr_page(1, 0, body)])).first().field_values
+    assert values == ["-0", 'x":-0,', "-10", "1.0", "123456789012345678901", "-0"]
+
+
 def test_projection_reports_the_extra_keys(spark, answered_requests, output):
     jobs.cdr_csv_projection(spark, answered_requests, output=output)
     assert rows_of(Store(spark, output).read(jobs.EXTRA_KEYS)) == [(1, "past"), (4, "to")]

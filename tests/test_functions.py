@@ -99,3 +99,10 @@ def test_an_element_is_found_however_its_id_is_written(start_tag):
 def test_cells_end_at_their_own_tags_only():
     row = '<td title="</td>"> a<br><b title="</td>">b</b>&nbsp;\n c </TD><td>1 < 2<td></td><tdx>no</tdx>'
     assert [markup.cleaned_text(cell) for cell in markup.Element("td").contents(row)] == ["ab c", "1 < 2", ""]
+
+
+@pytest.mark.parametrize("attribute", ['title="a<!--b"', "title='a>b<!--'", 'title="<script>"', "title=a<!--b"])
+def test_nothing_hidden_starts_inside_a_tag(attribute):
+    page = f'<table id="t"><tr><td {attribute}>1</td></tr><!-- <tr><td title="x">2 --><tr><td>3</td></tr></table>'
+    table = markup.Element("table").with_id(page, "t")
+    assert [markup.cleaned_text(row) for row in markup.Element("tr").contents(table)] == ["1", "3"]

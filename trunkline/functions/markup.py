@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 _ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TAG = re.compile(rf"<(?:/?[a-zA-Z]{_ATTRIBUTES}|[!?][^>]*+)>")
-_HIDDEN = re.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))")
+# Comments, scripts and styles. A tag with a "<" in an attribute is matched too and put back, as nothing starts there.
+_HIDDEN = re.compile(
+    r"(?is)<!--.*?(?:-->|\Z)|<(script|style)[\s/>].*?(?:</\1\s*>|\Z)"
+    rf"""|<(?P<tag>[a-z]\w*+\s(?!(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+>){_ATTRIBUTES}>)"""
+)
 
 
 class Element:
@@ -39,7 +43,7 @@ class Element:
 
     def with_id(self, page: str | None, element_id: str) -> str:
         """The content of a page's first element with that id, without comments and scripts; else empty."""
-        found = self.by_attribute(_HIDDEN.sub("", page or ""), "id")
+        found = self.by_attribute(_HIDDEN.sub(lambda match: match[0] if match["tag"] else "", page or ""), "id")
         return next((content for value, content in found if value == element_id), "")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from trunkline.operators.frames import drop_copies, with_columns_once
 from trunkline.operators.paging import MISSING_PAGE, pages_through, scan_ends
-from trunkline.workspace import checkpoint
 
 PAGE_KEY = ["request_id", "page_no"]
 
@@ -19,6 +18,15 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# All up to the next integer -0 that is neither inside a string nor one of the envelope's own fields.
+_UP_TO_MINUS_ZERO = (
+    r'\G((?:[^"-]++|"(?:error|reason|total_records)"\s*+:\s*+-|"(?:[^"\\]++|\\.)*+"|-(?!0[\s,}])|(?<=[eE])-)*+)-0'
+)
+
+
+def _with_minus_zero_quoted(body: Column) -> Column:
+    """``-0`` is the one integer whose text the JSON parser changes."""
+    return F.when(body.rlike(r"-0[\s,}]"), F.regexp_replace(body, _UP_TO_MINUS_ZERO, '$1"-0"')).otherwise(body)
 
 
 def open_envelopes(pages: DataFrame, value_type: str = "string") -> DataFrame:
@@ -28,18 +36,20 @@ def open_envelopes(pages: DataFrame, value_type: str = "string") -> DataFrame:
     array of maps in written key order, whose values are texts or, on request, variants.
     """
     envelope = f"error: bigint, reason: variant, total_records: bigint, data: array<map<string, {value_type}>>"
-    # Parsing the body as the only item of a list also exposes anything that trails the object.
-    wrapped = F.concat(F.lit('{"items":['), "body", F.lit("]}"))
-    parsed = F.from_json(wrapped, f"items array<struct<{envelope}>>, corrupt string", _STRICT_JSON)
+    body = _with_minus_zero_quoted(F.col("body")) if value_type == "string" else F.col("body")
+    # The parser stops at the end of an object. In a list between two markers, whatever trails it shows.
+    wrapped = F.concat(F.lit('{"items":[{"marker":1},'), body, F.lit(',{"marker":2}]}'))
+    parsed = F.from_json(wrapped, f"items array<struct<{envelope}, marker: string>>, corrupt string", _STRICT_JSON)
     failure = """
         CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http'
-             WHEN parsed.corrupt IS NOT NULL OR size(parsed.items) <> 1 OR envelope IS NULL
+             WHEN parsed.corrupt IS NOT NULL OR size(parsed.items) <> 3 OR envelope IS NULL
+               OR array(parsed.items[0].marker, parsed.items[2].marker) IS DISTINCT FROM array('1', '2')
                OR schema_of_variant(envelope.reason) NOT IN ('STRING', 'VOID')
                OR exists(envelope.data, record -> record IS NULL) THEN 'malformed'
              WHEN envelope.error IS DISTINCT FROM 0 THEN 'api' END"""
     return (
         with_columns_once(pages, parsed=parsed)
-        .withColumn("envelope", F.get("parsed.items", 0))
+        .withColumn("envelope", F.get("parsed.items", 1))
         .selectExpr(
             *pages.drop("body").columns,
             f"{failure} AS failure",
@@ -81,10 +91,10 @@ def reaches_total() -> Column:
     return F.expr("(page_no + 1L) * page_size >= coalesce(total_records, 0)")
 
 
-def scanned_pages(pages: DataFrame) -> DataFrame:
-    """The pages that a scan from page 0 reads, the last with its ``stop_reason``.
+def page_facts(pages: DataFrame) -> DataFrame:
+    """What each page tells its scan: its ``record_count``, and a ``stop_reason`` if the scan ends there.
 
-    A scan ends at a page that is missing, failed or empty, or that reaches the announced total.
+    A scan ends at a page that is failed or empty, or that reaches the announced total.
     ``last_announced`` is the number of the page on which this page expects the end.
     """
     stop_reason = (
@@ -98,7 +108,11 @@ def scanned_pages(pages: DataFrame) -> DataFrame:
         stop_reason.alias("stop_reason"),
         F.expr("(greatest(total_records, 1) - 1) div greatest(page_size, 1) AS last_announced"),
     )
-    facts = checkpoint(facts.where("page_no >= 0").distinct())
+    return facts.where("page_no >= 0").distinct()
+
+
+def scanned_pages(facts: DataFrame) -> DataFrame:
+    """Those ``page_facts`` that a scan from page 0 reads. If it ends at a missing page, that is one more row."""
     ends = scan_ends(facts, "request_id")
     present = pages_through(facts, ends.drop("stop_reason"), "request_id", "stop_page").drop("stop_page")
     missing = ends.where(F.col("stop_reason") == MISSING_PAGE).withColumnRenamed("stop_page", "page_no")
