@@ -1,6 +1,7 @@
 """Stores and named files: what survives a stop, a retry and a second writer."""
 
 import zipfile
+import zlib
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import files_below, rows_of
-from trunkline.sinks.files import in_file_order, write_files
+from trunkline.sinks.files import _joined_crc, in_file_order, write_files
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.csv_files import read_numbered_csv
 
@@ -45,6 +46,13 @@ def test_appending_new_rows_twice_adds_them_once(store, notes):
         assert rows_of(store.append_new(NOTES, notes((3, None), (4, MONDAY)), ["id"])) == expected
 
 
+def test_compacting_a_day_keeps_its_rows_in_one_file(store, notes):
+    store.append(NOTES, notes((4, MONDAY)))
+    store.compact(NOTES, ["2026-03-02"])
+    assert len(store.read(NOTES, ["2026-03-02"]).inputFiles()) == 1
+    assert rows_of(store.read(NOTES), "id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = Store(spark, store.uri)
     store.commit()
@@ -71,6 +79,13 @@ def test_segments_deflated_apart_make_one_valid_archive(blocks, output):
         assert archive.read("1.csv").decode() == EXPECTED_TEXT
 
 
+def test_checksums_are_joined_without_walking_the_text():
+    texts = [b"head", b"", bytes(range(256)) * 999, b"x"]
+    assert _joined_crc([{"crc": zlib.crc32(text), "size": len(text)} for text in texts]) == zlib.crc32(b"".join(texts))
+    # The checksum's shift repeats every 2**32 - 1 bytes, so four petabytes can leave it as it was.
+    assert _joined_crc([{"crc": 77, "size": 1}, {"crc": 0, "size": (2**32 - 1) * 10**6}]) == 77
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, blocks, output):
     write_files(blocks(".csv"), output, header="id,mark\n")
     assert Path(output, "sub/1.csv").read_text("utf-8") == EXPECTED_TEXT

@@ -34,6 +34,7 @@ from trunkline.workspace import checkpoint, task_slots
 # On call records, higher levels take longer for archives that are only a few percent smaller.
 DEFLATE_LEVEL = 1
 _LAST_DEFLATE_BLOCK = b"\x03\x00"
+_CRC_POLYNOMIAL = 0xEDB88320
 _CHUNK_BYTES = 1 << 22
 _SEGMENTS = "file string, segment long, records long, path string, stored long, size long, crc long"
 _FILES = "file string, records long"
@@ -149,17 +150,29 @@ def _copy_segments(files: FileSystem, segments: list[dict], out: pa.NativeFile)
                 out.write(chunk)
 
 
+def _crc_product(left: int, right: int) -> int:
+    """The product of two polynomials modulo that of CRC-32, which holds x**0 in the highest bit."""
+    product = 0
+    for bit in reversed(range(32)):
+        product ^= right * (left >> bit & 1)
+        right = right >> 1 ^ _CRC_POLYNOMIAL * (right & 1)
+    return product
+
+
 def _joined_crc(segments: list[dict]) -> int:
     """The CRC-32 of the segments' texts end to end, from their own checksums and sizes.
 
-    The checksum is linear: appending a text equals appending as many zeros, XOR its checksum.
+    Appending n bytes multiplies the checksum by x**(8n), which repeated squaring does in log n steps.
     """
+    shifts = [1 << (31 - 8)]
     crc = segments[0]["crc"]
     for segment in segments[1:]:
-        shifted = crc ^ 0xFFFFFFFF
-        for done in range(0, segment["size"], _CHUNK_BYTES):
-            shifted = zlib.crc32(bytes(min(segment["size"] - done, _CHUNK_BYTES)), shifted)
-        crc = shifted ^ 0xFFFFFFFF ^ segment["crc"]
+        for bit in range(segment["size"].bit_length()):
+            if bit == len(shifts):
+                shifts.append(_crc_product(shifts[-1], shifts[-1]))
+            if segment["size"] >> bit & 1:
+                crc = _crc_product(shifts[bit], crc)
+        crc ^= segment["crc"]
     return crc
 
 
