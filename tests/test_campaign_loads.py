@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import TYPES, campaign, cells, portal_page, portal_table, scraped_row
+from tests.builders import NOON, TYPES, at, campaign, cells, portal_page, portal_table, scraped_row
 from tests.support import add_rows, files_below, rows_of
 from trunkline.plans import campaign_loads, campaign_reports, campaign_scrapes
-from trunkline.sinks.history import HISTORY, LOAD_RUNS, REJECTED_ROWS, read_history
+from trunkline.sinks.history import HISTORY, LOAD_RUNS, REJECTED_RECORDS, REJECTED_ROWS, read_history
 from trunkline.sinks.store import Store
 
 HEADER = "id_campanha,tipo,nome,centro_custo,cliente,registro,arquivo,envios,blacklist,erros,valor,status\r\n"
@@ -42,8 +42,9 @@ def test_the_nightly_load_from_pages_to_history(spark, data, output):
         ]
         store = Store(spark, output)
         rejected = [(1, 0, 2, "sent", cells(103, sent="1.2")), (1, 2, 0, "campaign_id", cells("abc"))]
-        assert rows_of(store.read(REJECTED_ROWS)) == rejected
-        assert rows_of(store.read(LOAD_RUNS)) == [(1, "2026-02-12T00:00 -> 2026-02-12T23:59", "nothing_new", 2, 3)]
+        assert rows_of(store.read(REJECTED_ROWS)) == [(*row, NOON) for row in rejected]
+        run = (1, "2026-02-12T00:00 -> 2026-02-12T23:59", "nothing_new", 2, 3, datetime(2026, 2, 12, 23, 59))
+        assert rows_of(store.read(LOAD_RUNS)) == [run]
 
 
 def test_a_backfill_can_be_limited_to_days_and_reports_the_same_when_repeated(spark, data, output):
@@ -105,7 +106,7 @@ def test_downloads_of_uneven_length_are_loaded(spark, data, output, tmp_path):
         f"1,0,0,100,{RECORD}",
         f"1,0,1,101,{RECORD},",
         f'1,0,2,103,{RECORD},"a,""b""\n\\",ignored',
-        f"1,0,3,x,{RECORD}",
+        f"1,0,3,x,{RECORD},,kept",
         "1,0,4,104,short",
         "1,0,5",
     ]
@@ -115,14 +116,86 @@ def test_downloads_of_uneven_length_are_loaded(spark, data, output, tmp_path):
         loaded = campaign_loads.campaign_csv_load(spark, data, downloads=str(tmp_path / "downloads"), output=output)
         expected = [(100, "Finalizada", False), (101, "", True), (103, 'a,"b"\n\\', True)]
         assert rows_of(loaded, "campaign_id", "status", "is_new") == expected
-        assert rows_of(Store(spark, output).read(REJECTED_ROWS), "row_no", "reject_reason") == [(3, "campaign_id")]
+        rejected = rows_of(Store(spark, output).read(REJECTED_RECORDS), "line_no", "reject_reason", "cells")
+        assert rejected == [(4, "campaign_id", cells("x", status="", thirteenth="kept"))]
+
+
+def test_a_reload_picks_up_a_type_that_has_become_known(spark, data, output):
+    def type_after_load():
+        return dict(rows_of(campaign_loads.campaign_upsert(spark, data, output=output), "campaign_id", "type_id"))[101]
+
+    add_rows(data, campaign_rows=[scraped_row(1, 0, cells(101, type_name="Voz"))])
+    assert type_after_load() is None
+    add_rows(data, campaign_types=[{"type_id": 9, "type_name": "Voz"}])
+    assert type_after_load() == 9
+    written = files_below(output, "*.parquet")
+    assert type_after_load() == 9 and files_below(output, "*.parquet") == written
+
+
+def test_a_file_replaces_a_scraped_row_until_a_newer_scrape(spark, data, output, tmp_path):
+    def name_after_scrape(run_id):
+        add_rows(data, campaign_rows=[scraped_row(0, 0, cells(101, name="Scraped")) | {"run_id": run_id}])
+        return dict(rows_of(campaign_loads.campaign_upsert(spark, data, output=output), "campaign_id", "name"))[101]
+
+    live_run = 1_800_000_000_000_000
+    name_after_scrape(live_run)
+    (tmp_path / "a.csv").write_text(f"5,0,0,101,{RECORD}")
+    loaded = campaign_loads.campaign_csv_load(spark, data, downloads=str(tmp_path / "a.csv"), output=output)
+    assert rows_of(loaded, "name", "is_new") == [("Promo", False)]
+    assert [name_after_scrape(live_run), name_after_scrape(live_run + 1)] == ["Promo", "Scraped"]
+
+
+def test_exports_load_in_the_order_of_their_numbers(spark, data, output, tmp_path):
+    files = {
+        "historico_9.csv": f"{HEADER}100,{RECORD},Antiga\r\n101,{RECORD}\r\n",
+        "historico_10.csv": f'\ufeff{HEADER}x,{RECORD},,13\r\n100,{RECORD},"é,""\\"""\r\n100,{RECORD}\r\n103,short',
+        "historico_11.csv": HEADER,
+    }
+    (tmp_path / "exports").mkdir()
+    for name, text in files.items():
+        (tmp_path / "exports" / name).write_bytes(text.encode())
+
+    def load(*names):
+        downloads = [str(tmp_path / "exports" / name) for name in names]
+        history = campaign_loads.campaign_download_load(spark, data, downloads=downloads, output=output)
+        return rows_of(history, "campaign_id", "status", "run_id", "line_no")[1:]
+
+    assert load("") == [(100, 'é,"\\"', 10, 2), (101, "Finalizada", 9, 2), (102, None, None, None)]
+    written = files_below(f"{output}/campaign_history")
+    load("")
+    assert files_below(f"{output}/campaign_history") == written
+    assert [(Path(file).name, *rest) for file, *rest in rows_of(Store(spark, output).read(REJECTED_RECORDS))] == [
+        ("historico_10.csv", 1, "campaign_id", cells("x", status="", thirteenth="13")),
+        ("historico_10.csv", 4, "too_few_fields", ["103", "short"]),
+    ]
+    assert load("historico_10.csv", "historico_9.csv")[0] == (100, "Antiga", 9, 1)
+
+
+def test_both_exports_load_back_and_other_layouts_are_refused(spark, data, output, tmp_path):
+    tricky = 'Ação, "já" \\'
+    pages = [
+        portal_page(1, 0, portal_table(cells(100, name=tricky)), origin="range_csv"),
+        portal_page(2, 0, portal_table(cells(101, status="Pausada")), origin="daily_csv"),
+    ]
+    add_rows(data, campaign_pages=pages)
+    campaign_scrapes.campaign_csv_export(spark, data, output=output)
+    with pytest.raises(ValueError, match="does not start with run_id"):
+        campaign_loads.campaign_csv_load(spark, data, downloads=f"{output}/csv")
+    campaign_scrapes.campaign_daily_csv_export(spark, data, output=output)
+    history = campaign_loads.campaign_download_load(spark, data, downloads=[f"{output}/csv"])
+    expected = [(100, tricky, "", 1), (101, "Promo", "Pausada", 20260212)]
+    assert rows_of(history, "campaign_id", "name", "status", "run_id")[1:3] == expected
+
+    (tmp_path / "other.csv").write_text("id,name\n1,x\n")
+    with pytest.raises(ValueError, match="other.csv does not have the header"):
+        campaign_loads.campaign_download_load(spark, data, downloads=[str(tmp_path / "other.csv")])
 
 
 def test_typing_quarantines_rejected_rows_with_their_cells(spark, data, output):
     bad = cells(1, errors="", amount="?")
     add_rows(data, campaign_rows=[scraped_row(1, 0, bad), scraped_row(1, 0, bad), scraped_row(1, 1, cells(1))])
     campaign_scrapes.campaign_typed_rows(spark, data, output=output)
-    assert rows_of(Store(spark, output).read(REJECTED_ROWS)) == [(1, 0, 0, "errors", bad)]
+    assert rows_of(Store(spark, output).read(REJECTED_ROWS)) == [(1, 0, 0, "errors", bad, at(1))]
 
 
 def test_range_exports_write_a_file_per_run_that_did_not_fail(spark, data, output):

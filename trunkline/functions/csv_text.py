@@ -27,6 +27,17 @@ def csv_line(texts: Column, width: Column | None = None) -> Column:
     return line if width is None else F.when((width == 1) & (line == ""), '""').otherwise(line)
 
 
+def csv_fields(record: Column) -> Column:
+    """All the texts of one record, however many. The inverse of ``csv_line``."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit('((?:"[^"]*+")++|[^,]*+),'))
+    return F.transform(written, unquoted)
+
+
 def text_block(lines: Column, line_end: str = CRLF) -> Column:
     """An array of lines as one text in which every line is ended."""
     return F.array_join(F.array_append(lines, ""), line_end)

@@ -1,5 +1,7 @@
 """Types and deduplicates scraped rows: ``run_id``, ``page_no``, ``row_no`` and text ``cells``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from trunkline.functions.text import SPACE, strip
 from trunkline.operators.frames import first_per_key, with_columns_once
 from trunkline.workspace import broadcast_if_small, checkpoint
 
-ROW_KEY = ["run_id", "page_no", "row_no"]
+_RUN, _PLACE = ("run_id",), ("page_no", "row_no")
+ROW_KEY = [*_RUN, *_PLACE]
 
 # The portal's columns, in order. The last is optional, and campaigns without it are finished.
 CELLS = [
@@ -60,19 +63,19 @@ def campaign_typed(rows: DataFrame) -> DataFrame:
     return typed.withColumns({**texts, "reject_reason": F.expr(f"CASE {first_failure} END")})
 
 
-def _first_of_each_id(rows: DataFrame) -> DataFrame:
+def _first_of_each_id(rows: DataFrame, within: Sequence[str] = _RUN, order: Sequence[str] = _PLACE) -> DataFrame:
     """Per run and ``campaign_id`` the first row. A row without an id competes only with its copies."""
-    place = ["page_no", "row_no"]
-    rivals = rows.withColumn("_alone", F.when(F.isnull("campaign_id"), F.struct(*place)))
-    return first_per_key(rivals, ["campaign_id", "run_id", "_alone"], place).drop("_alone")
+    rivals = rows.withColumn("_alone", F.when(F.isnull("campaign_id"), F.struct(*order)))
+    return first_per_key(rivals, ["campaign_id", *within, "_alone"], order).drop("_alone")
 
 
-def campaign_first_seen(rows: DataFrame) -> DataFrame:
-    """The first row of each campaign within a run, and all rows without a readable id.
+def campaign_first_seen(rows: DataFrame, within: Sequence[str] = _RUN, order: Sequence[str] = _PLACE) -> DataFrame:
+    """The first row of each campaign within a run or file, and all rows without a readable id.
 
     A row claims its id before its other cells are read, so a malformed row hides a later sound one.
     """
-    return _first_of_each_id(rows.where(is_campaign("cells")).withColumn("campaign_id", _campaign_id()))
+    identified = rows.where(is_campaign("cells")).withColumn("campaign_id", _campaign_id())
+    return _first_of_each_id(identified, within, order)
 
 
 def accepted_rows(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trunkline.functions.clock import previous_day
 from trunkline.operators.campaigns import billing, history
-from trunkline.sinks.history import current_history
+from trunkline.sinks.history import current_history, newest_history
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table
 
@@ -20,12 +20,12 @@ VERSIONS = Table(
 
 def latest_campaigns(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
     """List the most recently registered campaigns."""
-    return history.latest_campaigns(current_history(spark, data_dir), count)
+    return history.latest_campaigns(newest_history(spark, data_dir, count), count)
 
 
 def campaign_range(spark: SparkSession, data_dir: str, *, first: datetime, last: datetime) -> DataFrame:
     """Select the campaigns registered from minute ``first`` through minute ``last``."""
-    return history.campaign_period(current_history(spark, data_dir), first, last)
+    return history.campaign_period(current_history(spark, data_dir, (first.date(), last.date())), first, last)
 
 
 def campaign_previous_day(

@@ -1,34 +1,58 @@
 """The stored campaign history and the loads that change it.
 
-The history is stored by registration day. Each row also names the run that inserted it and the run
-that last wrote it, both null for imported rows. That is what makes loads repeatable and lets them
-apply in any order: a run only ever overwrites the work of older runs.
+The history is stored by registration day. Each row also names the scrape run that inserted it and the
+one that last wrote it. That is what makes loads repeatable and lets them apply in any order: a run never
+overwrites the work of a newer one. Files have no place in that order. A file's record replaces whatever
+is stored, and stays until another file or a run newer than the row's last one brings the campaign.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.functions.clock import period_label
-from trunkline.operators.campaigns.rows import ROW_KEY, campaign_type_lookup, latest_rows
+from trunkline.operators.campaigns.rows import CELLS, ROW_KEY, campaign_type_lookup, latest_rows
 from trunkline.operators.campaigns.runs import SHORT_PAGE, claimed_rows, page_cutoff, run_ends
-from trunkline.operators.frames import sharing_ids
-from trunkline.sinks.store import Store, Table
+from trunkline.sinks.store import UNDATED, Store, Table
 from trunkline.sources.tables import SCHEMAS, read_table
 from trunkline.workspace import checkpoint, concurrently
 
+_VALUES = ["type_id", *CELLS[2:]]
+COLUMNS = ["campaign_id", *_VALUES]
+# Where a row came from. All are null for an imported one.
+_PROVENANCE = {
+    "inserted_by": "bigint",
+    "loaded_by": "bigint",
+    "inserted_from_file": "boolean",
+    "source_file": "string",
+    "line_no": "bigint",
+}
+
 HISTORY = Table(
-    "campaign_history", f"{SCHEMAS['campaign_history']}, inserted_by bigint, loaded_by bigint", "registered_at"
+    "campaign_history",
+    ", ".join([SCHEMAS["campaign_history"], *(f"{name} {kind}" for name, kind in _PROVENANCE.items())]),
+    day_of="registered_at",
 )
 REJECTED_ROWS = Table(
-    "rejected_rows", "run_id bigint, page_no int, row_no int, reject_reason string, cells array<string>"
+    "rejected_rows",
+    "run_id bigint, page_no int, row_no int, reject_reason string, cells array<string>, fetched_at timestamp_ntz",
+    day_of="fetched_at",
+)
+REJECTED_RECORDS = Table(
+    "rejected_records", "source_file string, line_no bigint, reject_reason string, cells array<string>"
 )
 LOAD_RUNS = Table(
-    "load_runs", "run_id bigint, period_label string, stop_reason string, pages_loaded bigint, processed bigint"
+    "load_runs",
+    """run_id bigint, period_label string, stop_reason string, pages_loaded bigint, processed bigint,
+    last_day timestamp_ntz""",
+    day_of="last_day",
 )
 
 
 def _as_imported(campaigns: DataFrame) -> DataFrame:
-    return campaigns.selectExpr("*", "bigint(NULL) AS inserted_by", "bigint(NULL) AS loaded_by")
+    return campaigns.selectExpr("*", *(f"{kind}(NULL) AS {name}" for name, kind in _PROVENANCE.items()))
 
 
 def import_history(store: Store, campaigns: DataFrame) -> None:
@@ -38,68 +62,107 @@ def import_history(store: Store, campaigns: DataFrame) -> None:
         store.commit()
 
 
-def read_history(store: Store) -> DataFrame:
-    """The stored campaigns, without the bookkeeping columns."""
-    return store.read(HISTORY).drop("inserted_by", "loaded_by")
+def read_history(store: Store, days: list[str] | None = None) -> DataFrame:
+    """The stored campaigns, all or those of some days, without their provenance."""
+    return store.read(HISTORY, days).drop(*_PROVENANCE)
+
+
+def current_history(spark: SparkSession, data_dir: str, days: tuple[date, date] | None = None) -> DataFrame:
+    """The history that loads keep in the data folder, or else its plain ``campaign_history`` table.
 
+    ``days`` are the first and last registration day of interest. Stored days outside them are not opened.
+    """
+    store = Store(spark, data_dir)
+    if not store.has(HISTORY):
+        return read_table(spark, data_dir, "campaign_history")
+    return read_history(store, days and [day for day in store.days(HISTORY) if str(days[0]) <= day <= str(days[1])])
 
-def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that loads keep in the data folder, or else its plain ``campaign_history`` table."""
+
+def newest_history(spark: SparkSession, data_dir: str, count: int) -> DataFrame:
+    """Enough of the newest days of the ``current_history`` to hold its latest ``count`` campaigns."""
     store = Store(spark, data_dir)
-    return read_history(store) if store.has(HISTORY) else read_table(spark, data_dir, "campaign_history")
+    days = sorted(store.days(HISTORY) - {UNDATED})
+    reach = 1
+    while reach < len(days):
+        newest = read_history(store, days[-reach:])
+        if newest.limit(count).count() == count:
+            return newest
+        reach *= 4
+    return current_history(spark, data_dir)
 
 
-def campaign_upsert(store: Store, accepted: DataFrame, types: DataFrame, initial: DataFrame) -> None:
+def upsert_scraped(store: Store, data_dir: str, accepted: DataFrame) -> None:
     """Insert or overwrite each campaign from the latest run that accepted it. Nothing is deleted.
 
-    Only days that gain, lose or change a campaign are rewritten. A store without a history starts
-    from ``initial`` in the same write.
+    A run that is loaded again applies where its values now differ, as when its type has become known.
     """
-    batch = campaign_type_lookup(latest_rows(accepted), types)
-    if store.has(HISTORY):
-        batch = checkpoint(batch)
-        changes = _changes(batch, sharing_ids(store.read(HISTORY), batch, "campaign_id"))
-        vacated = changes.where("stored IS NOT NULL").select("stored.registered_at")
-        days = HISTORY.days_in(changes.select("registered_at").union(vacated))
-        store.upsert(HISTORY, changes, ["campaign_id"], days)
-    else:
-        changes = _changes(batch, _as_imported(initial))
-        untouched = _as_imported(initial).join(changes, "campaign_id", "left_anti")
-        store.replace(HISTORY, untouched.unionByName(HISTORY.conform(changes)))
-
-
-def _changes(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The campaigns of ``batch`` that are new or come from a later run, each with what is ``stored`` of it."""
-    stored = history.selectExpr("campaign_id", "struct(registered_at, inserted_by, loaded_by) AS stored")
-    return checkpoint(
-        batch.join(stored, "campaign_id", "left")
-        .where("stored.loaded_by IS NULL OR stored.loaded_by < run_id")
-        .selectExpr("*", "nvl2(stored, stored.inserted_by, first_run_id) AS inserted_by", "run_id AS loaded_by")
+    reloaded = F.expr("stored.loaded_by = run_id AND stored.source_file IS NULL") & _differs(_VALUES)
+    provenance = {"inserted_by": "nvl2(stored, stored.inserted_by, first_run_id)", "loaded_by": "run_id"}
+    _upsert(
+        store,
+        data_dir,
+        latest_rows(accepted),
+        F.expr("stored.loaded_by IS NULL OR stored.loaded_by < run_id") | reloaded,
+        provenance | {"source_file": "NULL", "line_no": "NULL"},
     )
 
 
-def load_rows(store: Store, claimed: DataFrame, types: DataFrame, initial: DataFrame) -> None:
-    """Upsert the valid ones of some typed, first-seen rows and quarantine the others."""
-    concurrently(
-        store.spark,
-        lambda: campaign_upsert(store, claimed.where("reject_reason IS NULL"), types, initial),
-        lambda: store.append_new(REJECTED_ROWS, claimed.where("reject_reason IS NOT NULL"), ROW_KEY),
-    )
+def upsert_records(store: Store, data_dir: str, records: DataFrame) -> None:
+    """Insert or overwrite campaigns from typed file records, one for each, with ``source_file`` and ``line_no``."""
+    trace = ["source_file", "line_no"]
+    provenance = {"inserted_from_file": "stored IS NULL OR stored.inserted_from_file"} | {name: name for name in trace}
+    _upsert(store, data_dir, records, _differs([*_VALUES, *trace]), provenance)
+
+
+def _differs(columns: list[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS DISTINCT FROM stored.{name}" for name in columns))
+
 
+def _upsert(store: Store, data_dir: str, batch: DataFrame, applies: Column, provenance: dict[str, str]) -> None:
+    """Write the campaigns of ``batch`` for which ``applies`` holds, given what is ``stored`` of each.
 
-def load_pages(store: Store, tables: DataFrame, types: DataFrame, initial: DataFrame) -> DataFrame:
-    """Load each run in ``tables`` as far as it reaches. Records and returns what each processed."""
+    Only days that gain, lose or change a campaign are rewritten. A store without a history starts from
+    the data folder's in the same write.
+    """
+
+    def beside(history: DataFrame, how: str) -> DataFrame:
+        stored = history.select("campaign_id", F.struct(*_VALUES, *_PROVENANCE).alias("stored"))
+        return batch.withColumn("offered", F.lit(True)).join(stored, "campaign_id", how)
+
+    sources = (F.expr(f"{kind}({provenance.get(name, f'stored.{name}')}) {name}") for name, kind in _PROVENANCE.items())
+    loaded = F.struct(*_VALUES, *sources)
+    batch = campaign_type_lookup(batch, read_table(store.spark, data_dir, "campaign_types"))
+    if not store.has(HISTORY):
+        both = beside(_as_imported(read_table(store.spark, data_dir, "campaign_history")), "full")
+        row = F.when(F.col("offered"), loaded).otherwise(F.col("stored"))
+        store.replace(HISTORY, both.withColumn("row", row).select("campaign_id", "row.*"))
+        return
+    batch = checkpoint(batch)
+    due = beside(store.sharing_ids(HISTORY, batch, "campaign_id"), "left").where(applies)
+    changes = checkpoint(due.select("campaign_id", loaded.alias("row"), "stored"))
+    vacated = changes.where("stored IS NOT NULL").select("stored.registered_at")
+    if days := HISTORY.days_in(changes.select("row.registered_at").union(vacated)):
+        store.upsert(HISTORY, changes.select("campaign_id", "row.*"), ["campaign_id"], days)
+
+
+def load_pages(store: Store, tables: DataFrame, upsert: Callable[[DataFrame], None]) -> DataFrame:
+    """Hand the valid rows of each run in ``tables``, as far as it reaches, to ``upsert`` and quarantine the others.
+
+    Records and returns what each run processed.
+    """
     claimed = checkpoint(claimed_rows(tables))
-    periods = tables.select("run_id", period_label(F.col("first_day"), F.col("last_day")).alias("period_label"))
+    label = period_label(F.col("first_day"), F.col("last_day")).alias("period_label")
     runs = checkpoint(
         run_ends(tables, claimed)
-        .join(periods.distinct(), "run_id")
+        .join(tables.select("run_id", "last_day", label).distinct(), "run_id")
         .withColumn("pages_loaded", F.expr(f"stop_page + bigint(stop_reason = '{SHORT_PAGE}')"))
         .withColumnRenamed("new_rows", "processed")
     )
+    reached = page_cutoff(claimed, runs)
     concurrently(
         store.spark,
-        lambda: load_rows(store, page_cutoff(claimed, runs), types, initial),
-        lambda: store.upsert(LOAD_RUNS, runs, ["run_id"]),
+        lambda: upsert(reached.where("reject_reason IS NULL")),
+        lambda: store.append_new(REJECTED_ROWS, reached.where("reject_reason IS NOT NULL"), ROW_KEY),
+        lambda: store.upsert(LOAD_RUNS, runs, ["run_id"], LOAD_RUNS.days_in(runs)),
     )
-    return LOAD_RUNS.conform(runs)
+    return LOAD_RUNS.conform(runs).drop("last_day")

@@ -1,39 +1,83 @@
 """Reads folders of CSV files without losing record order, record length or empty fields."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trunkline.functions.csv_text import csv_fields
+from trunkline.operators.campaigns.export import CSV_COLUMNS
 from trunkline.operators.campaigns.rows import CELLS, ROW_KEY
+from trunkline.operators.frames import union_all
 from trunkline.operators.ordered import in_order
+from trunkline.workspace import checkpoint
 
 # Quotes are escaped by doubling, and a backslash is an ordinary character.
 _STANDARD_CSV = {"escape": '"', "encoding": "UTF-8"}
 
 
-def read_numbered_csv(spark: SparkSession, folder: str, schema: str, **options: str | bool) -> DataFrame:
+def _numbered(records: DataFrame, in_splits: bool) -> DataFrame:
+    """Add ``source_file`` and a ``line_no`` from 1 to a file scan, whose files may be read ``in_splits``."""
+    placed = records.selectExpr(
+        "*", "_metadata.file_path AS source_file", "_metadata.file_block_start", "monotonically_increasing_id() place"
+    )
+    if in_splits:
+        placed = in_order(placed, ["source_file"], ["place"], F.col("file_block_start"), totals={"before": "1"})
+        line_no = F.col("before") + 1
+    else:
+        line_no = F.row_number().over(Window.partitionBy("source_file").orderBy("place"))
+    return placed.select("source_file", line_no.cast("bigint").alias("line_no"), *records.columns)
+
+
+def number_in_name(path: str) -> str:
+    """SQL for the last number in a file's name, such as its run, poll or date. Null if there is none."""
+    return f"try_cast(regexp_extract({path}, '((?:(?<=_)-)?[0-9]+)[^/0-9]*$') AS bigint)"
+
+
+def read_numbered_csv(
+    spark: SparkSession, folder: str, schema: str, files: Column | str = "true", **options: str | bool
+) -> DataFrame:
     """The records below each file's header, with ``file_name`` and a ``line_no`` from 1.
 
-    Empty text fields are empty strings. A large file is still read in many splits.
+    Empty text fields are empty strings. ``files`` chooses files by their ``_metadata``. A large file is
+    read in many splits, unless the option ``multiLine`` says that fields may hold line breaks.
     """
-    records = spark.read.schema(schema).options(header=True, **_STANDARD_CSV, **options).csv(folder)
-    placed = records.select(
-        "*", "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
-    )
-    numbered = in_order(placed, ["file_name"], ["place"], F.col("file_block_start"), totals={"before": "1"})
-    return numbered.select("file_name", F.expr("before + 1 AS line_no"), *records.columns).fillna("")
+    records = spark.read.schema(schema).options(header=True, **_STANDARD_CSV, **options).csv(folder).where(files)
+    numbered = _numbered(records, in_splits=not options.get("multiLine")).fillna("")
+    return numbered.select(F.substring_index("source_file", "/", -1).alias("file_name"), "line_no", *records.columns)
 
 
 def read_campaign_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Scraped rows from headerless files of ``run_id``, ``page_no``, ``row_no`` and any number of cells.
+    """Numbered records from headerless files of ``run_id``, ``page_no``, ``row_no`` and any number of ``cells``.
 
     Spark reads an empty field and an absent one alike, but an absent status means a finished
-    campaign. It does hand over the raw text of a record of another length, so its fields are counted
-    there. Cells after the twelfth are dropped.
+    campaign. It does hand over the raw text of a record of another length, which is then split here.
+    Files of another layout are refused.
     """
     cells = [f"cell_{index}" for index in range(len(CELLS))]
     schema = ", ".join(["run_id bigint, page_no int, row_no int", *(f"{name} string" for name in [*cells, "raw"])])
-    records = spark.read.schema(schema).options(multiLine=True, columnNameOfCorruptRecord="raw", **_STANDARD_CSV)
-    separators = F.length(F.regexp_replace("raw", '"[^"]*+"|[^,"]++', ""))
-    cell_count = F.coalesce(separators + 1 - len(ROW_KEY), F.lit(len(CELLS)))
-    texts = F.array(*(F.expr(f"coalesce({name}, '')") for name in cells))
-    return records.csv(folder).select(*ROW_KEY, F.slice(texts, 1, F.greatest(cell_count, F.lit(0))).alias("cells"))
+    reader = spark.read.schema(schema).options(multiLine=True, columnNameOfCorruptRecord="raw", **_STANDARD_CSV)
+    uneven = F.slice(csv_fields(F.col("raw")), len(ROW_KEY) + 1, F.length("raw") + 1)
+    texts = F.coalesce(uneven, F.array(*(F.expr(f"coalesce({name}, '')") for name in cells)))
+    records = checkpoint(_numbered(reader.csv(folder), in_splits=False).withColumn("cells", texts).drop(*cells, "raw"))
+    if stray := records.where(" OR ".join(f"{name} IS NULL" for name in ROW_KEY)).first():
+        raise ValueError(f"record {stray.line_no} of {stray.source_file} does not start with {', '.join(ROW_KEY)}")
+    return records
+
+
+def read_campaign_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``cells`` of every record in exported files or folders of them, with ``source_file`` and ``line_no``.
+
+    ``path_no`` is the place in ``paths`` that a file came from. Exported cells hold no line breaks, so a
+    large file is read in many splits. A file with another header is refused.
+    """
+    files = spark.read.option("recursiveFileLookup", True)
+    lines = union_all(
+        _numbered(files.text(path), in_splits=True).withColumn("path_no", F.lit(path_no))
+        for path_no, path in enumerate(paths)
+    )
+    text = F.ltrim(F.col("value"), F.lit("\N{BYTE ORDER MARK}"))
+    records = checkpoint(lines.withColumns({"cells": csv_fields(text), "line_no": F.col("line_no") - 1}).drop("value"))
+    if stray := records.where((F.col("line_no") == 0) & (F.col("cells") != F.lit(CSV_COLUMNS))).first():
+        raise ValueError(f"{stray.source_file} does not have the header {','.join(CSV_COLUMNS)}")
+    return records.where("line_no > 0 AND cells <> array('')")
