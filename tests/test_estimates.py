@@ -65,6 +65,20 @@ def test_predicted_errors_beat_the_overall_error_rate(spark, tables, output):
     assert 0 < delivery_errors.score(Store(spark, output), unseen).first().predicted_errors < 1000
 
 
+def test_predicted_errors_hold_up_when_one_client_has_a_third_of_the_campaigns(spark, tables, data):
+    history = run_sql(tables, "SELECT * FROM campaign_history ORDER BY campaign_id").to_pylist()
+    merged = [row | {"client": "Hot", "type_id": 1} if place % 3 == 0 else row for place, row in enumerate(history)]
+    usual_error = run_sql(
+        add_rows(data, campaign_history=merged),
+        """WITH finished AS (FROM campaign_history WHERE status = 'Finalizada' AND file_count > 0 AND errors NOT NULL)
+           SELECT sum(abs(errors - file_count * (
+               SELECT sum(errors) / sum(file_count) FROM finished WHERE registered_at < '2026-02-01')))
+           FROM finished WHERE registered_at >= '2026-02-01'""",
+    )[0][0].as_py()
+    scored = predictions.campaign_error_model(spark, data).toPandas()
+    assert (scored.predicted_errors - scored.errors).abs().sum() <= 0.75 * usual_error
+
+
 def test_traffic_forecasts_beat_each_servers_mean(spark, tables):
     periods = run_sql(tables, route_quality_sql.PERIOD_RATIOS).to_pandas()
     past = periods[periods.period_start < CUTOFF]
@@ -154,3 +168,13 @@ def test_stored_sketches_combine_over_chosen_days(spark, data, output):
     two_days = Store(spark, output).read(call_traffic.CALLEE_SKETCHES, ["2026-03-01", "2026-03-03"])
     combined = distinct_callees(two_days).where(F.col("level") == "all").first()
     assert combined.attempts == 60_000 and combined.distinct_callees == pytest.approx(40_000, rel=0.05)
+
+
+def test_a_late_call_adds_to_its_stored_day_once(spark, data, output, tmp_path):
+    first_delivery = [call(number, callee=str(number)) for number in range(100)]
+    call_traffic.cdr_distinct_callees(spark, add_rows(data, call_records=first_delivery), output=output)
+    late = add_rows(str(tmp_path / "later"), call_records=[call(100, stored_at=at(1440)), first_delivery[0]])
+    for _ in range(2):
+        call_traffic.cdr_distinct_callees(spark, late, output=output)
+        stored = distinct_callees(Store(spark, output).read(call_traffic.CALLEE_SKETCHES))
+        assert set(rows_of(stored, "attempts", "distinct_callees")) == {(101, 101)}

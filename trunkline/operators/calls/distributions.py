@@ -1,36 +1,43 @@
 """How calls spread over numbers and talk times."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.measures import total
 from trunkline.operators.calls.usage import ANSWERED, distinct_calls
-from trunkline.operators.frames import union_all
+from trunkline.operators.frames import drop_copies, union_all
 
 # 2^13 registers give a standard error of about 1.2%.
 SKETCH_BITS = 13
 PERCENTILES = (50, 90, 99)
 
 
-def callee_sketches(calls: DataFrame) -> DataFrame:
-    """Per device and day, its attempts and a HyperLogLog ``sketch`` of the numbers it dialled."""
+def dialled_numbers(calls: DataFrame) -> DataFrame:
+    """Each call that has a device and a callee once, with its ``call_day`` and the hash of its ``callee``."""
     dialled = calls.where("device_id IS NOT NULL AND callee IS NOT NULL")
     # A sketch would skip an empty text, but not its hash.
-    callee = F.xxhash64("callee").alias("callee")
-    return (
-        distinct_calls(dialled, "device_id", F.to_date("started_at").alias("call_day"), callee)
-        .groupBy("device_id", "call_day")
-        .agg(F.count("*").alias("attempts"), F.hll_sketch_agg("callee", SKETCH_BITS).alias("sketch"))
-    )
+    columns = ["call_id", "stored_at", "device_id", "date(started_at) AS call_day", "xxhash64(callee) AS callee"]
+    return drop_copies(dialled.selectExpr(*columns), "call_id")
+
+
+def _merged() -> list[Column]:
+    return [total("attempts").alias("attempts"), F.hll_union_agg("sketch").alias("sketch")]
+
+
+def callee_sketches(dialled: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per device and day, its attempts and a HyperLogLog ``sketch`` of its numbers, added to ``earlier`` ones."""
+    device_day = ["device_id", "call_day"]
+    sketch = F.hll_sketch_agg("callee", SKETCH_BITS).alias("sketch")
+    added = dialled.groupBy(device_day).agg(F.count("*").alias("attempts"), sketch)
+    return added.unionByName(earlier).groupBy(device_day).agg(*_merged())
 
 
 def distinct_callees(sketches: DataFrame) -> DataFrame:
     """Estimates per device and day, per device and overall, from the sketches of any choice of days."""
-    merged = [total("attempts").alias("attempts"), F.hll_union_agg("sketch").alias("sketch")]
     levels = {
         "device_day": sketches,
-        "device": sketches.groupBy("device_id").agg(*merged),
-        "all": sketches.agg(*merged),
+        "device": sketches.groupBy("device_id").agg(*_merged()),
+        "all": sketches.agg(*_merged()),
     }
     result = union_all(rows.withColumn("level", F.lit(level)) for level, rows in levels.items())
     estimate = F.hll_sketch_estimate("sketch").alias("distinct_callees")

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trunkline.operators.calls import distributions, failover, usage
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table
-from trunkline.workspace import checkpoint
+from trunkline.workspace import checkpoint, concurrently
 
 CALLEE_SKETCHES = Table(
     "callee_sketches", "device_id bigint, call_day date, attempts bigint, sketch binary", day_of="call_day"
 )
+SKETCHED_CALLS = Table("sketched_calls", "call_id bigint, stored_at timestamp_ntz", day_of="stored_at")
 
 
 def cdr_device_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +48,20 @@ def call_failover_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdr_distinct_callees(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Estimate how many different numbers each device dials, per day and overall.
 
-    The daily sketches are stored, beside those of other days from earlier runs. Any range of days
-    can then be combined without reading the calls again.
+    Daily sketches are stored, so any range of days can be combined later without reading the calls again.
+    Calls that no earlier run has seen are merged into their day, and the result covers the input's days.
     """
-    sketches = checkpoint(distributions.callee_sketches(read_table(spark, data_dir, "call_records")))
+    calls = checkpoint(distributions.dialled_numbers(read_table(spark, data_dir, "call_records")))
     store = Store(spark, output)
-    store.replace(CALLEE_SKETCHES, sketches, CALLEE_SKETCHES.days_in(sketches))
+    days, fresh = CALLEE_SKETCHES.days_in(calls), calls
+    if store.has(SKETCHED_CALLS):
+        fresh = calls.join(store.read(SKETCHED_CALLS, SKETCHED_CALLS.days_in(calls)), "call_id", "left_anti")
+    sketches = distributions.callee_sketches(fresh, earlier=store.read(CALLEE_SKETCHES, days))
+    concurrently(
+        spark, lambda: store.replace(CALLEE_SKETCHES, sketches, days), lambda: store.append(SKETCHED_CALLS, fresh)
+    )
     store.commit()
-    return distributions.distinct_callees(sketches)
+    return distributions.distinct_callees(store.read(CALLEE_SKETCHES, days))
 
 
 def cdr_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
