@@ -135,4 +135,24 @@ def test_the_alert_feed_emits_a_window_once_across_restarts(spark, data, output)
         ([first, count("A", "200", 1, at(80))], [(at(0), 3)]),
     ]:
         add_rows(data, sip_counts=arrivals)
-        assert rows_of(alert_feed.asr_alert_feed(spark, data, output=output), "window_start", "total") == alerts
+        feed = alert_feed.asr_alert_feed(spark, data, output=output, keep_open=True)
+        assert rows_of(feed, "window_start", "total") == alerts
+
+
+def test_stray_timestamps_silence_no_alert_and_the_last_windows_close(spark, data, output):
+    month_ahead = at(30 * 1440)
+    strays = [count("X", "200", 1, month_ahead, collected_at=at(21)), count("X", "200", 2, month_ahead)]
+    add_rows(data, sip_counts=[count("A", "486", 1, at(0)), count("B", "200", 1, at(0)), *strays])
+    for minutes in (20, 40, 60):
+        add_rows(data, sip_counts=[count("A", "486", 1, at(minutes))])
+    stragglers = [count("A", "200", 3, at(0)), count("A", "200", 4, at(60), collected_at=at(91))]
+    add_rows(data, sip_counts=[count("A", "486", 1, at(80)), *stragglers])
+
+    def windows(**options):
+        feed = alert_feed.asr_alert_feed(spark, data, output=output, files_per_batch=1, **options)
+        return [start for (start,) in rows_of(feed, "window_start")]
+
+    assert windows(keep_open=True) == [at(0), at(20)]
+    assert windows() == windows() == [at(minutes) for minutes in range(0, 100, 20)]
+    set_aside = Store(spark, output).read(alert_feed.SET_ASIDE)
+    assert rows_of(set_aside, "calls", "reason") == [(1, "dated_ahead"), (3, "window_closed"), (4, "late")]

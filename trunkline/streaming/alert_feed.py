@@ -1,40 +1,33 @@
-"""An append-only feed of low-ASR alerts, for consumers such as mailers that cannot take one back."""
+"""An append-only feed of low-ASR alerts, for consumers such as mailers that cannot take one back.
+
+A window closes once the feed has moved well past it. Spark's own watermark would follow the single
+newest timestamp and drop rows without a trace. This one follows each batch's median period, which no
+stray timestamp moves, and every count that it leaves out is recorded.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkline.functions.clock import PERIOD_MINUTES, as_instant, minutes
-from trunkline.functions.measures import percent
-from trunkline.operators.routes.asr import LOW_ASR, ROUTE, answered_calls, is_low
-from trunkline.sources.tables import stream_table
-from trunkline.streaming.batches import run_writer
-from trunkline.streaming.routes import GRACE_MINUTES, timely_counts
-from trunkline.workspace import output_folder
-
+from trunkline.functions.clock import PERIOD_MINUTES, minutes, wall_clock
+from trunkline.operators.routes.asr import LOW_ASR, is_low, route_totals, with_code_and_period
+from trunkline.operators.routes.incidents import ROUTE_PERIOD
+from trunkline.sinks.store import Store, Table
+from trunkline.sources.tables import SCHEMAS, stream_table
+from trunkline.streaming.batches import Hours, land_once, run_stream
+from trunkline.streaming.routes import counts_behind, is_late
 
-def closed_window_alerts(counts: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
-    """The low routes of each 20-minute window, emitted when the watermark passes the window's end.
+ALERT_FEED = Table(
+    "alert_feed",
+    """window_start timestamp_ntz, window_end timestamp_ntz, server string, route string, total bigint,
+    answered bigint, asr double""",
+    day_of="window_start",
+)
+SET_ASIDE = Table("alert_feed_set_aside", f"{SCHEMAS['sip_counts']}, reason string", day_of="collected_at")
+WATERMARK = Table("alert_feed_watermark", "first_open timestamp_ntz")
 
-    The first aggregate drops copies. Unlike ``dropDuplicates`` on a stream, it does so before the shuffle.
-    """
-    return (
-        timely_counts(counts)
-        .withColumn("event_time", as_instant(F.col("period_start")))
-        .withWatermark("event_time", f"{GRACE_MINUTES} minutes")
-        .groupBy(F.window("event_time", f"{PERIOD_MINUTES} minutes"), "period_start", *ROUTE, "count_id")
-        .agg(F.max("calls").alias("total"), F.max(answered_calls()).alias("answered"))
-        .groupBy("window", "period_start", *ROUTE)
-        .agg(F.sum("total").alias("total"), F.sum("answered").alias("answered"))
-        .select(
-            F.col("period_start").alias("window_start"),
-            (F.col("period_start") + minutes(PERIOD_MINUTES)).alias("window_end"),
-            *ROUTE,
-            "total",
-            "answered",
-            percent("answered", "total").alias("asr"),
-        )
-        .where(is_low(threshold))
-    )
+_PERIOD = timedelta(minutes=PERIOD_MINUTES)
 
 
 def asr_alert_feed(
@@ -43,15 +36,50 @@ def asr_alert_feed(
     *,
     output: str | None = None,
     threshold: float = LOW_ASR,
+    keep_open: bool = False,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Append each window's low-ASR routes once, when the window has closed, and never revise them.
 
-    Unlike ``asr_monitor_stream``, this needs files to arrive in the order of collection, and the
-    newest two windows wait in Spark's state for later counts to close them.
+    A window closes when most of a batch is two periods later. At the end of the input the last windows
+    close too, unless a later run is to go on with them: then pass ``keep_open``. Counts are set aside
+    as ``dated_ahead`` if their period starts after their collection, as ``late``, or as ``window_closed``.
     """
-    output = output_folder(spark, output)
-    alerts = closed_window_alerts(stream_table(spark, data_dir, "sip_counts", files_per_batch), threshold)
-    run_writer(alerts.writeStream.format("parquet").option("path", f"{output}/alert_feed"), "alert_feed", output, every)
-    return spark.read.schema(alerts.schema).parquet(f"{output}/alert_feed")
+
+    def apply_batch(store: Store, batch: DataFrame) -> None:
+        first_open = _first_open(store)
+        flaw = F.when(F.col("period_start") > F.col("collected_at"), "dated_ahead").when(is_late(), "late")
+        counts = with_code_and_period(batch.where("calls > 0")).withColumn("reason", flaw)
+        landed, _ = land_once(store, counts_behind(ALERT_FEED), counts.where("reason IS NULL"), "count_id")
+        missed = counts.join(landed.where(F.col("period_start") < wall_clock(first_open)), "count_id", "left_semi")
+        left_out = counts.where("reason IS NOT NULL").unionByName(missed).fillna({"reason": "window_closed"})
+        land_once(store, SET_ASIDE, left_out, "count_id")
+        median = landed.agg(F.percentile_approx("period_start", 0.5)).first()[0]
+        if median and median - first_open > _PERIOD:
+            _close_windows(store, first_open, median - _PERIOD, threshold)
+
+    arriving = stream_table(spark, data_dir, "sip_counts", files_per_batch)
+    store = run_stream(arriving, apply_batch, ALERT_FEED, output, every)
+    if not keep_open:
+        first_open = _first_open(store)
+        if newest := _counts_between(store, first_open, datetime.max).agg(F.max("period_start")).first()[0]:
+            _close_windows(store, first_open, newest + _PERIOD, threshold)
+            store.commit()
+    return store.read(ALERT_FEED)
+
+
+def _first_open(store: Store) -> datetime:
+    return store.read(WATERMARK).first().first_open if store.has(WATERMARK) else datetime.min
+
+
+def _counts_between(store: Store, first: datetime, end: datetime) -> DataFrame:
+    counts = Hours.stored(store, counts_behind(ALERT_FEED), first, end).read(store, counts_behind(ALERT_FEED))
+    return counts.where((F.col("period_start") >= wall_clock(first)) & (F.col("period_start") < wall_clock(end)))
+
+
+def _close_windows(store: Store, first: datetime, end: datetime, threshold: float) -> None:
+    low = route_totals(_counts_between(store, first, end), ROUTE_PERIOD).where(is_low(threshold))
+    window = {"window_start": F.col("period_start"), "window_end": F.col("period_start") + minutes(PERIOD_MINUTES)}
+    store.append(ALERT_FEED, low.withColumns(window))
+    store.replace(WATERMARK, store.spark.range(1, numPartitions=1).select(wall_clock(end).alias("first_open")))

@@ -1,12 +1,12 @@
 """Applies a stream to a store, one micro-batch per commit.
 
 A watermark drops rows that arrive too late and holds back the newest windows. These feeds may lose
-neither, so their state is kept in tables stored by day. A batch reads and rewrites only the stretch
-of time that it touches, and executors hold no state that could grow or be lost.
+neither, so their state is kept in tables stored by time. A batch reads and rewrites only the hours
+that it touches, and executors hold no state that could grow or be lost.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trunkline.filesystem import Folder
-from trunkline.functions.clock import wall_clock
 from trunkline.operators.frames import drop_copies
 from trunkline.sinks.store import Store, Table
 from trunkline.workspace import checkpoint, output_folder
 
 _PROGRESS = "_progress"
+_HOUR = timedelta(hours=1)
+# A batch that touches more hours is a bulk load, and is stored by day in fewer, larger files.
+_MAX_HOURLY_PARTS = 30
 
 
 def run_writer(writer: DataStreamWriter, name: str, output: str, every: str | None) -> None:
@@ -61,47 +63,76 @@ def run_stream(
 
 
 @dataclass(frozen=True)
-class Span:
-    """The stretch of time that a batch touches, both ends included, in a table's ``day_of`` column."""
+class Hours:
+    """The clock hours that a batch touches, in a table's ``day_of`` column. A late row adds only its own."""
 
-    first: datetime
-    last: datetime
+    starts: frozenset[datetime]
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "Span | None":
-        """The span of a column, or None if there are no rows."""
-        first, last = rows.agg(F.min(column), F.max(column)).first()
-        return None if first is None else cls(first, last)
+    def of(cls, rows: DataFrame, column: str) -> "Hours":
+        """The hours of a column. The calendar bounds their number, not the data's size."""
+        hours = rows.selectExpr(f"left(string({column}), 13)").dropna().distinct()
+        return cls(frozenset(datetime.fromisoformat(hour) for (hour,) in hours.collect()))
 
-    def widened(self, before: timedelta, after: timedelta = timedelta()) -> "Span":
-        return Span(self.first - before, self.last + after)
+    @classmethod
+    def stored(cls, store: Store, table: Table, first: datetime, end: datetime = datetime.max) -> "Hours":
+        """The hours in which a table may have rows from ``first`` until before ``end``."""
+        starts = (
+            datetime.fromisoformat(part) + later * _HOUR
+            for part in store.days(table)
+            for later in range(1 if "T" in part else 24)
+        )
+        return cls(frozenset(start for start in starts if first - start < _HOUR and start < end))
+
+    def __bool__(self) -> bool:
+        return bool(self.starts)
+
+    def widened(self, before: int, after: int = 0) -> "Hours":
+        return Hours(frozenset(start + shift * _HOUR for start in self.starts for shift in range(-before, after + 1)))
 
     def read(self, store: Store, table: Table) -> DataFrame:
-        """The table's rows inside the span."""
-        return store.read(table, self._days(store, table)).where(self._covers(table))
+        """The table's rows in these hours."""
+        return store.read(table, self._names()).where(self._cover(table))
+
+    def append(self, store: Store, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows of these hours, and return them as read from their new files."""
+        return store.append(self._filing(table), rows)
 
     def replace(self, store: Store, table: Table, rows: DataFrame) -> None:
-        """Put those of ``rows`` that are inside the span in place of the table's."""
-        days = self._days(store, table)
-        outside = store.read(table, days).where(~self._covers(table))
-        store.replace(table, outside.union(table.conform(rows).where(self._covers(table))), days)
+        """Put those of ``rows`` that are in these hours in place of the table's."""
+        outside = store.read(table, self._names()).where(~self._cover(table))
+        store.replace(self._filing(table), outside.union(table.conform(rows).where(self._cover(table))), self._names())
 
-    def _covers(self, table: Table) -> Column:
-        return F.col(table.day_of).between(wall_clock(self.first), wall_clock(self.last))
+    def _names(self) -> set[str]:
+        return {start.isoformat(timespec="hours") for start in self.starts}
 
-    def _days(self, store: Store, table: Table) -> set[str]:
-        return {day for day in store.days(table) if str(self.first.date()) <= day <= str(self.last.date())}
+    def _filing(self, table: Table) -> Table:
+        return replace(table, by_hour=len(self.starts) <= _MAX_HOURLY_PARTS)
 
+    def _cover(self, table: Table) -> Column:
+        """One range for each run of consecutive hours, which a scan can skip row groups by."""
+        firsts = sorted(start for start in self.starts if start - _HOUR not in self.starts)
+        ends = sorted(start + _HOUR for start in self.starts if start + _HOUR not in self.starts)
+        runs = (
+            f"{table.day_of} >= TIMESTAMP_NTZ '{first}' AND {table.day_of} < TIMESTAMP_NTZ '{end}'"
+            for first, end in zip(firsts, ends)
+        )
+        return F.expr(" OR ".join(runs) or "false")
 
-def land_once(store: Store, table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """Append and return the rows whose ``key`` has not come before, in this batch or an earlier one.
 
-    Copies agree in their time too, so only the keys stored within the batch's own span are looked up.
+def unseen(store: Store, table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, Hours]:
+    """One of each of the rows whose ``key`` the table lacks, and the hours that all the rows fall in.
+
+    Copies agree in their time too, so only the keys stored for those hours are looked up.
     """
-    fresh = drop_copies(rows, key)
-    if store.has(table) and (span := Span.of(rows, table.day_of)):
-        fresh = fresh.join(span.read(store, table), key, "left_anti")
-    return store.append(table, fresh)
+    hours = Hours.of(rows, table.day_of)
+    return drop_copies(rows, key).join(hours.read(store, table), key, "left_anti"), hours
+
+
+def land_once(store: Store, table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, Hours]:
+    """Append the ``unseen`` rows, and return them with the hours."""
+    fresh, hours = unseen(store, table, rows, key)
+    return hours.append(store, table, fresh), hours
 
 
 def accumulate(store: Store, table: Table, changes: DataFrame, keys: Sequence[str], count: str) -> None:

@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trunkline.operators.calls.usage import hourly_traffic
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import SCHEMAS, stream_table
-from trunkline.streaming.batches import accumulate, land_once, run_stream
+from trunkline.streaming.batches import accumulate, run_stream, unseen
+from trunkline.workspace import concurrently
 
 CALLS = Table("calls", SCHEMAS["call_records"], day_of="started_at")
+# Calls arrive about when they are stored, however long ago they started. So by that time, a batch's ids are together.
+LANDED_CALL_IDS = Table("landed_call_ids", "call_id bigint, stored_at timestamp_ntz", day_of="stored_at")
 HOURLY_TRAFFIC = Table(
     "hourly_traffic",
     """server string, hour_start timestamp_ntz, attempts bigint, answered bigint, talk_seconds bigint,
@@ -30,5 +33,10 @@ def cdr_hourly_traffic_stream(
 
 
 def _apply_calls(store: Store, batch: DataFrame) -> None:
-    new_calls = land_once(store, CALLS, batch, "call_id")
-    accumulate(store, HOURLY_TRAFFIC, hourly_traffic(new_calls), ["server", "hour_start"], count="attempts")
+    fresh, hours = unseen(store, LANDED_CALL_IDS, batch, "call_id")
+    landed = store.append(CALLS, fresh)
+    concurrently(
+        store.spark,
+        lambda: hours.append(store, LANDED_CALL_IDS, landed),
+        lambda: accumulate(store, HOURLY_TRAFFIC, hourly_traffic(landed), ["server", "hour_start"], count="attempts"),
+    )

@@ -3,6 +3,8 @@
 Pages and rows may come in any order, and a run may be spread over any number of batches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,22 +12,25 @@ from trunkline.functions.measures import money_total
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import campaign_first_seen, campaign_typed
 from trunkline.operators.campaigns.runs import BY_LOAD
-from trunkline.operators.frames import drop_copies, look_up, sharing_ids, spread
-from trunkline.sinks.history import HISTORY, import_history, load_pages, read_history
+from trunkline.operators.frames import drop_copies, look_up, spread
+from trunkline.sinks.history import HISTORY, import_history, load_pages, read_history, upsert_scraped
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table, stream_table
 from trunkline.streaming.batches import accumulate, run_stream
+from trunkline.workspace import checkpoint, concurrently
 
 PARSED_PAGES = Table(
     "parsed_pages",
     """run_id bigint, page_no int, first_day timestamp_ntz, last_day timestamp_ntz, page_size int,
-    raw_row_count int, fetch_failed boolean, session_expired boolean, rows array<array<string>>""",
+    fetched_at timestamp_ntz, raw_row_count int, fetch_failed boolean, session_expired boolean,
+    rows array<array<string>>""",
     day_of="last_day",
 )
 CLAIMS = Table(
     "claims",
     """campaign_id bigint, run_id bigint, page_no int, row_no int, reject_reason string, client string,
     registered_at timestamp_ntz, sent int, amount decimal(12,5)""",
+    day_of="registered_at",
 )
 DAILY_SPEND = Table(
     "daily_spend",
@@ -53,12 +58,8 @@ def campaign_incremental_load(
         parsed = drop_copies(page_tables(spread(batch)), *PAGE_KEY)
         arrived = store.append(PARSED_PAGES, PARSED_PAGES.gathered(parsed))
         same_days = store.read(PARSED_PAGES, PARSED_PAGES.days_in(arrived))
-        load_pages(
-            store,
-            look_up(same_days, arrived.select("run_id").distinct(), ["run_id"], "left_semi"),
-            read_table(store.spark, data_dir, "campaign_types"),
-            read_table(store.spark, data_dir, "campaign_history"),
-        )
+        runs = look_up(same_days, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+        load_pages(store, runs, partial(upsert_scraped, store, data_dir))
 
     pages = stream_table(spark, data_dir, "campaign_pages", files_per_batch)
     store = run_stream(pages.where(BY_LOAD), apply_batch, HISTORY, output, every)
@@ -85,9 +86,8 @@ def campaign_spend_stream(
 
 
 def _apply_revisions(store: Store, batch: DataFrame) -> None:
-    known = store.read(CLAIMS)
-    arrived = store.append(CLAIMS, campaign_typed(campaign_first_seen(batch)).where("campaign_id IS NOT NULL"))
-    earlier = sharing_ids(known, arrived, "campaign_id")
+    arrived = checkpoint(CLAIMS.conform(campaign_typed(campaign_first_seen(batch)).where("campaign_id IS NOT NULL")))
+    earlier = store.sharing_ids(CLAIMS, arrived, "campaign_id")
     now, before = _in_force(earlier.union(arrived)), _in_force(earlier)
     changes = (
         now.withColumn("sign", F.lit(1))
@@ -100,7 +100,11 @@ def _apply_revisions(store: Store, batch: DataFrame) -> None:
         )
         .where("campaigns <> 0 OR sent <> 0 OR amount <> 0")
     )
-    accumulate(store, DAILY_SPEND, changes, ["client", "registered_day"], count="campaigns")
+    concurrently(
+        store.spark,
+        lambda: store.append(CLAIMS, CLAIMS.gathered(arrived)),
+        lambda: accumulate(store, DAILY_SPEND, changes, ["client", "registered_day"], count="campaigns"),
+    )
 
 
 def _in_force(claims: DataFrame) -> DataFrame:

@@ -3,24 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkline.operators.frames import drop_copies
+from trunkline.operators.frames import union_all
 from trunkline.operators.paging import pick_pages
-from trunkline.operators.routes.pages import PAGE_KEY, POLL_SUCCEEDED, chart_points, coded_points, listed_routes
+from trunkline.operators.routes.pages import (
+    BY_SCHEDULE,
+    PAGE_KEY,
+    POLL_SUCCEEDED,
+    chart_points,
+    coded_points,
+    listed_routes,
+)
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import stream_table
-from trunkline.streaming.batches import Span, run_stream
+from trunkline.streaming.batches import Hours, run_stream
 from trunkline.workspace import checkpoint, concurrently
 
-_CHART = "poll_id bigint, route_id string, points array<struct<label: string, calls: bigint>>"
-
 POLLS = Table(
     "polls",
-    """poll_id bigint, server string, period_start timestamp_ntz, started_at timestamp_ntz, scheduled boolean,
+    """poll_id bigint, server string, period_start timestamp_ntz, started_at timestamp_ntz,
     routes array<struct<route_id: string, route: string>>""",
     day_of="period_start",
 )
-CHARTS = Table("charts", f"{_CHART}, period_start timestamp_ntz", day_of="period_start")
-WAITING_CHARTS = Table("waiting_charts", _CHART)
+CHARTS = Table(
+    "charts",
+    "poll_id bigint, route_id string, fetched_at timestamp_ntz, points array<struct<label: string, calls: bigint>>",
+    day_of="fetched_at",
+)
 ROUTE_COUNTS = Table(
     "route_counts",
     "server string, period_start timestamp_ntz, route string, sip_label string, calls bigint",
@@ -41,41 +49,30 @@ def sip_page_stream(
     Only the earliest successful scheduled poll of a period counts, so doubled and manual polls add
     nothing. A page that arrives before its poll waits for it.
     """
-    scheduled = F.expr(f"origin = 'cron' AND {POLL_SUCCEEDED}")
-    polls = stream_table(spark, data_dir, "sip_polls", files_per_batch).select(
-        "poll_id",
-        "server",
-        "period_start",
-        "started_at",
-        scheduled.alias("scheduled"),
-        F.when(scheduled, listed_routes()).alias("routes"),
-    )
+    scheduled = stream_table(spark, data_dir, "sip_polls", files_per_batch).where(f"{BY_SCHEDULE} AND {POLL_SUCCEEDED}")
+    polls = scheduled.select("poll_id", "server", "period_start", "started_at", listed_routes().alias("routes"))
     pages = stream_table(spark, data_dir, "sip_pages", files_per_batch)
-    arrivals = polls.unionByName(pages.select(*PAGE_KEY, chart_points().alias("points")), allowMissingColumns=True)
+    arrivals = union_all([polls, pages.select(*PAGE_KEY, "fetched_at", chart_points().alias("points"))])
     return run_stream(arrivals, _apply_arrivals, ROUTE_COUNTS, output, every).read(ROUTE_COUNTS)
 
 
 def _apply_arrivals(store: Store, batch: DataFrame) -> None:
+    """Both tables only gain rows. Each side finds the other by poll id, whichever came first."""
     batch = checkpoint(batch)
-    new_polls = store.append(POLLS, batch.where("scheduled IS NOT NULL")).where("scheduled")
-    unfiled = WAITING_CHARTS.conform(batch.where("size(points) > 0")).union(store.read(WAITING_CHARTS))
-    matched = drop_copies(unfiled, *PAGE_KEY).join(store.read(POLLS), "poll_id", "left")
-    new_charts, _ = concurrently(
-        store.spark,
-        lambda: store.append(CHARTS, matched.where("scheduled")),
-        lambda: store.replace(WAITING_CHARTS, matched.where("scheduled IS NULL")),
-    )
-    touched = new_polls.select("period_start").union(new_charts.select("period_start"))
-    if span := Span.of(touched, "period_start"):
-        span.replace(store, ROUTE_COUNTS, _period_counts(span.read(store, POLLS), span.read(store, CHARTS)))
+    new_polls, new_charts = batch.where("server IS NOT NULL"), batch.where("size(points) > 0")
+    earlier_polls = store.sharing_ids(POLLS, new_charts, "poll_id")
+    hours = Hours.of(new_polls.select("period_start").union(earlier_polls.select("period_start")), "period_start")
+    concurrently(store.spark, lambda: hours.append(store, POLLS, new_polls), lambda: store.append(CHARTS, new_charts))
+    if hours:
+        polls = hours.read(store, POLLS)
+        hours.replace(store, ROUTE_COUNTS, _period_counts(polls, store.sharing_ids(CHARTS, polls, "poll_id")))
 
 
 def _period_counts(polls: DataFrame, charts: DataFrame) -> DataFrame:
     routes = (
-        polls.where("scheduled")
-        .groupBy("server", "period_start")
+        polls.groupBy("server", "period_start")
         .agg(F.expr("min_by(struct(poll_id, routes), struct(started_at, poll_id)) AS earliest"))
         .select("server", "period_start", "earliest.poll_id", F.inline("earliest.routes"))
     )
-    points = coded_points(pick_pages(charts.drop("period_start"), routes, PAGE_KEY))
+    points = coded_points(pick_pages(charts, routes, PAGE_KEY))
     return points.groupBy("server", "period_start", "route", "sip_label").agg(F.sum("calls").alias("calls"))

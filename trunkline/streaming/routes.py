@@ -4,7 +4,7 @@ A count is late if it was collected more than ten minutes after its period ended
 of the row, not of when it arrives, so batch boundaries and restarts change no result.
 """
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from trunkline.operators.routes.reports import server_report
 from trunkline.operators.routes.trends import sliding_hours
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import SCHEMAS, stream_table
-from trunkline.streaming.batches import Span, land_once, run_stream
+from trunkline.streaming.batches import Hours, land_once, run_stream
 from trunkline.workspace import checkpoint, concurrently
 
 GRACE_MINUTES = 10
+# Alert states are saved this far behind the newest count, so that a delayed file can still resume from them.
+_SLACK = timedelta(hours=1)
 
-LATE_COUNTS = Table("late_counts", SCHEMAS["sip_counts"], day_of="ts")
+LATE_COUNTS = Table("late_counts", SCHEMAS["sip_counts"], day_of="collected_at")
 WINDOW_ALERTS = Table(
     "window_alerts",
     """window_start timestamp_ntz, window_end timestamp_ntz, server string, route string, total bigint,
@@ -50,29 +52,29 @@ ALERT_STATES = Table(
 )
 
 
-def _is_late() -> Column:
+def is_late() -> Column:
     """Whether a count was collected too long after its period to be reported."""
     return F.col("collected_at") > F.col("period_start") + minutes(PERIOD_MINUTES + GRACE_MINUTES)
 
 
 def timely_counts(counts: DataFrame) -> DataFrame:
     """The counts that have calls and are not late, ``with_code_and_period``."""
-    return with_code_and_period(counts.where("calls > 0")).where(~_is_late())
+    return with_code_and_period(counts.where("calls > 0")).where(~is_late())
 
 
-def _counts_behind(result: Table) -> Table:
+def counts_behind(result: Table) -> Table:
     """The timely counts that a stream has taken in. Each has its own, as streams may share a store."""
     schema = "count_id bigint, server string, route string, period_start timestamp_ntz, code string, calls bigint"
     return Table(f"{result.name}_counts", schema, day_of="period_start")
 
 
-def _land_counts(store: Store, batch: DataFrame, result: Table) -> Span | None:
-    """Store the batch's new timely counts and tell which periods they touch."""
-    return Span.of(land_once(store, _counts_behind(result), timely_counts(batch), "count_id"), "period_start")
+def _land_counts(store: Store, batch: DataFrame, result: Table) -> Hours:
+    """Store the batch's new timely counts and tell which hours it touches."""
+    return land_once(store, counts_behind(result), timely_counts(batch), "count_id")[1]
 
 
-def _route_periods(store: Store, span: Span, result: Table) -> DataFrame:
-    return route_totals(span.read(store, _counts_behind(result)), ROUTE_PERIOD)
+def _route_periods(store: Store, hours: Hours, result: Table) -> DataFrame:
+    return route_totals(hours.read(store, counts_behind(result)), ROUTE_PERIOD)
 
 
 def asr_monitor_stream(
@@ -90,20 +92,20 @@ def asr_monitor_stream(
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        span, _ = concurrently(
+        hours, _ = concurrently(
             store.spark,
             lambda: _land_counts(store, batch, WINDOW_ALERTS),
-            lambda: land_once(store, LATE_COUNTS, with_code_and_period(batch).where(_is_late()), "count_id"),
+            lambda: land_once(store, LATE_COUNTS, with_code_and_period(batch).where(is_late()), "count_id"),
         )
-        if span:
+        if hours:
             keys = ["server", "window_start"]
             window_end = F.col("window_start") + minutes(PERIOD_MINUTES)
-            counts = span.read(store, _counts_behind(WINDOW_ALERTS)).withColumnRenamed("period_start", "window_start")
+            counts = hours.read(store, counts_behind(WINDOW_ALERTS)).withColumnRenamed("period_start", "window_start")
             flagged = flagged_routes(counts, [*keys, "route"], threshold)
-            span.replace(store, WINDOW_ALERTS, flagged.withColumn("window_end", window_end))
+            hours.replace(store, WINDOW_ALERTS, flagged.withColumn("window_end", window_end))
             recipients = counts.select(keys).distinct().withColumn("reported_at", window_end)
-            reports = server_report(recipients, span.read(store, WINDOW_ALERTS), keys, threshold)
-            span.replace(store, WINDOW_REPORTS, reports)
+            reports = server_report(recipients, hours.read(store, WINDOW_ALERTS), keys, threshold)
+            hours.replace(store, WINDOW_REPORTS, reports)
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
     return run_stream(counts, apply_batch, WINDOW_ALERTS, output, every).read(WINDOW_ALERTS).drop("code_summary")
@@ -118,12 +120,11 @@ def asr_sliding_hour_stream(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each server's ASR over the last hour, in windows that start every 20 minutes."""
-    reach = timedelta(minutes=60 - PERIOD_MINUTES)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        if span := _land_counts(store, batch, SLIDING_HOURS):
-            periods = _route_periods(store, span.widened(reach, reach), SLIDING_HOURS)
-            span.widened(reach).replace(store, SLIDING_HOURS, sliding_hours(periods))
+        if hours := _land_counts(store, batch, SLIDING_HOURS):
+            periods = _route_periods(store, hours.widened(before=1, after=1), SLIDING_HOURS)
+            hours.widened(before=1).replace(store, SLIDING_HOURS, sliding_hours(periods))
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
     return run_stream(counts, apply_batch, SLIDING_HOURS, output, every).read(SLIDING_HOURS)
@@ -146,13 +147,19 @@ def route_alert_stream(
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         if touched := _land_counts(store, batch, TRANSITIONS):
-            resume_at = _last_saved_state(store, touched.first)
-            state, since = Span(resume_at, resume_at).read(store, ALERT_STATES), Span(resume_at, datetime.max)
-            recent = _route_periods(store, since, TRANSITIONS)
-            periods = checkpoint(union_all([state, recent]).select(*ROUTE_PERIOD, "asr"))
-            since.replace(store, TRANSITIONS, alert_transitions(periods, threshold))
-            outdated = Span(datetime.combine(touched.first, time.min), datetime.max)
-            outdated.replace(store, ALERT_STATES, _state_before(periods, touched.last))
+            first, last = min(touched.starts), max(touched.starts)
+            resume_at = _last_saved_state(store, first)
+            state = Hours.stored(store, ALERT_STATES, resume_at, resume_at + timedelta(hours=1))
+            since = Hours.stored(store, counts_behind(TRANSITIONS), resume_at)
+            known = [state.read(store, ALERT_STATES), _route_periods(store, since, TRANSITIONS)]
+            periods = checkpoint(union_all(known).select(*ROUTE_PERIOD, "asr"))
+            save_at = max(last - _SLACK, resume_at)
+            outdated = {day for day in store.days(ALERT_STATES) if day >= str(min(first, save_at).date())}
+            concurrently(
+                store.spark,
+                lambda: since.replace(store, TRANSITIONS, alert_transitions(periods, threshold)),
+                lambda: store.replace(ALERT_STATES, _state_before(periods, save_at), outdated),
+            )
 
     counts = stream_table(spark, data_dir, "sip_counts", files_per_batch)
     return run_stream(counts, apply_batch, TRANSITIONS, output, every).read(TRANSITIONS)

@@ -3,7 +3,7 @@
 from trunkline.plans.call_traffic_sql import CALLS
 from trunkline.plans.campaign_loads_sql import MERGED, batch
 from trunkline.plans.campaign_scrapes_sql import RUN_STOPS, SCRAPED_ROWS, TYPED_ROWS, page_rows
-from trunkline.plans.route_monitor_sql import POINTS, ROUTES
+from trunkline.plans.route_monitor_sql import POINTS, ROUTES, SCHEDULED
 from trunkline.plans.route_quality_sql import COUNTS, RATIO
 
 _TIMELY = f"{COUNTS}, timely AS (SELECT * FROM counts WHERE collected_at <= period_start + INTERVAL 30 MINUTE)"
@@ -14,9 +14,7 @@ SELECT period_start AS window_start, period_start + INTERVAL 20 MINUTE AS window
 FROM timely GROUP BY 1, 2, 3, 4 HAVING asr < 5
 """
 
-CLOSED_LOW_WINDOWS = f"""
-{LOW_WINDOWS} AND window_end + INTERVAL 10 MINUTE <= (SELECT max(period_start) FROM timely)
-"""
+CLOSED_LOW_WINDOWS = LOW_WINDOWS.replace("FROM timely", "FROM timely WHERE period_start <= collected_at")
 
 SLIDING_HOUR_RATIOS = f"""
 WITH {_TIMELY}
@@ -42,10 +40,7 @@ WHERE transition IS NOT NULL
 """
 
 SCHEDULED_COUNTS = f"""
-WITH {ROUTES}, {POINTS},
-scheduled AS (
-    SELECT poll_id, period_start FROM sip_polls WHERE origin = 'cron' AND http_status = 200
-    QUALIFY row_number() OVER (PARTITION BY server, period_start ORDER BY started_at, poll_id) = 1)
+WITH {ROUTES}, {POINTS}, {SCHEDULED}
 SELECT server, period_start, route, sip_label, CAST(sum(calls) AS BIGINT) AS calls
 FROM scheduled JOIN routes USING (poll_id) JOIN points USING (poll_id, route_id) GROUP BY 1, 2, 3, 4
 """
