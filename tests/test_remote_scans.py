@@ -35,7 +35,7 @@ class Remote:
                 file.write(json.dumps({"host": host, "time": time.time(), "params": params}) + "\n")
             return answer(host, params)
 
-        return LiveSource(fetch, pause, **options)
+        return LiveSource(fetch, pause, backoff=0, **options)
 
     def asks(self) -> list[dict]:
         return [json.loads(line) for line in self.log.read_text().splitlines()]
@@ -86,7 +86,7 @@ def test_a_servers_routes_follow_one_another_and_a_failure_stops_none(spark, dat
         enumerate(["no_data", "failed", "no_data", "missing", "no_data"])
     )
     asks = remote.asks()
-    assert [ask["params"].pop("txtRota") for ask in asks] == ["3", "2", "1", "4"]
+    assert [ask["params"].pop("txtRota") for ask in asks] == ["3", "2", "2", "2", "1", "4"]
     assert list(asks[0]["params"].values()) == ["01/03/2026", "01/03/2026", "12:00", "12:20"]
     assert all(later["time"] - earlier["time"] >= 0.1 for earlier, later in pairwise(asks))
     errors = read_table(spark, output, "sip_pages").select("fetch_error").dropna()
@@ -123,9 +123,9 @@ def test_landed_pages_feed_the_other_jobs(spark, data, output, remote):
     requests = [request(1, device_id=7), request(2, date_ini="soon")]
     add_rows(data, cdr_requests=requests, sip_servers=[server("S1")], campaign_types=TYPES, campaign_history=[])
     options = {"as_of": at(20), "accounts": ["main"], "backfill": [date(2026, 2, 1), date(2026, 2, 4)]}
-    for _ in range(2):
+    for fetched in ([(1, 0)] * 4, []):
         landed = remote_page_landing(spark, data, remotes=remotes, output=data, **options)
-        assert rows_of(landed, "pages", "failed_pages") == [(1, 0)] * 4
+        assert rows_of(landed, "pages", "failed_pages") == fetched
     assert len(remote.asks()) == 4
 
     assert rows_of(call_exports.cdr_export_job(spark, data), "record_count") == [(None,), (3,)]
@@ -135,6 +135,38 @@ def test_landed_pages_feed_the_other_jobs(spark, data, output, remote):
     assert rows_of(read_table(spark, data, "sip_polls"), "period_start") == [(datetime(2026, 3, 1, 12),)]
 
 
+def test_a_timeout_is_retried_and_only_data_lands(spark, data, output, remote):
+    # The credentials here are made up for the test.
+    body = '{"error":0,"data":[{"callee":"5511912345678","pin":1234,"echo":"key=opensesame"}]}'
+    fates = [TimeoutError(), Response(503, "busy"), Response(200, body)]
+
+    def shaky_store(host, params):
+        if isinstance(fate := fates.pop(0), Exception):
+            raise fate
+        return fate
+
+    redirect = Response(200, "<form>", "https://portal.example/app;sid=77?token=abc&view=LoginForm#key=k")
+    remotes = Remotes(
+        calls=remote.source(shaky_store, secrets=["1234", "opensesame"]),
+        campaigns=remote.source(lambda account, params: redirect),
+    )
+    add_rows(data, cdr_requests=[request(1)])
+    remote_page_landing(spark, data, remotes=remotes, as_of=at(0), accounts=["main"], output=output)
+    assert rows_of(read_table(spark, output, "cdr_pages"), "body") == [(body.replace("opensesame", "***"),)]
+    address = "https://portal.example/app;sid=***?token=***&view=login#key=***"
+    assert rows_of(read_table(spark, output, "campaign_pages"), "final_url") == [(address,)]
+
+
+def test_landing_feeds_both_csv_exports(spark, data, remote):
+    table = portal_table(cells(5))
+    options = {"remotes": Remotes(campaigns=remote.source(lambda *_: Response(200, table))), "as_of": at(0)}
+    remote_page_landing(spark, data, accounts=["b", "a"], for_csv=True, output=data, **options)
+    remote_page_landing(spark, data, backfill=[date(2026, 2, 1)], for_csv=True, output=data, **options)
+    daily = campaign_scrapes.campaign_daily_csv_export(spark, data)
+    assert rows_of(daily, "account", "file_name") == [(account, "historico_20260228.csv") for account in "ab"]
+    assert rows_of(campaign_scrapes.campaign_csv_export(spark, data), "id_campanha") == [("5",), ("5",)]
+
+
 @pytest.mark.parametrize(
     ("post", "echo"), [(False, "/list?token=t&page=%C3%A9 None"), (True, "/list b'token=t&page=%C3%A9'")]
 )

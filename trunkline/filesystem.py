@@ -57,6 +57,14 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 
+    def publish_parts(self, draft: str, name: str) -> list[str]:
+        """Move the files that Spark wrote to one subfolder into another, and return their new URIs."""
+        self._fs.mkdirs(self._path(name))
+        parts = [file for file in self.names(draft) if file.startswith("part-")]
+        for part in parts:
+            self.publish(f"{draft}/{part}", f"{name}/{part}")
+        return [f"{self.uri}/{name}/{part}" for part in parts]
+
     def remove_on_exit(self, name: str) -> None:
         """Have a subfolder that this job made removed when the application exits."""
         self._fs.deleteOnExit(self._path(name))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkline.functions.clock import EPOCH, previous_day
+from trunkline.functions.clock import previous_day
 from trunkline.functions.measures import total
 from trunkline.operators.calls.requests import request_ranges
 from trunkline.operators.frames import union_all
@@ -16,8 +16,8 @@ from trunkline.operators.routes.export import selector_routes
 from trunkline.operators.routes.pages import POLL_SUCCEEDED, sip_routes
 from trunkline.sources import scans
 from trunkline.sources.remote import PageSource
-from trunkline.sources.tables import PAGE_KEYS, has_table, read_table
-from trunkline.workspace import concurrently, output_folder
+from trunkline.sources.tables import PAGE_KEYS, read_table
+from trunkline.workspace import checkpoint, concurrently
 
 
 @dataclass(frozen=True)
@@ -38,63 +38,53 @@ def remote_page_landing(
     poll_origin: str = "cron",
     accounts: Sequence[str] = (),
     backfill: Sequence[date] = (),
+    for_csv: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Fetch the pages of all export requests, servers and portal accounts, and land them as raw tables.
 
     The switches are polled for the monitor (``cron`` or ``manual``) or the hourly export (``browser``).
-    The portal is asked for the day before ``as_of``, or from the first to the last ``backfill`` day.
-    """
-    if backfill:
-        period = "backfill", datetime.combine(min(backfill), time.min), datetime.combine(max(backfill), time(23, 59))
-    else:
-        period = "daily", *previous_day(as_of)
-    # A run's id starts from its time in microseconds, so later runs have higher ids.
-    first_id = (as_of.replace(microsecond=0) - EPOCH) // timedelta(microseconds=1)
-    runs = spark.createDataFrame(
-        [(run_id, account, *period, scans.PAGE_SIZE) for run_id, account in enumerate(accounts, first_id)],
-        "run_id bigint, account string, origin string, first_day timestamp_ntz, last_day timestamp_ntz, page_size int",
-    )
-    requests, servers = read_table(spark, data_dir, "cdr_requests"), read_table(spark, data_dir, "sip_servers")
-    return land_pages(requests, servers, runs, remotes, output_folder(spark, output), as_of, poll_origin)
-
-
-def land_pages(
-    requests: DataFrame,
-    servers: DataFrame,
-    runs: DataFrame,
-    remotes: Remotes,
-    landing: str,
-    as_of: datetime,
-    poll_origin: str = "cron",
-) -> DataFrame:
-    """Land the pages of the servable requests, of one poll per server, and of the campaign runs.
+    The portal is asked for the day before ``as_of``, or from the first to the last ``backfill`` day, for
+    the loads or, with ``for_csv``, for the CSV exports. Its ``accounts`` default to those scraped before.
 
     The three systems are asked side by side, and a restart asks only for pages that have not landed.
-    Returns, per raw table and request, poll or run, its pages, how many failed, and their size.
+    Returns what this run fetched: per raw table and request, poll or run, its pages, failed pages and bytes.
     """
-    spark = requests.sparkSession
+    landing = scans.Landing(spark, output)
+
+    def land_calls(source: PageSource) -> None:
+        servable = request_ranges(read_table(spark, data_dir, "cdr_requests")).where("problem IS NULL")
+        scans.scan_call_pages(landing, servable, source)
 
     def land_routes(source: PageSource) -> None:
+        servers = read_table(spark, data_dir, "sip_servers")
         polls = scans.poll_servers(landing, servers, source, as_of, poll_origin).where(POLL_SUCCEEDED)
         routes = selector_routes(polls) if poll_origin == "browser" else sip_routes(polls)
         scans.scan_route_pages(landing, routes.join(servers, "server"), source)
 
-    servable = request_ranges(requests).where("problem IS NULL")
-    systems = [
-        (remotes.calls, partial(scans.scan_call_pages, landing, servable)),
-        (remotes.routes, land_routes),
-        (remotes.campaigns, partial(scans.scan_campaign_pages, landing, runs)),
-    ]
-    concurrently(spark, *(partial(scan, source) for source, scan in systems if source))
-    return union_all(
-        read_table(spark, landing, table)
-        .groupBy(F.lit(table).alias("raw_table"), F.col(keys[0]).alias("scan_id"))
-        .agg(
-            F.count("*").alias("pages"),
-            F.expr("count_if(body IS NULL OR http_status IS DISTINCT FROM 200) AS failed_pages"),
-            total(F.octet_length("body")).alias("body_bytes"),
+    def land_campaigns(source: PageSource) -> None:
+        if backfill:
+            origin = "range_csv" if for_csv else "backfill"
+            period = datetime.combine(min(backfill), time.min), datetime.combine(max(backfill), time(23, 59))
+        else:
+            origin, period = "daily_csv" if for_csv else "daily", previous_day(as_of)
+        if accounts:
+            asked = spark.createDataFrame(zip(accounts), "account string")
+        else:
+            asked = read_table(spark, data_dir, "campaign_pages")
+        scans.scan_campaign_pages(landing, checkpoint(scans.campaign_runs(asked, origin, *period, as_of)), source)
+
+    systems = {land_calls: remotes.calls, land_routes: remotes.routes, land_campaigns: remotes.campaigns}
+    concurrently(spark, *(partial(land, source) for land, source in systems.items() if source))
+    sizes = union_all(
+        pages.select(
+            F.lit(table).alias("raw_table"),
+            F.col(PAGE_KEYS[table][0]).alias("scan_id"),
+            F.expr("body IS NULL OR http_status IS DISTINCT FROM 200 AS failed"),
+            F.octet_length("body").alias("size"),
         )
-        for table, keys in PAGE_KEYS.items()
-        if has_table(spark, landing, table)
+        for table, pages in landing.fetched
+    )
+    return sizes.groupBy("raw_table", "scan_id").agg(
+        F.count("*").alias("pages"), F.count_if("failed").alias("failed_pages"), total("size").alias("body_bytes")
     )

@@ -7,7 +7,7 @@ host's queue). Credentials never enter a DataFrame: they live in the caller's ``
 
 import re
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -20,13 +20,35 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trunkline.operators.paging import pick_pages
+from trunkline.sources.tables import PAGE_KEYS
 from trunkline.workspace import task_slots
 
 ANSWER = "fetched_at timestamp_ntz, http_status int, final_url string, body string, fetch_error string"
 _ASK_ONLY = ["host", "params", "turn"]
 _ANSWERS_PER_BATCH = 64
+# The statuses of a server that is overloaded or timed out, and may answer in a moment.
+_PASSING_STATUSES = (408, 429, 502, 503, 504)
 _URL = re.compile(r"\w+://\S+|(?<=url: )\S+")
 _URL_CREDENTIALS = re.compile(r"(?<=://)[^/@]*@")
+_URL_VALUE = re.compile(r"(?<==)[^?&;#]+")
+# A shorter secret, or one of digits alone, could just as well be a value in the data.
+_MIN_SECRET_IN_BODY = 8
+
+
+class Pace(NamedTuple):
+    """How many queues one host gets, and the seconds between two requests of a queue."""
+
+    connections: int
+    pause: float
+
+
+# A switch also carries live calls, so it is asked gently. The other two systems are built to be paged through.
+USUAL_PACE = {
+    "cdr_pages": Pace(16, 0.0),
+    "campaign_pages": Pace(4, 0.0),
+    "sip_polls": Pace(1, 0.6),
+    "sip_pages": Pace(1, 0.6),
+}
 
 
 class Response(NamedTuple):
@@ -50,19 +72,19 @@ class PageSource(Protocol):
 
     read_ahead: int
 
-    def answer(self, asks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At most one page per ask, identified by ``keys``."""
+    def answer(self, asks: DataFrame, table: str) -> DataFrame:
+        """At most one page per ask, as a row of the raw ``table``."""
 
 
 @dataclass(frozen=True)
 class ReplaySource:
-    """Answers from a table of pages, to repeat a scan without troubling the remote system."""
+    """Answers from raw ``tables`` by name, to repeat a scan without troubling the remote system."""
 
-    pages: DataFrame
+    tables: Mapping[str, DataFrame]
     read_ahead: int = 31
 
-    def answer(self, asks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return pick_pages(self.pages, asks.select(*keys), keys)
+    def answer(self, asks: DataFrame, table: str) -> DataFrame:
+        return pick_pages(self.tables[table], asks.select(PAGE_KEYS[table]), PAGE_KEYS[table])
 
 
 @dataclass(frozen=True)
@@ -70,38 +92,57 @@ class LiveSource:
     """Answers by calling ``fetch`` on the executors.
 
     Hosts are asked side by side. A host gets at most ``connections`` queues, whose requests follow
-    one another ``pause`` seconds apart. A fetch that raises becomes a page with ``fetch_error`` and
-    stops no other. Addresses are dropped from error texts, and ``secrets`` from all that is kept.
+    one another ``pause`` seconds apart; both default to the system's ``USUAL_PACE``. A fetch that raises
+    or meets an overloaded server is tried up to ``attempts`` times, after a ``backoff`` that doubles. Only
+    then does it become a failed page, which stops no other.
+
+    Error texts lose their addresses, addresses their query values, and both lose the ``secrets``. Bodies
+    are data, and lose a secret only where it stands alone and cannot be a number or a short word.
     """
 
     fetch: Fetch
-    pause: float = 0.6
-    connections: int = 1
+    pause: float | None = None
+    connections: int | None = None
     read_ahead: int = 1
+    attempts: int = 3
+    backoff: float = 1.0
     secrets: Sequence[str] = field(default=(), repr=False)
     clock: Callable[[], datetime] = datetime.now
 
-    def answer(self, asks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        queue = F.pmod(F.xxhash64(*keys), F.lit(self.connections))
+    def answer(self, asks: DataFrame, table: str) -> DataFrame:
+        keys, usual = PAGE_KEYS[table], USUAL_PACE[table]
+        pace = Pace(self.connections or usual.connections, usual.pause if self.pause is None else self.pause)
+        queue = F.pmod(F.xxhash64(*keys), F.lit(pace.connections))
         # Sorting by turn interleaves the hosts of a task, so one is asked while another pauses.
         queued = asks.repartition(task_slots(asks.sparkSession), "host", queue).sortWithinPartitions("turn", *keys)
         answer = StructType.fromDDL(ANSWER)
-        work_queue = partial(self._work_queue, answer_schema=to_arrow_schema(answer))
+        work_queue = partial(self._work_queue, pause=pace.pause, answer_schema=to_arrow_schema(answer))
         return queued.mapInArrow(work_queue, StructType([*asks.drop(*_ASK_ONLY).schema, *answer]))
 
-    def _work_queue(self, batches: Iterable[pa.RecordBatch], answer_schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def _work_queue(
+        self, batches: Iterable[pa.RecordBatch], pause: float, answer_schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
         ready_at: dict[str, float] = {}
         for batch in batches:
             for start in range(0, len(batch), _ANSWERS_PER_BATCH):
                 asks, answers = batch.slice(start, _ANSWERS_PER_BATCH), []
                 for host, params in zip(asks["host"].to_pylist(), asks["params"].to_pylist()):
                     time.sleep(max(ready_at.get(host, 0) - time.monotonic(), 0))
-                    answers.append(self._ask(host, dict(params)))
-                    ready_at[host] = time.monotonic() + self.pause
+                    answers.append(self._insist(host, dict(params), pause))
+                    ready_at[host] = time.monotonic() + pause
                 found = asks.drop_columns(_ASK_ONLY).filter([answer is not None for answer in answers])
                 pages = pa.RecordBatch.from_pylist(list(filter(None, answers)), answer_schema)
                 yield pa.record_batch(found.columns + pages.columns, found.column_names + pages.column_names)
 
+    def _insist(self, host: str, params: dict[str, str], pause: float) -> dict | None:
+        answer = self._ask(host, params)
+        for retry in range(self.attempts - 1):
+            if answer is None or "fetch_error" not in answer and answer["http_status"] not in _PASSING_STATUSES:
+                break
+            time.sleep(max(pause, self.backoff * 2**retry))
+            answer = self._ask(host, params)
+        return answer
+
     def _ask(self, host: str, params: dict[str, str]) -> dict | None:
         try:
             response = self.fetch(host, params)
@@ -113,11 +154,23 @@ class LiveSource:
         return {
             "fetched_at": self.clock(),
             "http_status": response.status,
-            "final_url": response.url and self._redact(_URL_CREDENTIALS.sub("", response.url)),
-            "body": response.body and self._redact(response.body),
+            "final_url": response.url and self._redact(_masked_address(response.url)),
+            "body": response.body and self._redact_body(response.body),
         }
 
     def _redact(self, text: str) -> str:
         for secret in filter(None, self.secrets):
             text = text.replace(secret, "***")
         return text
+
+    def _redact_body(self, body: str) -> str:
+        for secret in self.secrets:
+            if len(secret) >= _MIN_SECRET_IN_BODY and not secret.isdigit() and secret in body:
+                body = re.sub(rf"(?<![^\W_]){re.escape(secret)}(?![^\W_])", "***", body)
+        return body
+
+
+def _masked_address(url: str) -> str:
+    """An address without credentials or parameter values, but for the word by which a login redirect is known."""
+    anonymous = _URL_CREDENTIALS.sub("", url)
+    return _URL_VALUE.sub(lambda value: "login" if "login" in value[0].lower() else "***", anonymous)

@@ -6,38 +6,79 @@ folder holds ordinary input tables, so it can be the data folder of any batch or
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trunkline.functions.clock import PERIOD_MINUTES, iso_minute, trailing_bounds, wall_clock
-from trunkline.operators.calls.envelopes import scanned_pages
+from trunkline.filesystem import Folder
+from trunkline.functions.clock import EPOCH, PERIOD_MINUTES, iso_minute, trailing_bounds, wall_clock
+from trunkline.operators.calls.envelopes import page_facts, scanned_pages
 from trunkline.operators.calls.requests import ALL_DEVICES
 from trunkline.operators.campaigns.pages import page_tables
 from trunkline.operators.campaigns.runs import claimed_rows, run_ends
-from trunkline.operators.frames import union_all
-from trunkline.operators.paging import MISSING_PAGE, pages_through
+from trunkline.operators.frames import spread, union_all
+from trunkline.operators.ids import Ids
+from trunkline.operators.paging import MISSING_PAGE, pages_through, pick_pages
 from trunkline.operators.routes.pages import route_outcomes
+from trunkline.sinks.store import Store, Table
 from trunkline.sources.remote import PageSource
-from trunkline.sources.tables import PAGE_KEYS, SCHEMAS, has_table, read_pages, read_table
-from trunkline.workspace import checkpoint, written
+from trunkline.sources.tables import PAGE_KEYS, SCHEMAS, has_table, read_table
+from trunkline.workspace import checkpoint, output_folder, written
 
 CALL_STORE_HOST = "call-store"
 PAGE_SIZE = 1000
 # How far a poll looks back: for the monitor, scheduled or by hand, and for the hourly export.
 LOOKBACK_MINUTES = {"cron": PERIOD_MINUTES, "manual": PERIOD_MINUTES, "browser": 60}
+RUN_ORIGINS = ("daily", "backfill", "daily_csv", "range_csv")
+_POLL_HASH_BITS = 37
 
 
-def land(landing: str, table: str, source: PageSource, asks: DataFrame) -> DataFrame:
-    """Fetch the asked pages that a table in the ``landing`` folder lacks, and return the whole table."""
-    spark, keys = asks.sparkSession, PAGE_KEYS[table]
-    if has_table(spark, landing, table):
-        asks = asks.join(read_table(spark, landing, table), keys, "left_anti")
-    answers = source.answer(asks, keys).to(StructType.fromDDL(SCHEMAS[table]))
-    answers.write.mode("append").parquet(f"{landing}/{table}.parquet")
-    return read_pages(spark, landing, table)
+class Landing:
+    """One run's access to the raw tables of a folder. ``fetched`` lists each table and pages that it added."""
+
+    def __init__(self, spark: SparkSession, output: str | None):
+        self._spark, self._folder = spark, Folder(spark, output_folder(spark, output))
+        self.uri = self._folder.uri
+        self.fetched: list[tuple[str, DataFrame]] = []
+        self._earlier: dict[str, DataFrame | None] = {}
+
+    def land(self, table: str, source: PageSource, asks: DataFrame) -> DataFrame:
+        """The asked pages, fetching those that no earlier run has landed. A run must ask for a page only once.
+
+        Earlier files are searched by the ids of the asked scans, so other scans' bodies are not read.
+        """
+        keys, name = PAGE_KEYS[table], f"{table}.parquet"
+        if table not in self._earlier:
+            exists = has_table(self._spark, self.uri, table)
+            self._earlier[table] = read_table(self._spark, self.uri, table) if exists else None
+        known = []
+        if self._earlier[table] is not None:
+            asks = checkpoint(asks)
+            nearby = Ids.of(asks, keys[0]).narrow(self._earlier[table])
+            known, asks = [pick_pages(nearby, asks.select(keys), keys)], asks.join(nearby, keys, "left_anti")
+        answers = source.answer(asks, table).to(StructType.fromDDL(SCHEMAS[table]))
+        with self._folder.scratch() as scratch:
+            answers.write.parquet(f"{self.uri}/{scratch}/{name}")
+            files = self._folder.publish_parts(f"{scratch}/{name}", name)
+        new = self._spark.read.schema(SCHEMAS[table]).parquet(*files)
+        self.fetched.append((table, new))
+        return union_all([spread(new), *known])
+
+
+class _Paging(NamedTuple):
+    """How the scans of a raw ``table`` are followed.
+
+    ``parse`` reduces pages to facts. From all facts of a scan, ``assess`` gives rows of the ``outcome`` schema
+    with ``stop_reason`` set where the scan ends, and ``last_announced``: the page expected to be last, or null.
+    """
+
+    table: str
+    parse: Callable[[DataFrame], DataFrame]
+    assess: Callable[[DataFrame], DataFrame]
+    outcome: str
 
 
 def _params(**values: Column | str) -> Column:
@@ -51,33 +92,26 @@ def _offset() -> Column:
     return F.expr("bigint(page_no) * page_size")
 
 
-def _scan_in_waves(
-    landing: str,
-    table: str,
-    source: PageSource,
-    scans: DataFrame,
-    params: Column,
-    assess: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _in_waves(landing: Landing, source: PageSource, scans: DataFrame, params: Column, paging: _Paging) -> DataFrame:
     """Page through all ``scans`` together, asking for more pages of the unfinished ones each wave.
 
-    The pages of one scan are independent asks, so even a huge scan takes few waves. ``assess``
-    describes landed pages in rows with ``page_no``, ``stop_reason`` (set where the scan ends) and
-    ``last_announced`` (the page expected to be last, or null). Returns those rows for every scan,
-    as they were when it had ended.
+    The pages of one scan are independent asks, so even a huge scan takes few waves. Each page is parsed
+    once, in its own wave. Returns every scan's assessment as it was when the scan had ended.
     """
-    key = PAGE_KEYS[table][0]
+    key = PAGE_KEYS[paging.table][0]
     wave_size = source.read_ahead
     wave = scans.selectExpr(key, "0 AS first_asked", f"{wave_size - 1} AS last_asked")
-    finished = []
+    finished, earlier_facts = [], []
     while True:
         asks = (
             scans.join(wave, key)
             .withColumn("page_no", F.explode(F.sequence("first_asked", "last_asked")))
             .withColumns({"params": params, "turn": F.col("page_no")})
         )
-        pages = pages_through(land(landing, table, source, asks), wave, key, "last_asked")
-        assessed = checkpoint(assess(pages))
+        facts = checkpoint(paging.parse(landing.land(paging.table, source, asks)))
+        carried = (pages_through(known, wave, key, "last_asked").select(facts.columns) for known in earlier_facts)
+        assessed = checkpoint(paging.assess(union_all([facts, *carried])))
+        earlier_facts.append(facts)
         reached = assessed.groupBy(key).agg(F.max("page_no").alias("end"), F.max("last_announced").alias("announced"))
         progress = written(wave.join(reached, key, "left"))
         unanswered = progress.where("end IS NULL").selectExpr(key, "0 AS page_no", f"'{MISSING_PAGE}' AS stop_reason")
@@ -86,12 +120,28 @@ def _scan_in_waves(
         last_asked = f"int(greatest(end, least(last_asked + {wave_size}L, announced))) AS last_asked"
         wave = progress.where("end > last_asked").selectExpr(key, "end AS first_asked", last_asked)
         if wave.isEmpty():
-            return union_all([assessed, unanswered, *finished]).drop("end", "last_announced")
+            return union_all([assessed, unanswered, *finished])
         ended = progress.where("end <= last_asked").select(key, "end")
         finished += [unanswered, pages_through(assessed, ended, key, "end")]
 
 
-def scan_call_pages(landing: str, requests: DataFrame, source: PageSource) -> DataFrame:
+def _scan_once(landing: Landing, source: PageSource, scans: DataFrame, params: Column, paging: _Paging) -> DataFrame:
+    """Follow the scans that no earlier run has seen to their end, and give the recorded outcome of the others.
+
+    A scan that stopped at a missing page stays open, since the page may yet appear.
+    """
+    key, ended_scans = PAGE_KEYS[paging.table][0], Table("ended", paging.outcome)
+    ledger = Store(scans.sparkSession, f"{landing.uri}/_scans/{paging.table}")
+    recorded = ledger.sharing_ids(ended_scans, scans, key)
+    still_open = scans.join(recorded.where("stop_reason IS NOT NULL"), key, "left_anti")
+    outcomes = ended_scans.conform(_in_waves(landing, source, still_open, params, paging))
+    ends = outcomes.where(F.col("stop_reason") != MISSING_PAGE).selectExpr(key, "page_no AS end")
+    ledger.append(ended_scans, pages_through(outcomes, ends, key, "end"))
+    ledger.commit()
+    return outcomes.union(recorded)
+
+
+def scan_call_pages(landing: Landing, requests: DataFrame, source: PageSource) -> DataFrame:
     """Land the pages of every export request. Returns each page up to where its scan stopped.
 
     The period goes to the source as typed, and the device too unless it is 0 or null. Requests may
@@ -109,18 +159,35 @@ def scan_call_pages(landing: str, requests: DataFrame, source: PageSource) -> Da
         limit="page_size",
         device_id=F.nullif("device_id", F.lit(ALL_DEVICES)),
     )
-    return _scan_in_waves(landing, "cdr_pages", source, scans, params, scanned_pages)
+    outcome = "request_id bigint, page_no int, record_count int, stop_reason string"
+    return _scan_once(landing, source, scans, params, _Paging("cdr_pages", page_facts, scanned_pages, outcome))
+
+
+def campaign_runs(accounts: DataFrame, origin: str, first: datetime, last: datetime, as_of: datetime) -> DataFrame:
+    """One run for each ``account`` over the minutes ``first`` to ``last``.
+
+    Ids count up from the run's time in microseconds, so later runs have higher ones.
+    """
+    first_id = (as_of.replace(microsecond=0) - EPOCH) // timedelta(microseconds=1) + RUN_ORIGINS.index(origin)
+    place = F.row_number().over(Window.orderBy("account")) - 1
+    return accounts.select("account").distinct().select(
+        (place * len(RUN_ORIGINS) + F.lit(first_id)).alias("run_id"),
+        "account",
+        F.lit(origin).alias("origin"),
+        wall_clock(first).alias("first_day"),
+        wall_clock(last).alias("last_day"),
+        F.lit(PAGE_SIZE).alias("page_size"),
+    )
 
 
-def scan_campaign_pages(landing: str, runs: DataFrame, source: PageSource) -> DataFrame:
+def scan_campaign_pages(landing: Landing, runs: DataFrame, source: PageSource) -> DataFrame:
     """Land the pages of every run. Returns where and why each ended, and its new rows.
 
     ``runs`` has ``run_id``, ``account``, ``origin``, ``first_day``, ``last_day`` and ``page_size``.
     The portal announces no total and may ignore the offset, so only the rows tell the end.
     """
 
-    def assess(pages: DataFrame) -> DataFrame:
-        tables = checkpoint(page_tables(pages))
+    def assess(tables: DataFrame) -> DataFrame:
         ends = run_ends(tables, claimed_rows(tables)).withColumnRenamed("stop_page", "page_no")
         return ends.withColumn("last_announced", F.lit(None).cast("int"))
 
@@ -132,18 +199,23 @@ def scan_campaign_pages(landing: str, runs: DataFrame, source: PageSource) -> Da
         length="page_size",
     )
     scans = runs.withColumn("host", F.col("account"))
-    ends = _scan_in_waves(landing, "campaign_pages", source, scans, params, assess)
+    outcome = "run_id bigint, page_no int, stop_reason string, new_rows bigint"
+    ends = _scan_once(landing, source, scans, params, _Paging("campaign_pages", page_tables, assess, outcome))
     return ends.withColumnRenamed("page_no", "stop_page").fillna({"new_rows": 0})
 
 
-def poll_servers(landing: str, servers: DataFrame, source: PageSource, as_of: datetime, origin: str) -> DataFrame:
-    """Land and return each server's route list, as a poll of the minutes before ``as_of``.
+def poll_id(as_of: datetime, origin: str) -> Column:
+    """The id of a ``server``'s poll: its minute, so that ids rise with time, then a hash that a restart repeats."""
+    minute, rest = divmod(as_of - EPOCH, timedelta(minutes=1))
+    digest = F.xxhash64("server", F.lit(origin), F.lit(rest.total_seconds()))
+    return F.pmod(digest, F.lit(1 << _POLL_HASH_BITS)) + (minute << _POLL_HASH_BITS)
 
-    A poll's id follows from server, origin and time, so a restart finds the polls it already made.
-    """
+
+def poll_servers(landing: Landing, servers: DataFrame, source: PageSource, as_of: datetime, origin: str) -> DataFrame:
+    """Land and return each server's route list, as a poll of the minutes before ``as_of``."""
     start, end = trailing_bounds(as_of, LOOKBACK_MINUTES[origin])
     asks = servers.select(
-        F.xxhash64("server", F.lit(origin), wall_clock(as_of)).alias("poll_id"),
+        poll_id(as_of, origin).alias("poll_id"),
         "server",
         F.lit(origin).alias("origin"),
         wall_clock(as_of).alias("started_at"),
@@ -153,10 +225,10 @@ def poll_servers(landing: str, servers: DataFrame, source: PageSource, as_of: da
         F.expr("CAST(map() AS map<string, string>) AS params"),
         F.lit(0).alias("turn"),
     )
-    return land(landing, "sip_polls", source, asks).join(asks, "poll_id", "left_semi")
+    return landing.land("sip_polls", source, asks)
 
 
-def scan_route_pages(landing: str, routes: DataFrame, source: PageSource) -> DataFrame:
+def scan_route_pages(landing: Landing, routes: DataFrame, source: PageSource) -> DataFrame:
     """Land the chart page of each of ``routes``, and return them with their outcomes.
 
     ``routes`` are those of some polls, with the polls' periods and their servers' ``base_url``.
@@ -181,4 +253,4 @@ def scan_route_pages(landing: str, routes: DataFrame, source: PageSource) -> Dat
         .agg(F.min("pos").alias("turn"))
         .withColumn("params", params)
     )
-    return route_outcomes(routes, land(landing, "sip_pages", source, asks))
+    return route_outcomes(routes, landing.land("sip_pages", source, asks))
