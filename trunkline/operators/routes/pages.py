@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from trunkline.functions.markup import decode_entities
 from trunkline.functions.measures import total
 from trunkline.functions.text import SPACE, strip
-from trunkline.operators.frames import drop_copies, union_all
+from trunkline.operators.frames import drop_copies, first_per_key, union_all
 from trunkline.operators.paging import pick_pages
 from trunkline.operators.routes.asr import response_code
 
 PAGE_KEY = ["poll_id", "route_id"]
 ANSWER_COLUMNS = ["http_status", "body", "fetch_error"]
 BY_MONITOR = "origin IN ('cron', 'manual')"
+BY_SCHEDULE = "origin = 'cron'"
 POLL_SUCCEEDED = "http_status <=> 200"
 
 # What the switches' pages look like: a route's option, a chart point and the no-data note.
@@ -67,14 +68,13 @@ def sip_counts(pages: DataFrame) -> DataFrame:
 
 
 def route_outcomes(routes: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each listed route with its page's ``outcome``, ``fetch_error`` and chart ``points``.
+    """Each listed route with its page's ``outcome``, ``fetched_at``, ``fetch_error`` and chart ``points``.
 
     Pages are reduced to those before they are shuffled, so their bodies stay where they were read.
     """
     outcome = F.when(F.isnull("body"), "failed").when(F.col("body").contains(NO_DATA), "no_data")
-    results = pages.select(
-        *PAGE_KEY, outcome.otherwise("fetched").alias("outcome"), "fetch_error", chart_points().alias("points")
-    )
+    parsed = {"outcome": outcome.otherwise("fetched"), "points": chart_points()}
+    results = pages.withColumns(parsed).select(*PAGE_KEY, *parsed, "fetched_at", "fetch_error")
     return pick_pages(results, routes, PAGE_KEY, "left").fillna({"outcome": "missing"})
 
 
@@ -89,6 +89,22 @@ def coded_points(outcomes: DataFrame) -> DataFrame:
     return points.withColumn("code", response_code("sip_label")).drop("points", "label")
 
 
+def counted_routes(polls: DataFrame) -> DataFrame:
+    """The listed routes of the earliest successful poll of each server and period, which starts at ``ts``."""
+    listing = polls.where(POLL_SUCCEEDED).withColumn("routes", listed_routes())
+    earliest = first_per_key(listing, ["server", "period_start"], ["started_at", "poll_id"])
+    listed = earliest.selectExpr("poll_id", "server", "period_start AS ts", "posexplode(routes) AS (pos, listed)")
+    return listed.select("*", "listed.*").drop("listed")
+
+
+def stored_counts(outcomes: DataFrame) -> DataFrame:
+    """The chart points of ``route_outcomes`` as rows of ``sip_counts``, numbered by ``point_no`` but without ids."""
+    points = outcomes.select("*", F.posexplode("points").alias("point_no", "point"))
+    values = {"sip_label": decode_entities("point.label"), "calls": F.col("point.calls")}
+    counts = points.withColumns(values).withColumnRenamed("fetched_at", "collected_at")
+    return counts.drop("points", "point", "outcome", "fetch_error")
+
+
 def failed_polls(polls: DataFrame) -> DataFrame:
     """The polls whose login or route list failed."""
     return polls.where(f"NOT {POLL_SUCCEEDED}").drop("body")

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from trunkline.operators.calls import archive, audit, envelopes, export
 from trunkline.operators.calls.requests import ExportRequest, cdr_filter, request_ranges, request_sizes
-from trunkline.operators.frames import sharing_ids
+from trunkline.operators.ids import Ids
 from trunkline.sinks.archives import cdr_zip_export
 from trunkline.sinks.files import in_file_order, write_files
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.archives import read_zipped_csv
 from trunkline.sources.remote import PageSource, ReplaySource
-from trunkline.sources.scans import scan_call_pages
+from trunkline.sources.scans import Landing, scan_call_pages
 from trunkline.sources.tables import SCHEMAS, read_pages, read_table
-from trunkline.workspace import checkpoint, output_folder
+from trunkline.workspace import checkpoint, concurrently, output_folder
 
 REFUSED_REQUESTS = Table("refused_requests", f"{SCHEMAS['cdr_requests']}, problem string")
 UNSOUND_PAGES = Table(
@@ -64,9 +64,9 @@ def cdr_page_scan(
     requests = read_table(spark, data_dir, "cdr_requests")
     if source is None:
         recorded = read_table(spark, data_dir, "cdr_pages")
-        source = ReplaySource(recorded)
+        source = ReplaySource({"cdr_pages": recorded})
         requests = requests.join(recorded.select("request_id").distinct(), "request_id")
-    scanned = scan_call_pages(output_folder(spark, output), requests, source)
+    scanned = scan_call_pages(Landing(spark, output), requests, source)
     return scanned.select("request_id", "page_no", "record_count", "stop_reason")
 
 
@@ -103,18 +103,25 @@ def cdr_export_job(spark: SparkSession, data_dir: str, *, output: str | None = N
     """Serve every export request from its pages as one zipped CSV, and report how each fared.
 
     Archives go to ``archives/request_id=ID/``. A failed request gets none and stops no other; the
-    stored outcomes keep the source's reason. A restart keeps the archives that are finished.
+    stored outcomes keep the source's reason. A restart keeps the archives that are finished, and a later
+    run does not read the pages of requests that have been served.
     """
-    pages = read_pages(spark, data_dir, "cdr_pages")
-    shapes = checkpoint(export.page_shapes(pages))
-    outcomes = checkpoint(export.export_outcomes(read_table(spark, data_dir, "cdr_requests"), shapes))
+    requests, pages = read_table(spark, data_dir, "cdr_requests"), read_pages(spark, data_dir, "cdr_pages")
     store = Store(spark, output)
-    unserved = outcomes.join(store.read(EXPORT_OUTCOMES).where("status = 'SUCCESS'"), "request_id", "left_anti")
-    blocks = in_file_order(export.export_blocks(pages, shapes, unserved), "page_no")
-    write_files(blocks, f"{store.uri}/archives", zipped=True, keep_existing=True)
-    store.upsert(EXPORT_OUTCOMES, outcomes, ["request_id"])
+    served = store.read(EXPORT_OUTCOMES).where("status = 'SUCCESS'").join(requests, "request_id", "left_semi")
+    if store.has(EXPORT_OUTCOMES):
+        requests = checkpoint(requests.join(served, "request_id", "left_anti"))
+        pages = Ids.of(requests, "request_id").narrow(pages)
+    shapes = checkpoint(export.page_shapes(pages))
+    outcomes = checkpoint(export.export_outcomes(requests, shapes))
+    blocks = in_file_order(export.export_blocks(pages, shapes, outcomes), "page_no")
+    concurrently(
+        spark,
+        lambda: write_files(blocks, f"{store.uri}/archives", zipped=True, keep_existing=True),
+        lambda: store.upsert(EXPORT_OUTCOMES, outcomes, ["request_id"]),
+    )
     store.commit()
-    return outcomes.drop("last_page", "reason")
+    return outcomes.unionByName(served).drop("last_page", "reason")
 
 
 def cdr_period_export(
@@ -160,7 +167,7 @@ def cdr_archive_merge(spark: SparkSession, data_dir: str, *, output: str | None
 
     arrived = CALL_ARCHIVE.conform(records.where("problem IS NULL").withColumn("times_seen", F.lit(1)))
     if store.has(CALL_ARCHIVE):
-        versions = checkpoint(arrived.union(sharing_ids(store.read(CALL_ARCHIVE), arrived, "call_id")))
+        versions = checkpoint(arrived.union(store.sharing_ids(CALL_ARCHIVE, arrived, "call_id")))
         store.upsert(CALL_ARCHIVE, archive.latest_versions(versions), ["call_id"], CALL_ARCHIVE.days_in(versions))
     else:
         store.replace(CALL_ARCHIVE, archive.latest_versions(arrived))

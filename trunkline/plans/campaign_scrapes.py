@@ -1,18 +1,22 @@
 """Jobs that turn the portal's pages into campaign rows and CSV files, and check the scrapes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkline.functions.clock import wall_clock
 from trunkline.operators.campaigns import export, pages, rows, runs
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import CELLS, ROW_KEY
 from trunkline.operators.frames import drop_copies, spread
+from trunkline.operators.ids import Ids
 from trunkline.sinks.files import in_file_order, write_files
 from trunkline.sinks.history import REJECTED_ROWS
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.csv_files import read_numbered_csv
 from trunkline.sources.remote import PageSource, ReplaySource
-from trunkline.sources.scans import scan_campaign_pages
+from trunkline.sources.scans import Landing, scan_campaign_pages
 from trunkline.sources.tables import read_pages, read_table
 from trunkline.workspace import checkpoint
 
@@ -38,7 +42,8 @@ def campaign_page_scan(
     recorded = read_table(spark, data_dir, "campaign_pages").where(runs.BY_LOAD)
     load_runs = recorded.select("run_id", "account", "origin", "first_day", "last_day", "page_size").distinct()
     store = Store(spark, output)
-    ends = scan_campaign_pages(store.uri, load_runs, source or ReplaySource(recorded))
+    source = source or ReplaySource({"campaign_pages": recorded})
+    ends = scan_campaign_pages(Landing(spark, store.uri), load_runs, source)
     store.append_new(RUNS_CUT_SHORT, ends.where(runs.CUT_SHORT), ["run_id"])
     store.commit()
     return ends
@@ -119,18 +124,22 @@ def campaign_csv_export(spark: SparkSession, data_dir: str, *, output: str | Non
     return files.selectExpr("run_id", "file AS file_name").join(records, "file_name").drop("file_name")
 
 
-def campaign_daily_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def campaign_daily_csv_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, since: date | None = None
+) -> DataFrame:
     """Keep one ``csv/account=NAME/historico_YYYYMMDD.csv`` per account and day, from its latest good run.
 
     An index remembers which run each file came from. A file is written only when a later run that
-    didn't fail has appeared, so all other days are neither parsed nor touched.
+    didn't fail has appeared, so the pages of other days are neither shuffled nor parsed. With ``since``,
+    those of earlier days are not even read.
     """
-    scraped = read_pages(spark, data_dir, "campaign_pages", "origin = 'daily_csv'")
+    wanted = (F.col("origin") == "daily_csv") & (F.col("first_day") >= wall_clock(since or date.min))
+    scraped = read_pages(spark, data_dir, "campaign_pages", wanted)
     store = Store(spark, output)
     days = checkpoint(export.daily_files(export.export_runs(scraped)))
     exported = store.read(DAILY_FILES).selectExpr(*export.DAY_KEY, "run_id AS exported_run")
     due = days.join(exported, export.DAY_KEY, "left").where("coalesce(run_id > exported_run, run_id IS NOT NULL)")
-    blocks = in_file_order(export.csv_blocks(scraped, due), "page_no")
+    blocks = in_file_order(export.csv_blocks(Ids.of(due, "run_id").narrow(scraped), due), "page_no")
     written = write_files(blocks, f"{store.uri}/csv", header=export.CSV_HEADER)
     store.upsert(DAILY_FILES, due.join(written.withColumnRenamed("records", "row_count"), "file"), export.DAY_KEY)
     store.commit()

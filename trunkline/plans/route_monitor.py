@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.functions.clock import wall_clock
+from trunkline.operators.ids import Ids
 from trunkline.operators.routes import export, pages, polls
 from trunkline.operators.routes.asr import LOW_ASR, flagged_routes
-from trunkline.operators.routes.pages import BY_MONITOR, POLL_SUCCEEDED
+from trunkline.operators.routes.pages import BY_MONITOR, BY_SCHEDULE, POLL_SUCCEEDED
 from trunkline.operators.routes.reports import server_report
+from trunkline.sinks.counts import CountTable
 from trunkline.sinks.files import in_file_order, write_files
 from trunkline.sinks.store import Store, Table
-from trunkline.sources.csv_files import read_numbered_csv
+from trunkline.sources.csv_files import number_in_name, read_numbered_csv
 from trunkline.sources.remote import PageSource, ReplaySource
-from trunkline.sources.scans import scan_route_pages
+from trunkline.sources.scans import Landing, scan_route_pages
 from trunkline.sources.tables import read_pages, read_table
 from trunkline.workspace import checkpoint, concurrently, output_folder
 
@@ -50,12 +52,12 @@ def sip_page_scan(
     Failed polls are recorded and stop no other. Without a ``source``, ``sip_pages`` is replayed.
     """
     monitored = read_table(spark, data_dir, "sip_polls").where(BY_MONITOR)
-    source = source or ReplaySource(read_table(spark, data_dir, "sip_pages"))
+    source = source or ReplaySource({"sip_pages": read_table(spark, data_dir, "sip_pages")})
     store = Store(spark, output)
     store.append_new(FAILED_POLLS, pages.failed_polls(monitored), ["poll_id"])
     store.commit()
     routes = pages.sip_routes(monitored).join(read_table(spark, data_dir, "sip_servers"), "server")
-    outcomes = scan_route_pages(store.uri, routes, source)
+    outcomes = scan_route_pages(Landing(spark, store.uri), routes, source)
     return outcomes.select("poll_id", "pos", "server", "route_id", "outcome", "fetch_error")
 
 
@@ -105,13 +107,48 @@ def sip_monitor_job(
     return reported.drop("reported_at").join(flagged, "poll_id", "left")
 
 
-def sip_hourly_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Export the response counts of each hour-long poll as ``csv/rotas_ID.csv``, and read them back."""
-    hourly = read_table(spark, data_dir, "sip_polls").where(f"{export.BY_EXPORT} AND {POLL_SUCCEEDED}")
-    blocks = export.csv_blocks(hourly, read_pages(spark, data_dir, "sip_pages"))
+def sip_counts_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Add the counts of landed route pages to ``sip_counts`` in ``output``, and return the added rows.
+
+    The table starts as a copy of the data folder's, and ``output`` then serves as the data folder of every
+    route report and stream. A server's period comes from its earliest successful scheduled poll. A route's
+    period is added once, and only the pages of routes that still lack theirs are parsed, so a late page is
+    picked up by the next load. Failed polls and routes are recorded. ``since`` skips earlier periods.
+    """
+    store = Store(spark, output)
+    table = CountTable(store, initial=lambda: read_table(spark, data_dir, "sip_counts"))
+    recent = F.col("period_start") >= wall_clock(since or datetime.min)
+    scheduled = read_table(spark, data_dir, "sip_polls").where(F.expr(BY_SCHEDULE) & recent)
+    routes = checkpoint(table.lacking(checkpoint(pages.counted_routes(scheduled))))
+    charts = Ids.of(routes, "poll_id").narrow(read_pages(spark, data_dir, "sip_pages"))
+    outcomes = checkpoint(pages.route_outcomes(routes, charts))
+    added, *_ = concurrently(
+        spark,
+        lambda: table.add(pages.stored_counts(outcomes)),
+        lambda: store.append_new(FAILED_POLLS, pages.failed_polls(scheduled), ["poll_id"]),
+        lambda: store.append_new(FAILED_ROUTES, outcomes.where(pages.route_failed()), ["poll_id", "pos"]),
+    )
+    store.commit()
+    return added
+
+
+def sip_hourly_csv_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Export the response counts of each hour-long poll as ``csv/rotas_ID.csv``, and read them back.
+
+    Only those polls' pages are parsed. With ``since``, the files of polls started earlier are left alone.
+    """
+    recent = F.col("started_at") >= wall_clock(since or datetime.min)
+    hourly = read_table(spark, data_dir, "sip_polls").where(f"{export.BY_EXPORT} AND {POLL_SUCCEEDED}").where(recent)
+    ids = Ids.of(hourly, "poll_id")
+    blocks = export.csv_blocks(hourly, ids.narrow(read_pages(spark, data_dir, "sip_pages")))
     folder = f"{output_folder(spark, output)}/csv"
     write_files(in_file_order(blocks, "pos"), folder, header=export.CSV_HEADER)
-    records = read_numbered_csv(spark, folder, export.CSV_SCHEMA, multiLine=True, lineSep="\n")
+    written = f"{number_in_name('_metadata.file_name')} >= {ids.ranges[0][0]}" if ids.count else "false"
+    records = read_numbered_csv(spark, folder, export.CSV_SCHEMA, written, multiLine=True, lineSep="\n")
     return hourly.select("poll_id", export.file_name().alias("file_name")).join(records, "file_name").drop("file_name")
 
 

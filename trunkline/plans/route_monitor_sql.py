@@ -37,6 +37,18 @@ LISTED_ROUTES = f"WITH {ROUTES} SELECT * FROM routes"
 
 CHART_POINTS = f"WITH {POINTS} SELECT * FROM points"
 
+SCHEDULED = """
+scheduled AS (
+    SELECT poll_id, period_start FROM sip_polls WHERE origin = 'cron' AND http_status = 200
+    QUALIFY row_number() OVER (PARTITION BY server, period_start ORDER BY started_at, poll_id) = 1)"""
+
+UNSTORED_COUNTS = f"""
+WITH {ROUTES}, {POINTS}, {SCHEDULED}
+SELECT server, route_id, route, sip_label, calls, ts, collected_at, poll_id, pos, point_no
+FROM scheduled s (poll_id, ts) JOIN routes USING (poll_id) JOIN points USING (poll_id, route_id)
+ANTI JOIN sip_counts USING (server, route_id, ts)
+"""
+
 ROUTE_OUTCOMES = f"""
 WITH {ROUTES}, {POINTS}, {_MONITORED}
 SELECT poll_id, pos, server, route_id,
