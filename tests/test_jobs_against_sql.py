@@ -1,7 +1,12 @@
 """Every batch job with a fixed result gives the rows that its SQL statement does."""
 
+from functools import partial
+
 import pytest
 
+from tests.awkward import AwkwardTables
+from tests.support import add_rows, assert_matches_sql
+from trunkline.operators import frames
 from trunkline.plans import (
     call_exports,
     call_exports_sql,
@@ -18,6 +23,8 @@ from trunkline.plans import (
     route_quality,
     route_quality_sql,
 )
+from trunkline.sources.tables import read_pages, read_table
+from trunkline.workspace import concurrently
 
 STATEMENTS = {
     call_exports.cdr_request_validation: call_exports_sql.VALIDATED_REQUESTS,
@@ -98,3 +105,24 @@ def test_server_report_matches_its_sql_apart_from_the_markup(matches_sql):
         return route_quality.sip_server_report(spark, tables).drop("html")
 
     matches_sql(report_rows, route_quality_sql.SERVER_REPORT_ROWS)
+
+
+PAGE_JOBS = """
+    cdr_page_scan cdr_page_records cdr_csv_projection cdr_export_job cdr_export_completeness cdr_schema_drift
+    cdr_archive_merge sip_count_extract sip_server_status sip_monitor_job sip_hourly_csv_export campaign_row_extract
+    campaign_page_summary campaign_footer_check campaign_load_gaps campaign_typed_rows campaign_load_summary
+    campaign_csv_export campaign_daily_csv_export campaign_daily_load campaign_backfill_load
+""".split()
+
+
+def test_copies_in_other_files_count_once_when_a_scan_is_too_large_to_spread(spark, data, monkeypatch):
+    tables = AwkwardTables(seed=4).tables()
+    add_rows(data, **tables)
+    add_rows(data, **{name: tables[name][::2] for name in ("cdr_pages", "sip_pages", "campaign_pages", "campaign_rows")})
+    assert read_pages(spark, data, "cdr_pages").count() == read_table(spark, data, "cdr_pages").count()
+
+    def check(job):
+        assert_matches_sql(job(spark, data), data, STATEMENTS[job])
+
+    monkeypatch.setattr(frames, "task_slots", lambda spark: 1)
+    concurrently(spark, *(partial(check, job) for job in STATEMENTS if job.__name__ in PAGE_JOBS))
