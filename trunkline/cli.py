@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -35,12 +35,13 @@ _READERS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs by name: the public functions of the job modules that take a session first."""
-    modules = [
+def jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs by name: the public functions that take a session first, by default in the telecom job modules."""
+    modules = modules or [
         import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
+        if not found.name.endswith("_sql")
     ]
     return {
         name: job
@@ -72,11 +73,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="trunkline", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -90,9 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if save:
