@@ -83,7 +83,8 @@ def test_a_malformed_first_row_hides_a_sound_one(result):
 
 def test_every_row_has_one_fate(result):
     found = result(campaign_scrapes.campaign_load_summary)
-    assert found[:3] == [("all", None, None, 8, 1, 1, 2, 4), ("page", 1, 0, 3, 1, 0, 1, 1), ("page", 1, 1, 2, 0, 1, 1, 0)]
+    assert found[0] == ("all", None, None, 8, 1, 1, 2, 4)
+    assert found[1:3] == [("page", 1, 0, 3, 1, 0, 1, 1), ("page", 1, 1, 2, 0, 1, 1, 0)]
     assert ("run", 1, None, 5, 1, 1, 2, 1) in found
 
 
@@ -134,7 +135,7 @@ def test_the_audit_lists_each_finding(result):
 
 
 def test_stale_history_names_the_changed_columns(result):
-    changed = ["name", "cost_center", "client", "registered_at", "file_count", "sent", "blacklisted", "errors", "amount"]
+    changed = "name cost_center client registered_at file_count sent blacklisted errors amount".split()
     assert result(campaign_reports.campaign_stale_history) == [(2, "changed", changed, 1), (8, "missing", [], 0.5)]
 
 

@@ -17,7 +17,7 @@ def data(spark, data):
     """One period polled twice. Route 1 is listed twice, route 2 has no page yet and route 3 is already stored."""
     listing = route_list(("1", "A"), ("2", "B"), ("3", "C"), ("1", "A"))
     polls = [poll(5, listing), poll(4, listing, started_at=at(22)), poll(6, None, server="S2", http_status=500)]
-    pages = [sip_page(poll_id, route, chart(("200", 0), ("486 &amp;", poll_id))) for poll_id in (4, 5, 5) for route in "13"]
+    pages = [sip_page(n, route, chart(("200", 0), ("486 &amp;", n))) for n in (4, 5, 5) for route in "13"]
     return add_rows(data, sip_polls=polls, sip_pages=pages, sip_counts=[STORED])
 
 

@@ -132,13 +132,15 @@ def test_the_pages_of_a_finished_request_are_not_parsed_again(spark, data, outpu
 
 def test_the_hourly_export_parses_and_rewrites_only_its_due_polls(spark, data, output, pages_given):
     listing = route_list(("1", "A"))
-    polls = [poll(1, listing, origin="browser"), poll(2, listing), poll(3, listing, origin="browser", started_at=at(80))]
+    hourly = partial(poll, body=listing, origin="browser")
+    polls = [hourly(1), poll(2, listing), hourly(3, started_at=at(80))]
     add_rows(data, sip_polls=polls, sip_pages=[sip_page(poll_id, "1", chart(("200", 1))) for poll_id in (1, 2, 3)])
     parsed = pages_given(route_export, "csv_blocks", "poll_id", place=1)
     route_monitor.sip_hourly_csv_export(spark, data, output=output)
     before = files_below(output)
     assert rows_of(route_monitor.sip_hourly_csv_export(spark, data, output=output, since=at(80)), "poll_id") == [(3,)]
-    assert parsed == {1, 3} and [name for name, _ in files_below(output).items() - before.items()] == ["csv/rotas_3.csv"]
+    assert parsed == {1, 3}
+    assert [name for name, _ in files_below(output).items() - before.items()] == ["csv/rotas_3.csv"]
 
 
 def test_the_daily_export_shuffles_only_the_new_day(spark, data, output, pages_given):

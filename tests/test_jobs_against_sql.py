@@ -118,7 +118,8 @@ PAGE_JOBS = """
 def test_copies_in_other_files_count_once_when_a_scan_is_too_large_to_spread(spark, data, monkeypatch):
     tables = AwkwardTables(seed=4).tables()
     add_rows(data, **tables)
-    add_rows(data, **{name: tables[name][::2] for name in ("cdr_pages", "sip_pages", "campaign_pages", "campaign_rows")})
+    for name in ("cdr_pages", "sip_pages", "campaign_pages", "campaign_rows"):
+        add_rows(data, **{name: tables[name][::2]})
     assert read_pages(spark, data, "cdr_pages").count() == read_table(spark, data, "cdr_pages").count()
 
     def check(job):

@@ -33,12 +33,13 @@ def result(spark, tmp_path_factory):
     polls = [
         poll(1, listing + '<option class="x" value="9">F</option><option value="9">G\n</option>'),
         poll(2, None, http_status=None, started_at=at(30)),
-        poll(3, route_list(("7", "D"), ("8", "E"), ("9", "F")), started_at=at(40), period_start=at(20), period_end=at(40)),
+        poll(3, route_list(*zip("789", "DEF")), started_at=at(40), period_start=at(20), period_end=at(40)),
         poll(4, "", origin="manual", started_at=at(55), period_start=at(35), period_end=at(55)),
         poll(5, "", origin="browser", server="S2", period_end=at(120)),
     ]
     points = "name: '486 Ocupa&ccedil;&atilde;o' ,y: 12.9 name:'0',y:0 name:\"x\",y:1 name:'-',y:-1 name:'200',y:3"
-    pages = [*[sip_page(1, "7", points)] * 2, sip_page(1, "8", None), sip_page(3, "7", chart(("200", 1)) + "Nenhum registro")]
+    no_data = sip_page(3, "7", chart(("200", 1)) + "Nenhum registro")
+    pages = [*[sip_page(1, "7", points)] * 2, sip_page(1, "8", None), no_data]
     tables = {"sip_counts": counts, "call_records": calls, "sip_polls": polls, "sip_pages": pages}
     data = add_rows(str(tmp_path_factory.mktemp("routes")), sip_servers=[server("S1"), server("S2")], **tables)
     return lambda job, *columns, **options: rows_of(job(spark, data, **options), *columns)
@@ -107,7 +108,8 @@ def test_the_sweep_is_strict_on_ratios_and_inclusive_on_volumes(result):
 
 
 def test_counts_and_calls_are_compared_per_day(result):
-    assert result(route_quality.route_asr_cdr_check, "server", "route", "counted_total", "cdr_total", "verdict")[:3] == [
+    found = result(route_quality.route_asr_cdr_check, "server", "route", "counted_total", "cdr_total", "verdict")
+    assert found[:3] == [
         ("S1", "A", 50, 0, "one_sided"),
         ("S1", "A", 50, 3, "counts_low"),
         ("S1", "B", 0, 1, "one_sided"),
