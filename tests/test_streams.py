@@ -152,7 +152,7 @@ def test_stray_timestamps_silence_no_alert_and_the_last_windows_close(spark, dat
         feed = alert_feed.asr_alert_feed(spark, data, output=output, files_per_batch=1, **options)
         return [start for (start,) in rows_of(feed, "window_start")]
 
-    assert windows(keep_open=True) == [at(0), at(20)]
+    assert windows(keep_open=True) == [at(0), at(20), at(40)]
     assert windows() == windows() == [at(minutes) for minutes in range(0, 100, 20)]
     set_aside = Store(spark, output).read(alert_feed.SET_ASIDE)
     assert rows_of(set_aside, "calls", "reason") == [(1, "dated_ahead"), (3, "window_closed"), (4, "late")]

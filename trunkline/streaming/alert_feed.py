@@ -28,6 +28,7 @@ SET_ASIDE = Table("alert_feed_set_aside", f"{SCHEMAS['sip_counts']}, reason stri
 WATERMARK = Table("alert_feed_watermark", "first_open timestamp_ntz")
 
 _PERIOD = timedelta(minutes=PERIOD_MINUTES)
+_UPPER_MEDIAN = 0.501
 
 
 def asr_alert_feed(
@@ -42,7 +43,7 @@ def asr_alert_feed(
 ) -> DataFrame:
     """Append each window's low-ASR routes once, when the window has closed, and never revise them.
 
-    A window closes when most of a batch is two periods later. At the end of the input the last windows
+    A window closes when half of a batch is two periods later. At the end of the input the last windows
     close too, unless a later run is to go on with them: then pass ``keep_open``. Counts are set aside
     as ``dated_ahead`` if their period starts after their collection, as ``late``, or as ``window_closed``.
     """
@@ -55,7 +56,7 @@ def asr_alert_feed(
         missed = counts.join(landed.where(F.col("period_start") < wall_clock(first_open)), "count_id", "left_semi")
         left_out = counts.where("reason IS NOT NULL").unionByName(missed).fillna({"reason": "window_closed"})
         land_once(store, SET_ASIDE, left_out, "count_id")
-        median = landed.agg(F.percentile_approx("period_start", 0.5)).first()[0]
+        median = landed.agg(F.percentile_approx("period_start", _UPPER_MEDIAN)).first()[0]
         if median and median - first_open > _PERIOD:
             _close_windows(store, first_open, median - _PERIOD, threshold)
 
