@@ -44,14 +44,15 @@ def _hashed_words(texts: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_word_vectors(docs: DataFrame, rows: int = 1 << 15, dimensions: int = 32, seed: int = 0) -> np.ndarray:
-    """A ``rows`` by ``dimensions`` table of unit vectors from all texts, zero for words that had no neighbour.
+    """A ``rows`` by ``dimensions`` table of unit vectors from all texts.
 
+    A word that never had a neighbour keeps its own index vector, so new texts have no blank words.
     Each task sends one table of integer sums, so the result does not depend on the partitioning.
     """
     names = [f"sum_{dimension}" for dimension in range(dimensions)]
+    places = np.random.default_rng(seed).integers(dimensions, size=(len(_INDEX_SIGNS), rows))
 
     def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.random.default_rng(seed).integers(dimensions, size=(len(_INDEX_SIGNS), rows))
         sums = np.zeros(rows * dimensions, np.int64)
         for batch in batches:
             for (texts,) in slices(batch.to_struct_array()):
@@ -70,7 +71,8 @@ def learn_word_vectors(docs: DataFrame, rows: int = 1 << 15, dimensions: int = 3
 
     partial = docs.select(whole_text()).mapInArrow(context_sums, ", ".join(f"{name} long" for name in ["word", *names]))
     totals = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)).toArrow().sort_by("word")
-    vectors = np.zeros((rows, dimensions), np.float32)
+    axes = np.eye(dimensions, dtype=np.float32)
+    vectors = _unit(sum(sign * axes[place] for place, sign in zip(places, _INDEX_SIGNS)))
     if len(totals):
         # Common words are everyone's neighbours, so what all directions share is taken out.
         directions = _unit(np.column_stack([totals[name].to_numpy() for name in names]))
