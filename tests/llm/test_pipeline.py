@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -39,6 +40,15 @@ def test_every_stage_takes_effect(spark, corpus):
     assert rows_of(corpus_pipeline.run(spark, corpus), "doc_id", "decoded_sha256") == digests
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_duplicates, corpus_pipeline.mix])
+def test_texts_are_shuffled_once_when_nothing_can_be_broadcast(spark, sample_tables, stage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = stage(session, read_corpus(session, sample_tables, "documents"), sample_tables)
+    plan = session._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Exchange\nInput.*\btext#.*\nArguments: hashpartitioning", plan)) == 1
+
+
 def test_odd_rows(spark, odd_docs, corpus):
     _, civil, unique, private, mixed, encoded = staged(spark, odd_docs, corpus)
     assert [len(rows) for rows in (civil, unique, private)] == [11, 8, 8]

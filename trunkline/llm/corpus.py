@@ -32,7 +32,8 @@ def document_key(*details: Column) -> Column:
 
     The key is never null, and it tells documents apart even where ids are missing or reused.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text(), *details).alias("digest"))
+    # Keys read from Parquet have nullable fields. Joined to those, any other type would be cast and shuffled again.
+    return F.struct("doc_id", F.xxhash64(whole_text(), *details)).cast("struct<doc_id long, digest long>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
