@@ -21,7 +21,7 @@ def test_sample_matches_tiktoken(spark, corpus, tiktoken_encoding):
         digests = (sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
     result = document_tokens(spark, corpus)
-    assert physical_plan(result).count("ArrowEvalPython") == 2
+    assert physical_plan(result).count("ArrowEvalPython") == 1
     assert rows_of(result) == sorted(expected)
 
 

@@ -136,17 +136,21 @@ class Tokenizer:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=id_lists.is_null()), b"")
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids`` for each whole text, without a shuffle.
 
-    A null or empty text has no ids. Repeated rows and other columns are kept.
+    A null or empty text has no ids. Repeated rows and other columns are kept. ``round_trip`` also adds
+    what ``decode_tokens`` would, without a second Python process for each task.
     """
 
-    def encode(texts: pa.Array) -> pa.ListArray:
+    def encode(texts: pa.Array) -> pa.StructArray:
         ids = [tokenizer.encode(text) for text in texts.to_pylist()]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+        lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+        decoded = {"decoded": tokenizer.decode(lists)} if round_trip else {}
+        return pa.record_batch({"token_ids": lists, **decoded}).to_struct_array()
 
-    return with_fields(docs, F.struct(map_slices(encode, "array<int>", whole_text()).alias("token_ids")))
+    fields = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
+    return with_fields(docs, map_slices(encode, fields, whole_text()))
 
 
 def decode_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

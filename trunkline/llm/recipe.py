@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkline.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from trunkline.llm.bpe import Tokenizer, encode_texts
 from trunkline.llm.corpus import in_fold, read_corpus
 from trunkline.llm.toxicity import ToxicityModel, fit_toxicity_model
 
@@ -43,10 +43,9 @@ def surrogate_key(spark: SparkSession) -> str:
 
 def tokenised(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and digests of the ids and of the bytes that they decode to."""
-    tokenizer = Tokenizer.from_file(ranks)
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).withColumns(digests).drop("decoded")
+    return encode_texts(docs, Tokenizer.from_file(ranks), round_trip=True).withColumns(digests).drop("decoded")
