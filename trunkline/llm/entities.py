@@ -1,7 +1,9 @@
 """Finds personal data in a text: names, contact details, account numbers and credentials."""
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from heapq import heappop, heappush
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -68,6 +70,12 @@ class _Detector(NamedTuple):
     pattern: str
     value: Callable[[str], str | None]
 
+    def next_mention(self, text: str, start: int) -> Mention | None:
+        for match in regex.finditer(self.pattern, text, pos=start):
+            if value := self.value(match[match.re.groups]):
+                return Mention(*match.span(match.re.groups), self.kind, value)
+        return None
+
 
 _CREDENTIAL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?[=:]"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk_live_|xox[abp]-|Bearer )"
@@ -97,7 +105,7 @@ _DETECTORS = (
     _Detector(
         "phone",
         r"\+[0-9]",
-        r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(\(?[0-9](?:\)?[ .-]?[0-9]){6,12})(?![0-9])",
+        r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(\(?[0-9](?:\)?[ .-]?[0-9]){6,12})(?![0-9@]|[.-][0-9])",
         _phone,
     ),
     _Detector("phone", "0[1-9][ .][0-9]{2}", r"\b0([1-9](?:[ .][0-9]{2}){4})\b", _phone),
@@ -131,30 +139,41 @@ def _names(text: str) -> Iterator[Mention]:
             yield Mention(*word.span(), parts[value][0], value, parts[value][1])
 
 
-def _without_overlaps(mentions: list[Mention]) -> list[Mention]:
-    kept = []
-    for mention in sorted(mentions, key=lambda found: (found.start, -found.end)):
-        if not kept or mention.start >= kept[-1].end:
+def _without_overlaps(text: str, detectors: Sequence[_Detector], names: Iterable[Mention]) -> list[Mention]:
+    """Mentions from left to right. A detector that loses an overlap looks again from where the winner ends.
+
+    Otherwise a match that began in the last digits of one value would hide the value after it.
+    """
+    upcoming, kept, end = [], [], 0
+
+    def offer(mention: Mention | None, rank: int) -> None:
+        if mention:
+            heappush(upcoming, (mention.start, -mention.end, rank, mention))
+
+    for rank, detector in enumerate(detectors):
+        offer(detector.next_mention(text, 0), rank)
+    for name in names:
+        offer(name, len(detectors))
+    while upcoming:
+        *_, rank, mention = heappop(upcoming)
+        if mention.start >= end:
             kept.append(mention)
+            end = mention.end
+        if rank < len(detectors):
+            offer(detectors[rank].next_mention(text, end), rank)
     return kept
 
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
     """The mentions of each whole text, in order and without overlaps."""
 
-    def cued(cue: str) -> Iterator[tuple[int, str]]:
-        rows = pc.indices_nonzero(pc.match_substring_regex(suspects, cue))
-        return zip(places.take(rows).to_pylist(), suspects.take(rows).to_pylist())
+    def cued(cue: str) -> list[bool]:
+        return pc.match_substring_regex(suspects, cue).to_pylist()
 
-    any_cue = "|".join([_NAME_CUE, *(detector.cue for detector in _DETECTORS)])
-    places = pc.indices_nonzero(pc.match_substring_regex(texts, any_cue))
+    cues = [_NAME_CUE, *(detector.cue for detector in _DETECTORS)]
+    places = pc.indices_nonzero(pc.match_substring_regex(texts, "|".join(cues)))
     suspects = texts.take(places)
     found = [[] for _ in range(len(texts))]
-    for kind, cue, pattern, value_of in _DETECTORS:
-        for row, text in cued(cue):
-            for match in regex.finditer(pattern, text):
-                if value := value_of(match[match.re.groups]):
-                    found[row].append(Mention(*match.span(match.re.groups), kind, value))
-    for row, text in cued(_NAME_CUE):
-        found[row].extend(_names(text))
-    return [_without_overlaps(mentions) for mentions in found]
+    for row, text, named, *wanted in zip(places.to_pylist(), suspects.to_pylist(), *map(cued, cues)):
+        found[row] = _without_overlaps(text, list(compress(_DETECTORS, wanted)), _names(text) if named else ())
+    return found
