@@ -6,8 +6,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import frame, stored
+from tests.llm.support import frame, prose, stored
 from tests.support import physical_plan, rows_of
+from trunkline.llm import bpe
 from trunkline.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts, sentencepiece_model
 from trunkline.llm.jobs import document_tokens
 
@@ -38,6 +39,14 @@ def test_long_runs_merge_from_the_left(tokenizer, tiktoken_encoding, unit):
     assert tokenizer.encode(unit * 20_001).tolist() == tiktoken_encoding.encode_ordinary(unit * 20_001)
 
 
+def test_ids_do_not_depend_on_what_is_remembered(tokenizer, tiktoken_encoding, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_PRE_TOKENS", 100)
+    monkeypatch.setattr(bpe, "_LEARNED_AT_ONCE", 7)
+    for seed in (1, 1, 2, 3, 1):
+        text = f"{prose(seed)} {'xy' * 50} {'xy' * 50}"
+        assert tokenizer.encode(text).tolist() == tiktoken_encoding.encode_ordinary(text)
+
+
 def test_ranks_with_gaps_and_tokens_that_no_merge_reaches():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 300, b"ab": 301, b"xyz": 305}
     expected = tiktoken.Encoding("small", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

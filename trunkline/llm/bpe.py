@@ -6,6 +6,7 @@ the two the same, provided that the model normalises nothing. Nothing is trained
 """
 
 import base64
+import codecs
 import os
 import struct
 from array import array
@@ -28,12 +29,13 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes are spelled U+0100 to U+01FF, among which SentencePiece treats no character specially.
-_BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
-_LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
+_BYTE_TO_LETTER = "".join(chr(0x100 + byte) for byte in range(256))
+_LETTER_TO_BYTE = {ord(letter): byte for byte, letter in enumerate(_BYTE_TO_LETTER)}
 # Values of SentencePiece's piece and model types.
 _NORMAL, _UNKNOWN, _CONTROL = 1, 2, 3
 _BPE = 2
 _CACHED_PRE_TOKENS, _LONGEST_CACHED = 300_000, 64
+_LEARNED_AT_ONCE = 4096
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -56,7 +58,7 @@ def _field(number: int, value: int | float | bytes) -> bytes:
 
 
 def _spelled(token: bytes) -> str:
-    return token.decode("latin-1").translate(_BYTE_TO_LETTER)
+    return codecs.charmap_decode(token, "strict", _BYTE_TO_LETTER)[0]
 
 
 def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
@@ -78,23 +80,33 @@ def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join([*pieces, piece("<unk>", 0.0, _UNKNOWN), _field(2, trainer), _field(3, normaliser)])
 
 
-class _PackedIds(dict):
-    """The ids of pre-tokens as packed integers. Recent short ones are remembered, since words recur."""
+class _Encoder:
+    """Gives pre-tokens their ids. Recent short ones are remembered as packed integers, since words recur."""
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
         self._unknown = self._processor.unk_id()
-
-    def __missing__(self, pre_token: str) -> bytes:
-        piece = _spelled(pre_token.encode())
-        # A pre-token that is in the vocabulary is one token, even if no series of merges leads to it.
-        whole = self._processor.piece_to_id(piece)
-        packed = array("i", self._processor.encode(piece) if whole == self._unknown else [whole]).tobytes()
-        if len(self) >= _CACHED_PRE_TOKENS:
-            self.clear()
-        if len(pre_token) <= _LONGEST_CACHED:
-            self[pre_token] = packed
-        return packed
+        self._packed = {}
+
+    def _learn(self, pre_tokens: list[str]) -> None:
+        """Encode many at once: a call into SentencePiece costs more than the merges of a word."""
+        pieces = [_spelled(pre_token.encode()) for pre_token in pre_tokens]
+        for pre_token, piece, merged in zip(pre_tokens, pieces, self._processor.encode(pieces, num_threads=1)):
+            # A pre-token that is in the vocabulary is one token, even if no series of merges leads to it.
+            whole = self._processor.piece_to_id(piece)
+            self._packed[pre_token] = array("i", merged if whole == self._unknown else [whole]).tobytes()
+
+    def ids(self, pre_tokens: list[str]) -> np.ndarray:
+        new = list(set(pre_tokens).difference(self._packed))
+        for start in range(0, len(new), _LEARNED_AT_ONCE):
+            self._learn(new[start : start + _LEARNED_AT_ONCE])
+        ids = np.frombuffer(b"".join(map(self._packed.__getitem__, pre_tokens)), np.int32)
+        for pre_token in new:
+            if len(pre_token) > _LONGEST_CACHED:
+                del self._packed[pre_token]
+        if len(self._packed) >= _CACHED_PRE_TOKENS:
+            self._packed.clear()
+        return ids
 
 
 class Tokenizer:
@@ -103,7 +115,7 @@ class Tokenizer:
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self.model = model
         self._pattern = regex.compile(pattern)
-        self._packed_ids = self._tokens = None
+        self._encoder = self._tokens = None
 
     @classmethod
     def from_file(cls, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -124,9 +136,10 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, each match of the split pattern encoded on its own. No token is special."""
-        if self._packed_ids is None:
-            self._packed_ids = _PackedIds(self.model)
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._pattern.findall(text))), np.int32)
+        if self._encoder is None:
+            self._encoder = _Encoder(self.model)
+        # By default the pattern would release and retake the interpreter lock around every match.
+        return self._encoder.ids(self._pattern.findall(text, concurrent=False))
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null where the list is null or holds an id without a token."""
