@@ -47,6 +47,12 @@ def test_ids_do_not_depend_on_what_is_remembered(tokenizer, tiktoken_encoding, m
         assert tokenizer.encode(text).tolist() == tiktoken_encoding.encode_ordinary(text)
 
 
+def test_empty_matches_and_bars_do_not_shift_the_pre_tokens_beside_them(tokenizer, tiktoken_encoding):
+    parts = ["|", "unlikeliest", "||", "zebras", "|||", "quagga"]
+    expected = [token for part in parts for token in tiktoken_encoding.encode_ordinary(part)]
+    assert Tokenizer(tokenizer.model, r"\|+|[a-z]*").encode(" ".join(parts)).tolist() == expected
+
+
 def test_ranks_with_gaps_and_tokens_that_no_merge_reaches():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 300, b"ab": 301, b"xyz": 305}
     expected = tiktoken.Encoding("small", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

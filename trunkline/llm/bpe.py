@@ -31,11 +31,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes are spelled U+0100 to U+01FF, among which SentencePiece treats no character specially.
 _BYTE_TO_LETTER = "".join(chr(0x100 + byte) for byte in range(256))
 _LETTER_TO_BYTE = {ord(letter): byte for byte, letter in enumerate(_BYTE_TO_LETTER)}
+# A letter that spells no byte.
+_GAP = "|"
 # Values of SentencePiece's piece and model types.
 _NORMAL, _UNKNOWN, _CONTROL = 1, 2, 3
 _BPE = 2
 _CACHED_PRE_TOKENS, _LONGEST_CACHED = 300_000, 64
-_LEARNED_AT_ONCE = 4096
+_LEARNED_AT_ONCE = 64
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -86,15 +88,22 @@ class _Encoder:
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
         self._unknown = self._processor.unk_id()
-        self._packed = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # The empty pre-token is always known, because the gaps on its two sides would be read as one.
+        self._packed = {"": b""}
 
     def _learn(self, pre_tokens: list[str]) -> None:
-        """Encode many at once: a call into SentencePiece costs more than the merges of a word."""
+        """Encode several as one string, parted by gaps that merge with nothing. That is faster than a list."""
         pieces = [_spelled(pre_token.encode()) for pre_token in pre_tokens]
-        for pre_token, piece, merged in zip(pre_tokens, pieces, self._processor.encode(pieces, num_threads=1)):
+        merged, start = array("i", self._processor.encode(_GAP.join(pieces) + _GAP)), 0
+        for pre_token, piece in zip(pre_tokens, pieces):
+            gap = merged.index(self._unknown, start)
             # A pre-token that is in the vocabulary is one token, even if no series of merges leads to it.
             whole = self._processor.piece_to_id(piece)
-            self._packed[pre_token] = array("i", merged if whole == self._unknown else [whole]).tobytes()
+            self._packed[pre_token] = (merged[start:gap] if whole == self._unknown else array("i", [whole])).tobytes()
+            start = gap + 1
 
     def ids(self, pre_tokens: list[str]) -> np.ndarray:
         new = list(set(pre_tokens).difference(self._packed))
@@ -105,7 +114,7 @@ class _Encoder:
             if len(pre_token) > _LONGEST_CACHED:
                 del self._packed[pre_token]
         if len(self._packed) >= _CACHED_PRE_TOKENS:
-            self._packed.clear()
+            self._forget()
         return ids
 
 
