@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from trunkline.llm.batches import map_slices
+from trunkline.functions.batches import map_slices
 from trunkline.llm.corpus import whole_text, with_fields
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"

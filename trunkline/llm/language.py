@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm.batches import map_slices
+from trunkline.functions.batches import map_slices
 from trunkline.llm.corpus import whole_text, with_fields
 
 UNDETERMINED = "und"

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.llm.batches import map_slices
+from trunkline.functions.batches import map_slices
 from trunkline.llm.training import FOLDS
 from trunkline.workspace import written
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from trunkline.llm.batches import map_slices
+from trunkline.functions.batches import map_slices
 from trunkline.llm.corpus import document_key, unused_name, whole_text, with_fields
 from trunkline.llm.entities import Mention, find_mentions
 from trunkline.llm.surrogates import surrogate, written_like

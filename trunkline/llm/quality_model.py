@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.llm.batches import map_slices, matrix_rows
+from trunkline.functions.batches import map_slices, matrix_rows
 from trunkline.llm.calibration import fit_temperature, sigmoid
 from trunkline.llm.corpus import whole_text, with_fields
 from trunkline.llm.network import Network, fit_network

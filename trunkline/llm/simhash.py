@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from trunkline.llm.batches import map_slices
+from trunkline.functions.batches import map_slices
 from trunkline.llm.corpus import document_key, unused_name, whole_text, without_repeats
 from trunkline.operators.frames import salted_join
 from trunkline.operators.graphs import connected_groups

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.llm.batches import map_slices
+from trunkline.functions.batches import map_slices
 from trunkline.llm.bpe import Tokenizer
 from trunkline.llm.corpus import whole_text, with_fields
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.llm.batches import map_slices, matrix_rows
+from trunkline.functions.batches import map_slices, matrix_rows
 from trunkline.llm.boosting import Trees, fit_trees
 from trunkline.llm.calibration import Isotonic, fit_isotonic
 from trunkline.llm.corpus import whole_text, with_fields

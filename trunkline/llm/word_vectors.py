@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trunkline.llm.batches import slices
+from trunkline.functions.batches import slices
 from trunkline.llm.corpus import whole_text
 
 NEIGHBOUR_DISTANCES = (1, 2)
