@@ -53,3 +53,9 @@ def limited_parser(spark, monkeypatch):
 def test_load_gaps_are_found_in_bounded_memory(spark, large_pages):
     gaps = campaign_scrapes.campaign_load_gaps(spark, large_pages)
     assert rows_of(gaps) == [("main", date(2026, 2, 13), date(2026, 2, 13), 1)]
+
+
+def test_pages_are_summarised_in_bounded_memory(spark, large_pages):
+    summary = campaign_scrapes.campaign_page_summary(spark, large_pages)
+    expected = [*((1, n, 1, f"R$ {n},50") for n in range(PAGES)), (1, PAGES, 0, None), (2, 0, 0, None)]
+    assert rows_of(summary, "run_id", "page_no", "row_count", "footer_1") == expected
