@@ -59,3 +59,8 @@ def test_pages_are_summarised_in_bounded_memory(spark, large_pages):
     summary = campaign_scrapes.campaign_page_summary(spark, large_pages)
     expected = [*((1, n, 1, f"R$ {n},50") for n in range(PAGES)), (1, PAGES, 0, None), (2, 0, 0, None)]
     assert rows_of(summary, "run_id", "page_no", "row_count", "footer_1") == expected
+
+
+def test_runs_are_scanned_in_bounded_memory(spark, large_pages):
+    ends = campaign_scrapes.campaign_page_scan(spark, large_pages)
+    assert rows_of(ends) == [(1, PAGES, "no_rows", PAGES), (2, 0, "fetch_failed", 0)]
