@@ -9,6 +9,7 @@ from tests.builders import TYPES, campaign, cells, portal_page, portal_table
 from tests.support import add_rows, rows_of
 from trunkline.operators.campaigns import pages
 from trunkline.plans import campaign_scrapes
+from trunkline.streaming.campaigns import campaign_incremental_load
 
 PAGES = 120
 PAGE_BYTES = 250_000
@@ -64,3 +65,8 @@ def test_pages_are_summarised_in_bounded_memory(spark, large_pages):
 def test_runs_are_scanned_in_bounded_memory(spark, large_pages):
     ends = campaign_scrapes.campaign_page_scan(spark, large_pages)
     assert rows_of(ends) == [(1, PAGES, "no_rows", PAGES), (2, 0, "fetch_failed", 0)]
+
+
+def test_a_stream_of_pages_is_loaded_in_bounded_memory(spark, large_pages):
+    history = campaign_incremental_load(spark, large_pages)
+    assert rows_of(history, "campaign_id", "name", "amount") == [(n, "Promo", n) for n in range(PAGES)]
