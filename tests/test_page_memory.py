@@ -2,6 +2,7 @@
 
 import tracemalloc
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -70,3 +71,8 @@ def test_runs_are_scanned_in_bounded_memory(spark, large_pages):
 def test_a_stream_of_pages_is_loaded_in_bounded_memory(spark, large_pages):
     history = campaign_incremental_load(spark, large_pages)
     assert rows_of(history, "campaign_id", "name", "amount") == [(n, "Promo", n) for n in range(PAGES)]
+
+
+def test_footers_are_checked_in_bounded_memory(spark, large_pages):
+    checked = campaign_scrapes.campaign_footer_check(spark, large_pages)
+    assert rows_of(checked, "page_no", "rows_amount", "difference") == [(n, n, Decimal("0.5")) for n in range(PAGES)]
