@@ -9,7 +9,7 @@ import pytest
 from tests.builders import TYPES, campaign, cells, portal_page, portal_table
 from tests.support import add_rows, rows_of
 from trunkline.operators.campaigns import pages
-from trunkline.plans import campaign_scrapes
+from trunkline.plans import campaign_loads, campaign_scrapes
 from trunkline.streaming.campaigns import campaign_incremental_load
 
 PAGES = 120
@@ -76,3 +76,8 @@ def test_a_stream_of_pages_is_loaded_in_bounded_memory(spark, large_pages):
 def test_footers_are_checked_in_bounded_memory(spark, large_pages):
     checked = campaign_scrapes.campaign_footer_check(spark, large_pages)
     assert rows_of(checked, "page_no", "rows_amount", "difference") == [(n, n, Decimal("0.5")) for n in range(PAGES)]
+
+
+def test_a_backfill_is_loaded_in_bounded_memory(spark, large_pages):
+    report = campaign_loads.campaign_backfill_load(spark, large_pages)
+    assert rows_of(report, "run_id", "processed", "inserted", "overwritten") == [(1, PAGES, PAGES - 1, 1), (2, 0, 0, 0)]
