@@ -1,6 +1,6 @@
 """Writes small input tables, and compares results with DuckDB's."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -59,3 +59,19 @@ def files_below(folder: str | Path, pattern: str = "*") -> dict[str, tuple[int,
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame, column: str) -> list[int]:
+    """Runs ``result`` and tells how many rows each shuffle that carries ``column`` moved, the earliest first."""
+
+    def below(node) -> Iterator[int]:
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan()
+    return list(below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))

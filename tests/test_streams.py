@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import AwkwardTables
-from tests.builders import at, call, cells, count, scraped_row
+from tests.builders import TYPES, at, call, campaign, cells, count, portal_page, portal_table, scraped_row
 from tests.support import add_rows, assert_matches_sql, files_below, rows_of
+from trunkline.sinks.history import LOAD_RUNS, REJECTED_ROWS
 from trunkline.sinks.store import Store
 from trunkline.streaming import alert_feed, calls, campaigns, route_pages, routes, streams_sql
 
@@ -113,6 +114,26 @@ def test_each_call_lands_once_by_day(spark, data, output):
     assert rows_of(Store(spark, output).read(calls.CALLS, ["2026-03-01"]), "call_id") == [(1,), (3,)]
 
 
+def test_repeated_empty_and_keyless_pages_load_nothing_twice_or_past_a_runs_end(spark, data, output):
+    first = portal_page(1, 0, portal_table(cells(1), cells("?"), cells(2, sent="x")), last_day=None)
+    second = portal_page(1, 1, portal_table(cells("01", name="Again"), cells(3)), last_day=None)
+    past_the_end = portal_page(1, 2, portal_table(cells(4), cells("unread")), last_day=None)
+    keyless = [portal_page(*key, portal_table(cells(5), cells("?"))) for key in [(None, 0), (2, None), (2, -1)]]
+    add_rows(data, campaign_types=TYPES, campaign_history=[campaign(1), campaign(2), campaign(None)])
+    add_rows(data, campaign_pages=[second, second, past_the_end, portal_page(3, 0, None), *keyless])
+    add_rows(data, campaign_pages=[])
+    add_rows(data, campaign_pages=[first, first, second])
+
+    history = campaigns.campaign_incremental_load(spark, data, output=output, files_per_batch=1)
+    assert rows_of(history, "campaign_id", "name") == [(None, "Old"), (1, "Promo"), (2, "Old"), (3, "Promo")]
+    store = Store(spark, output)
+    rejected = rows_of(store.read(REJECTED_ROWS), "reject_reason", "cells")
+    assert rejected == [("campaign_id", cells("?")), ("sent", cells(2, sent="x"))]
+    ends = rows_of(store.read(LOAD_RUNS), "run_id", "stop_reason", "processed")
+    assert ends == [(1, "short_page", 2), (2, "missing_page", 0), (3, "fetch_failed", 0)]
+    assert store.read(campaigns.PARSED_PAGES).count() == 8
+
+
 def test_a_late_malformed_row_puts_an_older_version_back_in_force(spark, data, output):
     def spend_after(row):
         add_rows(data, campaign_rows=[row])

@@ -55,11 +55,11 @@ def campaign_incremental_load(
     """
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
+        stored_before = store.read(PARSED_PAGES, PARSED_PAGES.days_in(batch))
         parsed = drop_copies(page_tables(spread(batch)), *PAGE_KEY)
         arrived = store.append(PARSED_PAGES, PARSED_PAGES.gathered(parsed))
-        same_days = store.read(PARSED_PAGES, PARSED_PAGES.days_in(arrived))
-        runs = look_up(same_days, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
-        load_pages(store, runs, partial(upsert_scraped, store, data_dir))
+        earlier = look_up(stored_before, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
+        load_pages(store, arrived.unionByName(earlier), partial(upsert_scraped, store, data_dir))
 
     pages = stream_table(spark, data_dir, "campaign_pages", files_per_batch)
     store = run_stream(pages.where(BY_LOAD), apply_batch, HISTORY, output, every)
