@@ -1,6 +1,6 @@
 """Small helpers for composing DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from trunkline.workspace import task_slots
 
 SALTS = 4096
+_BUCKETS = 4096
+_MIN_HOT_ROWS = 1000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -30,6 +32,21 @@ def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(rows, keys, keys)
 
 
+def in_groups(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``steps`` that never combine rows with different ``keys``, with one shuffle for them all.
+
+    That shuffle would bring a hot key into one task. So the keys are read once beforehand and counted in
+    a fixed number of buckets. Where a bucket is over by a task's share, its rows are left to the steps'
+    own shuffles, which shrink or split them.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total, tasks = sum(sizes.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = total / _BUCKETS + max(total / tasks, _MIN_HOT_ROWS)
+    hot = bucket.isin([number for number, size in sizes.items() if size > limit])
+    return steps(rows.where(~hot).repartition(*keys)).unionByName(steps(rows.where(hot)))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every task slot an even share of a file scan that has too few splits to fill them.
 

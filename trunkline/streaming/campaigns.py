@@ -12,7 +12,7 @@ from trunkline.functions.measures import money_total
 from trunkline.operators.campaigns.pages import PAGE_KEY, page_tables
 from trunkline.operators.campaigns.rows import campaign_first_seen, campaign_typed
 from trunkline.operators.campaigns.runs import BY_LOAD
-from trunkline.operators.frames import drop_copies, look_up, spread
+from trunkline.operators.frames import drop_copies, in_groups, look_up, spread
 from trunkline.sinks.history import HISTORY, import_history, load_pages, read_history, upsert_scraped
 from trunkline.sinks.store import Store, Table
 from trunkline.sources.tables import read_table, stream_table
@@ -56,7 +56,8 @@ def campaign_incremental_load(
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         stored_before = store.read(PARSED_PAGES, PARSED_PAGES.days_in(batch))
-        parsed = drop_copies(page_tables(spread(batch)), *PAGE_KEY)
+        # Copies go before pages are parsed, because HTML shuffles in fewer bytes than its cells do.
+        parsed = page_tables(in_groups(spread(batch), PAGE_KEY, lambda raw: drop_copies(raw, *PAGE_KEY)))
         arrived = store.append(PARSED_PAGES, PARSED_PAGES.gathered(parsed))
         earlier = look_up(stored_before, arrived.select("run_id").distinct(), ["run_id"], "left_semi")
         load_pages(store, arrived.unionByName(earlier), partial(upsert_scraped, store, data_dir))
