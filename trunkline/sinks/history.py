@@ -158,11 +158,13 @@ def load_pages(store: Store, tables: DataFrame, upsert: Callable[[DataFrame], No
         .withColumn("pages_loaded", F.expr(f"stop_page + bigint(stop_reason = '{SHORT_PAGE}')"))
         .withColumnRenamed("new_rows", "processed")
     )
-    reached = page_cutoff(claimed, runs)
+    valid, rejected = claimed.where("reject_reason IS NULL"), claimed.where("reject_reason IS NOT NULL")
+    # Every run reads its first page, so only the rows of later pages are shuffled to meet their run's end.
+    on_first_pages = valid.where("page_no = 0 AND run_id IS NOT NULL")
     concurrently(
         store.spark,
-        lambda: upsert(reached.where("reject_reason IS NULL")),
-        lambda: store.append_new(REJECTED_ROWS, reached.where("reject_reason IS NOT NULL"), ROW_KEY),
+        lambda: upsert(on_first_pages.unionByName(page_cutoff(valid.where("page_no > 0"), runs))),
+        lambda: store.append_new(REJECTED_ROWS, page_cutoff(rejected, runs), ROW_KEY),
         lambda: store.upsert(LOAD_RUNS, runs, ["run_id"], LOAD_RUNS.days_in(runs)),
     )
     return LOAD_RUNS.conform(runs).drop("last_day")
