@@ -120,6 +120,15 @@ def test_a_call_is_hit_from_the_first_instant_of_a_flagged_period(result):
     assert result(route_quality.outage_device_impact) == [(1, 4, 2, 1, 1, at(20), at(99))]
 
 
+def test_copies_nulls_and_empty_names_in_the_impact_on_devices(spark, data):
+    counts = [count("A", "486", 20), *[count("A", "200", 1)] * 2, count("", "no code", 1), count("B", "486", 0)]
+    hit = [call(None, at(1), sip_code=None), call(None, at(1), sip_code=None), call(None, at(2), route="")]
+    spared = [call(server=None), call(route=None), call(route="B"), call(None, at(20))]
+    add_rows(data, sip_counts=counts, call_records=[*hit, *spared, call(device_id=None), call(device_id=2, route=None)])
+    add_rows(data, sip_counts=[], call_records=[*hit, *spared])
+    assert rows_of(route_quality.outage_device_impact(spark, data)) == [(1, 7, 3, 2, 2, at(1), at(2))]
+
+
 def test_network_effectiveness_credits_busy_callees(result):
     found = result(route_quality.route_network_effectiveness, "server", "route", "call_day", "ner", "low_asr_cause")
     assert found[:2] == [("S1", "A", DAY, 22, "network"), ("S1", "A", NEXT_DAY, 100, None)]

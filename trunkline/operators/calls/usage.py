outage_device_impact: shuffle calls and counts once each

Symptom: Both tables were shuffled whole by id to drop copies, and then again by route and period.
Evidence: On 0.079 GB of input those four shuffles wrote 88, 81, 84 and 46 of the query's 316 shuffle MB.
Fix: Copies share their route and period, so they are dropped in the shuffle that the sums and the join need anyway. Hot keys keep the two-step path; nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 578 -> 527 s, shuffle 3.52 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.73 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 2327 -> 1794 s, shuffle 23.54 -> 11.22 GB, spill 4.40 -> 0.00 GB, read 2.74 -> 4.39 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 559 -> 553 s, shuffle 3.50 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.72 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -1,5 +1,7 @@
 """Traffic and capacity figures from the switches' call records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ TALKED = f"{ANSWERED} AND duration_s > 0"
 LATE_AFTER_MINUTES = 10
 
 
-def distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each call once, with only ``columns``. Rows that share a ``call_id`` are copies."""
-    return drop_copies(calls.select("call_id", *columns), "call_id")
+def distinct_calls(calls: DataFrame, *columns: Column | str, within: Sequence[str] = ()) -> DataFrame:
+    """Each call once, with only ``columns``. Rows that share a ``call_id`` are copies.
+
+    Calls that are ``in_groups`` by the columns ``within`` keep those too, and are not shuffled again.
+    """
+    return drop_copies(calls.select("call_id", *within, *columns), *within, "call_id")
 
 
 def _talk_seconds() -> Column:

@@ -5,12 +5,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trunkline.workspace import task_slots
 
 SALTS = 4096
 _BUCKETS = 4096
 _MIN_HOT_ROWS = 1000
+_MIN_TASK_ROWS = 10_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -32,19 +34,24 @@ def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
     return first_per_key(rows, keys, keys)
 
 
-def in_groups(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def in_groups(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame], *, half_tasks: bool = False
+) -> DataFrame:
     """Apply ``steps`` that never combine rows with different ``keys``, with one shuffle for them all.
 
     That shuffle would bring a hot key into one task. So the keys are read once beforehand and counted in
     a fixed number of buckets. Where a bucket is over by a task's share, its rows are left to the steps'
     own shuffles, which shrink or split them.
+
+    ``half_tasks`` gives a task half the usual share of rows, for steps that hold memory side by side.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     total, tasks = sum(sizes.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = total / _BUCKETS + max(total / tasks, _MIN_HOT_ROWS)
     hot = bucket.isin([number for number, size in sizes.items() if size > limit])
-    return steps(rows.where(~hot).repartition(*keys)).unionByName(steps(rows.where(hot)))
+    width = [min(2 * tasks, total // _MIN_TASK_ROWS + 1)] if half_tasks else []
+    return steps(rows.where(~hot).repartition(*width, *keys)).unionByName(steps(rows.where(hot)))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -62,9 +69,12 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
 
     Adaptive execution splits a hot key only if both sides are shuffled for the join itself, and an
     aggregate by the same keys normally is not. The null-safe comparison sees to it that it is.
+
+    A struct's fields compare null-safely anyway, so rows ``in_groups`` by a struct key stay where they are.
     """
     aliases = {key: f"_known_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    structs = {field.name for field in rows.schema if isinstance(field.dataType, StructType) and not field.nullable}
+    same_key = F.expr(" AND ".join(f"{key} {'=' if key in structs else '<=>'} {aliases[key]}" for key in keys))
     return rows.join(facts.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.clock import period_start, trailing_bounds, wall_clock
 from trunkline.functions.measures import percent, percent_text
-from trunkline.operators.frames import drop_copies
+from trunkline.operators.frames import drop_copies, in_groups
 
 LOW_ASR = 5.0
 ANSWERED_CODE = "200"
@@ -36,9 +36,16 @@ def with_code_and_period(counts: DataFrame) -> DataFrame:
     )
 
 
-def coded_counts(counts: DataFrame) -> DataFrame:
-    """Each count with calls once, ``with_code_and_period``."""
-    return with_code_and_period(drop_copies(counts.where("calls > 0"), "count_id"))
+def coded_counts(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Each count with calls once, ``with_code_and_period``.
+
+    Copies agree in every column, so they can be dropped ``in_groups`` by those that a later step sums by.
+    """
+    counts = counts.where("calls > 0")
+    if not groups:
+        return with_code_and_period(drop_copies(counts, "count_id"))
+    coded = with_code_and_period(counts)
+    return in_groups(coded, groups, lambda rows: drop_copies(rows, *groups, "count_id"), half_tasks=True)
 
 
 def route_totals(coded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,9 +54,13 @@ def route_totals(coded: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.withColumn("asr", percent("answered", "total"))
 
 
-def route_asr(counts: DataFrame, *grain: str) -> DataFrame:
-    """``route_totals`` of raw counts per server, route and ``grain``."""
-    return route_totals(coded_counts(counts), [*ROUTE, *grain])
+def route_asr(counts: DataFrame, *grain: str, one_shuffle: bool = False) -> DataFrame:
+    """``route_totals`` of raw counts per server, route and ``grain``.
+
+    ``one_shuffle`` saves a shuffle for a second scan of the keys. That pays where a fine grain hardly shrinks the rows.
+    """
+    keys = [*ROUTE, *grain]
+    return route_totals(coded_counts(counts, keys if one_shuffle else ()), keys)
 
 
 def is_low(threshold: float = LOW_ASR) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trunkline.functions.clock import PERIOD_MINUTES, minutes, period_start
 from trunkline.functions.measures import percent, total
 from trunkline.operators.calls.usage import distinct_calls
-from trunkline.operators.frames import look_up
+from trunkline.operators.frames import in_groups, look_up
 from trunkline.operators.routes.asr import (
     ANSWERED_CODE,
     LOW_ASR,
@@ -122,13 +122,22 @@ def threshold_sweep(
 
 
 def device_impact(counts: DataFrame, calls: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
-    """The devices that placed calls on a route while it was flagged, and how those calls fared."""
-    flagged = route_asr(counts, "period_start").where(is_low(threshold))
+    """The devices that placed calls on a route while it was flagged, and how those calls fared.
+
+    Copies share their route and period, so one shuffle by those serves each table for dropping copies too.
+    """
+    route_period = F.struct(*ROUTE_PERIOD).alias("route_period")
+    flagged = route_asr(counts, "period_start", one_shuffle=True).where(is_low(threshold)).select(route_period, "asr")
+
+    def with_flags(rows: DataFrame) -> DataFrame:
+        once = distinct_calls(rows, "device_id", "started_at", "sip_code", within=["route_period"])
+        return look_up(once, flagged, ["route_period"], "left")
+
     hit = F.isnotnull("asr")
-    placed = distinct_calls(calls.where("device_id IS NOT NULL"), "device_id", *ROUTE, "started_at", "sip_code")
+    placed = calls.where("device_id IS NOT NULL").withColumn("period_start", period_start("started_at"))
     per_route = (
-        look_up(placed.withColumn("period_start", period_start("started_at")), flagged, ROUTE_PERIOD, "left")
-        .groupBy("device_id", hit.alias("hit"), *(F.when(hit, F.col(name)) for name in ROUTE))
+        in_groups(placed.select("*", route_period), ["route_period"], with_flags, half_tasks=True)
+        .groupBy("device_id", hit.alias("hit"), *(F.when(hit, F.col("route_period")[name]) for name in ROUTE))
         .agg(
             F.count("*").alias("calls"),
             F.expr("count_if(sip_code IS DISTINCT FROM 200) AS unanswered"),
