@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import at, call, chart, count, poll, route_list, server, sip_page
 from tests.support import add_rows, rows_of
+from trunkline.operators.routes.trends import sliding_hours
 from trunkline.plans import route_monitor, route_quality
 
 DAY, NEXT_DAY = date(2026, 3, 1), date(2026, 3, 2)
@@ -129,6 +130,21 @@ def test_copies_nulls_and_empty_names_in_the_impact_on_devices(spark, data):
     assert rows_of(route_quality.outage_device_impact(spark, data)) == [(1, 7, 3, 2, 2, at(1), at(2))]
 
 
+def test_sliding_hours_count_a_route_once_across_midnight_gaps_repeats_and_nulls(spark):
+    midnight = 720
+    polled = [("S1", "A", -20), ("S1", "A", 20), ("S1", "A", 20), ("S1", "", 0), ("S1", None, 40), (None, "A", 0)]
+    periods = spark.createDataFrame(
+        [*((name, route, at(midnight + later), 1, 0) for name, route, later in polled), ("S1", "B", None, 1, 0)],
+        "server string, route string, period_start timestamp_ntz, total long, answered long",
+    )
+    expected = [(None, later, 1, 1) for later in (-40, -20, 0)]
+    expected += [("S1", -60, 1, 1), ("S1", -40, 2, 2), ("S1", -20, 4, 2)]
+    expected += [("S1", 0, 4, 2), ("S1", 20, 3, 1), ("S1", 40, 1, 0)]
+    found = rows_of(sliding_hours(periods), "server", "window_start", "total", "routes")
+    assert found == [(name, at(midnight + later), total, routes) for name, later, total, routes in expected]
+    assert sliding_hours(periods.limit(0)).isEmpty()
+
+
 def test_network_effectiveness_credits_busy_callees(result):
     found = result(route_quality.route_network_effectiveness, "server", "route", "call_day", "ner", "low_asr_cause")
     assert found[:2] == [("S1", "A", DAY, 22, "network"), ("S1", "A", NEXT_DAY, 100, None)]

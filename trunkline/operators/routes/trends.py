@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkline.functions.clock import PERIOD_MINUTES, wall_clock
+from trunkline.functions.clock import PERIOD_MINUTES, minutes, wall_clock
 from trunkline.functions.measures import percent, total
 from trunkline.operators.calls.usage import ANSWERED, distinct_calls
 from trunkline.operators.ordered import in_order
@@ -39,12 +39,27 @@ def asr_rollup(counts: DataFrame, threshold: float = LOW_ASR) -> DataFrame:
 
 
 def sliding_hours(periods: DataFrame) -> DataFrame:
-    """Each server's ratio over hour-long windows that start every period, from its routes' period totals."""
-    hours = periods.groupBy("server", F.window("period_start", "60 minutes", f"{PERIOD_MINUTES} minutes")).agg(
-        F.sum("total").alias("total"),
-        F.sum("answered").alias("answered"),
-        percent(F.sum("answered"), F.sum("total")).alias("asr"),
-        F.count_distinct("route").alias("routes"),
+    """Each server's ratio over hour-long windows that start every period, from its routes' period totals.
+
+    Periods are shuffled before they are copied to their windows, by server and the day on which those start.
+    A route counts in a window with its first period there, which takes no shuffle of distinct names.
+    """
+    days = F.array(F.to_date(F.col("period_start") - minutes(60 - PERIOD_MINUTES)), F.to_date("period_start"))
+    in_time = Window.partitionBy("server", "day", "route").orderBy("period_start")
+    first_of_route = F.expr("route IS NOT NULL AND (period_before IS NULL OR period_before < window.start)")
+    hours = (
+        periods.withColumn("day", F.explode(F.array_distinct(days)))
+        .repartition("server", "day")
+        .withColumn("period_before", F.lag("period_start").over(in_time))
+        .select("*", F.window("period_start", "60 minutes", f"{PERIOD_MINUTES} minutes"))
+        .where("date(window.start) = day")
+        .groupBy("server", "window")
+        .agg(
+            F.sum("total").alias("total"),
+            F.sum("answered").alias("answered"),
+            percent(F.sum("answered"), F.sum("total")).alias("asr"),
+            F.count_if(first_of_route).alias("routes"),
+        )
     )
     return hours.selectExpr("*", "window.start AS window_start", "window.end AS window_end").drop("window")
 
