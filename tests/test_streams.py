@@ -80,6 +80,16 @@ def test_the_monitor_sets_late_counts_aside_and_reports_every_window_with_traffi
     assert len(files_below(f"{output}/window_reports", "*.parquet")) == len(first_day) + 1
 
 
+def test_the_sliding_hour_takes_a_count_once_however_many_copies_come_in_whichever_batch(spark, data, output):
+    flood, nameless, homeless = count("A", "200", 1), count(None, None, 2), count("A", "486", 4, server=None)
+    ignored = [count("B", "200", 0), count("B", "200", 8, collected_at=at(31)), count("B", "200", 8) | {"ts": None}]
+    for arrivals in [[flood] * 1500 + [nameless], [], ignored, [flood] * 1500 + [nameless, homeless, homeless]]:
+        add_rows(data, sip_counts=arrivals)
+    hours = routes.asr_sliding_hour_stream(spark, data, output=output, files_per_batch=1)
+    assert rows_of(hours, "server", "total", "answered", "routes") == [(None, 4, 0, 1)] * 3 + [("S1", 3, 1, 1)] * 3
+    assert Store(spark, output).read(routes.counts_behind(routes.SLIDING_HOURS)).count() == 3
+
+
 def test_an_open_alert_survives_restarts_and_silent_days(spark, data, output):
     for day, label in [(1, "486"), (3, "200"), (9, "200")]:
         add_rows(data, sip_counts=[count("A", label, 1, datetime(2026, 3, day))])

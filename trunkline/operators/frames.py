@@ -12,7 +12,6 @@ from trunkline.workspace import task_slots
 SALTS = 4096
 _BUCKETS = 4096
 _MIN_HOT_ROWS = 1000
-_MIN_TASK_ROWS = 10_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -35,7 +34,12 @@ def drop_copies(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def in_groups(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame], *, half_tasks: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    *,
+    half_tasks: bool = False,
+    min_task_rows: int = 10_000,
 ) -> DataFrame:
     """Apply ``steps`` that never combine rows with different ``keys``, with one shuffle for them all.
 
@@ -43,14 +47,15 @@ def in_groups(
     a fixed number of buckets. Where a bucket is over by a task's share, its rows are left to the steps'
     own shuffles, which shrink or split them.
 
-    ``half_tasks`` gives a task half the usual share of rows, for steps that hold memory side by side.
+    For steps that hold memory side by side, ``half_tasks`` gives a task half the usual share of rows,
+    down to about ``min_task_rows``.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     sizes = dict(rows.groupBy(bucket).count().collect())
     total, tasks = sum(sizes.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = total / _BUCKETS + max(total / tasks, _MIN_HOT_ROWS)
     hot = bucket.isin([number for number, size in sizes.items() if size > limit])
-    width = [min(2 * tasks, total // _MIN_TASK_ROWS + 1)] if half_tasks else []
+    width = [min(2 * tasks, total // min_task_rows + 1)] if half_tasks else []
     return steps(rows.where(~hot).repartition(*width, *keys)).unionByName(steps(rows.where(hot)))
 
 

@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trunkline.filesystem import Folder
-from trunkline.operators.frames import drop_copies
+from trunkline.operators.frames import drop_copies, in_groups, union_all
 from trunkline.sinks.store import Store, Table
 from trunkline.workspace import checkpoint, output_folder
 
@@ -22,6 +22,8 @@ _PROGRESS = "_progress"
 _HOUR = timedelta(hours=1)
 # A batch that touches more hours is a bulk load, and is stored by day in fewer, larger files.
 _MAX_HOURLY_PARTS = 30
+# Every task writes files of its own, so a small batch is left to few tasks.
+_MIN_WRITER_ROWS = 100_000
 
 
 def run_writer(writer: DataStreamWriter, name: str, output: str, every: str | None) -> None:
@@ -120,18 +122,34 @@ class Hours:
         return F.expr(" OR ".join(runs) or "false")
 
 
-def unseen(store: Store, table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, Hours]:
+def unseen(
+    store: Store, table: Table, rows: DataFrame, key: str, groups: Sequence[str] = ()
+) -> tuple[DataFrame, Hours]:
     """One of each of the rows whose ``key`` the table lacks, and the hours that all the rows fall in.
 
     Copies agree in their time too, so only the keys stored for those hours are looked up.
+    With ``groups``, copies meet ``in_groups`` by these columns instead of by key. A group is then stored
+    in one piece, and sums over it shrink to one row before they are shuffled.
     """
     hours = Hours.of(rows, table.day_of)
-    return drop_copies(rows, key).join(hours.read(store, table), key, "left_anti"), hours
+    stored = hours.read(store, table)
+    if not groups:
+        return drop_copies(rows, key).join(stored, key, "left_anti"), hours
 
+    def only_new(both: DataFrame) -> DataFrame:
+        seen = F.max("_stored").over(Window.partitionBy(*groups, key))
+        return drop_copies(both, *groups, key, "_stored").withColumn("_stored", seen).where("_stored IS NULL")
 
-def land_once(store: Store, table: Table, rows: DataFrame, key: str) -> tuple[DataFrame, Hours]:
+    stored_keys = stored.select(*groups, key, F.lit(True).alias("_stored")).dropna(subset=key)
+    fresh = in_groups(union_all([rows, stored_keys]), groups, only_new, half_tasks=True, min_task_rows=_MIN_WRITER_ROWS)
+    return fresh.drop("_stored"), hours
+
+
+def land_once(
+    store: Store, table: Table, rows: DataFrame, key: str, groups: Sequence[str] = ()
+) -> tuple[DataFrame, Hours]:
     """Append the ``unseen`` rows, and return them with the hours."""
-    fresh, hours = unseen(store, table, rows, key)
+    fresh, hours = unseen(store, table, rows, key, groups)
     return hours.append(store, table, fresh), hours
 
 

@@ -4,6 +4,7 @@ A count is late if it was collected more than ten minutes after its period ended
 of the row, not of when it arrives, so batch boundaries and restarts change no result.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -68,9 +69,9 @@ def counts_behind(result: Table) -> Table:
     return Table(f"{result.name}_counts", schema, day_of="period_start")
 
 
-def _land_counts(store: Store, batch: DataFrame, result: Table) -> Hours:
+def _land_counts(store: Store, batch: DataFrame, result: Table, groups: Sequence[str] = ()) -> Hours:
     """Store the batch's new timely counts and tell which hours it touches."""
-    return land_once(store, counts_behind(result), timely_counts(batch), "count_id")[1]
+    return land_once(store, counts_behind(result), timely_counts(batch), "count_id", groups)[1]
 
 
 def _route_periods(store: Store, hours: Hours, result: Table) -> DataFrame:
@@ -122,7 +123,7 @@ def asr_sliding_hour_stream(
     """Keep each server's ASR over the last hour, in windows that start every 20 minutes."""
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        if hours := _land_counts(store, batch, SLIDING_HOURS):
+        if hours := _land_counts(store, batch, SLIDING_HOURS, groups=["period_start", *ROUTE]):
             periods = _route_periods(store, hours.widened(before=1, after=1), SLIDING_HOURS)
             hours.widened(before=1).replace(store, SLIDING_HOURS, sliding_hours(periods))
 
